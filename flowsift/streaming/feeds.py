@@ -16,11 +16,22 @@ from flowsift.sources.tables import SCHEMAS, read_table, table_path
 def watch_folder(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that appear in a folder, with the declared schema of `table`."""
-    reader = tune_session(spark).readStream.schema(SCHEMAS[table])
+    """Stream the Parquet files that appear in a folder, with the declared schema of `table`.
+
+    The files that are there already must have its columns, or a lost feature would pass as nulls.
+    """
+    if not files.exists(tune_session(spark), folder):
+        raise MissingInputError(f"There is no folder {folder} to stream from.")
+    pattern = files.escape_glob(folder)
+    declared = spark.read.schema(SCHEMAS[table]).parquet(pattern)
+    if declared.inputFiles():
+        missing = sorted(set(declared.columns) - set(spark.read.parquet(pattern).columns))
+        if missing:
+            raise MissingInputError(f"The files in {folder} lack the columns {missing}.")
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(pattern)
 
 
 def replay_table(
@@ -37,10 +48,6 @@ def replay_table(
         if not files.exists(spark, files.join(inbox, "_SUCCESS")):
             parts = batches * math.ceil((size_in_bytes(archive) + 1) / (batches * SMALL_BYTES))
             store(archive.repartition(parts), inbox)
-        folder, count = inbox, len(spark.read.schema(archive.schema).parquet(inbox).inputFiles())
-
-    stream = watch_folder(spark, folder, table, math.ceil(count / batches))
-    missing = [name for name in stream.columns if name not in archive.columns]
-    if missing:
-        raise MissingInputError(f"The table {table} lacks the columns {missing}.")
-    return stream
+        folder = inbox
+        count = sum(name.endswith(".parquet") for name in files.list_files(spark, inbox))
+    return watch_folder(spark, folder, table, math.ceil(count / batches))
