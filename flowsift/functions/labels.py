@@ -7,6 +7,9 @@ from collections.abc import Iterable
 from flowsift.catalog import BENIGN_LABELS, INVALID_LABELS
 from flowsift.functions.literals import string
 
+# The binary label of a flow whose route is 'benign' or 'attack'.
+IS_ATTACK = "route = 'attack' AS is_attack"
+
 
 def repaired(label: str) -> str:
     """Put back the dash that became U+FFFD when a Windows-1252 label was decoded as UTF-8."""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from flowsift.config import Settings
 from flowsift.errors import MissingInputError, NoStrategyError
+from flowsift.functions.labels import IS_ATTACK
 from flowsift.jobs.workspace import Workspace
 from flowsift.models import scoring
 from flowsift.models.autoencoder import fit_autoencoder
@@ -78,7 +79,7 @@ def fit_detector(
     kept = ["flow_id", "family", "route", "0L AS run_id", *features]
     outputs = scoring.detector_outputs(flows, detector, *kept)
     scores = store(outputs, workspace.output("scores"), partition_by=["route"]).selectExpr(
-        "*", "route = 'attack' AS is_attack", "family AS label"
+        "*", IS_ATTACK, "family AS label"
     )
     search = ThresholdSearch(scores, settings.ensemble, benign_profile(scores))
     save_search(search, workspace)

@@ -69,32 +69,30 @@ class Epochs:
         self.state = state
         self._course, self._context = course, spark.sparkContext
         self._shared = self._context.broadcast(state)
-        (self._train, self._legs), (self._validation, _) = run_together(
+        (shards, legs), (self._validation, _) = run_together(
             spark,
             [
                 partial(self._shuffle_into_shards, train, train_rows),
                 partial(self._shuffle_into_shards, validation, validation_rows),
             ],
         )
+        self._legs = [shards.where(f"leg = {leg}") for leg in range(legs)]
+        self._workers = self._legs[0].rdd.getNumPartitions()
 
     def train(self, epoch: int, learning_rate: float) -> Totals:
         """Pass once over all training rows."""
         totals = np.zeros(len(Totals._fields))
-        for leg in np.random.default_rng([self._course.settings.seed, epoch]).permutation(self._legs):
-            task = partial(_train_shard, self._course, self._shared, learning_rate, epoch)
-            shards = self._train.where(f"leg = {leg}")
-            pieces = shards.mapInArrow(lambda batches: task(batches), from_arrow_schema(_PIECE))
-            totals += self._adopt(_average_in_tree(pieces, shards.rdd.getNumPartitions()))
+        random = np.random.default_rng([self._course.settings.seed, epoch])
+        for leg in random.permutation(len(self._legs)):
+            totals += self._train_leg(self._legs[leg], epoch, learning_rate)
         return Totals(*totals.tolist())
 
     def validate(self) -> Totals:
         """Assess the current weights on all validation rows."""
         task = partial(_assess_shard, self._course, self._shared)
         schema = ", ".join(f"{name} double" for name in Totals._fields)
-        by_task = self._validation.coalesce(self._context.defaultParallelism).mapInArrow(
-            lambda batches: task(batches), schema
-        )
-        return Totals(*map(math.fsum, zip(*by_task.collect())))
+        shards = self._validation.coalesce(self._context.defaultParallelism)
+        return Totals(*map(math.fsum, zip(*shards.mapInArrow(task, schema).collect())))
 
     def close(self) -> None:
         """Release the broadcast weights."""
@@ -115,10 +113,12 @@ class Epochs:
         )
         return stash(shards, partition_by=["leg"]), legs
 
-    def _adopt(self, pieces: list[dict]) -> np.ndarray:
-        """Make averaged pieces the current state and return the totals of their leg."""
+    def _train_leg(self, shards: DataFrame, epoch: int, learning_rate: float) -> np.ndarray:
+        """Make the average of the workers' results the current state; returns the leg's totals."""
+        task = partial(_train_shard, self._course, self._shared, learning_rate, epoch)
+        pieces = shards.mapInArrow(task, from_arrow_schema(_PIECE))
         totals = np.zeros(len(Totals._fields))
-        for piece in pieces:
+        for piece in _average_in_tree(pieces, self._workers):
             mean = np.frombuffer(piece["mean"], np.float32)
             if piece["name"] == "progress":
                 self.state.steps += int(np.rint(mean[0]))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from flowsift.functions.literals import double, strings
+from flowsift.functions.literals import array, double, strings
 from flowsift.functions.scores import normalized_error
 from flowsift.models.bundle import Bundle, Calibration, Detector
 from flowsift.models.forest import Forest
@@ -26,10 +26,6 @@ from flowsift.runtime.session import ship_package
 
 Model = TypeVar("Model")
 
-VERDICT = ("model_id", "ae_mse", "rf_proba", "ensemble_score", "is_anomaly", "attack_class", "confidence")
-
-_DETECTOR_OUTPUTS = "ae_mse double, rf_proba double"
-
 
 def apply_model(
     vectors: DataFrame,
@@ -103,15 +99,14 @@ def classify(flows: DataFrame, scaler: Scaler, classifier: Classifier, *keep: st
 
 def detector_outputs(flows: DataFrame, detector: Detector, *keep: str) -> DataFrame:
     """The raw outputs of both detector models, `ae_mse` and `rf_proba`."""
-    return apply_model(detector.scaler.vectorize(flows, *keep), detector, _detect, _DETECTOR_OUTPUTS)
+    vectors = detector.scaler.vectorize(flows, *keep)
+    return apply_model(vectors, detector, _detect, "ae_mse double, rf_proba double")
 
 
 def decide(outputs: DataFrame, calibration: Calibration) -> DataFrame:
     """Add `ensemble_score` and `is_anomaly`, which holds strictly above the threshold."""
-    profile = calibration.profile
-    ae_score = normalized_error("ae_mse", double(profile.min), double(profile.p99))
-    scored = outputs.selectExpr("*", f"{calibration.strategy.score(ae_score)} AS ensemble_score")
-    return scored.selectExpr("*", f"ensemble_score > {double(calibration.threshold)} AS is_anomaly")
+    score, is_anomaly = _decision(calibration, "ae_mse", "rf_proba")
+    return outputs.selectExpr("*", f"{score} AS ensemble_score", f"{is_anomaly} AS is_anomaly")
 
 
 def detect(flows: DataFrame, bundle: Bundle, *keep: str) -> DataFrame:
@@ -120,20 +115,34 @@ def detect(flows: DataFrame, bundle: Bundle, *keep: str) -> DataFrame:
 
 
 def score_flows(flows: DataFrame, bundle: Bundle, *keep: str) -> DataFrame:
-    """The full verdict; `attack_class` and `confidence` are null unless the flow is anomalous."""
-    vectors = bundle.detector.scaler.vectorize(flows, *keep)
-    outputs = f"{_DETECTOR_OUTPUTS}, predicted_no int, top_probability double"
-    attack_class = f"{strings(bundle.classifier.class_names)}[predicted_no]"
-    return (
-        decide(apply_model(vectors, bundle, _detect_and_classify, outputs), bundle.calibration)
-        .selectExpr(
-            "*",
-            f"bigint({bundle.model_id}) AS model_id",
-            f"if(is_anomaly, {attack_class}, NULL) AS attack_class",
-            "if(is_anomaly, top_probability, NULL) AS confidence",
+    """The full verdict: `model_id`, the columns of `detect`, `attack_class` and `confidence`.
+
+    The last two are null unless the flow is anomalous.
+    """
+    scored = score_with_each(flows, [bundle], *keep)
+    verdict = scored.selectExpr("*", "verdicts[0] AS verdict")
+    return verdict.selectExpr(*scored.columns[:-1], "verdict.*")
+
+
+def score_with_each(flows: DataFrame, bundles: Sequence[Bundle], *keep: str) -> DataFrame:
+    """`verdicts`, an array with the full verdict of each bundle, from one pass over the flows."""
+    inputs, outputs, verdicts = [], [], []
+    for no, bundle in enumerate(bundles):
+        bundle.detector.scaler.check_input(flows)
+        inputs += bundle.detector.scaler.formulas().values()
+        outputs.append(f"ae_{no} double, rf_{no} double, class_{no} int, confidence_{no} double")
+        score, is_anomaly = _decision(bundle.calibration, f"ae_{no}", f"rf_{no}")
+        attack_class = f"{strings(bundle.classifier.class_names)}[class_{no}]"
+        verdicts.append(
+            f"""struct(
+                bigint({bundle.model_id}) AS model_id, ae_{no} AS ae_mse, rf_{no} AS rf_proba,
+                {score} AS ensemble_score, {is_anomaly} AS is_anomaly,
+                if({is_anomaly}, {attack_class}, NULL) AS attack_class,
+                if({is_anomaly}, confidence_{no}, NULL) AS confidence)"""
         )
-        .selectExpr(*vectors.columns[:-1], *VERDICT)
-    )
+    vectors = flows.selectExpr(*keep, f"{array(inputs)} AS vector")
+    scored = apply_model(vectors, list(bundles), _run_bundles, ", ".join(outputs))
+    return scored.selectExpr(*vectors.columns[:-1], f"{array(verdicts)} AS verdicts")
 
 
 def with_precision_level(alerts: DataFrame, calibration: Calibration) -> DataFrame:
@@ -148,10 +157,23 @@ def with_precision_level(alerts: DataFrame, calibration: Calibration) -> DataFra
     )
 
 
+def _decision(calibration: Calibration, ae_mse: str, rf_proba: str) -> tuple[str, str]:
+    """SQL for the ensemble score and for whether it is anomalous."""
+    profile = calibration.profile
+    ae_score = normalized_error(ae_mse, double(profile.min), double(profile.p99))
+    score = calibration.strategy.score(ae_score, rf_proba)
+    return score, f"{score} > {double(calibration.threshold)}"
+
+
 def _detect(detector: Detector, rows: np.ndarray) -> list[np.ndarray]:
     return [detector.autoencoder.errors(rows), detector.forest.attack_probability(rows)]
 
 
-def _detect_and_classify(bundle: Bundle, rows: np.ndarray) -> list[np.ndarray]:
-    predicted_no, probabilities = bundle.classifier.predict(rows)
-    return [*_detect(bundle.detector, rows), predicted_no, probabilities.max(axis=1)]
+def _run_bundles(bundles: list[Bundle], rows: np.ndarray) -> list[np.ndarray]:
+    """The outputs of all three models per bundle; the bundles' inputs lie side by side in a row."""
+    outputs = []
+    for bundle in bundles:
+        own, rows = np.hsplit(rows, [len(bundle.detector.scaler.scales)])
+        predicted_no, probabilities = bundle.classifier.predict(own)
+        outputs += [*_detect(bundle.detector, own), predicted_no, probabilities.max(axis=1)]
+    return outputs

@@ -62,17 +62,13 @@ def approximate_quantiles(
 
     `also` names further aggregates to compute in the same pass.
     """
-    sketch = f"{quantile_sketch(value, list(levels.values()), rank_error)} AS sketched"
+    accuracy = int(_SKETCH_MARGIN / rank_error)
+    sketch = f"percentile_approx({value}, {doubles(levels.values())}, {accuracy}) AS sketched"
     grouped = frame.groupBy(*by).agg(*map(F.expr, ["count(*) AS n", *also, sketch]))
     results = [f"sketched[{no}] AS {name}" for no, name in enumerate(levels)]
     return grouped.selectExpr("*", *results).drop("sketched")
 
 
-def quantile_sketch(value: str, levels: Sequence[float | Decimal], rank_error: float) -> str:
-    """An aggregate that gives an array of approximate quantiles within the rank error."""
-    return f"percentile_approx({value}, {doubles(levels)}, {int(_SKETCH_MARGIN / rank_error)})"
-
-
 def order_statistics(
     frame: DataFrame,
     value: str,

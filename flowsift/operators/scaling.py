@@ -15,7 +15,7 @@ from flowsift.errors import MissingInputError, NotEnoughDataError
 from flowsift.functions.literals import array, double, doubles
 from flowsift.functions.numbers import cleaned, clipped, ratio, repeatable_mean
 from flowsift.operators.cleaning import feature_values, replace_columns, with_feature_name
-from flowsift.operators.quantiles import exact_quantiles, quantile_sketch
+from flowsift.operators.quantiles import approximate_quantiles, exact_quantiles
 
 
 @dataclass(frozen=True)
@@ -56,12 +56,12 @@ class Scaler:
     def transform(self, flows: DataFrame) -> DataFrame:
         """Replace each feature column by its scaled value."""
         self.check_input(flows)
-        return replace_columns(flows, self._formulas())
+        return replace_columns(flows, self.formulas())
 
     def vectorize(self, flows: DataFrame, *keep: str) -> DataFrame:
         """The kept columns and `vector`, the scaled features as one array."""
         self.check_input(flows)
-        return flows.selectExpr(*keep, f"{array(self._formulas().values())} AS vector")
+        return flows.selectExpr(*keep, f"{array(self.formulas().values())} AS vector")
 
     def trace(self, flows: DataFrame, *keep: str) -> DataFrame:
         """What scaling does to each value, in one row per flow and `feature_no`.
@@ -84,7 +84,8 @@ class Scaler:
             f"{self._capped(standard)} AS scaled",
         )
 
-    def _formulas(self) -> dict[str, str]:
+    def formulas(self) -> dict[str, str]:
+        """Per feature, the SQL that gives its scaled value."""
         formulas = {}
         for scale in self.scales:
             parameters = map(double, (scale.lower, scale.upper, scale.mean, scale.std))
@@ -101,31 +102,20 @@ def outlier_bounds(
     features: Sequence[str] = FEATURES,
     by: Sequence[str] = (),
     settings: Settings = Settings(),
+    rank_error: float | None = None,
 ) -> DataFrame:
-    """Exact bounds: the `by` columns, `feature_no`, `n`, `lower_bound` and `upper_bound`."""
-    values = _cleaned_values(benign, features, settings.cleaning, *by)
+    """The `by` columns, `feature_no`, `n`, `lower_bound` and `upper_bound`.
+
+    The bounds are exact unless a `rank_error` allows sketching them in a single pass.
+    """
+    values, keys = _cleaned_values(benign, features, settings.cleaning, *by), [*by, "feature_no"]
     levels = {
         "lower_bound": settings.scaler.lower_quantile,
         "upper_bound": settings.scaler.upper_quantile,
     }
-    return exact_quantiles(values, "value", [*by, "feature_no"], levels)
-
-
-def approximate_outlier_bounds(
-    benign: DataFrame,
-    rank_error: float,
-    features: Sequence[str] = FEATURES,
-    settings: Settings = Settings(),
-) -> DataFrame:
-    """The columns of `outlier_bounds` from a single pass, within the rank error."""
-    levels = [settings.scaler.lower_quantile, settings.scaler.upper_quantile]
-    sketches = [quantile_sketch(cleaned(f, settings.cleaning), levels, rank_error) for f in features]
-    return (
-        benign.selectExpr("count(*) AS n", f"{array(sketches)} AS sketches")
-        .where("n > 0")
-        .selectExpr("n", "posexplode(sketches) AS (feature_no, bounds)")
-        .selectExpr("feature_no", "n", "bounds[0] AS lower_bound", "bounds[1] AS upper_bound")
-    )
+    if rank_error is None:
+        return exact_quantiles(values, "value", keys, levels)
+    return approximate_quantiles(values, "value", keys, levels, rank_error)
 
 
 def fit_scaler(

@@ -116,7 +116,7 @@ def build_classifier_sets(
 def _minority_neighbors(archive: Archive, settings: BalanceSettings, reach: float) -> DataFrame:
     census = count_families(archive.attacks(), settings)
     points = _minority_points(archive, census, settings)
-    return nearest_neighbors(points, len(FEATURES), settings.neighbors, reach).selectExpr(
+    return nearest_neighbors(points, settings.neighbors, reach).selectExpr(
         "flow_id",
         "neighbor_no",
         f"{strings(census.frequent)}[class_no] AS family",

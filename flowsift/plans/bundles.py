@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsift.functions.literals import array
 from flowsift.jobs import export
-from flowsift.jobs.alerts import once_per_flow
 from flowsift.jobs.workspace import Workspace
 from flowsift.models.bundle import Bundle
-from flowsift.models.scoring import VERDICT, score_flows
-from flowsift.plans.inputs import empty_without_data, for_each_bundle, live_flows
+from flowsift.models.scoring import score_with_each
+from flowsift.plans.inputs import all_bundles, empty_without_data, live_flows
+from flowsift.runtime.session import run_together
 from flowsift.sources.registry import stored_bundles
 from flowsift.sources.tables import read_table
 
+_NOTED_AT_TRAINING = ("strategy", "threshold", "tpr", "fpr", "prec", "f1")
+_DECISIONS = ("is_anomaly", "attack_class")
 _SCORES = ("ae_mse", "rf_proba", "ensemble_score", "confidence")
 _SCORE_TOLERANCE = "1e-9D"
 
@@ -39,8 +44,11 @@ def bundle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "size(scaler) AS input_dim",
         "encoding_dim",
         "size(class_names) AS n_classes",
-        *("n_trees", "n_nodes", "ae_parameters", "classifier_parameters"),
-        *("strategy", "threshold", "tpr", "fpr", "prec", "f1"),
+        "n_trees",
+        "n_nodes",
+        "ae_parameters",
+        "classifier_parameters",
+        *_NOTED_AT_TRAINING,
     )
 
 
@@ -52,40 +60,55 @@ def export_bundles(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     def exported(bundle: Bundle) -> DataFrame:
         folder = workspace.export(bundle.model_id)
         export.export_bundle(spark, bundle, folder)
-        return export.read_inference_leaves(spark, folder)
+        leaves = export.read_inference_leaves(spark, folder)
+        return leaves.selectExpr(f"bigint({bundle.model_id}) AS model_id", "*")
 
-    return for_each_bundle(spark, data_dir, exported)
+    jobs = [partial(exported, bundle) for bundle in all_bundles(spark, data_dir)]
+    return reduce(DataFrame.unionByName, run_together(spark, jobs))
 
 
 @empty_without_data(
     "model_id bigint, n_flows bigint, anomalies bigint, mean_ae_mse double, mean_rf_proba double, "
     "mean_score double, mismatches bigint"
 )
-def verify_exported_bundles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def verify_exported_bundles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Save and reload every bundle, and count the live flows on which the two copies disagree.
 
-    Both copies score a flow in the same task, so comparing them takes no join.
+    All copies score a flow in the same pass, so comparing them takes no join.
     """
-    flows, workspace = live_flows(spark, data_dir), Workspace.at(spark, out_dir)
+    workspace, originals = Workspace.at(spark, out_dir), all_bundles(spark, data_dir)
+
+    def reloaded(bundle: Bundle) -> Bundle:
+        export.save_bundle(spark, bundle, workspace.export(bundle.model_id))
+        return export.load_bundle(spark, workspace.export(bundle.model_id))
+
+    copies = run_together(spark, [partial(reloaded, bundle) for bundle in originals])
+    pairs = array(
+        f"struct(verdicts[{no}] AS original, verdicts[{len(originals) + no}] AS copy)"
+        for no in range(len(originals))
+    )
     differences = [
-        *(f"{name} IS DISTINCT FROM original.{name}" for name in ("is_anomaly", "attack_class")),
-        *(f"abs({name} - original.{name}) > {_SCORE_TOLERANCE}" for name in _SCORES),
+        *(f"copy.{name} IS DISTINCT FROM original.{name}" for name in _DECISIONS),
+        *(f"abs(copy.{name} - original.{name}) > {_SCORE_TOLERANCE}" for name in _SCORES),
     ]
-
-    def verified(bundle: Bundle) -> DataFrame:
-        folder = workspace.export(bundle.model_id)
-        export.save_bundle(spark, bundle, folder)
-        scored_once = score_flows(flows, bundle, "flow_id", *bundle.detector.scaler.features)
-        original = f"struct({', '.join(VERDICT)}) AS original"
-        scored_twice = score_flows(scored_once, export.load_bundle(spark, folder), "flow_id", original)
-        compared = scored_twice.selectExpr("*", f"{' OR '.join(differences)} AS differs")
-        return once_per_flow(compared).selectExpr(
-            "count(*) AS n_flows",
-            "count_if(is_anomaly) AS anomalies",
-            "avg(ae_mse) AS mean_ae_mse",
-            "avg(rf_proba) AS mean_rf_proba",
-            "avg(ensemble_score) AS mean_score",
-            "count_if(differs) AS mismatches",
-        )
-
-    return for_each_bundle(spark, data_dir, verified)
+    figures = [
+        "count(*) AS n_flows",
+        "count_if(is_anomaly) AS anomalies",
+        "avg(ae_mse) AS mean_ae_mse",
+        "avg(rf_proba) AS mean_rf_proba",
+        "avg(ensemble_score) AS mean_score",
+        "count_if(differs) AS mismatches",
+    ]
+    results = (
+        score_with_each(live_flows(spark, data_dir), originals + copies, "flow_id")
+        .selectExpr("flow_id", f"inline({pairs})")
+        .selectExpr("flow_id", "copy.*", f"{' OR '.join(differences)} AS differs")
+        .dropDuplicates(["model_id", "flow_id"])
+        .groupBy("model_id")
+        .agg(*map(F.expr, figures))
+    )
+    every_bundle = read_table(spark, data_dir, "model_bundles").select("model_id")
+    counts = ["n_flows", "anomalies", "mismatches"]
+    return every_bundle.join(results, "model_id", "left").fillna(0, counts)

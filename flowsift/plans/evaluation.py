@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.errors import NoStrategyError
-from flowsift.functions.literals import double
+from flowsift.functions.labels import IS_ATTACK
 from flowsift.functions.numbers import ratio
 from flowsift.jobs.workspace import Workspace
 from flowsift.models import scoring
@@ -15,16 +15,15 @@ from flowsift.operators import detection_reports
 from flowsift.operators.cleaning import with_feature_name
 from flowsift.operators.error_profiles import benign_profile
 from flowsift.operators.thresholds import CANDIDATE, ThresholdSearch
-from flowsift.plans.inputs import Archive, empty_without_data, for_each_bundle
-from flowsift.runtime.frames import stash
+from flowsift.plans.inputs import Archive, all_bundles, empty_without_data
+from flowsift.runtime.frames import broadcast_if_small, stash
 from flowsift.runtime.reporting import log
 from flowsift.sources.model_folder import ModelFolder
 from flowsift.sources.registry import current_bundle
+from flowsift.sources.tables import read_table
 
 RECALIBRATION_FILE = "recalibration.json"
 
-_IS_ATTACK = "route = 'attack' AS is_attack"
-
 
 @empty_without_data(
     "model_id bigint, dataset_year int, tp bigint, fp bigint, fn bigint, tn bigint, "
@@ -33,13 +32,17 @@ _IS_ATTACK = "route = 'attack' AS is_attack"
 def compare_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every saved bundle does on each year's flows, and how its F1 has moved since training."""
     flows = Archive(spark, data_dir, for_scoring=True).valid()
-
-    def evaluate(bundle: Bundle) -> DataFrame:
-        verdicts = scoring.detect(flows, bundle, "dataset_year", _IS_ATTACK)
-        rates = detection_reports.confusion_rates(verdicts, ["dataset_year"])
-        return rates.selectExpr("*", f"f1 - {double(bundle.calibration.f1)} AS f1_change")
-
-    return for_each_bundle(spark, data_dir, evaluate)
+    scored = scoring.score_with_each(
+        flows, all_bundles(spark, data_dir), "dataset_year", IS_ATTACK
+    )
+    verdicts = scored.selectExpr("dataset_year", "is_attack", "inline(verdicts)")
+    noted = read_table(spark, data_dir, "model_bundles").selectExpr("model_id", "f1 AS noted_f1")
+    return (
+        detection_reports.confusion_rates(verdicts, ["model_id", "dataset_year"])
+        .join(broadcast_if_small(noted), "model_id")
+        .selectExpr("*", "f1 - noted_f1 AS f1_change")
+        .drop("noted_f1")
+    )
 
 
 def recalibrate_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -50,7 +53,7 @@ def recalibrate_bundle(spark: SparkSession, data_dir: str, out_dir: str | None =
     bundle = current_bundle(spark, data_dir).load()
     flows = Archive(spark, data_dir, for_scoring=True).valid()
     run_id = f"bigint({bundle.model_id}) AS run_id"
-    scores = stash(scoring.detector_outputs(flows, bundle.detector, run_id, _IS_ATTACK))
+    scores = stash(scoring.detector_outputs(flows, bundle.detector, run_id, IS_ATTACK))
     search = ThresholdSearch(scores, profile=benign_profile(scores))
     try:
         recalibrated = Calibration.from_search(search)

@@ -16,7 +16,7 @@ from flowsift.operators.scaling import Scaler, fit_scaler
 from flowsift.runtime.frames import local_frame, spread
 from flowsift.runtime.reporting import log
 from flowsift.runtime.session import run_together
-from flowsift.sources.registry import StoredBundle, stored_bundles
+from flowsift.sources.registry import stored_bundles
 from flowsift.sources.tables import read_table
 
 Query = Callable[..., DataFrame]
@@ -68,18 +68,12 @@ def logged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_scores(read_table(spark, data_dir, "detector_scores"))
 
 
-def for_each_bundle(
-    spark: SparkSession, data_dir: str, query: Callable[[Bundle], DataFrame]
-) -> DataFrame:
-    """The rows that a query gives for every saved bundle, with `model_id` in front."""
-
-    def of_bundle(stored: StoredBundle) -> DataFrame:
-        return query(stored.load()).selectExpr(f"bigint({stored.model_id}) AS model_id", "*")
-
-    jobs = [functools.partial(of_bundle, stored) for stored in stored_bundles(spark, data_dir)]
-    if not jobs:
+def all_bundles(spark: SparkSession, data_dir: str) -> list[Bundle]:
+    """Every saved bundle, loaded and checked."""
+    bundles = run_together(spark, [stored.load for stored in stored_bundles(spark, data_dir)])
+    if not bundles:
         raise NotEnoughDataError("There are no saved bundles.")
-    return functools.reduce(DataFrame.unionByName, run_together(spark, jobs))
+    return bundles
 
 
 def empty_without_data(schema: str) -> Callable[[Query], Query]:

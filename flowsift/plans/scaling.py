@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flowsift.catalog import FEATURES
 from flowsift.config import EnsembleSettings
+from flowsift.functions.labels import IS_ATTACK
 from flowsift.functions.literals import array, double
 from flowsift.functions.scores import normalized_error
 from flowsift.jobs.workspace import Workspace
@@ -17,12 +18,11 @@ from flowsift.models.autoencoder import fit_linear_autoencoder
 from flowsift.models.scoring import reconstruction_errors
 from flowsift.operators.cleaning import with_feature_name
 from flowsift.operators.quantiles import Levels, exact_quantiles
-from flowsift.operators.scaling import approximate_outlier_bounds, outlier_bounds, scaling_effects
+from flowsift.operators.scaling import outlier_bounds, scaling_effects
 from flowsift.plans.inputs import Archive, empty_without_data
 from flowsift.runtime.frames import local_frame, stash
 from flowsift.sources.tables import FEATURE_SCHEMA
 
-_IS_ATTACK = "route = 'attack' AS is_attack"
 _SCALER_SCHEMA = (
     "feature string, feature_no int, lower_bound double, upper_bound double, mean double, std double"
 )
@@ -36,7 +36,7 @@ def winsor_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_winsor_bounds(spark: SparkSession, data_dir: str, rank_error: float = 0.0005) -> DataFrame:
     """The outlier bounds of all benign flows from a single pass, within the rank error."""
-    bounds = approximate_outlier_bounds(Archive(spark, data_dir).benign(), rank_error)
+    bounds = outlier_bounds(Archive(spark, data_dir).benign(), rank_error=rank_error)
     return with_feature_name(bounds, FEATURES).withColumnRenamed("n", "benign_flows")
 
 
@@ -53,7 +53,7 @@ def fit_scaler(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def scale_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benign and attack flows as the models see them, scaled by what is normal for benign ones."""
     archive = Archive(spark, data_dir)
-    return archive.fit_scaler().transform(archive.valid().selectExpr("flow_id", _IS_ATTACK, *FEATURES))
+    return archive.fit_scaler().transform(archive.valid().selectExpr("flow_id", IS_ATTACK, *FEATURES))
 
 
 @empty_without_data(
@@ -81,7 +81,7 @@ def mean_reconstruction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     errors = _baseline_errors(Archive(spark, data_dir), "flow_id")
     lowest, p99 = _benign_quantiles(errors, {"lowest": 0, "p99": 0.99})
     score = normalized_error("mse", double(lowest), double(p99))
-    return errors.selectExpr("flow_id", _IS_ATTACK, "mse", f"{score} AS norm_score")
+    return errors.selectExpr("flow_id", IS_ATTACK, "mse", f"{score} AS norm_score")
 
 
 @empty_without_data("flow_id bigint, is_attack boolean, mse double")
@@ -90,7 +90,7 @@ def pca_reconstruction_errors(spark: SparkSession, data_dir: str, components: in
     archive = Archive(spark, data_dir)
     scaler = archive.fit_scaler()
     model = fit_linear_autoencoder(scaler.vectorize(archive.benign()), len(FEATURES), components)
-    errors = reconstruction_errors(archive.valid(), scaler, model, "flow_id", _IS_ATTACK)
+    errors = reconstruction_errors(archive.valid(), scaler, model, "flow_id", IS_ATTACK)
     return errors.withColumnRenamed("ae_mse", "mse")
 
 

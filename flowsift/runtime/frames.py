@@ -17,6 +17,7 @@ from flowsift.runtime.scratch import scratch_path
 SMALL_ROWS = 100_000
 SMALL_BYTES = 16 * 2**20
 _BYTES_WORTH_A_TASK = 256 * 2**10
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -46,13 +47,13 @@ def stash(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return store(frame, scratch_path(frame.sparkSession, "table"), partition_by)
 
 
-def settle(frame: DataFrame) -> DataFrame:
+def settle(frame: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
     """Compute a summary once and make its true size known.
 
-    It is kept in memory if it turns out small and is stashed otherwise.
+    It is kept in memory if it turns out small, and is stashed whole otherwise.
     """
-    head = frame.limit(SMALL_ROWS + 1).toArrow()
-    if head.num_rows > SMALL_ROWS or head.nbytes > SMALL_BYTES:
+    head = frame.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows or head.nbytes > SMALL_BYTES:
         return stash(frame)
     return frame.sparkSession.createDataFrame(head, frame.schema)
 
@@ -76,13 +77,16 @@ def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> pa.Table:
 def spread(table: DataFrame) -> DataFrame:
     """Spread a small stored table over the cores ahead of costly work per row.
 
-    A table that fills the cluster by its own splits is returned as it is, without a shuffle.
+    A stream, or a table that fills the cluster by its own splits, is returned without a shuffle.
     """
-    spark = table.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    if table.isStreaming:
+        return table
+    cores = table.sparkSession.sparkContext.defaultParallelism
     size = size_in_bytes(table)
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return table.repartition(tasks) if tasks > 1 and size < cores * SMALL_BYTES else table
+    if tasks < 2 or size >= cores * _SMALLEST_SPLIT_BYTES or len(table.inputFiles()) >= tasks:
+        return table
+    return table.repartition(tasks)
 
 
 def size_in_bytes(frame: DataFrame) -> int:

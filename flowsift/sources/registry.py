@@ -21,7 +21,7 @@ from flowsift.sources.tables import read_table
 # Models are broadcast, so their size is checked before they are fetched.
 MAX_WEIGHTS = 20_000_000
 _MAX_LAYERS = 1000
-_MAX_BUNDLES = 10_000
+_MAX_BUNDLES = 1000
 
 
 @dataclass(frozen=True)

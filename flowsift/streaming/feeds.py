@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowsift.errors import MissingInputError
 from flowsift.runtime import files
-from flowsift.runtime.frames import SMALL_BYTES, size_in_bytes, store
+from flowsift.runtime.frames import size_in_bytes, store
 from flowsift.runtime.session import tune_session
 from flowsift.sources.tables import SCHEMAS, read_table, table_path
 
+_SMALLEST_FILE_BYTES = 512 * 2**10
+
 
 def watch_folder(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -46,8 +48,9 @@ def replay_table(
     folder, count = table_path(data_dir, table), len(archive.inputFiles())
     if count < batches:
         if not files.exists(spark, files.join(inbox, "_SUCCESS")):
-            parts = batches * math.ceil((size_in_bytes(archive) + 1) / (batches * SMALL_BYTES))
-            store(archive.repartition(parts), inbox)
+            worthwhile = size_in_bytes(archive) // (batches * _SMALLEST_FILE_BYTES)
+            per_batch = max(1, min(worthwhile, spark.sparkContext.defaultParallelism))
+            store(archive.repartition(batches * per_batch), inbox)
         folder = inbox
         count = sum(name.endswith(".parquet") for name in files.list_files(spark, inbox))
     return watch_folder(spark, folder, table, math.ceil(count / batches))

@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowsift.functions.literals import array, string, strings
 from flowsift.functions.times import FLOW_TIME, utc_date, utc_day_start, utc_hour_start
-from flowsift.jobs.alerts import once_per_flow
 from flowsift.jobs.workspace import Workspace
 from flowsift.models.bundle import Bundle
 from flowsift.models.scoring import detect, score_flows
 from flowsift.operators.cleaning import with_family, with_route
+from flowsift.operators.copies import once_per_flow
 from flowsift.operators.detection_reports import family_detection_rates
 from flowsift.operators.scaling import Scaler, scaling_effects
 from flowsift.sources.keyed_table import KeyedTable
@@ -34,6 +34,7 @@ def start_hourly_alerts(
 ) -> StreamingQuery:
     """Keep `hourly_alert_table` current. `top_class` is the commonest class, by name on a tie."""
     keep = ["flow_id", "sensor_id", f"{utc_hour_start(FLOW_TIME)} AS hour_start"]
+    flows = once_per_flow(live_flows.selectExpr(*keep, *bundle.detector.scaler.features))
     names = sorted(bundle.classifier.class_names)
     figures = [
         "count(*) AS n_flows",
@@ -43,7 +44,7 @@ def start_hourly_alerts(
     ]
     top_class = f"element_at({strings(names)}, int(array_position(votes, array_max(votes))))"
     hours = (
-        once_per_flow(score_flows(live_flows, bundle, *keep))
+        score_flows(flows, bundle, "sensor_id", "hour_start")
         .groupBy("sensor_id", "hour_start")
         .agg(*map(F.expr, figures))
         .selectExpr("*", f"if(alerts > 0, {top_class}, NULL) AS top_class", f"{utc_date('hour_start')} AS day")

@@ -54,7 +54,6 @@ def empty_dir(tiny_dir, tmp_path_factory):
 @pytest.fixture
 def nothing_is_small(spark, monkeypatch):
     """Send every summary and join side down the path meant for large ones."""
-    monkeypatch.setattr(frames, "SMALL_ROWS", 0)
     monkeypatch.setattr(frames, "SMALL_BYTES", -1)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     yield

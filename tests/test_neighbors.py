@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from flowsift.catalog import FEATURES
-from flowsift.operators import neighbors, oversampling
+from flowsift.operators import cells, oversampling
 from flowsift.operators.cells import assign_cells
 from flowsift.operators.neighbors import APPROXIMATE, nearest_neighbors
 from flowsift.operators.oversampling import Shortfall, synthesize
@@ -96,12 +96,13 @@ def minorities(scaled_attacks):
 
 
 def test_search_is_exact_across_many_cells_and_hot_spots(spark, awkward, monkeypatch):
-    monkeypatch.setattr(neighbors, "VISITS_PER_TASK", 100)
-    awkward.check_exact(to_pandas(nearest_neighbors(awkward.stored(spark), 6, K, cell_rows=16)))
+    monkeypatch.setattr(cells, "VISITS_PER_TASK", 100)
+    monkeypatch.setattr(cells, "SPLITS_PER_STEP", 5)
+    awkward.check_exact(to_pandas(nearest_neighbors(awkward.stored(spark), K, cell_rows=16)))
 
 
 def test_search_needs_no_broadcast(spark, awkward, nothing_is_small):
-    awkward.check_exact(to_pandas(nearest_neighbors(awkward.stored(spark), 6, K, cell_rows=300)))
+    awkward.check_exact(to_pandas(nearest_neighbors(awkward.stored(spark), K, cell_rows=300)))
 
 
 def test_no_cell_exceeds_its_bound(spark):
@@ -116,7 +117,7 @@ def test_no_cell_exceeds_its_bound(spark):
 @pytest.mark.parametrize("width", [8, 27])
 def test_approximate_search_finds_most_neighbours_even_in_formless_data(spark, width):
     cloud = Cloud.of(np.random.default_rng(3).random((4000, width)))
-    found = nearest_neighbors(cloud.stored(spark), width, K, APPROXIMATE, cell_rows=256)
+    found = nearest_neighbors(cloud.stored(spark), K, APPROXIMATE, cell_rows=256)
     assert 0.9 <= cloud.check_neighbors(to_pandas(found))
 
 
