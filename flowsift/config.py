@@ -55,7 +55,7 @@ class NetworkSettings:
     weight_decay: float = 0.0
     max_gradient_norm: float | None = None
     workers: int | None = None
-    sync_steps: int = 200
+    sync_steps: int = 32
     seed: int = 42
 
     def __post_init__(self) -> None:

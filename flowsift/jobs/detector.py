@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from flowsift.config import Settings
+from flowsift.config import CleaningSettings, Settings
 from flowsift.errors import MissingInputError, NoStrategyError
 from flowsift.functions.labels import IS_ATTACK
 from flowsift.jobs.workspace import Workspace
@@ -49,15 +49,13 @@ def run_detector(
     """The whole stage: train and calibrate, then write the flagged attacks and the diagnostics."""
     run, search = fit_detector(flows, features, workspace, settings)
     if run.calibration is not None:
-        verdicts = scoring.decide(run.scores, run.calibration)
-        run_together(
-            workspace.spark,
-            [
-                lambda: save_flagged_attacks(verdicts, run.detector.scaler, run.scores, workspace),
-                lambda: _save_detection_rates(verdicts, workspace),
-                lambda: _save_diagnostics(search, workspace),
-            ],
-        )
+        verdicts, total = scoring.decide(run.scores, run.calibration), run.scores.count()
+        jobs = [
+            lambda: save_flagged_attacks(verdicts, features, total, workspace, settings.cleaning),
+            lambda: _save_detection_rates(verdicts, workspace),
+            lambda: _save_diagnostics(search, workspace),
+        ]
+        run_together(workspace.spark, jobs)
     return run
 
 
@@ -128,15 +126,18 @@ def save_search(search: ThresholdSearch, workspace: Workspace) -> None:
 
 
 def save_flagged_attacks(
-    verdicts: DataFrame, scaler: Scaler, all_flows: DataFrame, workspace: Workspace, features: Sequence[str] | None = None
+    verdicts: DataFrame,
+    features: Sequence[str],
+    all_flows: int,
+    workspace: Workspace,
+    cleaning: CleaningSettings = CleaningSettings(),
 ) -> DataFrame:
     """Write the hand-over to the classifier: the true attacks flagged, cleaned but not scaled."""
-    features = features or scaler.features
     flagged = verdicts.where("route = 'attack' AND is_anomaly").selectExpr(
         "flow_id", "family", "ae_mse", "rf_proba", "ensemble_score", *features
     )
-    stored = store(clean_features(flagged, features, scaler.cleaning), workspace.output(FLAGGED_TABLE))
-    log.info("Kept %d flagged attacks of %d flows.", stored.count(), all_flows.count())
+    stored = store(clean_features(flagged, features, cleaning), workspace.output(FLAGGED_TABLE))
+    log.info("Kept %d of %d flows as flagged attacks.", stored.count(), all_flows)
     return stored
 
 

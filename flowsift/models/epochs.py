@@ -1,7 +1,7 @@
 """Data-parallel epochs: every task trains on its own shard and the weights are averaged.
 
 This is local SGD with periodic averaging (Stich, 2019). The training rows are shuffled once into a
-table of shards, each of at most `sync_steps` batches. An epoch goes through that table in *legs*
+table of shards, each of about `sync_steps` batches. An epoch goes through that table in *legs*
 of one shard per worker; a leg is one Spark job that starts from broadcast weights and ends in their
 average. A task depends only on its shard and those weights, so a lost one is simply run again.
 """
@@ -16,23 +16,29 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from flowsift.config import NetworkSettings
-from flowsift.functions.draws import random_long
+from flowsift.functions.draws import random_index, random_long
 from flowsift.models.learner import LayerShape, Learner, LearnerState, view_layers
 from flowsift.models.objectives import Objective, Totals
 from flowsift.operators.vectors import to_matrix
-from flowsift.runtime.frames import stash
+from flowsift.runtime import files
+from flowsift.runtime.frames import read_or_empty, stash
+from flowsift.runtime.scratch import scratch_path
 from flowsift.runtime.session import run_together, ship_package
 
 # At most this many copies of the weights meet in one place; more are averaged in a tree.
 FAN_IN = 8
+LEGS_PER_FILE = 32
 
 _MIN_BATCHES_PER_SHARD = 2
+_MODEL_INPUT = ("CAST(vector AS array<float>) AS vector", "class_no")
+_SHARD_SCHEMA = "vector array<float>, class_no int, key bigint, worker int, leg int"
+
 _PIECE_VALUES = 2**18
 _WEIGHT_ARRAYS = ("parameters", "statistics")
 _MOMENT_ARRAYS = ("first_moment", "second_moment")
@@ -53,7 +59,7 @@ class Course:
 
 
 class Epochs:
-    """Runs a course on frames of `flow_id`, `vector` and `class_no`, and holds the current state."""
+    """Runs a course on frames of `flow_id`, `vector` and `class_no`; holds the current state."""
 
     def __init__(
         self,
@@ -62,61 +68,67 @@ class Epochs:
         train: DataFrame,
         train_rows: int,
         validation: DataFrame,
-        validation_rows: int,
     ):
-        spark = train.sparkSession
-        ship_package(spark)
         self.state = state
-        self._course, self._context = course, spark.sparkContext
-        self._shared = self._context.broadcast(state)
-        (shards, legs), (self._validation, _) = run_together(
-            spark,
-            [
-                partial(self._shuffle_into_shards, train, train_rows),
-                partial(self._shuffle_into_shards, validation, validation_rows),
-            ],
-        )
-        self._legs = [shards.where(f"leg = {leg}") for leg in range(legs)]
-        self._workers = self._legs[0].rdd.getNumPartitions()
+        self._course, self._spark = course, train.sparkSession
+        settings, context = course.settings, self._spark.sparkContext
+        batches = train_rows / settings.batch_size
+        available = settings.workers or context.defaultParallelism
+        self._workers = max(1, min(available, int(batches / _MIN_BATCHES_PER_SHARD)))
+        self._legs = math.ceil(batches / (self._workers * settings.sync_steps))
+        self._shard_folder = scratch_path(self._spark, "shards")
+
+        ship_package(self._spark)
+        jobs = [partial(self._store_shards, train), partial(self._store_validation, validation)]
+        _, self._validation = run_together(self._spark, jobs)
+        self._shared = context.broadcast(state)
 
     def train(self, epoch: int, learning_rate: float) -> Totals:
         """Pass once over all training rows."""
-        totals = np.zeros(len(Totals._fields))
         random = np.random.default_rng([self._course.settings.seed, epoch])
-        for leg in random.permutation(len(self._legs)):
-            totals += self._train_leg(self._legs[leg], epoch, learning_rate)
-        return Totals(*totals.tolist())
+        legs = random.permutation(self._legs)
+        return Totals(*sum(self._train_leg(leg, epoch, learning_rate) for leg in legs).tolist())
 
     def validate(self) -> Totals:
         """Assess the current weights on all validation rows."""
-        task = partial(_assess_shard, self._course, self._shared)
+        task = partial(_assess_rows, self._course, self._shared)
         schema = ", ".join(f"{name} double" for name in Totals._fields)
-        shards = self._validation.coalesce(self._context.defaultParallelism)
-        return Totals(*map(math.fsum, zip(*shards.mapInArrow(task, schema).collect())))
+        return Totals(*self._validation.mapInArrow(task, schema).groupBy().sum().first())
 
     def close(self) -> None:
         """Release the broadcast weights."""
         self._shared.destroy()
 
-    def _shuffle_into_shards(self, rows: DataFrame, count: int) -> tuple[DataFrame, int]:
-        """Store the rows as one file per leg and worker; also give the number of legs."""
-        settings = self._course.settings
-        batches = count / settings.batch_size
-        available = settings.workers or self._context.defaultParallelism
-        workers = max(1, min(available, int(batches / _MIN_BATCHES_PER_SHARD)))
-        legs = math.ceil(batches / (workers * settings.sync_steps))
-        key = random_long(f"shard {settings.seed}", "flow_id", "vector")
-        shards = (
-            rows.selectExpr("CAST(vector AS array<float>) AS vector", "class_no", f"{key} AS key")
-            .repartition(legs * workers, "key")
-            .withColumn("leg", F.spark_partition_id() % legs)
-        )
-        return stash(shards, partition_by=["leg"]), legs
-
-    def _train_leg(self, shards: DataFrame, epoch: int, learning_rate: float) -> np.ndarray:
+    def _store_shards(self, rows: DataFrame) -> None:
+        """Deal the rows out at random to legs and workers.
+
+        A file holds one worker's shards for a block of legs, in order, so that files are large and
+        reading one leg skips the pages of the others.
+        """
+        identity = (str(self._course.settings.seed), "flow_id", "vector")
+        dealt = rows.selectExpr(
+            *_MODEL_INPUT,
+            f"{random_long('order', *identity)} AS key",
+            f"int({random_index(str(self._workers), 'worker', *identity)}) AS worker",
+            f"int({random_index(str(self._legs), 'leg', *identity)}) AS leg",
+        ).selectExpr("*", f"int(leg div {LEGS_PER_FILE}) AS block")
+        file_count = self._workers * math.ceil(self._legs / LEGS_PER_FILE)
+        shards = dealt.repartitionById(file_count, F.expr(f"block * {self._workers} + worker"))
+        in_order = shards.sortWithinPartitions("block", "leg")
+        in_order.write.partitionBy("block").parquet(self._shard_folder)
+
+    def _store_validation(self, rows: DataFrame) -> DataFrame:
+        """Store the rows; those of a set that trains in one leg are too few to spread unaided."""
+        rows = rows.selectExpr(*_MODEL_INPUT)
+        return stash(rows.repartition(self._workers) if self._legs == 1 else rows)
+
+    def _train_leg(self, leg: int, epoch: int, learning_rate: float) -> np.ndarray:
         """Make the average of the workers' results the current state; returns the leg's totals."""
+        folder = files.join(self._shard_folder, f"block={leg // LEGS_PER_FILE}")
+        shards = read_or_empty(self._spark, folder, _SHARD_SCHEMA).where(f"leg = {leg}")
         task = partial(_train_shard, self._course, self._shared, learning_rate, epoch)
         pieces = shards.mapInArrow(task, from_arrow_schema(_PIECE))
+
         totals = np.zeros(len(Totals._fields))
         for piece in _average_in_tree(pieces, self._workers):
             mean = np.frombuffer(piece["mean"], np.float32)
@@ -126,7 +138,7 @@ class Epochs:
             else:
                 getattr(self.state, piece["name"])[piece["start"] :][: len(mean)] = mean
         self._shared.destroy()
-        self._shared = self._context.broadcast(self.state)
+        self._shared = self._spark.sparkContext.broadcast(self.state)
         return totals
 
 
@@ -156,7 +168,7 @@ def _train_shard(
 
     # The optimiser's moments are twice the size of the weights and alike on all shards, as these
     # are random samples. One worker in every group hands them on.
-    worker = TaskContext.get().partitionId()
+    worker = int(shard["worker"].to_numpy().min())
     names = _WEIGHT_ARRAYS + (_MOMENT_ARRAYS if worker % FAN_IN == 0 else ())
     arrays = {name: getattr(learner.state, name) for name in names}
     arrays["progress"] = np.array([len(steps), *totals / len(inputs)], np.float32)
@@ -171,7 +183,7 @@ def _mini_batches(order: np.ndarray, size: int) -> list[np.ndarray]:
     return np.split(order, range(size, len(order) - max(size // 8, 1), size))
 
 
-def _assess_shard(
+def _assess_rows(
     course: Course, shared: Broadcast[LearnerState], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     layers = view_layers(course.shapes, shared.value.parameters, shared.value.statistics)

@@ -30,7 +30,7 @@ _SAMPLE_ROWS_PER_TASK = 12_500
 
 
 class _Routing(NamedTuple):
-    """The nodes as arrays by table position; a leaf has column -1."""
+    """The nodes as arrays by table position. A leaf's column and an absent child are -1."""
 
     roots: np.ndarray
     column: np.ndarray
@@ -44,8 +44,11 @@ class _Routing(NamedTuple):
 class Forest:
     """Decision trees over scaled features, as a table with one row per node.
 
-    A flow starts at node 0 of each `tree_no` and goes to `left_no` while its `feature` is at most
+    A flow starts at node 0 of each `tree_no` and goes to `left_no` if its `feature` is at most
     `split_value`, else to `right_no`. A leaf, which has no feature, votes its share of attack rows.
+
+    A few incomplete splits need not stop the scoring of live traffic: without a split value flows
+    go right, and a tree abstains for the flows that it sends to a child whose number is null.
     """
 
     nodes: pa.Table
@@ -56,50 +59,64 @@ class Forest:
         """The number of trees."""
         return len(self._routing.roots)
 
+    @property
+    def incomplete_splits(self) -> int:
+        """The number of nodes that have a feature but lack the split value or a child."""
+        _, column, split_value, left, right, _ = self._routing
+        return int(((column >= 0) & (np.isnan(split_value) | (left < 0) | (right < 0))).sum())
+
     def check_shape(self, features: Sequence[str]) -> None:
-        """Refuse trees that are broken or that were grown on other features."""
+        """Refuse trees that cannot be walked or that were grown on other features."""
         if tuple(features) != self.features or not self.tree_count:
             raise InvalidBundleError("The forest is empty or has another feature order.")
 
     def attack_probability(self, rows: np.ndarray) -> np.ndarray:
-        """Per row, the mean vote of all trees. Each node divides all rows that reach it at once."""
+        """Per row, the mean vote, or the attack share in training if every tree abstains.
+
+        Each node divides all rows that reach it at once.
+        """
         roots, column, split_value, left, right, vote = map(memoryview, self._routing)
         columns, everyone = list(np.ascontiguousarray(rows.T)), np.arange(len(rows))
         total, votes = np.zeros(len(rows)), np.empty(len(rows))
+        voters = np.full(len(rows), len(roots))
         for root in roots:
             pending = [(root, everyone)]
             while pending:
                 node, arrived = pending.pop()
-                if column[node] < 0:
+                if node < 0:
+                    votes[arrived] = 0
+                    voters[arrived] -= 1
+                elif column[node] < 0:
                     votes[arrived] = vote[node]
                 elif len(arrived):
                     goes_left = columns[column[node]].take(arrived) <= split_value[node]
                     pending.append((left[node], arrived.compress(goes_left)))
                     pending.append((right[node], arrived.compress(~goes_left)))
             total += votes
-        return total / len(roots)
+        prior = np.full(len(rows), np.mean([vote[root] for root in roots]))
+        return np.divide(total, voters, out=prior, where=voters > 0)
 
     @cached_property
     def _routing(self) -> _Routing:
         nodes = self.nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
-
-        def values(name: str) -> np.ndarray:
-            return nodes[name].fill_null(0).to_numpy()
-
         is_split = nodes["feature"].is_valid().to_numpy()
         column = pc.index_in(nodes["feature"], pa.array(self.features)).fill_null(-1).to_numpy()
         if (is_split & (column < 0)).any():
             raise InvalidBundleError("The forest splits on a feature that the scaler lacks.")
 
-        tree_keys = values("tree_no").astype(np.int64) << 32
-        keys = tree_keys + values("node_no")
-        wanted = [np.unique(tree_keys), tree_keys + values("left_no"), tree_keys + values("right_no")]
-        entered = np.sort(np.concatenate([wanted[0], wanted[1][is_split], wanted[2][is_split]]))
-        if not np.isin(entered, keys).all() or (entered[1:] == entered[:-1]).any():
-            raise InvalidBundleError("The forest has a node that is missing or is entered twice.")
-        roots, left, right = (np.searchsorted(keys, key) for key in wanted)
-        vote = values("attack_rows") / (values("benign_rows") + values("attack_rows"))
-        return _Routing(roots, column, values("split_value"), left, right, vote)
+        trees = nodes["tree_no"].to_numpy().astype(np.int64) << 32
+        keys = trees + nodes["node_no"].to_numpy()
+        roots, children = _positions(keys, np.unique(trees)), np.full((2, len(keys)), -1)
+        for side, numbers in zip(children, (nodes["left_no"], nodes["right_no"])):
+            linked = is_split & numbers.is_valid().to_numpy()
+            side[linked] = _positions(keys, trees[linked] + numbers.filter(linked).to_numpy())
+        entered = np.concatenate([roots, children[children >= 0]])
+        if len(np.unique(entered)) < len(entered):
+            raise InvalidBundleError("The forest has a node that is entered twice.")
+
+        benign, attack = nodes["benign_rows"].to_numpy(), nodes["attack_rows"].to_numpy()
+        split_value = nodes["split_value"].to_numpy()
+        return _Routing(roots, column, split_value, *children, attack / (benign + attack))
 
 
 def fit_forest(
@@ -159,3 +176,9 @@ def node_table(
         )
     )
     return collect_bounded(nodes, MAX_NODES, "tree nodes")
+
+
+def _positions(ordered_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    if not np.isin(wanted, ordered_keys).all():
+        raise InvalidBundleError("The forest lacks a root, or a node that another one leads to.")
+    return np.searchsorted(ordered_keys, wanted)

@@ -11,7 +11,9 @@ used AS (
     WHERE class_no BETWEEN 0 AND len(class_names) - 1
         AND len(logits) = len(class_names)
         AND len([logit FOR logit IN logits IF isfinite(logit)]) = len(class_names)
-),
+)"""
+
+_CLASSES = """
 classes AS (
     SELECT run_id, true_class AS name FROM used UNION SELECT run_id, predicted_class FROM used
 )"""
@@ -31,8 +33,8 @@ SELECT run_id, count(*) AS n_samples,
     avg(top - logits[class_no + 1] + ln(total)) AS loss
 FROM used GROUP BY run_id"""
 
-CLASSIFICATION_REPORT = f"""
-WITH {_USED},
+# The report on a table `used` of run_id, true_class, predicted_class and correct.
+REPORT_ON_PREDICTIONS = f"""{_CLASSES},
 measured AS (
     SELECT run_id, 'class' AS kind, name,
         coalesce(avg(correct::INT) FILTER (predicted_class = name), 0) AS prec,
@@ -54,8 +56,10 @@ SELECT run_id, 'summary', 'weighted avg', weighted_avg(prec, support),
     weighted_avg(recall, support), weighted_avg(f1, support), sum(support)::BIGINT
 FROM measured GROUP BY run_id"""
 
+CLASSIFICATION_REPORT = f"WITH {_USED}, {REPORT_ON_PREDICTIONS}"
+
 CLASS_CONFUSION_MATRIX = f"""
-WITH {_USED},
+WITH {_USED}, {_CLASSES},
 cells AS (
     SELECT run_id, a.name AS true_class, b.name AS predicted_class
     FROM classes a JOIN classes b USING (run_id)

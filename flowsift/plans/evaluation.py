@@ -12,6 +12,7 @@ from flowsift.jobs.workspace import Workspace
 from flowsift.models import scoring
 from flowsift.models.bundle import Bundle, Calibration
 from flowsift.operators import detection_reports
+from flowsift.operators.class_reports import classification_report
 from flowsift.operators.cleaning import with_feature_name
 from flowsift.operators.error_profiles import benign_profile
 from flowsift.operators.thresholds import CANDIDATE, ThresholdSearch
@@ -75,6 +76,20 @@ def two_stage_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return detection_reports.two_stage_confusion(verdicts)
 
 
+def deployed_classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deployed classifier's report on the archived attacks that its detector hands to it.
+
+    A family that the bundle has no class for gets a row with a recall of 0, so the report shows
+    when new kinds of attack call for training again.
+    """
+    attacks = Archive(spark, data_dir, for_scoring=True).attacks()
+    verdicts = scoring.score_flows(attacks, current_bundle(spark, data_dir).load(), "family")
+    predicted = verdicts.where("is_anomaly").selectExpr(
+        "model_id AS run_id", "family AS true_class", "attack_class AS predicted_class"
+    )
+    return classification_report(predicted).withColumnRenamed("run_id", "model_id")
+
+
 def false_alarms_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hosts whose benign traffic sets the deployed detector off, with their score levels."""
     benign = Archive(spark, data_dir, for_scoring=True).benign().where("src_ip IS NOT NULL")

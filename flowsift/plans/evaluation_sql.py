@@ -1,6 +1,7 @@
 """The results of the evaluation queries in DuckDB's SQL."""
 
 from flowsift.plans.calibration_sql import THRESHOLD_SEARCH
+from flowsift.plans.classification_sql import REPORT_ON_PREDICTIONS
 from flowsift.plans.inputs_sql import CONFUSION_COUNTS, RATES
 from flowsift.plans.scoring_sql import scored
 
@@ -32,6 +33,17 @@ FROM (
     FROM scored JOIN subjects USING (flow_id)
 ) GROUP BY actual, verdict"""
 
+DEPLOYED_CLASSIFIER_REPORT = f"""
+SELECT run_id AS model_id, * EXCLUDE (run_id) FROM (
+    {scored("FROM clean_flows WHERE route = 'attack'")},
+    used AS (
+        SELECT model_id AS run_id, family AS true_class, attack_class AS predicted_class,
+            family = attack_class AS correct
+        FROM scored JOIN subjects USING (flow_id) WHERE is_anomaly
+    ),
+    {REPORT_ON_PREDICTIONS}
+)"""
+
 FALSE_ALARMS_BY_SOURCE = f"""{scored("FROM clean_flows WHERE route = 'benign'")}
 SELECT src_ip, count(*) AS benign_flows, count(*) FILTER (is_anomaly) AS false_alarms,
     avg(is_anomaly::INT) AS fpr, median(ensemble_score) AS median_score,

@@ -1,6 +1,13 @@
 """The results of the scoring queries in DuckDB's SQL, networks and trees included."""
 
-from flowsift.plans.inputs_sql import CLEAN_FLOWS, FEATURE_COLUMNS, FEATURE_NAMES, cleaned, per_feature
+from flowsift.plans.captures_sql import PARSE_CAPTURES
+from flowsift.plans.inputs_sql import (
+    CLEAN_FLOWS,
+    FEATURE_COLUMNS,
+    FEATURE_NAMES,
+    cleaned,
+    per_feature,
+)
 
 LIVE = "SELECT DISTINCT ON (flow_id) * FROM live_flows"
 
@@ -77,7 +84,7 @@ walks AS (
     SELECT model_id, flow_id, tree_no, if(reading <= split_value, left_no, right_no)
     FROM walks JOIN forest_nodes USING (model_id, tree_no, node_no)
     LEFT JOIN readings USING (model_id, flow_id, feature)
-    WHERE left_no IS NOT NULL
+    WHERE feature IS NOT NULL
 ),
 voted AS (
     SELECT model_id, flow_id,
@@ -114,6 +121,11 @@ CLASSIFY_FLOWS = f"{scored(LIVE)} SELECT * EXCLUDE (model_id) FROM classified"
 
 SCORE_LIVE_FLOWS = f"{scored(LIVE)} SELECT * FROM scored"
 
+SCORE_CAPTURES = f"""
+{scored(f"SELECT *, file_id || '/' || line_no AS flow_id FROM ({PARSE_CAPTURES})")}
+SELECT file_id, line_no, label, scored.* EXCLUDE (flow_id)
+FROM scored JOIN subjects USING (flow_id)"""
+
 ALERT_PRECISION_LEVELS = f"""{scored(LIVE)}
 SELECT flow_id, ensemble_score, attack_class,
     reached.percentile AS level_percentile, reached.prec AS expected_precision

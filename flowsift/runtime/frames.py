@@ -14,8 +14,8 @@ from flowsift.errors import TooLargeError
 from flowsift.runtime import files
 from flowsift.runtime.scratch import scratch_path
 
-SMALL_ROWS = 100_000
-SMALL_BYTES = 16 * 2**20
+SMALL_ROWS = 20_000
+SMALL_BYTES = 8 * 2**20
 _BYTES_WORTH_A_TASK = 256 * 2**10
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 

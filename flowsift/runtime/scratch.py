@@ -20,6 +20,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return files.join(_application_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _application_root(spark: SparkSession) -> str:
     """Make this application's own scratch folder, once; it is removed when the JVM exits."""
     shared = _shared_folder(spark)
@@ -35,10 +40,9 @@ def _application_root(spark: SparkSession) -> str:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if context.master == "local" or context.master.startswith("local["):
+    if is_single_machine(spark):
         return tempfile.gettempdir()
     raise MissingInputError("Set spark.checkpoint.dir to a folder that all executors share.")

@@ -15,6 +15,7 @@ from flowsift.models.forest import MAX_NODES, Forest
 from flowsift.models.network import Autoencoder, Classifier
 from flowsift.operators.scaling import FeatureScale, Scaler
 from flowsift.runtime.frames import SMALL_BYTES, collect_bounded, size_in_bytes
+from flowsift.runtime.reporting import log
 from flowsift.sources.model_formats import Document, calibration_from, network_from
 from flowsift.sources.tables import read_table
 
@@ -54,7 +55,10 @@ class StoredBundle:
         nodes = collect_bounded(self._own_rows("forest_nodes"), MAX_NODES, "tree nodes")
         if not nodes.num_rows:
             raise MissingInputError(f"The forest of bundle {self.model_id} is missing.")
-        return Forest(nodes, tuple(self.scaler().features))
+        forest = Forest(nodes, tuple(self.scaler().features))
+        if damaged := forest.incomplete_splits:
+            log.warning("The forest of bundle %d has %d incomplete splits.", self.model_id, damaged)
+        return forest
 
     def load(self) -> Bundle:
         """The whole bundle; fails if a part is missing or does not fit the others."""

@@ -13,6 +13,7 @@ from flowsift.runtime.session import tune_session
 from flowsift.sources.tables import SCHEMAS, read_table, table_path
 
 _SMALLEST_FILE_BYTES = 512 * 2**10
+_MAX_FILES_PER_BATCH = 10_000
 
 
 def watch_folder(
@@ -53,4 +54,4 @@ def replay_table(
             store(archive.repartition(batches * per_batch), inbox)
         folder = inbox
         count = sum(name.endswith(".parquet") for name in files.list_files(spark, inbox))
-    return watch_folder(spark, folder, table, math.ceil(count / batches))
+    return watch_folder(spark, folder, table, min(math.ceil(count / batches), _MAX_FILES_PER_BATCH))

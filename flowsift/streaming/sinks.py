@@ -4,14 +4,22 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from flowsift.runtime.scratch import is_single_machine
 from flowsift.sources.keyed_table import KeyedTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No flow is ever too late, so no watermark expires state. It is kept on disk, off the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _start_lock = threading.Lock()
 
@@ -40,28 +48,23 @@ def upsert_into(
 def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
 ) -> StreamingQuery:
-    """Start a query; a stream copies the session's settings as it starts and keeps them."""
+    """Start a query. It copies the session's settings as it starts, so they are then put back."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _start_lock:
-        unset = {k: v for k, v in _state_defaults(spark).items() if spark.conf.get(k, None) is None}
-        for key, value in unset.items():
+    with _start_lock, ExitStack() as restore:
+        for key, value in _state_settings(spark).items():
+            before = spark.conf.get(key, None)
+            if before is None:
+                restore.callback(spark.conf.unset, key)
+            else:
+                restore.callback(spark.conf.set, key, before)
             spark.conf.set(key, value)
-        try:
-            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def _state_defaults(spark: SparkSession) -> dict[str, str]:
-    """No flow is ever too late, so no watermark expires state: it is kept on disk, off the heap.
-
-    Every partition of it costs files in every batch, so a single machine gets one per core.
-    """
-    defaults = {
-        f"{_STATE_STORE}.providerClass": _ROCKSDB,
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-    if spark.sparkContext.master.startswith("local"):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return defaults
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Every partition of state costs files in every batch, so one machine gets one per core."""
+    settings = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+    if is_single_machine(spark):
+        partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+        settings[_PARTITIONS] = str(partitions)
+    return settings

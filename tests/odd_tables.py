@@ -1,5 +1,6 @@
 """Odd rows to add to the input tables. All of them, the corrupted text too, are made up for the tests."""
 
+import itertools
 import math
 from datetime import datetime, timedelta, timezone
 
@@ -54,10 +55,18 @@ def build(data_dir):
     for name in ("model_bundles", "model_layers", "forest_nodes"):
         table = read_table(data_dir, name)
         rows = [{**row, "model_id": -row["model_id"], "created_at": NOON} for row in table.to_pylist()]
+        if name == "forest_nodes":
+            _damage_splits(rows)
         tables[name] = pa.Table.from_pylist(rows[::-1], table.schema)
     return tables
 
 
+def _damage_splits(nodes):
+    parts = itertools.cycle(["feature", "split_value", "left_no", "right_no"])
+    for node, part in zip(nodes[::37], parts):
+        node[part] = None
+
+
 def _odd_features(shift):
     return {name: ODD_NUMBERS[(no + shift) % len(ODD_NUMBERS)] for no, name in enumerate(FEATURES)}
 

@@ -114,15 +114,17 @@ def test_node_table_predicts_as_the_mllib_forest_does(spark):
     np.testing.assert_allclose(copy.deepcopy(forest).attack_probability(rows), expected)
 
 
-def _stump(**changes):
-    leaf = dict.fromkeys(("feature", "split_value", "left_no", "right_no")) | {"tree_no": 4}
+def _stump(tree_no=4, **changes):
     root = {"feature": "b", "split_value": 0.5, "left_no": 9, "right_no": 3, **changes}
     nodes = [
-        {**leaf, "node_no": 9, "benign_rows": 3, "attack_rows": 1},
-        {**leaf, **root, "node_no": 0, "benign_rows": 3, "attack_rows": 3},
-        {**leaf, "node_no": 3, "benign_rows": 0, "attack_rows": 2},
+        {"tree_no": tree_no, "node_no": 9, "benign_rows": 3, "attack_rows": 1},
+        {"tree_no": tree_no, **root, "node_no": 0, "benign_rows": 3, "attack_rows": 3},
+        {"tree_no": tree_no, "node_no": 3, "benign_rows": 0, "attack_rows": 2},
     ]
-    return Forest(pa.Table.from_pylist(nodes), ("a", "b"))
+    counts = ("tree_no", "node_no", "left_no", "right_no", "benign_rows", "attack_rows")
+    split = {"feature": pa.string(), "split_value": pa.float64()}
+    schema = pa.schema(dict.fromkeys(counts, pa.int32()) | split)
+    return Forest(pa.Table.from_pylist(nodes, schema), ("a", "b"))
 
 
 def test_a_value_on_the_split_goes_left():
@@ -130,6 +132,14 @@ def test_a_value_on_the_split_goes_left():
     assert list(_stump().attack_probability(rows)) == [0.25, 1.0]
 
 
+def test_a_tree_abstains_where_a_child_is_absent():
+    damaged, whole = _stump(right_no=None), _stump(tree_no=5, split_value=1.5)
+    both = Forest(pa.concat_tables([damaged.nodes, whole.nodes]), whole.features)
+    rows = np.array([[0, 0], [0, 1], [0, 2]])
+    assert (both.incomplete_splits, list(both.attack_probability(rows))) == (1, [0.25, 0.25, 1.0])
+    assert list(damaged.attack_probability(rows)) == [0.25, 0.5, 0.5]
+
+
 @pytest.mark.parametrize("damage", [{"feature": "c"}, {"left_no": 8}, {"right_no": 0}])
 def test_broken_trees_are_refused(damage):
     with pytest.raises(InvalidBundleError):

@@ -45,13 +45,14 @@ def test_an_epoch_of_several_legs_and_tree_averaging_sees_every_row_once(toy_row
     def one_epoch():
         course = _course(workers=5, sync_steps=6)
         train, validation = toy_rows.where("is_train"), toy_rows.where("NOT is_train")
-        run = Epochs(course, LearnerState.initial(course.shapes, 0), train, 1201, validation, 300)
+        run = Epochs(course, LearnerState.initial(course.shapes, 0), train, 1201, validation)
         assert run.train(1, 0.01).rows == 1201
         assert run.validate().rows == 300
         return run.state
 
     collected = one_epoch()
     monkeypatch.setattr(epochs, "FAN_IN", 2)
+    monkeypatch.setattr(epochs, "LEGS_PER_FILE", 2)
     np.testing.assert_allclose(one_epoch().parameters, collected.parameters, atol=1e-5)
     assert collected.steps >= 15
 
