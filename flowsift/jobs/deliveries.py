@@ -11,7 +11,14 @@ from flowsift.catalog import DEFAULT_CATALOG, Catalog
 from flowsift.jobs.preprocess import route_lines
 from flowsift.jobs.workspace import Workspace
 from flowsift.runtime import files
-from flowsift.runtime.frames import broadcast_if_small, collect_bounded, local_frame, read_or_empty, settle, store
+from flowsift.runtime.frames import (
+    broadcast_if_small,
+    collect_bounded,
+    local_frame,
+    read_or_empty,
+    settle,
+    store,
+)
 from flowsift.runtime.reporting import log
 from flowsift.sources.captures import IS_LOADED, Captures
 

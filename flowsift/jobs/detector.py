@@ -96,7 +96,9 @@ def run_autoencoder(
     """Train the autoencoder on the benign flows; save and return the best model and the history."""
     benign = scaler.vectorize(flows.where("route = 'benign'"), "flow_id", "route")
     checkpoint = workspace.models.path("autoencoder_checkpoint.npz")
-    autoencoder, history = fit_autoencoder(benign, len(scaler.scales), settings.autoencoder, checkpoint)
+    autoencoder, history = fit_autoencoder(
+        benign, len(scaler.scales), settings.autoencoder, checkpoint
+    )
     workspace.models.save_autoencoder(autoencoder)
     save_reports(workspace.spark, workspace.statistics(), {"autoencoder_history": history})
     return autoencoder, history
@@ -156,7 +158,7 @@ def _save_detection_rates(verdicts: DataFrame, workspace: Workspace) -> None:
 
 
 def _save_diagnostics(search: ThresholdSearch, workspace: Workspace) -> None:
-    """The figures from which to judge and plot a detector."""
+    """The figures from which to assess and plot a detector."""
     builders = {
         "error_separation": lambda: separation(search.scores),
         "web_attack_errors": lambda: web_attack_contrast(search.scores),

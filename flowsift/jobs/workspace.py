@@ -21,7 +21,7 @@ class Workspace:
 
     @classmethod
     def at(cls, spark: SparkSession, out_dir: str | None) -> Workspace:
-        """The given folder, or without one a scratch folder that lasts as long as the application."""
+        """The given folder, or else a scratch folder that lasts as long as the application."""
         return cls(spark, str(out_dir) if out_dir else scratch_path(spark, "workspace"))
 
     def for_year(self, year: int) -> Workspace:

@@ -99,4 +99,6 @@ class Bundle:
         names = self.classifier.class_names
         if len(set(names)) < len(names):
             raise InvalidBundleError(f"The class names {names} are not distinct.")
-        self.classifier.network.check_shape("classifier", len(self.detector.scaler.scales), len(names))
+        self.classifier.network.check_shape(
+            "classifier", len(self.detector.scaler.scales), len(names)
+        )

@@ -45,7 +45,13 @@ _MOMENT_ARRAYS = ("first_moment", "second_moment")
 
 # A stretch of a named array that is the mean over `rows` training rows.
 _PIECE = pa.schema(
-    {"worker": pa.int32(), "name": pa.string(), "start": pa.int64(), "rows": pa.int64(), "mean": pa.binary()}
+    {
+        "worker": pa.int32(),
+        "name": pa.string(),
+        "start": pa.int64(),
+        "rows": pa.int64(),
+        "mean": pa.binary(),
+    }
 )
 
 
@@ -149,7 +155,7 @@ def _train_shard(
     epoch: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Train a copy of the shared state on a task's rows, in an order that changes with the epoch."""
+    """Train a copy of the shared state on a task's rows, in a new order in every epoch."""
     received = list(batches)
     if not received:
         return

@@ -133,7 +133,9 @@ def fit_forest(
         stash(undersample(flows, settings).select("flow_id", "route", "vector"))
         .repartition(tasks, "flow_id")
         .sortWithinPartitions("flow_id")
-        .select(array_to_vector("vector").alias("features"), F.expr("double(route = 'attack') AS label"))
+        .select(
+            array_to_vector("vector").alias("features"), F.expr("double(route = 'attack') AS label")
+        )
     )
     model = RandomForestClassifier(
         numTrees=settings.trees,

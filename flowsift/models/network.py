@@ -74,7 +74,9 @@ class Network:
         for layer_no, layer in enumerate(self.layers):
             lengths = {len(layer.weights), len(layer.bias), *map(len, layer.norm or ())}
             if layer.weights.shape[1] != width or len(lengths) > 1:
-                raise InvalidBundleError(f"Layer {layer_no} of the {name} does not fit {width} inputs.")
+                raise InvalidBundleError(
+                    f"Layer {layer_no} of the {name} does not fit {width} inputs."
+                )
             width = len(layer.weights)
         if width != outputs:
             raise InvalidBundleError(f"The {name} has {width} outputs where {outputs} are needed.")

@@ -55,7 +55,9 @@ def reconstruction_errors(
 ) -> DataFrame:
     """`ae_mse`, the mean squared difference between the scaled flow and its reconstruction."""
     vectors = scaler.vectorize(flows, *keep)
-    return apply_model(vectors, autoencoder, lambda model, rows: [model.errors(rows)], "ae_mse double")
+    return apply_model(
+        vectors, autoencoder, lambda model, rows: [model.errors(rows)], "ae_mse double"
+    )
 
 
 def feature_errors(

@@ -37,7 +37,7 @@ def with_route(flows: DataFrame) -> DataFrame:
 
 
 def with_family(flows: DataFrame, families: DataFrame) -> DataFrame:
-    """Add `family`: the repaired `label`, mapped through a (label, family) table if it is listed."""
+    """Add `family`: the repaired `label`, or what a (label, family) table lists for it."""
     listed = broadcast_if_small(families.selectExpr("label AS listed", "family AS listed_family"))
     repaired = labels.repaired("label")
     return (

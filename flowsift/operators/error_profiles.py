@@ -71,7 +71,7 @@ def web_attack_contrast(scores: DataFrame) -> DataFrame:
 
 
 def _compare(scores: DataFrame, sides: Mapping[str, str]) -> DataFrame:
-    """One row per run with `<side>_rows`, `_mean`, `_median` and `_p99` for each named condition."""
+    """One row per run with `<side>_rows`, `_mean`, `_median` and `_p99` for each condition."""
     figures, picks = [], []
     for side, condition in sides.items():
         figures.append(f"count_if({condition}) AS {side}_rows")

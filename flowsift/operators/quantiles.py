@@ -37,7 +37,7 @@ def exact_quantiles(frame: DataFrame, value: str, by: Sequence[str], levels: Lev
 
     Returns the `by` columns, the group size `n` and one column per entry of `levels`. Values must
     be finite and keys not null. Positions are worked out in decimal, so a whole position gives
-    exactly the value there and a strict comparison with the quantile never misjudges a tie.
+    exactly the value there and a strict comparison with the quantile never mistakes a tie.
     """
     positions, results = {}, []
     for no, (name, level) in enumerate(levels.items()):

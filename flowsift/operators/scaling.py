@@ -145,11 +145,13 @@ def fit_scaler(
     for feature, (_, _, low, high), (_, mean, mean_square) in zip(features, bounds, moments):
         std = (high - low) * math.sqrt(max(mean_square - mean * mean, 0.0))
         scales.append(FeatureScale(feature, low, high, low + (high - low) * mean, std or 1.0))
-    return Scaler(tuple(scales), settings.scaler.cap_min, settings.scaler.cap_max, settings.cleaning)
+    return Scaler(
+        tuple(scales), settings.scaler.cap_min, settings.scaler.cap_max, settings.cleaning
+    )
 
 
 def scaling_effects(flows: DataFrame, scaler: Scaler, by: Sequence[str]) -> DataFrame:
-    """Per group and feature, how often values leave the bounds or the cap, and their scaled mean."""
+    """Per group and feature, how many values the bounds and the cap cut, and the scaled mean."""
     figures = [
         "count(*) AS n_flows",
         "count_if(is_below) AS below_bound",

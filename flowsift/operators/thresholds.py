@@ -37,7 +37,7 @@ class ThresholdSearch:
         profile: DataFrame | None = None,
         rank_error: float | None = None,
     ):
-        """Take the runs' benign `profile` if it is at hand; a `rank_error` sketches the thresholds."""
+        """Use the runs' benign `profile` if given; a `rank_error` lets thresholds be sketched."""
         self.scores = scores
         self.settings = settings
         self.strategies = strategies(settings)

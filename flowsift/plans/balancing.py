@@ -18,14 +18,18 @@ from flowsift.plans.inputs import Archive, empty_without_data
 from flowsift.runtime.frames import stash
 from flowsift.sources.tables import FEATURE_SCHEMA
 
-_NEIGHBOR_SCHEMA = "flow_id bigint, neighbor_no int, family string, neighbor_id bigint, distance double"
+_NEIGHBOR_SCHEMA = (
+    "flow_id bigint, neighbor_no int, family string, neighbor_id bigint, distance double"
+)
 
 
 def benign_validation_split(
     spark: SparkSession, data_dir: str, settings: AutoencoderSettings = AutoencoderSettings()
 ) -> DataFrame:
     """Split the benign flows at random into 85% to train the autoencoder and 15% to validate it."""
-    return split_for_validation(Archive(spark, data_dir).benign(), settings).select("flow_id", "subset")
+    return split_for_validation(Archive(spark, data_dir).benign(), settings).select(
+        "flow_id", "subset"
+    )
 
 
 @empty_without_data("route string, draw_no int, flow_id bigint")
@@ -33,7 +37,9 @@ def balanced_undersample(
     spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """The forest's training sample: equally many benign and attack flows, up to 50,000 of each."""
-    return undersample(Archive(spark, data_dir).valid(), settings).select("route", "draw_no", "flow_id")
+    return undersample(Archive(spark, data_dir).valid(), settings).select(
+        "route", "draw_no", "flow_id"
+    )
 
 
 def drop_rare_classes(
@@ -50,13 +56,15 @@ def stratified_split(
 ) -> DataFrame:
     """Split each family 80/20 and keep the families that are left with enough training flows."""
     attacks = Archive(spark, data_dir).attacks()
-    return plan_classes(attacks, settings).split(attacks).select("flow_id", "family", "class_no", "subset")
+    return plan_classes(attacks, settings).split(attacks).select(
+        "flow_id", "family", "class_no", "subset"
+    )
 
 
 def class_balance_plan(
     spark: SparkSession, data_dir: str, settings: BalanceSettings = BalanceSettings()
 ) -> DataFrame:
-    """Every attack family's fate (rare, thin or kept), its rows at each step and its class weight."""
+    """Every attack family's fate (rare, thin or kept), its rows at each step and its weight."""
     return plan_classes(Archive(spark, data_dir).attacks(), settings).families.drop("class_no")
 
 
@@ -72,12 +80,13 @@ def smote_neighbors(
 def approx_smote_neighbors(
     spark: SparkSession, data_dir: str, settings: BalanceSettings = BalanceSettings()
 ) -> DataFrame:
-    """Like `smote_neighbors` for very large families: true distances, but a few neighbours missed."""
+    """Like `smote_neighbors` for very large families: true distances, a few neighbours missed."""
     return _minority_neighbors(Archive(spark, data_dir), settings, APPROXIMATE)
 
 
 @empty_without_data(
-    f"family string, synthetic_no bigint, base_id bigint, neighbor_id bigint, gap double, {FEATURE_SCHEMA}"
+    "family string, synthetic_no bigint, base_id bigint, neighbor_id bigint, "
+    f"gap double, {FEATURE_SCHEMA}"
 )
 def smote_synthetic_rows(
     spark: SparkSession, data_dir: str, settings: BalanceSettings = BalanceSettings()
@@ -86,7 +95,9 @@ def smote_synthetic_rows(
     archive = Archive(spark, data_dir)
     census = count_families(archive.attacks(), settings)
     lacking = shortfalls(census.frequent, settings.target_ratio)
-    wanted = [Shortfall(no, census.frequent[name], lacking[name]) for no, name in enumerate(lacking)]
+    wanted = [
+        Shortfall(no, census.frequent[name], lacking[name]) for no, name in enumerate(lacking)
+    ]
     points = _minority_points(archive, census, settings)
     return synthesize(points, len(FEATURES), wanted, settings).selectExpr(
         f"{strings(census.frequent)}[class_no] AS family",
@@ -125,7 +136,9 @@ def _minority_neighbors(archive: Archive, settings: BalanceSettings, reach: floa
     )
 
 
-def _minority_points(archive: Archive, census: FamilyCensus, settings: BalanceSettings) -> DataFrame:
+def _minority_points(
+    archive: Archive, census: FamilyCensus, settings: BalanceSettings
+) -> DataFrame:
     """The scaled flows of the frequent families that fall short of the target ratio."""
     if not census.frequent:
         raise NotEnoughDataError(f"No attack family has {settings.min_family_rows} flows.")

@@ -25,7 +25,7 @@ _SCORE_TOLERANCE = "1e-9D"
 
 def bundle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved bundle's model sizes, learned parameters, strategy and training metrics."""
-    learned = "bigint(size(flatten(weights)) + size(bias) + if(norm IS NULL, 0, 2 * size(norm.gain)))"
+    learned = "size(flatten(weights)) + size(bias) + if(norm IS NULL, 0, 2 * size(norm.gain))"
     networks = [
         "max_by(size(bias), layer_no) FILTER (WHERE network = 'encoder') AS encoding_dim",
         f"sum({learned}) FILTER (WHERE network IN ('encoder', 'decoder')) AS ae_parameters",

@@ -19,12 +19,14 @@ _NO_CHOICE = "Runs in which no strategy passes the gates"
 
 
 def benign_error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's exact profile of benign reconstruction errors, by which its scores are normalised."""
+    """Each run's exact profile of benign reconstruction errors, which normalises its scores."""
     return error_profiles.benign_profile(logged_scores(spark, data_dir))
 
 
-def approx_error_profile(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
-    """The error profile of every run and label from one pass, its quantiles within the rank error."""
+def approx_error_profile(
+    spark: SparkSession, data_dir: str, rank_error: float = 0.001
+) -> DataFrame:
+    """The error profile of every run and label from one pass, quantiles within the rank error."""
     scores = logged_scores(spark, data_dir)
     return error_profiles.approximate_profile(scores, ["run_id", "label"], rank_error)
 
@@ -52,7 +54,7 @@ def score_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strategy_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The candidate thresholds: six exact high percentiles of benign scores per run and strategy."""
+    """The candidate thresholds: six exact percentiles of benign scores per run and strategy."""
     return _search(spark, data_dir).thresholds
 
 
@@ -61,7 +63,9 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return _search(spark, data_dir).sweep.select("run_id", *CANDIDATE, *METRICS)
 
 
-def approx_threshold_sweep(spark: SparkSession, data_dir: str, rank_error: float = 0.0001) -> DataFrame:
+def approx_threshold_sweep(
+    spark: SparkSession, data_dir: str, rank_error: float = 0.0001
+) -> DataFrame:
     """The sweep with thresholds sketched within the rank error; the counts are exact for them."""
     search = ThresholdSearch(logged_scores(spark, data_dir), rank_error=rank_error)
     return search.sweep.select(
@@ -91,12 +95,21 @@ def precision_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _search(spark, data_dir).precision_levels.drop("percentile")
 
 
-def calibrate_and_decide(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Calibrate every run and decide its flows; saves the calibration and the attacks it catches."""
+def calibrate_and_decide(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Calibrate every run and decide its flows; saves the calibration and the attacks caught."""
     scores, workspace = logged_scores(spark, data_dir), Workspace.at(spark, out_dir)
     search = ThresholdSearch(scores, profile=error_profiles.benign_profile(scores))
     verdicts = search.verdicts.select(
-        "score_id", "run_id", "label", "strategy", "threshold", "ensemble_score", "is_anomaly", "outcome"
+        "score_id",
+        "run_id",
+        "label",
+        "strategy",
+        "threshold",
+        "ensemble_score",
+        "is_anomaly",
+        "outcome",
     )
     run_together(
         spark,

@@ -1,6 +1,12 @@
 """The results of the calibration queries in DuckDB's SQL."""
 
-from flowsift.plans.inputs_sql import CONFUSION_COUNTS, DETECTION_STATUS, PERCENTILES, RATES, quantile
+from flowsift.plans.inputs_sql import (
+    CONFUSION_COUNTS,
+    DETECTION_STATUS,
+    PERCENTILES,
+    RATES,
+    quantile,
+)
 
 _USED = """
 used AS (

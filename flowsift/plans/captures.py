@@ -57,14 +57,19 @@ def capture_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return captures.files.join(counts, "file_id", "left").selectExpr(
         "file_id",
         "status",
-        *(f"if({IS_LOADED}, coalesce({name}, 0), NULL) AS {name}" for name in ["n_columns", *figures]),
+        *(
+            f"if({IS_LOADED}, coalesce({name}, 0), NULL) AS {name}"
+            for name in ["n_columns", *figures]
+        ),
     )
 
 
 def capture_missing_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per year and feature, how many loaded files and data rows have its column and how many not."""
+    """Per year and feature, the loaded files and data rows with its column and without it."""
     captures = Captures.from_tables(spark, data_dir)
-    sizes = captures.split_lines().groupBy("file_id").agg(F.expr("count_if(defect IS NULL) AS size"))
+    sizes = captures.split_lines().groupBy("file_id").agg(
+        F.expr("count_if(defect IS NULL) AS size")
+    )
     figures = [
         "count_if(is_present) AS files_with",
         "count_if(NOT is_present) AS files_without",
@@ -97,7 +102,10 @@ def capture_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("file_id", "posexplode(fields) AS (position, field)")
         .where("trim(field) != ''")
         .groupBy("file_id", "position")
-        .agg(F.expr("count(*) AS filled"), F.expr(f"count_if(NOT {is_numeric_text('field')}) AS text"))
+        .agg(
+            F.expr("count(*) AS filled"),
+            F.expr(f"count_if(NOT {is_numeric_text('field')}) AS text"),
+        )
     )
     columns = (
         captures.files.where(IS_LOADED)
@@ -125,9 +133,16 @@ def preprocess_stats(spark: SparkSession, data_dir: str, out_dir: str | None = N
     counts = preprocess.count_lines(routed)
     statistics = run_together(
         spark,
-        [partial(preprocess.save_statistics, captures, y, counts, workspace.for_year(y)) for y in YEARS],
+        [
+            partial(preprocess.save_statistics, captures, y, counts, workspace.for_year(y))
+            for y in YEARS
+        ],
     )
-    columns = {"dataset_year": "int", **dict.fromkeys(_YEAR_TOTALS, "bigint"), "total_features": "int"}
+    columns = {
+        "dataset_year": "int",
+        **dict.fromkeys(_YEAR_TOTALS, "bigint"),
+        "total_features": "int",
+    }
     totals = local_frame(
         spark,
         [[year[name] for name in columns] for year in statistics],
@@ -147,8 +162,12 @@ def preprocess_captures(
     captures = Captures.from_tables(spark, data_dir)
     families = read_table(spark, data_dir, "label_families")
     job = partial(_preprocess_or_warn, families=families, workspace=Workspace.at(spark, out_dir))
-    flows = reduce(DataFrame.unionByName, run_together(spark, [partial(job, captures, y) for y in years]))
-    return flows.selectExpr("file_id", "line_no", "dataset_year", "route", "family", *captures.features)
+    flows = reduce(
+        DataFrame.unionByName, run_together(spark, [partial(job, captures, y) for y in years])
+    )
+    return flows.selectExpr(
+        "file_id", "line_no", "dataset_year", "route", "family", *captures.features
+    )
 
 
 def preprocess_folders(
@@ -189,7 +208,9 @@ def upsert_redelivered_captures(
     first, last = captures.files.selectExpr(f"min({arrival})", f"max({arrival})").first()
     for batch in range(batches if first is not None else 0):
         until = first + (last - first) * (batch + 1) // batches
-        table.apply(replace(captures, files=captures.files.where(f"{arrival} <= {until}")), families)
+        table.apply(
+            replace(captures, files=captures.files.where(f"{arrival} <= {until}")), families
+        )
     return table.read()
 
 

@@ -24,22 +24,33 @@ def class_predictions(spark: SparkSession, data_dir: str, out_dir: str | None =
     workspace = Workspace.at(spark, out_dir)
     predictions = stash(
         _predictions(spark, data_dir).select(
-            "sample_id", "run_id", "true_class", "predicted_class", "correct", "confidence", "probabilities"
+            "sample_id",
+            "run_id",
+            "true_class",
+            "predicted_class",
+            "correct",
+            "confidence",
+            "probabilities",
         ),
         partition_by=["run_id"],
     )
 
     def write(run_id: int, class_names: list[str]) -> None:
-        wide = class_reports.with_probability_columns(predictions.where(f"run_id = {run_id}"), class_names)
+        wide = class_reports.with_probability_columns(
+            predictions.where(f"run_id = {run_id}"), class_names
+        )
         store(wide, workspace.output("predictions", f"run-{run_id}"))
 
     runs = read_table(spark, data_dir, "training_runs").select("run_id", "class_names")
-    run_together(spark, [partial(write, **run) for run in collect_bounded(runs, _MAX_RUNS, "runs").to_pylist()])
+    run_together(
+        spark,
+        [partial(write, **run) for run in collect_bounded(runs, _MAX_RUNS, "runs").to_pylist()],
+    )
     return predictions
 
 
 def classifier_accuracy_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's test accuracy and unweighted cross-entropy, and the rows that could not be used."""
+    """Each run's test accuracy and unweighted cross-entropy, and its number of unusable rows."""
     return class_reports.accuracy_and_loss(_logits(spark, data_dir))
 
 
@@ -60,7 +71,9 @@ def per_class_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _logits(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_reports.with_class_names(
-        read_table(spark, data_dir, "classifier_logits"), read_table(spark, data_dir, "training_runs")
+        read_table(spark, data_dir, "classifier_logits"), read_table(
+            spark, data_dir, "training_runs"
+        )
     )
 
 

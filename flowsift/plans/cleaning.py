@@ -32,7 +32,9 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def clean_and_route_flows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def clean_and_route_flows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """All flows, cleaned, with family and route; stored so that each route can be read alone."""
     path = Workspace.at(spark, out_dir).output(FLOWS_TABLE)
     stored = store(_cleaned_flows(spark, data_dir), path, partition_by=["route"])

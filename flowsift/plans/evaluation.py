@@ -10,7 +10,7 @@ from flowsift.functions.labels import IS_ATTACK
 from flowsift.functions.numbers import ratio
 from flowsift.jobs.workspace import Workspace
 from flowsift.models import scoring
-from flowsift.models.bundle import Bundle, Calibration
+from flowsift.models.bundle import Calibration
 from flowsift.operators import detection_reports
 from flowsift.operators.class_reports import classification_report
 from flowsift.operators.cleaning import with_feature_name
@@ -61,7 +61,9 @@ def recalibrate_bundle(spark: SparkSession, data_dir: str, out_dir: str | None =
     except NoStrategyError as error:
         log.warning("Bundle %d keeps its calibration. %s", bundle.model_id, error)
     else:
-        folder = ModelFolder(spark, Workspace.at(spark, out_dir).models.path(f"bundle-{bundle.model_id}"))
+        folder = ModelFolder(
+            spark, Workspace.at(spark, out_dir).models.path(f"bundle-{bundle.model_id}")
+        )
         folder.save_calibration(bundle.calibration)
         folder.save_calibration(recalibrated, RECALIBRATION_FILE)
     return search.profile.join(search.choice, "run_id", "left").selectExpr(
@@ -71,7 +73,8 @@ def recalibrate_bundle(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def two_stage_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each true family ends up being called, misses and false alarms included."""
-    archive, bundle = Archive(spark, data_dir, for_scoring=True), current_bundle(spark, data_dir).load()
+    archive = Archive(spark, data_dir, for_scoring=True)
+    bundle = current_bundle(spark, data_dir).load()
     verdicts = scoring.score_flows(archive.with_family(archive.valid()), bundle, "family", "route")
     return detection_reports.two_stage_confusion(verdicts)
 

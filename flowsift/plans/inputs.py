@@ -77,7 +77,7 @@ def all_bundles(spark: SparkSession, data_dir: str) -> list[Bundle]:
 
 
 def empty_without_data(schema: str) -> Callable[[Query], Query]:
-    """Let a query that finds too little to fit on say why and return no rows of the given schema."""
+    """Let a query that finds too little to fit on say why and return no rows of this schema."""
 
     def decorate(query: Query) -> Query:
         @functools.wraps(query)

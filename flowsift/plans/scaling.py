@@ -24,7 +24,8 @@ from flowsift.runtime.frames import local_frame, stash
 from flowsift.sources.tables import FEATURE_SCHEMA
 
 _SCALER_SCHEMA = (
-    "feature string, feature_no int, lower_bound double, upper_bound double, mean double, std double"
+    "feature string, feature_no int, lower_bound double, upper_bound double, "
+    "mean double, std double"
 )
 
 
@@ -34,7 +35,9 @@ def winsor_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_feature_name(bounds, FEATURES).withColumnRenamed("n", "benign_flows")
 
 
-def approx_winsor_bounds(spark: SparkSession, data_dir: str, rank_error: float = 0.0005) -> DataFrame:
+def approx_winsor_bounds(
+    spark: SparkSession, data_dir: str, rank_error: float = 0.0005
+) -> DataFrame:
     """The outlier bounds of all benign flows from a single pass, within the rank error."""
     bounds = outlier_bounds(Archive(spark, data_dir).benign(), rank_error=rank_error)
     return with_feature_name(bounds, FEATURES).withColumnRenamed("n", "benign_flows")
@@ -51,9 +54,11 @@ def fit_scaler(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 @empty_without_data(f"flow_id bigint, is_attack boolean, {FEATURE_SCHEMA}")
 def scale_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The benign and attack flows as the models see them, scaled by what is normal for benign ones."""
+    """The benign and attack flows as the models see them: scaled by what is normal."""
     archive = Archive(spark, data_dir)
-    return archive.fit_scaler().transform(archive.valid().selectExpr("flow_id", IS_ATTACK, *FEATURES))
+    return archive.fit_scaler().transform(
+        archive.valid().selectExpr("flow_id", IS_ATTACK, *FEATURES)
+    )
 
 
 @empty_without_data(
@@ -63,7 +68,9 @@ def scale_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 def winsor_clip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per family and feature, how much of the signal the benign bounds and the cap cut off."""
     archive = Archive(spark, data_dir)
-    effects = scaling_effects(archive.with_family(archive.valid()), archive.fit_scaler(), ["family"])
+    effects = scaling_effects(
+        archive.with_family(archive.valid()), archive.fit_scaler(), ["family"]
+    )
     return effects.selectExpr(
         "family",
         "feature",
@@ -85,7 +92,9 @@ def mean_reconstruction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @empty_without_data("flow_id bigint, is_attack boolean, mse double")
-def pca_reconstruction_errors(spark: SparkSession, data_dir: str, components: int = 16) -> DataFrame:
+def pca_reconstruction_errors(
+    spark: SparkSession, data_dir: str, components: int = 16
+) -> DataFrame:
     """Each flow's mean squared distance from the principal components of benign traffic."""
     archive = Archive(spark, data_dir)
     scaler = archive.fit_scaler()
@@ -95,13 +104,16 @@ def pca_reconstruction_errors(spark: SparkSession, data_dir: str, components: in
 
 
 @empty_without_data(
-    "percentile double, family string, threshold double, n_flows bigint, detected bigint, rate double"
+    "percentile double, family string, threshold double, n_flows bigint, detected bigint, "
+    "rate double"
 )
 def baseline_detection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each family that the untrained score flags at each candidate percentile."""
     archive, percentiles = Archive(spark, data_dir), EnsembleSettings().percentiles
     errors = _baseline_errors(archive, "label")
-    levels = {f"cut_{no}": Decimal(str(percentile)) / 100 for no, percentile in enumerate(percentiles)}
+    levels = {
+        f"cut_{no}": Decimal(str(percentile)) / 100 for no, percentile in enumerate(percentiles)
+    }
     candidates = array(
         f"struct({double(percentile)} AS percentile, {double(threshold)} AS threshold, "
         f"count_if(mse > {double(threshold)}) AS detected)"
@@ -112,12 +124,14 @@ def baseline_detection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("family")
         .agg(F.expr("count(*) AS n_flows"), F.expr(f"{candidates} AS candidates"))
         .selectExpr("*", "inline(candidates)")
-        .selectExpr("percentile", "family", "threshold", "n_flows", "detected", "detected / n_flows AS rate")
+        .selectExpr(
+            "percentile", "family", "threshold", "n_flows", "detected", "detected / n_flows AS rate"
+        )
     )
 
 
 def _baseline_errors(archive: Archive, keep: str) -> DataFrame:
-    """The scaled benign mean is 0, so the error is the mean square. Stashed, it is cheap to rescan."""
+    """The scaled benign mean is 0, so the error is the mean square. It is stashed for rescans."""
     scaled = archive.fit_scaler().transform(archive.valid())
     mean_square = f"({' + '.join(f'{name} * {name}' for name in FEATURES)}) / {len(FEATURES)}"
     return stash(scaled.selectExpr(keep, "route", f"{mean_square} AS mse"))

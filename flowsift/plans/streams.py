@@ -15,11 +15,14 @@ from flowsift.streaming.feeds import replay_table
 def stream_score_flows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score live flows as they arrive, storing exactly one verdict per flow."""
     workspace, flows = _replay(spark, data_dir, out_dir, "live_flows")
-    ingest.start_scoring(flows, current_bundle(spark, data_dir).load(), workspace).awaitTermination()
+    bundle = current_bundle(spark, data_dir).load()
+    ingest.start_scoring(flows, bundle, workspace).awaitTermination()
     return ingest.read_verdicts(workspace)
 
 
-def stream_preprocess_captures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_preprocess_captures(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Route capture lines as they arrive; a line that is not kept is stored with the reason."""
     workspace, lines = _replay(spark, data_dir, out_dir, "capture_lines")
     catalog = read_catalog(spark, data_dir)
@@ -36,7 +39,9 @@ def stream_preprocess_captures(spark: SparkSession, data_dir: str, out_dir: str
     )
 
 
-def stream_hourly_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_hourly_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep the counts of flows and alerts per sensor and hour current, late flows included."""
     workspace, flows = _replay(spark, data_dir, out_dir, "live_flows")
     bundle = current_bundle(spark, data_dir).load()
@@ -44,7 +49,9 @@ def stream_hourly_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
     return monitors.hourly_alert_table(workspace).read().drop("day")
 
 
-def stream_feature_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_feature_drift(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Watch per sensor and day how far live traffic strays from what the bundle was fitted on."""
     workspace, flows = _replay(spark, data_dir, out_dir, "live_flows")
     scaler = current_bundle(spark, data_dir).scaler()
@@ -52,10 +59,13 @@ def stream_feature_drift(spark: SparkSession, data_dir: str, out_dir: str | None
     return monitors.feature_drift_table(workspace).read().drop("day")
 
 
-def stream_detection_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_detection_rates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Track the deployed detector's detection and false-alarm rates as labelled flows come in."""
     workspace, flows = _replay(spark, data_dir, out_dir, "flows")
-    families, bundle = read_table(spark, data_dir, "label_families"), current_bundle(spark, data_dir).load()
+    families = read_table(spark, data_dir, "label_families")
+    bundle = current_bundle(spark, data_dir).load()
     monitors.start_detection_rates(flows, families, bundle, workspace).awaitTermination()
     return monitors.detection_rate_table(workspace).read()
 

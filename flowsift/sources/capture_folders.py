@@ -77,7 +77,12 @@ def _scan(spark: SparkSession, captures: dict[int, _Opened]) -> DataFrame:
     return (
         spark.read.text([files.escape_glob(item.path) for item in captures.values()])
         # Numbering straight after the scan gives the same numbers when a task is run again.
-        .selectExpr("value", "_metadata.file_name AS scan_name", "monotonically_increasing_id() AS line_no")
-        .join(broadcast_if_small(local_frame(spark, ids, "file_id bigint, scan_name string")), "scan_name")
+        .selectExpr(
+            "value", "_metadata.file_name AS scan_name", "monotonically_increasing_id() AS line_no"
+        )
+        .join(
+            broadcast_if_small(local_frame(spark, ids, "file_id bigint, scan_name string")),
+            "scan_name",
+        )
         .selectExpr("file_id", "line_no", "binary(value) AS line_bytes")
     )

@@ -34,7 +34,7 @@ class KeyedTable:
         return self._load("rows")
 
     def upsert(self, changes: DataFrame) -> None:
-        """Replace the rows with the keys of `changes` and add the new ones; repeating it is safe."""
+        """Replace the rows with the keys of `changes` and add the new ones; safe to repeat."""
         self.recover()
         changes = changes.hint("rebalance").persist()
         try:

@@ -1,4 +1,4 @@
-"""A folder of model files. Weights are Parquet and settings JSON, so loading runs no foreign code."""
+"""A folder of model files. They are Parquet and JSON, so loading them runs no foreign code."""
 
 from __future__ import annotations
 
@@ -45,7 +45,9 @@ class ModelFolder:
         """The saved scaler."""
         return formats.scaler_from(files.read_json(self.spark, self.path(SCALER_FILE)))
 
-    def save_calibration(self, calibration: Calibration | None, name: str = CALIBRATION_FILE) -> None:
+    def save_calibration(
+        self, calibration: Calibration | None, name: str = CALIBRATION_FILE
+    ) -> None:
         """Save the error profile, the chosen strategy and its precision levels.
 
         None is saved too, so that new models are never loaded with the calibration of older ones.

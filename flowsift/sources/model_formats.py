@@ -88,7 +88,9 @@ def calibration_from(document: Document) -> Calibration:
     profile = [document.get(f"mse_{name}") for name in ErrorProfile._fields]
     if None in profile:
         raise MissingInputError("The error profile of the benign training flows is missing.")
-    missing = [key for key in ("strategy", "levels", *_CALIBRATION_FIGURES) if document.get(key) is None]
+    missing = [
+        key for key in ("strategy", "levels", *_CALIBRATION_FIGURES) if document.get(key) is None
+    ]
     if missing:
         raise MissingInputError(f"The detector's settings lack {missing}.")
     return Calibration(

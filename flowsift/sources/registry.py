@@ -1,4 +1,4 @@
-"""The deployed bundles, as kept in the tables `model_bundles`, `model_layers` and `forest_nodes`."""
+"""The deployed bundles in the tables `model_bundles`, `model_layers` and `forest_nodes`."""
 
 from __future__ import annotations
 
@@ -44,11 +44,15 @@ class StoredBundle:
 
     def autoencoder(self) -> Autoencoder:
         """The saved encoder and decoder."""
-        return Autoencoder(network_from(self._layers, "encoder"), network_from(self._layers, "decoder"))
+        return Autoencoder(
+            network_from(self._layers, "encoder"), network_from(self._layers, "decoder")
+        )
 
     def classifier(self) -> Classifier:
         """The saved attack-family network."""
-        return Classifier(network_from(self._layers, "classifier"), tuple(self._required("class_names")))
+        return Classifier(
+            network_from(self._layers, "classifier"), tuple(self._required("class_names"))
+        )
 
     def forest(self) -> Forest:
         """The saved trees."""
@@ -85,11 +89,17 @@ class StoredBundle:
         return self.settings[name]
 
 
-def stored_bundles(spark: SparkSession, data_dir: str, newest: int | None = None) -> list[StoredBundle]:
+def stored_bundles(
+    spark: SparkSession, data_dir: str, newest: int | None = None
+) -> list[StoredBundle]:
     """All bundles or the `newest` few, latest `created_at` and then highest `model_id` first."""
-    rows = read_table(spark, data_dir, "model_bundles").orderBy(F.desc("created_at"), F.desc("model_id"))
+    rows = read_table(spark, data_dir, "model_bundles").orderBy(
+        F.desc("created_at"), F.desc("model_id")
+    )
     table = collect_bounded(rows.limit(newest) if newest else rows, _MAX_BUNDLES, "bundles")
-    return [StoredBundle(spark, data_dir, row) for row in table.drop_columns("created_at").to_pylist()]
+    return [
+        StoredBundle(spark, data_dir, row) for row in table.drop_columns("created_at").to_pylist()
+    ]
 
 
 def current_bundle(spark: SparkSession, data_dir: str) -> StoredBundle:

@@ -29,7 +29,7 @@ _ROWS_PER_FILE = 500_000
 
 
 def write_routed_csv(flows: DataFrame, folder: str, catalog: Catalog = DEFAULT_CATALOG) -> None:
-    """Write the subfolders `benign` and `attack`, with the 2018 header names and family as label."""
+    """Write the subfolders `benign` and `attack`, with the 2018 headers and family as label."""
     columns = ["flow_id", *(feature.column for feature in catalog), "family"]
 
     def write(route: str) -> None:
@@ -40,7 +40,9 @@ def write_routed_csv(flows: DataFrame, folder: str, catalog: Catalog = DEFAULT_C
     run_together(flows.sparkSession, [partial(write, route) for route in ROUTES])
 
 
-def read_routed_csv(spark: SparkSession, folder: str, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
+def read_routed_csv(
+    spark: SparkSession, folder: str, catalog: Catalog = DEFAULT_CATALOG
+) -> DataFrame:
     """Both sides as one frame with `is_attack`. A file with another header fails the read."""
     features = [feature.column for feature in catalog]
     reader = spark.read.schema(_schema(catalog)).options(

@@ -13,23 +13,35 @@ from flowsift.runtime.session import tune_session
 FEATURE_SCHEMA = ", ".join(f"{feature} double" for feature in FEATURES)
 
 SCHEMAS = {
+    # The archive of labelled flows, typed but not cleaned. Ids are unique.
     "flows": (
         "flow_id bigint, dataset_year int, src_ip string, dst_ip string, started_at timestamp, "
         f"{FEATURE_SCHEMA}, label string"
     ),
+    # Unlabelled flows from sensors. They may come late, and more than once under one id.
     "live_flows": (
         "flow_id bigint, sensor_id bigint, src_ip string, dst_ip string, started_at timestamp, "
         f"sent_at timestamp, {FEATURE_SCHEMA}"
     ),
+    # One row per delivery of a CSV file, with its first line.
     "capture_files": (
         "file_id bigint, dataset_year int, file_name string, delivered_at timestamp, header string"
     ),
+    # The raw lines of those files below the header.
     "capture_lines": "file_id bigint, line_no bigint, line_bytes binary",
+    # The selected features and their header names in each year.
     "feature_catalog": "feature string, feature_no int, name_2017 string, name_2018 string",
+    # Attack names and the families they belong to.
     "label_families": "label string, family string",
-    "training_runs": "run_id bigint, dataset_year int, started_at timestamp, class_names array<string>",
-    "detector_scores": "score_id bigint, run_id bigint, label string, ae_mse double, rf_proba double",
+    # Earlier training runs, and below the logged outputs of their detectors and classifiers.
+    "training_runs": (
+        "run_id bigint, dataset_year int, started_at timestamp, class_names array<string>"
+    ),
+    "detector_scores": (
+        "score_id bigint, run_id bigint, label string, ae_mse double, rf_proba double"
+    ),
     "classifier_logits": "sample_id bigint, run_id bigint, class_no int, logits array<double>",
+    # The settings of saved bundles, and below their networks' layers and their trees' nodes.
     "model_bundles": (
         "model_id bigint, dataset_year int, created_at timestamp, "
         "scaler array<struct<feature: string, lower: double, upper: double, mean: double, "
@@ -72,7 +84,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     """The `feature_catalog` table in feature order."""
-    table = collect_bounded(read_table(spark, data_dir, "feature_catalog"), _MAX_FEATURES, "features")
+    table = collect_bounded(
+        read_table(spark, data_dir, "feature_catalog"), _MAX_FEATURES, "features"
+    )
     rows = table.sort_by("feature_no").to_pylist()
     return tuple(Feature(row["feature"], row["name_2017"], row["name_2018"]) for row in rows)
 

@@ -1,4 +1,4 @@
-"""Continuous preprocessing, scoring and monitoring, built from the same operators as the batch jobs.
+"""Continuous preprocessing, scoring and monitoring, built from the operators of the batch jobs.
 
 Each `start_*` function takes a streaming DataFrame and returns the running query. Started again on
 the same workspace it resumes from its checkpoint, without losing or doubling a row.

@@ -46,7 +46,9 @@ def start_preprocessing(
     The three belong to one table, so that a batch reaches all of them or none.
     """
     path, checkpoint = workspace.output(_LINES), workspace.stream_checkpoint(_LINES)
-    return append_to(route_lines(captures, families), path, checkpoint, every, partition_by=["route"])
+    return append_to(
+        route_lines(captures, families), path, checkpoint, every, partition_by=["route"]
+    )
 
 
 def read_preprocessed_lines(workspace: Workspace, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:

@@ -47,7 +47,11 @@ def start_hourly_alerts(
         score_flows(flows, bundle, "sensor_id", "hour_start")
         .groupBy("sensor_id", "hour_start")
         .agg(*map(F.expr, figures))
-        .selectExpr("*", f"if(alerts > 0, {top_class}, NULL) AS top_class", f"{utc_date('hour_start')} AS day")
+        .selectExpr(
+            "*",
+            f"if(alerts > 0, {top_class}, NULL) AS top_class",
+            f"{utc_date('hour_start')} AS day",
+        )
         .drop("votes")
     )
     checkpoint = workspace.stream_checkpoint("hourly_alerts")
@@ -69,7 +73,9 @@ def start_feature_drift(
 ) -> StreamingQuery:
     """Keep `feature_drift_table` current. Without drift `mean_scaled` stays near 0."""
     day_start = f"{utc_day_start(FLOW_TIME)} AS day_start"
-    flows = once_per_flow(live_flows.selectExpr("flow_id", "sensor_id", day_start, *scaler.features))
+    flows = once_per_flow(
+        live_flows.selectExpr("flow_id", "sensor_id", day_start, *scaler.features)
+    )
     days = (
         scaling_effects(flows, scaler, ["sensor_id", "day_start"])
         .drop("capped")
@@ -81,12 +87,18 @@ def start_feature_drift(
 
 def detection_rate_table(workspace: Workspace) -> KeyedTable:
     """The share of each family's labelled flows that the detector flags."""
-    schema = "family string, route string, n_flows bigint, detected bigint, rate double, status string"
+    schema = (
+        "family string, route string, n_flows bigint, detected bigint, rate double, status string"
+    )
     return KeyedTable(workspace.spark, workspace.output("detection_rates"), schema, ["family"])
 
 
 def start_detection_rates(
-    flows: DataFrame, families: DataFrame, bundle: Bundle, workspace: Workspace, every: str | None = None
+    flows: DataFrame,
+    families: DataFrame,
+    bundle: Bundle,
+    workspace: Workspace,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep `detection_rate_table` current from a stream of labelled flows."""
     routed = with_family(with_route(flows).where("route != 'invalid'"), families)

@@ -39,7 +39,7 @@ def append_to(
 def upsert_into(
     aggregates: DataFrame, table: KeyedTable, checkpoint: str, every: str | None
 ) -> StreamingQuery:
-    """Upsert the groups that each batch changed. They hold running totals, so a replay is harmless."""
+    """Upsert the groups that each batch changed. They are running totals, so replays are safe."""
     writer = aggregates.writeStream.outputMode("update")
     writer = writer.foreachBatch(lambda changed, _: table.upsert(changed))
     return _start(aggregates.sparkSession, writer, checkpoint, every)

@@ -1,4 +1,4 @@
-"""Odd rows to add to the input tables. All of them, the corrupted text too, are made up for the tests."""
+"""Odd rows to add to the input tables. All, the corrupted text too, are made up for the tests."""
 
 import itertools
 import math
@@ -23,7 +23,16 @@ ODD_LABELS = [
 ODD_FIELDS = [
     *(b"7.", b".5", b"+3", b"-0", b" 12 ", b"1E+9", b"-2e10", b"1e999", b"1e-999", b"0012"),
     *(b"", b" ", b".", b"-", b"1e", b"1d", b"2f", b"0x10", b"1_000", b"1 2", b"\t4", b'"5"'),
-    *(b"inf", b"-Infinity", b"+NAN", b"infinit", b"6\xc2\x85", b"\xd9\xa3", b"9" * 400, b"\xe2\x82"),
+    *(
+        b"inf",
+        b"-Infinity",
+        b"+NAN",
+        b"infinit",
+        b"6\xc2\x85",
+        b"\xd9\xa3",
+        b"9" * 400,
+        b"\xe2\x82",
+    ),
 ]
 
 ODD_FILE_NAMES = [
@@ -54,7 +63,9 @@ def build(data_dir):
     # 26 features, gets it.
     for name in ("model_bundles", "model_layers", "forest_nodes"):
         table = read_table(data_dir, name)
-        rows = [{**row, "model_id": -row["model_id"], "created_at": NOON} for row in table.to_pylist()]
+        rows = [
+            {**row, "model_id": -row["model_id"], "created_at": NOON} for row in table.to_pylist()
+        ]
         if name == "forest_nodes":
             _damage_splits(rows)
         tables[name] = pa.Table.from_pylist(rows[::-1], table.schema)
@@ -95,8 +106,23 @@ def _live_flows(given):
 def _captures():
     header = " Flow Duration,Label , Dst Port,Flow Duration,Label,,Note"
     odd_lines = [b"%b,Bot,80,1,Benign,,%b" % (field, field) for field in ODD_FIELDS] + [
-        *(b"", b" ", b",,,,,,", b",,,,,,,", b"5", b"5,Benign", header.encode(), header.strip().encode()),
-        *(b"1,Web Attack \x96 XSS,2", b"1,\xf0\x9f\x98,2", b"1,\xed\xa0\x80,2", b'1,"a,b",2', b"1, Bot,2"),
+        *(
+            b"",
+            b" ",
+            b",,,,,,",
+            b",,,,,,,",
+            b"5",
+            b"5,Benign",
+            header.encode(),
+            header.strip().encode(),
+        ),
+        *(
+            b"1,Web Attack \x96 XSS,2",
+            b"1,\xf0\x9f\x98,2",
+            b"1,\xed\xa0\x80,2",
+            b'1,"a,b",2',
+            b"1, Bot,2",
+        ),
     ]
     plain = [b"1,Bot,2", b"1,Bot,2", b"3,BENIGN,4"]
     deliveries = [
@@ -114,9 +140,16 @@ def _captures():
     ]
     files, lines = [], [{"file_id": 999, "line_no": 2, "line_bytes": b"1,of no known file"}]
     for file_id, (name, days, first_line, content) in enumerate(deliveries, -5):
-        delivery = {"file_id": file_id, "dataset_year": 2018, "file_name": name, "header": first_line}
+        delivery = {
+            "file_id": file_id,
+            "dataset_year": 2018,
+            "file_name": name,
+            "header": first_line,
+        }
         files.append({**delivery, "delivered_at": NOON + timedelta(days)})
-        lines += [{**delivery, "line_no": no, "line_bytes": line} for no, line in enumerate(content, 2)]
+        lines += [
+            {**delivery, "line_no": no, "line_bytes": line} for no, line in enumerate(content, 2)
+        ]
     return files, lines
 
 
@@ -129,7 +162,8 @@ def _scores():
     alone = [(3, "Benign", -0.0, 0.5), (4, "a Web Attack?", 2.0, 0.5), (5, None, 1.0, 1.0)]
     unusable = [(2, "Benign", odd, 0.5) for odd in ODD_NUMBERS[:4]]
     unusable += [(2, "DoS", 0.5, odd) for odd in ODD_NUMBERS[:4]]
-    negative = [(-6, "Benign", -3.0 * no, -0.1 * no) for no in range(20)] + [(-6, "Bot", 1e12, 7.0)] * 9
+    negative = [(-6, "Benign", -3.0 * no, -0.1 * no) for no in range(20)]
+    negative += [(-6, "Bot", 1e12, 7.0)] * 9
     rows = whole + tied + alone + unusable + negative
     return [
         dict(zip(("score_id", "run_id", "label", "ae_mse", "rf_proba"), (-no, *row)))

@@ -90,7 +90,9 @@ def _assert_same_column(name, actual, expected, tolerance):
             actual.to_numpy(), expected.to_numpy(), tolerance, tolerance / 100, err_msg=name
         )
     else:
-        differing = [pair for pair in zip(actual.to_pylist(), expected.to_pylist()) if pair[0] != pair[1]]
+        differing = [
+            pair for pair in zip(actual.to_pylist(), expected.to_pylist()) if pair[0] != pair[1]
+        ]
         assert not differing, f"{name} differs in {len(differing)} rows, first {differing[0]}"
 
 

@@ -16,11 +16,20 @@ from flowsift.plans.scoring_sql import RESCORE_AND_MERGE_ALERTS, SCORE_LIVE_FLOW
 from flowsift.sources import tables
 from flowsift.sources.model_folder import ModelFolder
 from flowsift.sources.registry import current_bundle
-from tests.support import assert_same_rows, copy_tables, physical_plan, read_json, read_table, run_sql
+from tests.support import (
+    assert_same_rows,
+    copy_tables,
+    physical_plan,
+    read_json,
+    read_table,
+    run_sql,
+)
 
 
 def test_scoring_is_one_pass_that_reads_only_what_it_needs(spark, tiny_dir, bundle):
-    plan = physical_plan(score_flows(tables.read_table(spark, tiny_dir, "live_flows"), bundle, "flow_id"))
+    plan = physical_plan(
+        score_flows(tables.read_table(spark, tiny_dir, "live_flows"), bundle, "flow_id")
+    )
     assert plan.count("MapInArrow") == 1
     assert "Exchange" not in plan and "src_ip" not in plan
 
@@ -43,7 +52,11 @@ def test_flows_without_a_needed_feature_are_refused(spark, tiny_dir, tmp_path):
         ("forest_nodes", lambda table: table.slice(0, 0), MissingInputError),
         ("model_bundles", lambda table: table.slice(0, 0), MissingInputError),
         ("model_bundles", lambda table: table.drop_columns("mse_p99"), MissingInputError),
-        ("model_layers", lambda table: table.filter(pc.field("network") != "decoder"), MissingInputError),
+        (
+            "model_layers",
+            lambda table: table.filter(pc.field("network") != "decoder"),
+            MissingInputError,
+        ),
         ("model_layers", lambda table: table.filter(pc.field("layer_no") != 1), InvalidBundleError),
         ("forest_nodes", lambda table: table.filter(pc.field("node_no") != 2), InvalidBundleError),
     ],
@@ -65,7 +78,10 @@ def test_models_must_fit_the_class_and_feature_lists(bundle):
 def test_an_export_holds_all_settings_and_needs_all_its_files(spark, bundle, tmp_path):
     export.export_bundle(spark, bundle, str(tmp_path / "whole"))
     loaded = export.load_bundle(spark, str(tmp_path / "whole"))
-    assert (loaded.calibration, loaded.detector.scaler) == (bundle.calibration, bundle.detector.scaler)
+    assert (loaded.calibration, loaded.detector.scaler) == (
+        bundle.calibration,
+        bundle.detector.scaler,
+    )
     config = read_json(tmp_path / "whole" / export.FULL_CONFIG_FILE)
     assert config["models"]["forest"]["n_trees"] == 100 and config["created_at"]
 
@@ -82,11 +98,15 @@ def test_merging_verdicts_a_second_time_changes_nothing(spark, data_dir, workspa
     expected = run_sql(data_dir, RESCORE_AND_MERGE_ALERTS)
     assert set(expected["alert_state"].to_pylist()) == {"kept", "raised", "cleared"}
     for _ in range(2):
-        assert_same_rows(scoring.rescore_and_merge_alerts(spark, data_dir, workspace.root), expected)
+        assert_same_rows(
+            scoring.rescore_and_merge_alerts(spark, data_dir, workspace.root), expected
+        )
 
 
 def test_the_only_bundle_raises_all_its_alerts(spark, tiny_dir, tmp_path, workspace):
-    folder = copy_tables(tiny_dir, tmp_path, model_bundles=read_table(tiny_dir, "model_bundles").slice(2))
+    folder = copy_tables(
+        tiny_dir, tmp_path, model_bundles=read_table(tiny_dir, "model_bundles").slice(2)
+    )
     scoring.rescore_and_merge_alerts(spark, folder, workspace.root)
     stored = alerts.alert_table(workspace).read().toArrow()
     assert stored["alert_state"].unique() == pa.array(["raised"])
@@ -98,13 +118,21 @@ def test_a_recalibration_is_saved_beside_the_old_one(spark, tiny_dir, bundle, wo
     folder = ModelFolder(spark, workspace.models.path(f"bundle-{bundle.model_id}"))
     assert folder.load_calibration() == bundle.calibration
     new = folder.load_calibration(evaluation.RECALIBRATION_FILE)
-    assert (new.strategy.name, new.threshold, new.profile.p99) == (row.strategy, row.threshold, row.mse_p99)
+    assert (new.strategy.name, new.threshold, new.profile.p99) == (
+        row.strategy,
+        row.threshold,
+        row.mse_p99,
+    )
     assert len(new.levels) == 6
 
 
-def test_calibration_saves_its_findings_and_names_the_failed_runs(spark, odd_dir, workspace, caplog):
+def test_calibration_saves_its_findings_and_names_the_failed_runs(
+    spark, odd_dir, workspace, caplog
+):
     verdicts = calibration.calibrate_and_decide(spark, odd_dir, workspace.root)
-    assert_same_rows(spark.read.parquet(workspace.output("anomalous_attacks")), verdicts.where("outcome = 'tp'"))
+    assert_same_rows(
+        spark.read.parquet(workspace.output("anomalous_attacks")), verdicts.where("outcome = 'tp'")
+    )
     chosen = spark.read.json(workspace.statistics("chosen_strategy"))
     assert spark.read.json(workspace.statistics("precision_levels")).count() == 6 * chosen.count()
     assert "run_id=3\n" in caplog.text and "run_id=4\n" in caplog.text

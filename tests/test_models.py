@@ -46,7 +46,8 @@ def test_default_networks_have_the_intended_size():
 )
 def test_gradients_match_finite_differences(shapes, objective):
     random = np.random.default_rng(2)
-    rows, classes, state = random.normal(size=(16, 4)), random.integers(0, 3, 16), _precise_state(shapes)
+    rows, classes = random.normal(size=(16, 4)), random.integers(0, 3, 16)
+    state = _precise_state(shapes)
 
     def assess(offset):
         moved = LearnerState.at_rest(state.parameters + offset, state.statistics.copy())
@@ -109,7 +110,10 @@ def test_node_table_predicts_as_the_mllib_forest_does(spark):
     samples = spark.createDataFrame(pa.table({"vector": list(rows), "label": labels}))
     samples = samples.withColumn("features", array_to_vector("vector"))
     model = RandomForestClassifier(numTrees=7, maxDepth=6, minInstancesPerNode=5).fit(samples)
-    expected = [row[0] for row in model.transform(samples).select(vector_to_array("probability")[1]).collect()]
+    expected = [
+        row[0]
+        for row in model.transform(samples).select(vector_to_array("probability")[1]).collect()
+    ]
     forest = Forest(node_table(spark, model, "abc"), tuple("abc"))
     np.testing.assert_allclose(copy.deepcopy(forest).attack_probability(rows), expected)
 

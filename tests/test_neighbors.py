@@ -29,21 +29,29 @@ class Cloud:
         self.index, self.groups, self.vectors = pd.Index(ids), np.asarray(groups), vectors
         self.nearest = np.full((len(vectors), K), np.inf)
         for row, vector in enumerate(vectors):
-            distances = np.sort(np.linalg.norm(vectors[self.groups == self.groups[row]] - vector, axis=1))
+            distances = np.sort(
+                np.linalg.norm(vectors[self.groups == self.groups[row]] - vector, axis=1)
+            )
             self.nearest[row, : len(distances) - 1] = distances[1 : K + 1]
 
     @classmethod
     def of(cls, *classes):
         vectors = np.concatenate(classes)
         ids = np.random.default_rng(0).permutation(len(vectors)) - 100
-        return cls(ids, np.repeat(np.arange(len(classes), dtype=np.int32), list(map(len, classes))), vectors)
+        return cls(
+            ids,
+            np.repeat(np.arange(len(classes), dtype=np.int32), list(map(len, classes))),
+            vectors,
+        )
 
     def stored(self, spark, files=4):
-        table = pa.table({"class_no": self.groups, "flow_id": self.index, "vector": list(self.vectors)})
+        table = pa.table(
+            {"class_no": self.groups, "flow_id": self.index, "vector": list(self.vectors)}
+        )
         return stash(spark.createDataFrame(table).repartition(files))
 
     def check_pairs(self, ids, neighbor_ids):
-        """Check that pairs are of one group; give both rows and whether the second is a true neighbour."""
+        """Check that pairs are of one group; give both rows and whether they are neighbours."""
         rows, others = self.index.get_indexer(ids), self.index.get_indexer(neighbor_ids)
         assert (rows >= 0).all() and (others >= 0).all() and (rows != others).all()
         assert (self.groups[rows] == self.groups[others]).all()
@@ -59,7 +67,8 @@ class Cloud:
         distances = np.linalg.norm(self.vectors[rows] - self.vectors[others], axis=1)
         np.testing.assert_allclose(found.distance, distances, rtol=1e-9, atol=1e-12)
         assert ((found.distance == 0) == (distances == 0)).all()
-        assert found.sort_values("neighbor_no").groupby("flow_id").distance.is_monotonic_increasing.all()
+        in_order = found.sort_values("neighbor_no").groupby("flow_id")
+        assert in_order.distance.is_monotonic_increasing.all()
         return pd.Series(hits).groupby(self.groups[rows]).mean().min()
 
     def check_exact(self, found):
@@ -124,11 +133,13 @@ def test_approximate_search_finds_most_neighbours_even_in_formless_data(spark, w
 def test_exact_neighbours_of_minority_families(spark, data_dir, minorities):
     found = to_pandas(balancing.smote_neighbors(spark, data_dir))
     minorities.check_exact(found)
-    assert list(minorities.groups[minorities.index.get_indexer(found.flow_id)]) == list(found.family)
+    rows = minorities.index.get_indexer(found.flow_id)
+    assert list(minorities.groups[rows]) == list(found.family)
 
 
 def test_approximate_neighbours_of_minority_families(spark, data_dir, minorities):
-    assert minorities.check_neighbors(to_pandas(balancing.approx_smote_neighbors(spark, data_dir))) >= 0.9
+    found = to_pandas(balancing.approx_smote_neighbors(spark, data_dir))
+    assert minorities.check_neighbors(found) >= 0.9
 
 
 def test_draws_are_uniform_when_few_rows_stand_behind_many(spark, monkeypatch):
@@ -164,7 +175,9 @@ def test_synthetic_rows_lie_between_neighbours_and_are_repeatable(
     assert_same_rows(again, table, tolerance=0)
 
 
-def test_classifier_sets_are_balanced_from_training_rows_alone(spark, data_dir, scaled_attacks, workspace):
+def test_classifier_sets_are_balanced_from_training_rows_alone(
+    spark, data_dir, scaled_attacks, workspace
+):
     samples = to_pandas(balancing.build_classifier_sets(spark, data_dir, workspace.root))
     plan = run_sql(data_dir, CLASS_BALANCE_PLAN).to_pandas().query("status == 'kept'")
     for family in plan.itertuples():
@@ -178,8 +191,11 @@ def test_classifier_sets_are_balanced_from_training_rows_alone(spark, data_dir,
     assert real.flow_id.is_unique and real.neighbor_id.isna().all()
     vectors = np.stack(scaled_attacks.set_index("flow_id").z[real.flow_id].to_numpy())
     np.testing.assert_allclose(real[list(FEATURES)], vectors, atol=1e-9)
-    training = _cloud_of(scaled_attacks[scaled_attacks.flow_id.isin(real.flow_id[real.subset == "train"])])
-    assert training.check_pairs(synthetic.flow_id, synthetic.neighbor_id.astype("int64"))[2].mean() >= 0.9
+    training = _cloud_of(
+        scaled_attacks[scaled_attacks.flow_id.isin(real.flow_id[real.subset == "train"])]
+    )
+    _, _, hits = training.check_pairs(synthetic.flow_id, synthetic.neighbor_id.astype("int64"))
+    assert hits.mean() >= 0.9
 
     assert spark.read.parquet(workspace.output("test_set")).count() == plan.test_rows.sum()
     saved = json.loads(Path(workspace.models.path("classes.json")).read_text())

@@ -1,4 +1,4 @@
-"""What the preprocessing jobs store and report. The broken captures here are made up for the tests."""
+"""What the preprocessing jobs store and report. The broken captures are made up for the tests."""
 
 from dataclasses import replace
 from pathlib import Path
@@ -20,8 +20,14 @@ from tests.support import assert_same_rows, read_json, run_sql
 @pytest.fixture
 def raw_dir(tmp_path):
     contents = {
-        "a.csv": b"\xef\xbb\xbfDst Port, Flow Duration,Label\r\n80,Infinity,Benign\r\n21,1e12,SSH-Bruteforce",
-        "b [2].csv": b"Label,Extra,Dst Port\nWeb Attack \x96 XSS,x,443\nLabel,Extra,Dst Port\n\nnan,x,1\nBot,x,1,2\n",
+        "a.csv": (
+            b"\xef\xbb\xbfDst Port, Flow Duration,Label\r\n"
+            b"80,Infinity,Benign\r\n21,1e12,SSH-Bruteforce"
+        ),
+        "b [2].csv": (
+            b"Label,Extra,Dst Port\nWeb Attack \x96 XSS,x,443\n"
+            b"Label,Extra,Dst Port\n\nnan,x,1\nBot,x,1,2\n"
+        ),
         "unlabelled.csv": b"Dst Port\n1\n",
         "empty.csv": b"",
         "notes.txt": b"Label\nBot\n",
@@ -40,16 +46,27 @@ def test_built_in_vocabulary_agrees_with_the_tables(spark, tiny_dir):
 
 def test_folders_are_read_by_header_and_problems_are_reported(spark, raw_dir, workspace, caplog):
     flows = queries.preprocess_folders(spark, str(raw_dir), workspace.root)
-    assert sorted(flows.select("file_name", "route", "family", "dst_port", "flow_duration").collect()) == [
+    rows = flows.select("file_name", "route", "family", "dst_port", "flow_duration").collect()
+    assert sorted(rows) == [
         ("a.csv", "attack", "Brute Force", 21, 1e9),
         ("a.csv", "benign", "Benign", 80, 0),
         ("b [2].csv", "attack", "Web Attack", 443, 0),
     ]
-    for message in ("no CSV files in", "No capture file of 2017", "status='no_label'", "missing features"):
+    for message in (
+        "no CSV files in",
+        "No capture file of 2017",
+        "status='no_label'",
+        "missing features",
+    ):
         assert message in caplog.text
 
     statistics = read_json(workspace.for_year(2018).statistics(preprocess.STATISTICS_FILE))
-    assert statistics["label_distribution"] == {"Benign": 1, "Brute Force": 1, "Web Attack": 1, "nan": 1}
+    assert statistics["label_distribution"] == {
+        "Benign": 1,
+        "Brute Force": 1,
+        "Web Attack": 1,
+        "nan": 1,
+    }
     assert statistics["skipped_lines"] == {"empty_line": 1, "header_line": 3, "overlong_line": 1}
     assert (statistics["total_samples"], statistics["dropped_samples"]) == (4, 1)
     assert (statistics["total_features"], len(statistics["missing_features"])) == (2, 25)
@@ -70,7 +87,9 @@ def test_an_unsupported_year_is_refused(spark, tiny_dir):
         queries.preprocess_captures(spark, tiny_dir, years=(2019,))
 
 
-def test_very_many_files_and_families_stay_distributed(spark, odd_dir, workspace, nothing_is_small, monkeypatch):
+def test_very_many_files_and_families_stay_distributed(
+    spark, odd_dir, workspace, nothing_is_small, monkeypatch
+):
     monkeypatch.setattr(capture_source, "_LISTED_FILES", 1)
     monkeypatch.setattr(preprocess, "MAX_INLINE_FAMILIES", 1)
     flows = queries.preprocess_captures(spark, odd_dir, workspace.root)
@@ -79,8 +98,12 @@ def test_very_many_files_and_families_stay_distributed(spark, odd_dir, workspace
     assert spark.read.json(statistics["label_distribution"]).count() > 1
 
 
-def test_deliveries_may_come_in_any_order_twice_or_with_a_stop(spark, odd_dir, workspace, monkeypatch):
-    captures, families = Captures.from_tables(spark, odd_dir), read_table(spark, odd_dir, "label_families")
+def test_deliveries_may_come_in_any_order_twice_or_with_a_stop(
+    spark, odd_dir, workspace, monkeypatch
+):
+    captures, families = Captures.from_tables(spark, odd_dir), read_table(
+        spark, odd_dir, "label_families"
+    )
     table, replace_files = DeliveredFlows(workspace), DeliveredFlows._replace_files
 
     def stored_files():

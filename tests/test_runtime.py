@@ -51,12 +51,15 @@ def test_a_long_report_ends_in_its_total(spark, caplog):
 @given(st.text(), st.floats(allow_nan=False, allow_infinity=False))
 @example("it's ${spark.master} \\u0041 \\% \n '' \\", 5e-324)
 def test_literals_reach_spark_unchanged(spark, text, number):
-    assert spark.sql(f"VALUES ({literals.string(text)}, {literals.double(number)})").first() == (text, number)
+    row = spark.sql(f"VALUES ({literals.string(text)}, {literals.double(number)})").first()
+    assert row == (text, number)
 
 
 def test_a_repeatable_mean_does_not_depend_on_partitioning(spark):
     shares = spark.range(100_000).selectExpr("abs(sin(id)) AS share")
-    (mean,) = {shares.repartition(n).selectExpr(repeatable_mean("share")).first()[0] for n in (1, 7, 13)}
+    (mean,) = {
+        shares.repartition(n).selectExpr(repeatable_mean("share")).first()[0] for n in (1, 7, 13)
+    }
     assert mean == pytest.approx(shares.selectExpr("avg(share)").first()[0], rel=1e-13)
 
 

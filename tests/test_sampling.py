@@ -21,7 +21,9 @@ def flows(data_dir):
 
 def test_quotas_are_met_exactly_without_shuffling_the_rows(spark, monkeypatch):
     monkeypatch.setattr(quantiles, "LISTABLE_ROWS", 3)
-    rows = spark.range(60_000).selectExpr("id", "if(id < 4, 'few', if(id < 9, 'five', 'many')) AS kind")
+    rows = spark.range(60_000).selectExpr(
+        "id", "if(id < 4, 'few', if(id < 9, 'five', 'many')) AS kind"
+    )
     marked = mark_drawn(rows, "id", ["kind"], "n div 5", "test")
     assert "hashpartitioning" not in physical_plan(marked)
     drawn = to_pandas(marked)
@@ -52,7 +54,10 @@ def test_undersample_draws_as_many_benign_flows_as_attacks(spark, data_dir, flow
     assert sample.flow_id.is_unique
     assert list(flows.route[sample.flow_id]) == list(sample.route)
     draws = list(range(1, (flows.route == "attack").sum() + 1))
-    assert sample.groupby("route").draw_no.agg(sorted).to_dict() == {"attack": draws, "benign": draws}
+    assert sample.groupby("route").draw_no.agg(sorted).to_dict() == {
+        "attack": draws,
+        "benign": draws,
+    }
 
 
 def test_undersample_is_capped_and_names_both_counts_when_it_cannot_draw(spark):
@@ -77,7 +82,9 @@ def test_stratified_split_follows_the_plan(spark, data_dir, flows, tmp_path):
         for class_no, family in enumerate(kept.itertuples())
         for subset, size in (("train", family.train_rows), ("test", family.test_rows))
     }
-    assert_same_rows(balancing.stratified_split(spark, reshuffled(data_dir, tmp_path, "flows")), split)
+    assert_same_rows(
+        balancing.stratified_split(spark, reshuffled(data_dir, tmp_path, "flows")), split
+    )
 
 
 def test_classes_are_in_code_point_order_and_removed_families_are_reported(spark, caplog):

@@ -22,7 +22,9 @@ from tests.support import assert_same_rows, read_table, reshuffled, run_sql
         (streams.stream_preprocess_captures, "capture_lines", "line_no"),
     ],
 )
-def test_a_restarted_stream_takes_in_only_what_is_new(spark, tiny_dir, tmp_path, workspace, query, table, key):
+def test_a_restarted_stream_takes_in_only_what_is_new(
+    spark, tiny_dir, tmp_path, workspace, query, table, key
+):
     folder = reshuffled(tiny_dir, tmp_path, table)
     query(spark, folder, workspace.root)
 
@@ -38,7 +40,9 @@ def test_a_restarted_stream_takes_in_only_what_is_new(spark, tiny_dir, tmp_path,
 
 
 @pytest.mark.parametrize("query", [streams.stream_hourly_alerts, streams.stream_detection_rates])
-def test_a_batch_that_fails_after_its_upsert_is_not_counted_twice(spark, tiny_dir, workspace, monkeypatch, query):
+def test_a_batch_that_fails_after_its_upsert_is_not_counted_twice(
+    spark, tiny_dir, workspace, monkeypatch, query
+):
     upsert, calls = KeyedTable.upsert, []
 
     def fail_after_second(table, changes):
@@ -55,6 +59,8 @@ def test_a_batch_that_fails_after_its_upsert_is_not_counted_twice(spark, tiny_di
 
 
 def test_files_without_a_declared_column_are_refused(spark, tiny_dir, tmp_path):
-    pq.write_table(read_table(tiny_dir, "live_flows").drop_columns("dst_port"), tmp_path / "a.parquet")
+    pq.write_table(
+        read_table(tiny_dir, "live_flows").drop_columns("dst_port"), tmp_path / "a.parquet"
+    )
     with pytest.raises(MissingInputError, match="dst_port"):
         watch_folder(spark, str(tmp_path), "live_flows")

@@ -20,7 +20,9 @@ from flowsift.plans.scaling_sql import SCALE_FLOWS
 from flowsift.runtime.frames import stash
 from tests.support import SMALL_MODELS, area_under_roc, run_sql, to_pandas
 
-TOY = ClassifierSettings(hidden=(16,), dropout=(0.0,), batch_size=16, max_epochs=4, learning_rate=0.01)
+TOY = ClassifierSettings(
+    hidden=(16,), dropout=(0.0,), batch_size=16, max_epochs=4, learning_rate=0.01
+)
 
 
 def _course(**changes):
@@ -32,7 +34,9 @@ def _course(**changes):
 def toy_rows(spark):
     points = np.random.default_rng(0).normal(size=(1501, 2))
     ids, classes = np.arange(len(points)), (points.prod(axis=1) > 0).astype(np.int32)
-    table = pa.table({"flow_id": ids, "vector": list(points), "class_no": classes, "is_train": ids > 299})
+    table = pa.table(
+        {"flow_id": ids, "vector": list(points), "class_no": classes, "is_train": ids > 299}
+    )
     return stash(spark.createDataFrame(table))
 
 
@@ -83,7 +87,9 @@ def test_a_stopped_run_resumes_from_its_best_epoch(toy_rows, tmp_path, monkeypat
 
 
 def test_validation_rows_never_shape_the_weights(toy_rows, tmp_path):
-    altered = toy_rows.selectExpr("flow_id", "if(is_train, vector, array(9D, 9D)) AS vector", "class_no", "is_train")
+    altered = toy_rows.selectExpr(
+        "flow_id", "if(is_train, vector, array(9D, 9D)) AS vector", "class_no", "is_train"
+    )
     first, second = (
         training.train_network(rows, _course(max_epochs=1), str(tmp_path / name)).layers[0]
         for name, rows in (("a", toy_rows), ("b", altered))
@@ -107,7 +113,9 @@ def test_the_full_autoencoder_halves_the_baseline_error(spark, data_dir, scaled,
 
 def test_the_full_classifier_learns_the_families(spark, data_dir, workspace):
     settings = Settings().changed(classifier={"max_epochs": 5})
-    history = to_pandas(queries.classifier_training_history(spark, data_dir, workspace.root, settings))
+    history = to_pandas(
+        queries.classifier_training_history(spark, data_dir, workspace.root, settings)
+    )
     assert list(history.epoch[history.is_best]) == [history.epoch[history.val_accuracy.idxmax()]]
     assert history.val_accuracy.max() >= 0.85
     assert history.train_loss.is_monotonic_decreasing
@@ -141,4 +149,6 @@ def test_principal_components_match_a_singular_value_decomposition(spark, odd_di
     basis = np.linalg.svd(centred[~flows.is_attack], full_matrices=False).Vh[:16]
     errors = to_pandas(scaling.pca_reconstruction_errors(spark, odd_dir)).sort_values("flow_id")
     assert list(errors.is_attack) == list(flows.is_attack)
-    np.testing.assert_allclose(errors.mse, np.square(centred - centred @ basis.T @ basis).mean(axis=1))
+    np.testing.assert_allclose(
+        errors.mse, np.square(centred - centred @ basis.T @ basis).mean(axis=1)
+    )
