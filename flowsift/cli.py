@@ -1,8 +1,9 @@
-"""The command line: train a year's models, or score flows with an exported bundle."""
+"""Train a year's models, score flows with an exported bundle, or run a query."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 
@@ -15,8 +16,9 @@ from flowsift.jobs.alerts import save_verdicts
 from flowsift.jobs.export import load_bundle
 from flowsift.jobs.stages import STAGES, TrainingRun
 from flowsift.jobs.workspace import Workspace
+from flowsift.plans.index import all_queries
 from flowsift.runtime import files
-from flowsift.runtime.frames import spread
+from flowsift.runtime.frames import spread, store
 from flowsift.runtime.reporting import log
 from flowsift.runtime.session import build_session
 from flowsift.sources.capture_folders import read_capture_folder
@@ -64,6 +66,18 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--out-dir", required=True, help="workspace for the verdict table")
     score.add_argument("--stream", action="store_true", help="score only files not seen before")
     score.add_argument("--every", help="keep streaming at this interval, such as '1 minute'")
+
+    summaries = (f"{name}\n    {q.__doc__.splitlines()[0]}" for name, q in all_queries().items())
+    query = commands.add_parser(
+        "query",
+        help="run one of the ready-made queries on a folder of tables",
+        epilog="\n".join(summaries),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    query.set_defaults(command=_query)
+    query.add_argument("name", choices=all_queries(), metavar="name", help="see the list below")
+    query.add_argument("--data-dir", required=True, help="folder with the input tables")
+    query.add_argument("--out-dir", help="workspace for the result; without it, a part is shown")
     return parser
 
 
@@ -96,3 +110,14 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
         verdicts = save_verdicts(spread(spark.read.parquet(options.flows)), bundle, workspace)
         flows, alerts = verdicts.selectExpr("count(*)", "count_if(is_anomaly)").first()
         log.info("Scored %d flows, of which %d are anomalous.", flows, alerts)
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    query = all_queries()[options.name]
+    writes = "out_dir" in inspect.signature(query).parameters
+    result = query(spark, options.data_dir, **({"out_dir": options.out_dir} if writes else {}))
+    if options.out_dir:
+        path = Workspace(spark, options.out_dir).output("results", options.name)
+        log.info("Wrote %d rows to %s.", store(result, path).count(), path)
+    else:
+        result.show()

@@ -139,7 +139,9 @@ def save_flagged_attacks(
         "flow_id", "family", "ae_mse", "rf_proba", "ensemble_score", *features
     )
     stored = store(clean_features(flagged, features, cleaning), workspace.output(FLAGGED_TABLE))
-    log.info("Kept %d of %d flows as flagged attacks.", stored.count(), all_flows)
+    counts = {"flagged_attacks": stored.count(), "all_flows": all_flows}
+    log.info("Kept %(flagged_attacks)d of %(all_flows)d flows as flagged attacks.", counts)
+    files.write_json(workspace.spark, workspace.statistics("flagged_attacks.json"), counts)
     return stored
 
 

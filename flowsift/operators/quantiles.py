@@ -114,7 +114,7 @@ def _subdivide(rows: DataFrame, ranges: DataFrame, by: Sequence[str]) -> DataFra
         .where("value >= low AND value <= high")
         .selectExpr("*", f"if({_is_listable()}, value, {equal_width}) AS part", "start AS parent")
     )
-    # Grouping by the bucket would reuse the join's partitioning and so forbid splitting its skew.
+    # Grouping by the bucket too would reuse the join's partitioning, hot keys and all.
     parts = _ranges(inside, [*by, "n", "parent", "part"], "min(bucket) AS bucket")
     in_order = f"PARTITION BY {', '.join(by)}, parent ORDER BY low"
     start = f"parent + sum(size) OVER ({in_order}) - size AS start"

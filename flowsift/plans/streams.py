@@ -74,4 +74,4 @@ def _replay(
     spark: SparkSession, data_dir: str, out_dir: str | None, table: str
 ) -> tuple[Workspace, DataFrame]:
     workspace = Workspace.at(spark, out_dir)
-    return workspace, replay_table(spark, data_dir, table, workspace.output("replayed", table))
+    return workspace, replay_table(spark, data_dir, table, workspace)

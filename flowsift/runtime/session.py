@@ -18,10 +18,13 @@ from flowsift.runtime.scratch import scratch_path
 
 Result = TypeVar("Result")
 
-# HotSpot never compiles a method of more than this many bytes. A projection over all features
-# exceeds it when fused into one method, and then runs ten times slower than when left unfused.
-_JIT_METHOD_BYTES = 8000
-_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+_TUNING = {
+    # HotSpot never compiles a method of more bytes than this. A projection over all features
+    # exceeds it when fused into one method, and then runs ten times slower than when left unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # By default a hot join key stays in one task whenever the next step groups by the same key.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 _CONCURRENT_JOBS = 8
 
 _shipped_to: set[str] = set()
@@ -38,9 +41,10 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 
 def tune_session(spark: SparkSession) -> SparkSession:
-    """Keep generated code within what the JVM compiles, unless the user chose another limit."""
-    if spark.conf.get(_METHOD_LIMIT, None) is None:
-        spark.conf.set(_METHOD_LIMIT, _JIT_METHOD_BYTES)
+    """Apply the settings that the jobs count on for speed, unless the user has set them."""
+    for key, value in _TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 

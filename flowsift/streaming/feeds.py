@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsift.errors import MissingInputError
+from flowsift.jobs.workspace import Workspace
 from flowsift.runtime import files
 from flowsift.runtime.frames import size_in_bytes, store
 from flowsift.runtime.session import tune_session
@@ -38,20 +39,20 @@ def watch_folder(
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, table: str, inbox: str, batches: int = 3
+    spark: SparkSession, data_dir: str, table: str, workspace: Workspace, batches: int = 3
 ) -> DataFrame:
     """Stream an archived table in several batches, to backfill a streaming job.
 
     A table of enough files is streamed where it lies. One of fewer is first dealt out into files in
-    `inbox`. That happens once, since a restarted stream would take new files for new rows.
+    the workspace. That happens once, since a restarted stream would take new files for new rows.
     """
     archive = read_table(spark, data_dir, table)
     folder, count = table_path(data_dir, table), len(archive.inputFiles())
     if count < batches:
-        if not files.exists(spark, files.join(inbox, "_SUCCESS")):
+        folder = workspace.output("replayed", table)
+        if not files.exists(spark, files.join(folder, "_SUCCESS")):
             worthwhile = size_in_bytes(archive) // (batches * _SMALLEST_FILE_BYTES)
             per_batch = max(1, min(worthwhile, spark.sparkContext.defaultParallelism))
-            store(archive.repartition(batches * per_batch), inbox)
-        folder = inbox
-        count = sum(name.endswith(".parquet") for name in files.list_files(spark, inbox))
+            store(archive.repartition(batches * per_batch), folder)
+        count = sum(name.endswith(".parquet") for name in files.list_files(spark, folder))
     return watch_folder(spark, folder, table, min(math.ceil(count / batches), _MAX_FILES_PER_BATCH))

@@ -70,3 +70,16 @@ def workspace(spark, tmp_path):
 @pytest.fixture(scope="session")
 def bundle(spark, tiny_dir):
     return current_bundle(spark, tiny_dir).load()
+
+
+@pytest.fixture
+def small_partitions(spark):
+    """Scale adaptive execution's idea of a large partition down to the size of test data."""
+    keys = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    for key in keys:
+        spark.conf.set(f"spark.sql.adaptive.{key}", "32k")
+    spark.conf.set("spark.sql.shuffle.partitions", 64)
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", 8)
+    for key in keys:
+        spark.conf.unset(f"spark.sql.adaptive.{key}")

@@ -122,3 +122,15 @@ def test_approximate_sweep_counts_exactly_for_its_thresholds(spark, odd_dir):
         _assert_within_rank_error(row.threshold, benign, row.percentile / 100, 0.0001)
         assert (row.tp, row.fp) == ((attacks > row.threshold).sum(), (benign > row.threshold).sum())
         assert (row.tp + row.fn, row.fp + row.tn) == (len(attacks), len(benign))
+
+
+def test_a_hot_group_is_split_even_when_the_groups_are_too_many_to_broadcast(
+    spark, nothing_is_small, small_partitions
+):
+    rows = spark.range(90_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, -1, id % 5000) AS host", "if(id % 3 = 0, 1 + id * 1e-9D, sin(id)) AS x"
+    )
+    result = exact_quantiles(rows, "x", ["host"], {"middle": 0.5})
+    medians = {row.host: row.middle for row in result.collect()}
+    assert (len(medians), medians[-1]) == (5001, pytest.approx(1 + 44_998.5e-9, abs=1e-14))
+    assert "skew=true" in physical_plan(result)

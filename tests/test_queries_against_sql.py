@@ -1,25 +1,22 @@
 """Every query whose result can be stated exactly is held against its statement in DuckDB's SQL."""
 
 import importlib
-import inspect
-import pkgutil
+import importlib.util
 import re
 
 import pytest
 
-import flowsift.plans
+from flowsift.plans.index import all_queries
 from tests.support import assert_same_rows, physical_plan, run_sql
 
 
 def _stated_queries():
-    """Each function of a module `x` for which the module `x_sql` has a constant of its name."""
-    for module in pkgutil.iter_modules(flowsift.plans.__path__, "flowsift.plans."):
-        if module.name.endswith("_sql"):
-            statements = importlib.import_module(module.name)
-            queries = importlib.import_module(module.name.removesuffix("_sql"))
-            for name, query in inspect.getmembers(queries, inspect.isfunction):
-                if not name.startswith("_") and hasattr(statements, name.upper()):
-                    yield pytest.param(query, getattr(statements, name.upper()), id=name)
+    """Each query of a module `x` for which the module `x_sql` has a constant of its name."""
+    for name, query in all_queries().items():
+        twin = f"{query.__module__}_sql"
+        statements = importlib.util.find_spec(twin) and importlib.import_module(twin)
+        if hasattr(statements, name.upper()):
+            yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
 @pytest.mark.parametrize(("query", "statement"), list(_stated_queries()))
