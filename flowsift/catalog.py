@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from flowsift.errors import UnsupportedYearError
@@ -99,3 +99,8 @@ def check_year(year: int) -> int:
 def features_of(year: int, catalog: Catalog = DEFAULT_CATALOG) -> list[str]:
     """The columns of the features that the year's captures record."""
     return [feature.column for feature in catalog if feature.header_name(year) is not None]
+
+
+def feature_schema(features: Iterable[str] = FEATURES) -> str:
+    """Feature columns as part of a DDL schema."""
+    return ", ".join(f"{feature} double" for feature in features)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsift.catalog import DEFAULT_CATALOG, Catalog
+from flowsift.catalog import DEFAULT_CATALOG, Catalog, feature_schema
 from flowsift.jobs.preprocess import route_lines
 from flowsift.jobs.workspace import Workspace
 from flowsift.runtime import files
@@ -94,7 +94,7 @@ class DeliveredFlows:
 
     @property
     def _schema(self) -> str:
-        features = ", ".join(f"{feature.column} double" for feature in self.catalog)
+        features = feature_schema(feature.column for feature in self.catalog)
         return (
             "dataset_year int, file_name string, line_no bigint, file_id bigint, route string, "
             f"family string, {features}, file_key string"

@@ -150,7 +150,7 @@ def read_flagged_attacks(workspace: Workspace) -> DataFrame:
     path = workspace.output(FLAGGED_TABLE)
     if not files.exists(workspace.spark, path):
         raise MissingInputError(f"There are no flagged attacks at {path}.")
-    return workspace.spark.read.parquet(path)
+    return workspace.spark.read.parquet(files.escape_glob(path))
 
 
 def _save_detection_rates(verdicts: DataFrame, workspace: Workspace) -> None:

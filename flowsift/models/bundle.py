@@ -96,9 +96,7 @@ class Bundle:
     classifier: Classifier
 
     def __post_init__(self) -> None:
-        names = self.classifier.class_names
+        names, width = self.classifier.class_names, len(self.detector.scaler.scales)
         if len(set(names)) < len(names):
             raise InvalidBundleError(f"The class names {names} are not distinct.")
-        self.classifier.network.check_shape(
-            "classifier", len(self.detector.scaler.scales), len(names)
-        )
+        self.classifier.network.check_shape("classifier", width, len(names))

@@ -32,6 +32,11 @@ _ROOT_BUCKET = "int(signum(value) * least(sqrt(sqrt(sqrt(abs(value)))), 16D) * 5
 _SKETCH_MARGIN = 4
 
 
+def percentile_levels(percentiles: Sequence[float]) -> Levels:
+    """Percentiles as the levels `cut_0`, `cut_1` and so on, divided by 100 without rounding."""
+    return {f"cut_{no}": Decimal(str(value)) / 100 for no, value in enumerate(percentiles)}
+
+
 def exact_quantiles(frame: DataFrame, value: str, by: Sequence[str], levels: Levels) -> DataFrame:
     """Quantiles per group, interpolated linearly at position (n - 1) * p of the sorted values.
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,7 @@ from flowsift.config import EnsembleSettings, check_selection
 from flowsift.functions.literals import array, double, string, strings
 from flowsift.functions.scores import RATES, normalized_error, strategies
 from flowsift.operators.error_profiles import benign_range
-from flowsift.operators.quantiles import approximate_quantiles, exact_quantiles
+from flowsift.operators.quantiles import approximate_quantiles, exact_quantiles, percentile_levels
 from flowsift.runtime.frames import broadcast_if_small, settle
 
 CANDIDATE = ("strategy", "percentile", "threshold")
@@ -45,7 +44,8 @@ class ThresholdSearch:
         self._rank_error = rank_error
         self._all_scores = array(strategy.score() for strategy in self.strategies)
         self._strategy_name = f"{strings(s.name for s in self.strategies)}[strategy_no] AS strategy"
-        self._cuts = {f"cut_{no}": level for no, level in enumerate(settings.percentiles)}
+        self._levels = percentile_levels(settings.percentiles)
+        self._cuts = dict(zip(self._levels, settings.percentiles))
 
     @cached_property
     def normalized(self) -> DataFrame:
@@ -68,8 +68,8 @@ class ThresholdSearch:
     def thresholds(self) -> DataFrame:
         """One candidate threshold per run, strategy and percentile."""
         candidates = array(
-            f"struct({double(level)} AS percentile, {cut} AS threshold)"
-            for cut, level in self._cuts.items()
+            f"struct({double(percentile)} AS percentile, {cut} AS threshold)"
+            for cut, percentile in self._cuts.items()
         )
         return self._cuts_by_strategy.selectExpr(
             "run_id", self._strategy_name, f"inline({candidates})"
@@ -80,12 +80,12 @@ class ThresholdSearch:
         """The confusion counts and rates of every candidate, from one pass over the scores."""
         counts = ["count_if(NOT is_attack) AS benign_rows", "count_if(is_attack) AS attack_rows"]
         candidates = []
-        for cut, level in self._cuts.items():
+        for cut, percentile in self._cuts.items():
             counts.append(f"max({cut}) AS {cut}")
             counts.append(f"count_if(score > {cut} AND is_attack) AS tp_{cut}")
             counts.append(f"count_if(score > {cut} AND NOT is_attack) AS fp_{cut}")
             candidates.append(
-                f"struct({double(level)} AS percentile, {cut} AS threshold, "
+                f"struct({double(percentile)} AS percentile, {cut} AS threshold, "
                 f"tp_{cut} AS tp, fp_{cut} AS fp)"
             )
         keys = ["run_id", "strategy_no"]
@@ -176,7 +176,7 @@ class ThresholdSearch:
     def _cuts_by_strategy(self) -> DataFrame:
         """The thresholds in one row per run and strategy, so that joining them adds no rows."""
         benign, keys = self.strategy_scores.where("NOT is_attack"), ["run_id", "strategy_no"]
-        levels = {cut: Decimal(str(level)) / 100 for cut, level in self._cuts.items()}
         if self._rank_error is None:
-            return exact_quantiles(benign, "score", keys, levels).drop("n")
-        return approximate_quantiles(benign, "score", keys, levels, self._rank_error).drop("n")
+            return exact_quantiles(benign, "score", keys, self._levels).drop("n")
+        sketched = approximate_quantiles(benign, "score", keys, self._levels, self._rank_error)
+        return sketched.drop("n")

@@ -27,9 +27,8 @@ def benign_validation_split(
     spark: SparkSession, data_dir: str, settings: AutoencoderSettings = AutoencoderSettings()
 ) -> DataFrame:
     """Split the benign flows at random into 85% to train the autoencoder and 15% to validate it."""
-    return split_for_validation(Archive(spark, data_dir).benign(), settings).select(
-        "flow_id", "subset"
-    )
+    split = split_for_validation(Archive(spark, data_dir).benign(), settings)
+    return split.select("flow_id", "subset")
 
 
 @empty_without_data("route string, draw_no int, flow_id bigint")
@@ -37,9 +36,8 @@ def balanced_undersample(
     spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """The forest's training sample: equally many benign and attack flows, up to 50,000 of each."""
-    return undersample(Archive(spark, data_dir).valid(), settings).select(
-        "route", "draw_no", "flow_id"
-    )
+    sample = undersample(Archive(spark, data_dir).valid(), settings)
+    return sample.select("route", "draw_no", "flow_id")
 
 
 def drop_rare_classes(
@@ -56,9 +54,8 @@ def stratified_split(
 ) -> DataFrame:
     """Split each family 80/20 and keep the families that are left with enough training flows."""
     attacks = Archive(spark, data_dir).attacks()
-    return plan_classes(attacks, settings).split(attacks).select(
-        "flow_id", "family", "class_no", "subset"
-    )
+    split = plan_classes(attacks, settings).split(attacks)
+    return split.select("flow_id", "family", "class_no", "subset")
 
 
 def class_balance_plan(

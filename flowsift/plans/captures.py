@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from flowsift.functions.numbers import is_numeric_text
 from flowsift.jobs import preprocess
 from flowsift.jobs.deliveries import DeliveredFlows
 from flowsift.jobs.workspace import Workspace
-from flowsift.runtime.frames import broadcast_if_small, local_frame
+from flowsift.runtime.frames import broadcast_if_small, local_frame, union_all
 from flowsift.runtime.reporting import log, log_rows
 from flowsift.runtime.session import run_together
 from flowsift.sources.capture_folders import read_capture_folder
@@ -28,7 +28,10 @@ _LINE_KINDS = {
     "header_lines": "defect = 'header_line'",
     "overlong_lines": "defect = 'overlong_line'",
 }
-_YEAR_TOTALS = ("total_samples", "benign_samples", "attack_samples", "dropped_samples")
+_YEAR_TOTALS = (
+    "dataset_year int, total_samples bigint, benign_samples bigint, attack_samples bigint, "
+    "dropped_samples bigint, total_features int"
+)
 
 
 def parse_captures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,22 +57,16 @@ def capture_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("file_id")
         .agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
     )
-    return captures.files.join(counts, "file_id", "left").selectExpr(
-        "file_id",
-        "status",
-        *(
-            f"if({IS_LOADED}, coalesce({name}, 0), NULL) AS {name}"
-            for name in ["n_columns", *figures]
-        ),
-    )
+    if_loaded = [f"if({IS_LOADED}, coalesce({n}, 0), NULL) AS {n}" for n in ["n_columns", *figures]]
+    profile = captures.files.join(counts, "file_id", "left")
+    return profile.selectExpr("file_id", "status", *if_loaded)
 
 
 def capture_missing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year and feature, the loaded files and data rows with its column and without it."""
     captures = Captures.from_tables(spark, data_dir)
-    sizes = captures.split_lines().groupBy("file_id").agg(
-        F.expr("count_if(defect IS NULL) AS size")
-    )
+    by_file = captures.split_lines().groupBy("file_id")
+    sizes = by_file.agg(F.expr("count_if(defect IS NULL) AS size"))
     figures = [
         "count_if(is_present) AS files_with",
         "count_if(NOT is_present) AS files_without",
@@ -131,23 +128,12 @@ def preprocess_stats(spark: SparkSession, data_dir: str, out_dir: str | None = N
     captures, workspace = Captures.from_tables(spark, data_dir), Workspace.at(spark, out_dir)
     routed = preprocess.route_lines(captures, read_table(spark, data_dir, "label_families"))
     counts = preprocess.count_lines(routed)
-    statistics = run_together(
-        spark,
-        [
-            partial(preprocess.save_statistics, captures, y, counts, workspace.for_year(y))
-            for y in YEARS
-        ],
-    )
-    columns = {
-        "dataset_year": "int",
-        **dict.fromkeys(_YEAR_TOTALS, "bigint"),
-        "total_features": "int",
-    }
-    totals = local_frame(
-        spark,
-        [[year[name] for name in columns] for year in statistics],
-        ", ".join(f"{name} {kind}" for name, kind in columns.items()),
-    )
+
+    def save_statistics(year: int) -> dict:
+        return preprocess.save_statistics(captures, year, counts, workspace.for_year(year))
+
+    statistics = run_together(spark, [partial(save_statistics, year) for year in YEARS])
+    totals = local_frame(spark, statistics, _YEAR_TOTALS)
     return (
         counts.where("family IS NOT NULL")
         .selectExpr("dataset_year", "family", "lines AS family_samples")
@@ -162,9 +148,7 @@ def preprocess_captures(
     captures = Captures.from_tables(spark, data_dir)
     families = read_table(spark, data_dir, "label_families")
     job = partial(_preprocess_or_warn, families=families, workspace=Workspace.at(spark, out_dir))
-    flows = reduce(
-        DataFrame.unionByName, run_together(spark, [partial(job, captures, y) for y in years])
-    )
+    flows = union_all(run_together(spark, [partial(job, captures, year) for year in years]))
     return flows.selectExpr(
         "file_id", "line_no", "dataset_year", "route", "family", *captures.features
     )
@@ -188,7 +172,7 @@ def preprocess_folders(
         flows = _preprocess_or_warn(captures, year, families, workspace).join(names, "file_id")
         return flows.selectExpr("dataset_year", "file_name", "route", "family", *captures.features)
 
-    return reduce(DataFrame.unionByName, run_together(spark, [partial(of_year, y) for y in years]))
+    return union_all(run_together(spark, [partial(of_year, year) for year in years]))
 
 
 def upsert_redelivered_captures(
@@ -208,9 +192,8 @@ def upsert_redelivered_captures(
     first, last = captures.files.selectExpr(f"min({arrival})", f"max({arrival})").first()
     for batch in range(batches if first is not None else 0):
         until = first + (last - first) * (batch + 1) // batches
-        table.apply(
-            replace(captures, files=captures.files.where(f"{arrival} <= {until}")), families
-        )
+        arrived = captures.files.where(f"{arrival} <= {until}")
+        table.apply(replace(captures, files=arrived), families)
     return table.read()
 
 

@@ -36,16 +36,13 @@ def class_predictions(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
     def write(run_id: int, class_names: list[str]) -> None:
-        wide = class_reports.with_probability_columns(
-            predictions.where(f"run_id = {run_id}"), class_names
-        )
+        own = predictions.where(f"run_id = {run_id}")
+        wide = class_reports.with_probability_columns(own, class_names)
         store(wide, workspace.output("predictions", f"run-{run_id}"))
 
     runs = read_table(spark, data_dir, "training_runs").select("run_id", "class_names")
-    run_together(
-        spark,
-        [partial(write, **run) for run in collect_bounded(runs, _MAX_RUNS, "runs").to_pylist()],
-    )
+    writes = [partial(write, **run) for run in collect_bounded(runs, _MAX_RUNS, "runs").to_pylist()]
+    run_together(spark, writes)
     return predictions
 
 
@@ -70,11 +67,8 @@ def per_class_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _logits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return class_reports.with_class_names(
-        read_table(spark, data_dir, "classifier_logits"), read_table(
-            spark, data_dir, "training_runs"
-        )
-    )
+    logit_log = read_table(spark, data_dir, "classifier_logits")
+    return class_reports.with_class_names(logit_log, read_table(spark, data_dir, "training_runs"))
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:

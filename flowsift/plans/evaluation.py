@@ -61,9 +61,8 @@ def recalibrate_bundle(spark: SparkSession, data_dir: str, out_dir: str | None =
     except NoStrategyError as error:
         log.warning("Bundle %d keeps its calibration. %s", bundle.model_id, error)
     else:
-        folder = ModelFolder(
-            spark, Workspace.at(spark, out_dir).models.path(f"bundle-{bundle.model_id}")
-        )
+        models = Workspace.at(spark, out_dir).models
+        folder = ModelFolder(spark, models.path(f"bundle-{bundle.model_id}"))
         folder.save_calibration(bundle.calibration)
         folder.save_calibration(recalibrated, RECALIBRATION_FILE)
     return search.profile.join(search.choice, "run_id", "left").selectExpr(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import astuple
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from flowsift.jobs.workspace import Workspace
 from flowsift.models.autoencoder import fit_linear_autoencoder
 from flowsift.models.scoring import reconstruction_errors
 from flowsift.operators.cleaning import with_feature_name
-from flowsift.operators.quantiles import Levels, exact_quantiles
+from flowsift.operators.quantiles import Levels, exact_quantiles, percentile_levels
 from flowsift.operators.scaling import outlier_bounds, scaling_effects
 from flowsift.plans.inputs import Archive, empty_without_data
 from flowsift.runtime.frames import local_frame, stash
@@ -56,9 +55,8 @@ def fit_scaler(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def scale_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benign and attack flows as the models see them: scaled by what is normal."""
     archive = Archive(spark, data_dir)
-    return archive.fit_scaler().transform(
-        archive.valid().selectExpr("flow_id", IS_ATTACK, *FEATURES)
-    )
+    flows = archive.valid().selectExpr("flow_id", IS_ATTACK, *FEATURES)
+    return archive.fit_scaler().transform(flows)
 
 
 @empty_without_data(
@@ -68,9 +66,8 @@ def scale_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 def winsor_clip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per family and feature, how much of the signal the benign bounds and the cap cut off."""
     archive = Archive(spark, data_dir)
-    effects = scaling_effects(
-        archive.with_family(archive.valid()), archive.fit_scaler(), ["family"]
-    )
+    flows = archive.with_family(archive.valid())
+    effects = scaling_effects(flows, archive.fit_scaler(), ["family"])
     return effects.selectExpr(
         "family",
         "feature",
@@ -111,13 +108,11 @@ def baseline_detection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each family that the untrained score flags at each candidate percentile."""
     archive, percentiles = Archive(spark, data_dir), EnsembleSettings().percentiles
     errors = _baseline_errors(archive, "label")
-    levels = {
-        f"cut_{no}": Decimal(str(percentile)) / 100 for no, percentile in enumerate(percentiles)
-    }
+    thresholds = _benign_quantiles(errors, percentile_levels(percentiles))
     candidates = array(
         f"struct({double(percentile)} AS percentile, {double(threshold)} AS threshold, "
         f"count_if(mse > {double(threshold)}) AS detected)"
-        for percentile, threshold in zip(percentiles, _benign_quantiles(errors, levels))
+        for percentile, threshold in zip(percentiles, thresholds)
     )
     return (
         archive.with_family(errors)

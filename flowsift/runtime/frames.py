@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +21,23 @@ _BYTES_WORTH_A_TASK = 256 * 2**10
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few literal rows as a relation whose size the optimizer knows."""
+def local_frame(spark: SparkSession, rows: Iterable[Sequence | dict], schema: str) -> DataFrame:
+    """A few literal rows as a relation whose size the optimizer knows.
+
+    A row is a sequence in column order, or a dict by column name in which absent keys are null.
+    """
     struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    records = [
+        row if isinstance(row, dict) else dict(zip(struct.names, row, strict=True)) for row in rows
+    ]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more frames, matched by column name."""
+    return reduce(DataFrame.unionByName, frames)
+
+
 def store(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of any earlier one and return it as read back."""
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")

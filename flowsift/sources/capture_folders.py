@@ -73,16 +73,13 @@ def _open(spark: SparkSession, folder: str, name: str) -> _Opened:
 def _scan(spark: SparkSession, captures: dict[int, _Opened]) -> DataFrame:
     if not captures:
         return local_frame(spark, [], SCHEMAS["capture_lines"])
-    ids = [(file_id, item.scan_name) for file_id, item in captures.items()]
+    names = [(file_id, item.scan_name) for file_id, item in captures.items()]
+    file_ids = broadcast_if_small(local_frame(spark, names, "file_id bigint, scan_name string"))
     return (
         spark.read.text([files.escape_glob(item.path) for item in captures.values()])
+        .selectExpr("binary(value) AS line_bytes", "_metadata.file_name AS scan_name")
         # Numbering straight after the scan gives the same numbers when a task is run again.
-        .selectExpr(
-            "value", "_metadata.file_name AS scan_name", "monotonically_increasing_id() AS line_no"
-        )
-        .join(
-            broadcast_if_small(local_frame(spark, ids, "file_id bigint, scan_name string")),
-            "scan_name",
-        )
-        .selectExpr("file_id", "line_no", "binary(value) AS line_bytes")
+        .selectExpr("*", "monotonically_increasing_id() AS line_no")
+        .join(file_ids, "scan_name")
+        .select("file_id", "line_no", "line_bytes")
     )

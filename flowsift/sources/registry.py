@@ -44,15 +44,12 @@ class StoredBundle:
 
     def autoencoder(self) -> Autoencoder:
         """The saved encoder and decoder."""
-        return Autoencoder(
-            network_from(self._layers, "encoder"), network_from(self._layers, "decoder")
-        )
+        return Autoencoder(*(network_from(self._layers, half) for half in ("encoder", "decoder")))
 
     def classifier(self) -> Classifier:
         """The saved attack-family network."""
-        return Classifier(
-            network_from(self._layers, "classifier"), tuple(self._required("class_names"))
-        )
+        class_names = tuple(self._required("class_names"))
+        return Classifier(network_from(self._layers, "classifier"), class_names)
 
     def forest(self) -> Forest:
         """The saved trees."""
@@ -93,13 +90,11 @@ def stored_bundles(
     spark: SparkSession, data_dir: str, newest: int | None = None
 ) -> list[StoredBundle]:
     """All bundles or the `newest` few, latest `created_at` and then highest `model_id` first."""
-    rows = read_table(spark, data_dir, "model_bundles").orderBy(
-        F.desc("created_at"), F.desc("model_id")
-    )
-    table = collect_bounded(rows.limit(newest) if newest else rows, _MAX_BUNDLES, "bundles")
-    return [
-        StoredBundle(spark, data_dir, row) for row in table.drop_columns("created_at").to_pylist()
-    ]
+    table = read_table(spark, data_dir, "model_bundles")
+    ordered = table.orderBy(F.desc("created_at"), F.desc("model_id"))
+    wanted = (ordered.limit(newest) if newest else ordered).drop("created_at")
+    rows = collect_bounded(wanted, _MAX_BUNDLES, "bundles").to_pylist()
+    return [StoredBundle(spark, data_dir, row) for row in rows]
 
 
 def current_bundle(spark: SparkSession, data_dir: str) -> StoredBundle:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsift.catalog import DEFAULT_FAMILIES, FEATURES, Catalog, Feature
+from flowsift.catalog import DEFAULT_FAMILIES, Catalog, Feature, feature_schema
 from flowsift.errors import MissingInputError
 from flowsift.runtime import files
 from flowsift.runtime.frames import collect_bounded, local_frame
 from flowsift.runtime.session import tune_session
 
-FEATURE_SCHEMA = ", ".join(f"{feature} double" for feature in FEATURES)
+FEATURE_SCHEMA = feature_schema()
 
 SCHEMAS = {
     # The archive of labelled flows, typed but not cleaned. Ids are unique.
@@ -84,10 +84,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     """The `feature_catalog` table in feature order."""
-    table = collect_bounded(
-        read_table(spark, data_dir, "feature_catalog"), _MAX_FEATURES, "features"
-    )
-    rows = table.sort_by("feature_no").to_pylist()
+    table = read_table(spark, data_dir, "feature_catalog")
+    rows = collect_bounded(table, _MAX_FEATURES, "features").sort_by("feature_no").to_pylist()
     return tuple(Feature(row["feature"], row["name_2017"], row["name_2018"]) for row in rows)
 
 

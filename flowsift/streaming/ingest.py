@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from flowsift.catalog import DEFAULT_CATALOG, Catalog
+from flowsift.catalog import DEFAULT_CATALOG, Catalog, feature_schema
 from flowsift.jobs.preprocess import route_lines
 from flowsift.jobs.workspace import Workspace
 from flowsift.models.bundle import Bundle
@@ -46,14 +46,13 @@ def start_preprocessing(
     The three belong to one table, so that a batch reaches all of them or none.
     """
     path, checkpoint = workspace.output(_LINES), workspace.stream_checkpoint(_LINES)
-    return append_to(
-        route_lines(captures, families), path, checkpoint, every, partition_by=["route"]
-    )
+    routed = route_lines(captures, families)
+    return append_to(routed, path, checkpoint, every, partition_by=["route"])
 
 
 def read_preprocessed_lines(workspace: Workspace, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
     """The lines that `start_preprocessing` has stored so far."""
-    features = ", ".join(f"{feature.column} double" for feature in catalog)
+    features = feature_schema(feature.column for feature in catalog)
     schema = (
         "file_id bigint, line_no bigint, dataset_year int, reason string, family string, "
         f"{features}, rejected_line binary, route string"

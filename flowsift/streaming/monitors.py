@@ -72,10 +72,8 @@ def start_feature_drift(
     live_flows: DataFrame, scaler: Scaler, workspace: Workspace, every: str | None = None
 ) -> StreamingQuery:
     """Keep `feature_drift_table` current. Without drift `mean_scaled` stays near 0."""
-    day_start = f"{utc_day_start(FLOW_TIME)} AS day_start"
-    flows = once_per_flow(
-        live_flows.selectExpr("flow_id", "sensor_id", day_start, *scaler.features)
-    )
+    keep = ["flow_id", "sensor_id", f"{utc_day_start(FLOW_TIME)} AS day_start"]
+    flows = once_per_flow(live_flows.selectExpr(*keep, *scaler.features))
     days = (
         scaling_effects(flows, scaler, ["sensor_id", "day_start"])
         .drop("capped")

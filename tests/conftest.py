@@ -23,7 +23,8 @@ def spark():
         # A zone that is no whole number of hours from UTC shows any use of local time.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[8]", conf)
+    # A task gets a second attempt, as it would on a cluster.
+    session = build_session("local[8,2]", conf)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -23,16 +23,8 @@ ODD_LABELS = [
 ODD_FIELDS = [
     *(b"7.", b".5", b"+3", b"-0", b" 12 ", b"1E+9", b"-2e10", b"1e999", b"1e-999", b"0012"),
     *(b"", b" ", b".", b"-", b"1e", b"1d", b"2f", b"0x10", b"1_000", b"1 2", b"\t4", b'"5"'),
-    *(
-        b"inf",
-        b"-Infinity",
-        b"+NAN",
-        b"infinit",
-        b"6\xc2\x85",
-        b"\xd9\xa3",
-        b"9" * 400,
-        b"\xe2\x82",
-    ),
+    *(b"inf", b"-Infinity", b"+NAN", b"infinit"),
+    *(b"6\xc2\x85", b"\xd9\xa3", b"9" * 400, b"\xe2\x82"),
 ]
 
 ODD_FILE_NAMES = [
@@ -105,25 +97,10 @@ def _live_flows(given):
 
 def _captures():
     header = " Flow Duration,Label , Dst Port,Flow Duration,Label,,Note"
-    odd_lines = [b"%b,Bot,80,1,Benign,,%b" % (field, field) for field in ODD_FIELDS] + [
-        *(
-            b"",
-            b" ",
-            b",,,,,,",
-            b",,,,,,,",
-            b"5",
-            b"5,Benign",
-            header.encode(),
-            header.strip().encode(),
-        ),
-        *(
-            b"1,Web Attack \x96 XSS,2",
-            b"1,\xf0\x9f\x98,2",
-            b"1,\xed\xa0\x80,2",
-            b'1,"a,b",2',
-            b"1, Bot,2",
-        ),
-    ]
+    odd_lines = [b"%b,Bot,80,1,Benign,,%b" % (field, field) for field in ODD_FIELDS]
+    odd_lines += [b"", b" ", b",,,,,,", b",,,,,,,", b"5", b"5,Benign", b'1,"a,b",2', b"1, Bot,2"]
+    odd_lines += [b"1,Web Attack \x96 XSS,2", b"1,\xf0\x9f\x98,2", b"1,\xed\xa0\x80,2"]
+    odd_lines += [header.encode(), header.strip().encode()]
     plain = [b"1,Bot,2", b"1,Bot,2", b"3,BENIGN,4"]
     deliveries = [
         ("fields.csv", 0, header, odd_lines),

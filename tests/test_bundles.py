@@ -11,8 +11,10 @@ import pytest
 from flowsift.errors import InvalidBundleError, MissingInputError
 from flowsift.jobs import alerts, export
 from flowsift.models.scoring import score_flows
-from flowsift.plans import calibration, classification, evaluation, scoring
+from flowsift.plans import bundles, calibration, classification, evaluation, scoring
+from flowsift.plans.bundles_sql import EXPORT_BUNDLES
 from flowsift.plans.scoring_sql import RESCORE_AND_MERGE_ALERTS, SCORE_LIVE_FLOWS
+from flowsift.runtime import files
 from flowsift.sources import tables
 from flowsift.sources.model_folder import ModelFolder
 from flowsift.sources.registry import current_bundle
@@ -94,6 +96,13 @@ def test_an_export_holds_all_settings_and_needs_all_its_files(spark, bundle, tmp
         export.load_bundle(spark, str(tmp_path / "whole"))
 
 
+def test_an_export_replaces_an_earlier_one(spark, tiny_dir, workspace):
+    stale = files.join(workspace.export(42), export.INFERENCE_CONFIG_FILE)
+    files.write_json(spark, stale, {"threshold": 0.5})
+    leaves = bundles.export_bundles(spark, tiny_dir, workspace.root)
+    assert_same_rows(leaves, run_sql(tiny_dir, EXPORT_BUNDLES), tolerance=0)
+
+
 def test_merging_verdicts_a_second_time_changes_nothing(spark, data_dir, workspace):
     expected = run_sql(data_dir, RESCORE_AND_MERGE_ALERTS)
     assert set(expected["alert_state"].to_pylist()) == {"kept", "raised", "cleared"}
@@ -103,6 +112,18 @@ def test_merging_verdicts_a_second_time_changes_nothing(spark, data_dir, workspa
         )
 
 
+def test_verification_notices_a_copy_that_differs(spark, tiny_dir, monkeypatch):
+    load = export.load_bundle
+
+    def load_with_another_threshold(session, folder):
+        loaded = load(session, folder)
+        return replace(loaded, calibration=replace(loaded.calibration, threshold=2.0))
+
+    monkeypatch.setattr(export, "load_bundle", load_with_another_threshold)
+    for row in bundles.verify_exported_bundles(spark, tiny_dir).collect():
+        assert row.mismatches > row.anomalies == 0
+
+
 def test_the_only_bundle_raises_all_its_alerts(spark, tiny_dir, tmp_path, workspace):
     folder = copy_tables(
         tiny_dir, tmp_path, model_bundles=read_table(tiny_dir, "model_bundles").slice(2)

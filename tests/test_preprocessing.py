@@ -101,9 +101,8 @@ def test_very_many_files_and_families_stay_distributed(
 def test_deliveries_may_come_in_any_order_twice_or_with_a_stop(
     spark, odd_dir, workspace, monkeypatch
 ):
-    captures, families = Captures.from_tables(spark, odd_dir), read_table(
-        spark, odd_dir, "label_families"
-    )
+    captures = Captures.from_tables(spark, odd_dir)
+    families = read_table(spark, odd_dir, "label_families")
     table, replace_files = DeliveredFlows(workspace), DeliveredFlows._replace_files
 
     def stored_files():
