@@ -19,7 +19,8 @@ from flowsift.jobs.workspace import Workspace
 from flowsift.models import scoring
 from flowsift.models.autoencoder import fit_autoencoder
 from flowsift.models.bundle import Calibration, Detector
-from flowsift.models.forest import Forest, fit_forest
+from flowsift.models.forest import Forest
+from flowsift.models.forest_training import fit_forest
 from flowsift.models.network import Autoencoder
 from flowsift.operators import detection_reports
 from flowsift.operators.cleaning import clean_features

@@ -1,4 +1,4 @@
-"""The benign-or-attack random forest: trained by MLlib, kept as a plain table of nodes."""
+"""A trained benign-or-attack random forest, kept as a plain table of nodes."""
 
 from __future__ import annotations
 
@@ -10,24 +10,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from flowsift.config import ForestSettings
 from flowsift.errors import InvalidBundleError
-from flowsift.functions.literals import strings
-from flowsift.operators.sampling import undersample
-from flowsift.runtime import files
-from flowsift.runtime.frames import collect_bounded, local_frame, stash
-from flowsift.runtime.scratch import scratch_path
 
 # The default settings cannot grow more than 4 million nodes: 100 trees of 20,000 leaves.
 MAX_NODES = 5_000_000
 
-_SAMPLE_ROWS_PER_TASK = 12_500
-
 
 class _Routing(NamedTuple):
     """The nodes as arrays by table position. A leaf's column and an absent child are -1."""
@@ -119,67 +107,6 @@ class Forest:
         return _Routing(roots, column, split_value, *children, attack / (benign + attack))
 
 
-def fit_forest(
-    flows: DataFrame, features: Sequence[str], settings: ForestSettings = ForestSettings()
-) -> tuple[Forest, DataFrame]:
-    """Train on a balanced sample of flows with `flow_id`, `route` and the scaled `vector`.
-
-    Returns the forest and the features ranked by their share of its decrease in Gini impurity.
-    """
-    spark = flows.sparkSession
-    # MLlib draws its bootstrap by partition and position, so a fixed layout makes it repeatable.
-    tasks = max(2 * settings.sample_rows // _SAMPLE_ROWS_PER_TASK, 1)
-    sample = (
-        stash(undersample(flows, settings).select("flow_id", "route", "vector"))
-        .repartition(tasks, "flow_id")
-        .sortWithinPartitions("flow_id")
-        .select(
-            array_to_vector("vector").alias("features"), F.expr("double(route = 'attack') AS label")
-        )
-    )
-    model = RandomForestClassifier(
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        featureSubsetStrategy=settings.split_candidates,
-        maxBins=settings.split_bins,
-        seed=settings.seed,
-        cacheNodeIds=True,
-    ).fit(sample)
-
-    shares = zip(features, model.featureImportances.toArray().tolist())
-    ranked = sorted(shares, key=lambda pair: (-pair[1], pair[0]))
-    importance = local_frame(
-        spark,
-        [(rank, *pair) for rank, pair in enumerate(ranked, 1)],
-        "importance_rank int, feature string, importance double",
-    )
-    return Forest(node_table(spark, model, features), tuple(features)), importance
-
-
-def node_table(
-    spark: SparkSession, model: RandomForestClassificationModel, features: Sequence[str]
-) -> pa.Table:
-    """The nodes of an MLlib forest, which only its saved form exposes to Python."""
-    folder = scratch_path(spark, "forest")
-    model.write().save(folder)
-    nodes = (
-        spark.read.parquet(files.join(folder, "data"))
-        .select("treeID", "nodeData.*")
-        .selectExpr(
-            "treeID AS tree_no",
-            "id AS node_no",
-            f"get({strings(features)}, split.featureIndex) AS feature",
-            "get(split.leftCategoriesOrThreshold, 0) AS split_value",
-            "nullif(leftChild, -1) AS left_no",
-            "nullif(rightChild, -1) AS right_no",
-            "bigint(impurityStats[0]) AS benign_rows",
-            "bigint(impurityStats[1]) AS attack_rows",
-        )
-    )
-    return collect_bounded(nodes, MAX_NODES, "tree nodes")
-
-
 def _positions(ordered_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     if not np.isin(wanted, ordered_keys).all():
         raise InvalidBundleError("The forest lacks a root, or a node that another one leads to.")

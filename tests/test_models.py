@@ -12,7 +12,8 @@ from flowsift.config import AutoencoderSettings, ClassifierSettings
 from flowsift.errors import InvalidBundleError
 from flowsift.models.autoencoder import autoencoder_shapes
 from flowsift.models.classifier import classifier_shapes
-from flowsift.models.forest import Forest, node_table
+from flowsift.models.forest import Forest
+from flowsift.models.forest_training import node_table
 from flowsift.models.learner import LayerShape, Learner, LearnerState, view_layers
 from flowsift.models.network import Network
 from flowsift.models.objectives import Reconstruction, WeightedCrossEntropy
