@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, fields, replace
 from typing import Any
 
+from flowsift.errors import SettingsError
+
 SELECTIONS = ("max", "median")
 
 
 def check_selection(selection: str) -> None:
     """Refuse an unknown way of picking the strategy to deploy."""
     if selection not in SELECTIONS:
-        raise ValueError(f"Unknown strategy selection {selection!r}; use one of {SELECTIONS}.")
+        raise SettingsError(f"Unknown strategy selection {selection!r}; use one of {SELECTIONS}.")
+
+
+def _require(condition: bool, rule: str) -> None:
+    if not condition:
+        raise SettingsError(rule)
 
 
 @dataclass(frozen=True)
@@ -23,6 +30,9 @@ class CleaningSettings:
     clip_min: float = -1e9
     clip_max: float = 1e9
 
+    def __post_init__(self) -> None:
+        _require(self.clip_min < self.clip_max, "clip_min must lie below clip_max.")
+
 
 @dataclass(frozen=True)
 class ScalerSettings:
@@ -33,6 +43,11 @@ class ScalerSettings:
     cap_min: float = -5.0
     cap_max: float = 5.0
 
+    def __post_init__(self) -> None:
+        in_order = 0 <= self.lower_quantile <= self.upper_quantile <= 1
+        _require(in_order, "The scaler's quantiles must rise, within 0 to 1.")
+        _require(self.cap_min < self.cap_max, "cap_min must lie below cap_max.")
+
 
 @dataclass(frozen=True)
 class NetworkSettings:
@@ -59,10 +74,10 @@ class NetworkSettings:
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if len(self.hidden) != len(self.dropout):
-            raise ValueError("A network needs one dropout rate per hidden layer.")
-        if self.max_epochs < 1:
-            raise ValueError("A network must train for at least one epoch.")
+        _require(0 < len(self.hidden) == len(self.dropout), "Give a dropout rate per hidden layer.")
+        _require(all(0 <= rate < 1 for rate in self.dropout), "Dropout must be 0 or more, below 1.")
+        _require(self.batch_size >= 2, "Batch normalisation needs batches of two rows or more.")
+        _require(self.max_epochs >= 1, "A network must train for at least one epoch.")
 
 
 @dataclass(frozen=True)
@@ -125,6 +140,9 @@ class EnsembleSettings:
 
     def __post_init__(self) -> None:
         check_selection(self.selection)
+        _require(all(0 <= w <= 1 for w in self.ae_weights), "Weights must lie within 0 to 1.")
+        usable = self.percentiles and all(0 <= p <= 100 for p in self.percentiles)
+        _require(bool(usable), "There must be percentiles, all within 0 to 100.")
 
 
 @dataclass(frozen=True)
@@ -138,6 +156,10 @@ class BalanceSettings:
     neighbors: int = 5
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        _require(0 < self.test_share < 1, "The test share must lie between 0 and 1.")
+        _require(self.neighbors >= 1, "Oversampling needs at least one neighbour.")
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -162,8 +184,8 @@ class Settings:
         return replace(self, **updated)
 
 
-def _check_names(section: Any, names: Any) -> None:
+def _check_names(section: Any, names: Iterable[str]) -> None:
     known = [field.name for field in fields(section)]
     unknown = [name for name in names if name not in known]
     if unknown:
-        raise ValueError(f"Unknown settings {unknown}; choose from {known}.")
+        raise SettingsError(f"Unknown settings {unknown}; choose from {known}.")

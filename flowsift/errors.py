@@ -5,7 +5,11 @@ class FlowsiftError(Exception):
     """Base class of the library's own errors."""
 
 
-class UnsupportedYearError(FlowsiftError, ValueError):
+class SettingsError(FlowsiftError, ValueError):
+    """A setting or option is unknown or out of range."""
+
+
+class UnsupportedYearError(SettingsError):
     """The data set year has no known feature layout."""
 
 

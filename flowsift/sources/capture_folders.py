@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from typing import NamedTuple
 
 from py4j.protocol import Py4JError
@@ -38,7 +39,7 @@ def read_capture_folder(
 
     Only the listing and the header lines are fetched up front; the rest is one splittable scan.
     Files are numbered in name order. A scan cannot count lines across splits, so `line_no` only
-    tells a file's lines apart, and the header line comes along to be skipped like its repeats.
+    tells a file's lines apart.
     """
     folder = files.join(raw_dir, check_year(year))
     names = files.list_files(tune_session(spark), folder)
@@ -49,7 +50,8 @@ def read_capture_folder(
 
     listing = [(no, year, name, item.header) for no, (name, item) in enumerate(zip(names, opened))]
     scanned = {no: item for no, item in enumerate(opened) if item.header}
-    return Captures.of(local_frame(spark, listing, _FILE_SCHEMA), _scan(spark, scanned), catalog)
+    found = Captures.of(local_frame(spark, listing, _FILE_SCHEMA), _scan(spark, scanned), catalog)
+    return replace(found, headers_in_lines=True)
 
 
 def _open(spark: SparkSession, folder: str, name: str) -> _Opened:

@@ -36,7 +36,7 @@ class KeyedTable:
     def upsert(self, changes: DataFrame) -> None:
         """Replace the rows with the keys of `changes` and add the new ones; safe to repeat."""
         self.recover()
-        changes = changes.hint("rebalance").persist()
+        changes = changes.persist()
         try:
             stored = self.read()
             if self.partition:

@@ -67,7 +67,7 @@ def test_folders_are_read_by_header_and_problems_are_reported(spark, raw_dir, wo
         "Web Attack": 1,
         "nan": 1,
     }
-    assert statistics["skipped_lines"] == {"empty_line": 1, "header_line": 3, "overlong_line": 1}
+    assert statistics["skipped_lines"] == {"empty_line": 1, "header_line": 1, "overlong_line": 1}
     assert (statistics["total_samples"], statistics["dropped_samples"]) == (4, 1)
     assert (statistics["total_features"], len(statistics["missing_features"])) == (2, 25)
 
