@@ -43,6 +43,9 @@ _PIECE_VALUES = 2**18
 _WEIGHT_ARRAYS = ("parameters", "statistics")
 _MOMENT_ARRAYS = ("first_moment", "second_moment")
 
+# A worker's step count and its totals per row are averaged like the weights, in double precision.
+_PROGRESS = "progress"
+
 # A stretch of a named array that is the mean over `rows` training rows.
 _PIECE = pa.schema(
     {
@@ -137,10 +140,10 @@ class Epochs:
 
         totals = np.zeros(len(Totals._fields))
         for piece in _average_in_tree(pieces, self._workers):
-            mean = np.frombuffer(piece["mean"], np.float32)
-            if piece["name"] == "progress":
+            mean = _values(piece)
+            if piece["name"] == _PROGRESS:
                 self.state.steps += int(np.rint(mean[0]))
-                totals = mean[1:].astype(np.float64) * piece["rows"]
+                totals = mean[1:] * piece["rows"]
             else:
                 getattr(self.state, piece["name"])[piece["start"] :][: len(mean)] = mean
         self._shared.destroy()
@@ -177,7 +180,7 @@ def _train_shard(
     worker = int(shard["worker"].to_numpy().min())
     names = _WEIGHT_ARRAYS + (_MOMENT_ARRAYS if worker % FAN_IN == 0 else ())
     arrays = {name: getattr(learner.state, name) for name in names}
-    arrays["progress"] = np.array([len(steps), *totals / len(inputs)], np.float32)
+    arrays[_PROGRESS] = np.array([len(steps), *totals / len(inputs)])
     for name, values in arrays.items():
         for start in range(0, len(values), _PIECE_VALUES):
             mean = values[start : start + _PIECE_VALUES].tobytes()
@@ -226,5 +229,10 @@ def _average(copies: list[dict]) -> dict:
     if len(copies) == 1:
         return copies[0]
     rows = sum(piece["rows"] for piece in copies)
-    total = sum(np.frombuffer(p["mean"], np.float32) * np.float64(p["rows"]) for p in copies)
-    return {**copies[0], "rows": rows, "mean": (total / rows).astype(np.float32).tobytes()}
+    total = sum(_values(piece).astype(np.float64) * piece["rows"] for piece in copies)
+    mean = (total / rows).astype(_values(copies[0]).dtype)
+    return {**copies[0], "rows": rows, "mean": mean.tobytes()}
+
+
+def _values(piece: dict) -> np.ndarray:
+    return np.frombuffer(piece["mean"], np.float64 if piece["name"] == _PROGRESS else np.float32)

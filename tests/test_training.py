@@ -11,13 +11,14 @@ from flowsift.config import ClassifierSettings, Settings
 from flowsift.models import epochs, training
 from flowsift.models.classifier import classifier_shapes
 from flowsift.models.epochs import Course, Epochs
+from flowsift.models.forest_training import fit_forest
 from flowsift.models.learner import LearnerState
 from flowsift.models.network import Network
 from flowsift.models.objectives import WeightedCrossEntropy
 from flowsift.plans import balancing, scaling
 from flowsift.plans import training as queries
 from flowsift.plans.scaling_sql import SCALE_FLOWS
-from flowsift.runtime.frames import stash
+from flowsift.runtime.frames import local_frame, stash
 from tests.support import SMALL_MODELS, area_under_roc, run_sql, to_pandas
 
 TOY = ClassifierSettings(
@@ -50,7 +51,9 @@ def test_an_epoch_of_several_legs_and_tree_averaging_sees_every_row_once(toy_row
         course = _course(workers=5, sync_steps=6)
         train, validation = toy_rows.where("is_train"), toy_rows.where("NOT is_train")
         run = Epochs(course, LearnerState.initial(course.shapes, 0), train, 1201, validation)
-        assert run.train(1, 0.01).rows == 1201
+        totals = run.train(1, 0.01)
+        assert totals.rows == 1201
+        assert totals.metric == pytest.approx(np.rint(totals.metric), abs=1e-9)
         assert run.validate().rows == 300
         return run.state
 
@@ -132,6 +135,15 @@ def test_the_full_forest_tells_attacks_from_benign_flows(spark, data_dir, scaled
     assert (nodes.benign_rows + nodes.attack_rows).min() >= 5
 
 
+def test_a_forest_of_two_flows_still_gives_probabilities(spark):
+    schema = "flow_id bigint, route string, vector array<double>"
+    flows = local_frame(spark, [(1, "benign", [0.0]), (2, "attack", [1.0])], schema)
+    forest, importance = fit_forest(flows, ["only"])
+    assert forest.tree_count == 100
+    assert 0.3 < forest.attack_probability(np.zeros((1, 1)))[0] < 0.7
+    assert importance.collect() == [(1, "only", 0.0)]
+
+
 def test_importances_are_ranked_shares_and_zero_for_constant_features(spark, data_dir, scaled):
     ranking = to_pandas(queries.forest_feature_importance(spark, data_dir, 27, SMALL_MODELS))
     assert list(ranking.importance_rank) == list(range(1, 28))
