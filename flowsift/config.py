@@ -53,8 +53,9 @@ class ScalerSettings:
 class NetworkSettings:
     """The shape of a network and its training schedule.
 
-    `workers` is the largest number of tasks that train side by side (default: one per core), and
-    `sync_steps` the number of batches after which their weights are averaged at the latest.
+    `workers` is the number of learners that train side by side. By default it follows from the
+    number of rows, never from the cluster. `sync_steps` is the number of batches after which their
+    weights are averaged at the latest.
     """
 
     hidden: tuple[int, ...]
@@ -78,6 +79,7 @@ class NetworkSettings:
         _require(all(0 <= rate < 1 for rate in self.dropout), "Dropout must be 0 or more, below 1.")
         _require(self.batch_size >= 2, "Batch normalisation needs batches of two rows or more.")
         _require(self.max_epochs >= 1, "A network must train for at least one epoch.")
+        _require(self.workers is None or self.workers >= 1, "Training needs at least one worker.")
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,9 @@ This is local SGD with periodic averaging (Stich, 2019). The training rows are s
 table of shards, each of about `sync_steps` batches. An epoch goes through that table in *legs*
 of one shard per worker; a leg is one Spark job that starts from broadcast weights and ends in their
 average. A task depends only on its shard and those weights, so a lost one is simply run again.
+
+The shards follow from the rows and the settings alone, and each gets a learner of its own. A larger
+cluster therefore trains the same model, only sooner.
 """
 
 from __future__ import annotations
@@ -11,8 +14,9 @@ from __future__ import annotations
 import copy
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +31,7 @@ from flowsift.models.learner import LayerShape, Learner, LearnerState, view_laye
 from flowsift.models.objectives import Objective, Totals
 from flowsift.operators.vectors import to_matrix
 from flowsift.runtime import files
-from flowsift.runtime.frames import read_or_empty, stash
+from flowsift.runtime.frames import broadcast_model, read_or_empty, stash
 from flowsift.runtime.scratch import scratch_path
 from flowsift.runtime.session import run_together, ship_package
 
@@ -35,6 +39,7 @@ from flowsift.runtime.session import run_together, ship_package
 FAN_IN = 8
 LEGS_PER_FILE = 32
 
+_MAX_WORKERS = 4096
 _MIN_BATCHES_PER_SHARD = 2
 _MODEL_INPUT = ("CAST(vector AS array<float>) AS vector", "class_no")
 _SHARD_SCHEMA = "vector array<float>, class_no int, key bigint, worker int, leg int"
@@ -67,6 +72,17 @@ class Course:
     settings: NetworkSettings
 
 
+def worker_count(train_rows: int, settings: NetworkSettings) -> int:
+    """How many learners train side by side.
+
+    Every added learner takes steps away from the others. By default their number grows as the square
+    root of the batches, so that more rows bring both more learners and more steps for each.
+    """
+    batches = train_rows // settings.batch_size
+    wanted = settings.workers or min(math.isqrt(batches) // 2, _MAX_WORKERS)
+    return max(1, min(wanted, batches // _MIN_BATCHES_PER_SHARD))
+
+
 class Epochs:
     """Runs a course on frames of `flow_id`, `vector` and `class_no`; holds the current state."""
 
@@ -80,17 +96,16 @@ class Epochs:
     ):
         self.state = state
         self._course, self._spark = course, train.sparkSession
-        settings, context = course.settings, self._spark.sparkContext
-        batches = train_rows / settings.batch_size
-        available = settings.workers or context.defaultParallelism
-        self._workers = max(1, min(available, int(batches / _MIN_BATCHES_PER_SHARD)))
-        self._legs = math.ceil(batches / (self._workers * settings.sync_steps))
+        settings = course.settings
+        self._workers = worker_count(train_rows, settings)
+        leg_rows = self._workers * settings.sync_steps * settings.batch_size
+        self._legs = math.ceil(train_rows / leg_rows)
         self._shard_folder = scratch_path(self._spark, "shards")
 
         ship_package(self._spark)
         jobs = [partial(self._store_shards, train), partial(self._store_validation, validation)]
         _, self._validation = run_together(self._spark, jobs)
-        self._shared = context.broadcast(state)
+        self._block = cache(self._read_block)
 
     def train(self, epoch: int, learning_rate: float) -> Totals:
         """Pass once over all training rows."""
@@ -98,15 +113,20 @@ class Epochs:
         legs = random.permutation(self._legs)
         return Totals(*sum(self._train_leg(leg, epoch, learning_rate) for leg in legs).tolist())
 
-    def validate(self) -> Totals:
-        """Assess the current weights on all validation rows."""
-        task = partial(_assess_rows, self._course, self._shared)
+    def validate(self, parameters: np.ndarray, statistics: np.ndarray) -> Totals:
+        """Assess some weights on all validation rows; training may go on meanwhile."""
         schema = ", ".join(f"{name} double" for name in Totals._fields)
-        return Totals(*self._validation.mapInArrow(task, schema).groupBy().sum().first())
-
-    def close(self) -> None:
-        """Release the broadcast weights."""
-        self._shared.destroy()
+        with self._broadcast((parameters, statistics)) as weights:
+            task = partial(_assess_rows, self._course, weights)
+            return Totals(*self._validation.mapInArrow(task, schema).groupBy().sum().first())
+
+    @contextmanager
+    def _broadcast(self, value: object) -> Iterator[Broadcast]:
+        shared = broadcast_model(self._spark, value)
+        try:
+            yield shared
+        finally:
+            shared.destroy()
 
     def _store_shards(self, rows: DataFrame) -> None:
         """Deal the rows out at random to legs and workers.
@@ -131,23 +151,30 @@ class Epochs:
         rows = rows.selectExpr(*_MODEL_INPUT)
         return stash(rows.repartition(self._workers) if self._legs == 1 else rows)
 
+    def _read_block(self, block: int) -> DataFrame:
+        folder = files.join(self._shard_folder, f"block={block}")
+        return read_or_empty(self._spark, folder, _SHARD_SCHEMA)
+
     def _train_leg(self, leg: int, epoch: int, learning_rate: float) -> np.ndarray:
         """Make the average of the workers' results the current state; returns the leg's totals."""
-        folder = files.join(self._shard_folder, f"block={leg // LEGS_PER_FILE}")
-        shards = read_or_empty(self._spark, folder, _SHARD_SCHEMA).where(f"leg = {leg}")
-        task = partial(_train_shard, self._course, self._shared, learning_rate, epoch)
-        pieces = shards.mapInArrow(task, from_arrow_schema(_PIECE))
+        rows = self._block(leg // LEGS_PER_FILE).where(f"leg = {leg}")
+        # A scan packs and splits files as suits the cluster, but a task must get just one shard.
+        shards = rows.coalesce(1)
+        if self._workers > 1:
+            shards = rows.repartitionById(self._workers, "worker")
+        with self._broadcast(self.state) as shared:
+            task = partial(_train_shard, self._course, shared, learning_rate, epoch)
+            pieces = shards.mapInArrow(task, from_arrow_schema(_PIECE))
+            averaged = _average_in_tree(pieces, self._workers)
 
         totals = np.zeros(len(Totals._fields))
-        for piece in _average_in_tree(pieces, self._workers):
+        for piece in averaged:
             mean = _values(piece)
             if piece["name"] == _PROGRESS:
                 self.state.steps += int(np.rint(mean[0]))
                 totals = mean[1:] * piece["rows"]
             else:
                 getattr(self.state, piece["name"])[piece["start"] :][: len(mean)] = mean
-        self._shared.destroy()
-        self._shared = self._spark.sparkContext.broadcast(self.state)
         return totals
 
 
@@ -158,7 +185,7 @@ def _train_shard(
     epoch: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Train a copy of the shared state on a task's rows, in a new order in every epoch."""
+    """Train a copy of the shared state on one shard, in a new order in every epoch."""
     received = list(batches)
     if not received:
         return
@@ -177,7 +204,7 @@ def _train_shard(
 
     # The optimiser's moments are twice the size of the weights and alike on all shards, as these
     # are random samples. One worker in every group hands them on.
-    worker = int(shard["worker"].to_numpy().min())
+    worker = shard["worker"][0].as_py()
     names = _WEIGHT_ARRAYS + (_MOMENT_ARRAYS if worker % FAN_IN == 0 else ())
     arrays = {name: getattr(learner.state, name) for name in names}
     arrays[_PROGRESS] = np.array([len(steps), *totals / len(inputs)])
@@ -193,9 +220,9 @@ def _mini_batches(order: np.ndarray, size: int) -> list[np.ndarray]:
 
 
 def _assess_rows(
-    course: Course, shared: Broadcast[LearnerState], batches: Iterator[pa.RecordBatch]
+    course: Course, weights: Broadcast[tuple[np.ndarray, ...]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    layers = view_layers(course.shapes, shared.value.parameters, shared.value.statistics)
+    layers = view_layers(course.shapes, *weights.value)
     totals = np.zeros(len(Totals._fields))
     for batch in batches:
         for start in range(0, batch.num_rows, course.settings.batch_size):

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,6 +19,7 @@ from flowsift.runtime.scratch import scratch_path
 
 SMALL_ROWS = 20_000
 SMALL_BYTES = 8 * 2**20
+MAX_MODEL_BYTES = 512 * 2**20
 _BYTES_WORTH_A_TASK = 256 * 2**10
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
@@ -77,6 +80,21 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if size_in_bytes(frame) <= SMALL_BYTES else frame
 
 
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Send a model to all executors, unless it is too large for every task to hold."""
+    size = model_bytes(model)
+    if size > MAX_MODEL_BYTES:
+        raise TooLargeError(f"A model of {size:,} bytes exceeds the bound of {MAX_MODEL_BYTES:,}.")
+    return spark.sparkContext.broadcast(model)
+
+
+def model_bytes(model: object) -> int:
+    """The size of a model as it is sent, measured without copying its arrays."""
+    arrays: list[pickle.PickleBuffer] = []
+    rest = pickle.dumps(model, protocol=5, buffer_callback=arrays.append)
+    return len(rest) + sum(array.raw().nbytes for array in arrays)
+
+
 def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> pa.Table:
     """Collect something that is small by nature, and fail rather than cut it short if it is not."""
     table = frame.limit(max_rows + 1).toArrow()

@@ -1,16 +1,18 @@
 """Distributed training of the networks and the forest."""
 
+import inspect
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 
 from flowsift.catalog import FEATURES
 from flowsift.config import ClassifierSettings, Settings
 from flowsift.models import epochs, training
 from flowsift.models.classifier import classifier_shapes
-from flowsift.models.epochs import Course, Epochs
+from flowsift.models.epochs import Course, Epochs, worker_count
 from flowsift.models.forest_training import fit_forest
 from flowsift.models.learner import LearnerState
 from flowsift.models.network import Network
@@ -19,7 +21,7 @@ from flowsift.plans import balancing, scaling
 from flowsift.plans import training as queries
 from flowsift.plans.scaling_sql import SCALE_FLOWS
 from flowsift.runtime.frames import local_frame, stash
-from tests.support import SMALL_MODELS, area_under_roc, run_sql, to_pandas
+from tests.support import SMALL_MODELS, area_under_roc, assert_same_rows, run_sql, to_pandas
 
 TOY = ClassifierSettings(
     hidden=(16,), dropout=(0.0,), batch_size=16, max_epochs=4, learning_rate=0.01
@@ -54,7 +56,7 @@ def test_an_epoch_of_several_legs_and_tree_averaging_sees_every_row_once(toy_row
         totals = run.train(1, 0.01)
         assert totals.rows == 1201
         assert totals.metric == pytest.approx(np.rint(totals.metric), abs=1e-9)
-        assert run.validate().rows == 300
+        assert run.validate(run.state.parameters, run.state.statistics).rows == 300
         return run.state
 
     collected = one_epoch()
@@ -89,6 +91,47 @@ def test_a_stopped_run_resumes_from_its_best_epoch(toy_rows, tmp_path, monkeypat
     assert trained[5:] == [1]
 
 
+def test_a_run_halves_its_learning_rate_and_stops_early(toy_rows, tmp_path, monkeypatch):
+    course = _course(max_epochs=350, plateau_patience=1, stop_patience=4)
+    history = training.train_network(toy_rows, course, str(tmp_path / "a")).history
+    lines = to_pandas(history)
+    (best,) = lines.index[lines.is_best]
+    assert len(lines) == best + 1 + 4 < 350
+    assert list(lines.learning_rate[best + 1 :] / lines.learning_rate[best]) == [1, 1, 0.5, 0.5]
+
+    monkeypatch.setattr(training.Schedule, "is_steady", False)
+    one_by_one = training.train_network(toy_rows, course, str(tmp_path / "b")).history
+    assert_same_rows(one_by_one, history)
+
+
+def test_queries_train_on_the_full_schedule():
+    trainers = [queries.train_autoencoder, queries.train_detector, queries.holdout_detector]
+    for query in (*trainers, queries.run_all_stages):
+        settings = inspect.signature(query).parameters["settings"].default
+        assert (settings.autoencoder.max_epochs, settings.classifier.max_epochs) == (350, 100)
+
+
+def test_task_slots_and_file_packing_do_not_change_the_model(spark, toy_rows, tmp_path, monkeypatch):
+    def run(slots):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", slots)
+        spark.conf.set("spark.sql.files.minPartitionNum", slots)
+        try:
+            rows = toy_rows.repartition(slots)
+            return training.train_network(rows, _course(max_epochs=3), f"{tmp_path}/{slots}")
+        finally:
+            spark.conf.unset("spark.sql.files.minPartitionNum")
+
+    assert worker_count(1201, TOY) == 4
+    one, many = run(1), run(32)
+    assert_same_rows(one.history, many.history, tolerance=1e-6)
+    assert (one.layers[0].weights == many.layers[0].weights).all()
+
+
+def test_more_rows_bring_more_workers_and_more_steps_for_each():
+    batches = [7, 100, 10_000, 1_000_000]
+    assert [worker_count(n * TOY.batch_size, TOY) for n in batches] == [1, 5, 50, 500]
+
+
 def test_validation_rows_never_shape_the_weights(toy_rows, tmp_path):
     altered = toy_rows.selectExpr(
         "flow_id", "if(is_train, vector, array(9D, 9D)) AS vector", "class_no", "is_train"
@@ -112,6 +155,8 @@ def test_the_full_autoencoder_halves_the_baseline_error(spark, data_dir, scaled,
     validation = scaled.loc[split.flow_id[split.subset == "validation"], list(FEATURES)].to_numpy()
     saved = workspace.models.load_autoencoder()
     assert saved.errors(validation).mean() == pytest.approx(history.val_loss.min(), rel=1e-4)
+    kept = to_pandas(spark.read.json(workspace.statistics("autoencoder_history")))
+    assert len(kept) == 6 and (0 < kept.train_mae).all() and (kept.train_mae**2 < kept.train_loss).all()
 
 
 def test_the_full_classifier_learns_the_families(spark, data_dir, workspace):
