@@ -28,8 +28,8 @@ from flowsift.operators.error_profiles import benign_profile, separation, web_at
 from flowsift.operators.scaling import Scaler, fit_scaler
 from flowsift.operators.thresholds import ThresholdSearch
 from flowsift.runtime import files
-from flowsift.runtime.frames import settle, store
-from flowsift.runtime.reporting import log, log_rows, save_reports
+from flowsift.runtime.frames import store
+from flowsift.runtime.reporting import log, report_findings, save_reports
 from flowsift.runtime.session import run_together
 
 FLAGGED_TABLE = "flagged_attacks"
@@ -47,16 +47,22 @@ class DetectorRun:
 def run_detector(
     flows: DataFrame, features: Sequence[str], workspace: Workspace, settings: Settings = Settings()
 ) -> DetectorRun:
-    """The whole stage: train and calibrate, then write the flagged attacks and the diagnostics."""
+    """The whole stage: train and calibrate, then write the flagged attacks and the diagnostics.
+
+    If no strategy passes, these are written without verdicts, so that none of an earlier run stay.
+    """
     run, search = fit_detector(flows, features, workspace, settings)
-    if run.calibration is not None:
-        verdicts, total = scoring.decide(run.scores, run.calibration), run.scores.count()
-        jobs = [
-            lambda: save_flagged_attacks(verdicts, features, total, workspace, settings.cleaning),
-            lambda: _save_detection_rates(verdicts, workspace),
-            lambda: _save_diagnostics(search, workspace),
-        ]
-        run_together(workspace.spark, jobs)
+    if run.calibration is None:
+        verdicts = run.scores.limit(0).selectExpr("*", "0D AS ensemble_score", "false AS is_anomaly")
+    else:
+        verdicts = scoring.decide(run.scores, run.calibration)
+    total = run.scores.count()
+    jobs = [
+        lambda: save_flagged_attacks(verdicts, features, total, workspace, settings.cleaning),
+        lambda: _save_detection_rates(verdicts, workspace),
+        lambda: _save_diagnostics(search, workspace),
+    ]
+    run_together(workspace.spark, jobs)
     return run
 
 
@@ -155,9 +161,9 @@ def read_flagged_attacks(workspace: Workspace) -> DataFrame:
 
 
 def _save_detection_rates(verdicts: DataFrame, workspace: Workspace) -> None:
-    rates = settle(detection_reports.family_detection_rates(verdicts))
-    log_rows("Detection rate per family", rates.orderBy("route", "family"), logging.INFO)
-    save_reports(workspace.spark, workspace.statistics(), {"detection_rates": rates})
+    rates = detection_reports.family_detection_rates(verdicts).orderBy("route", "family")
+    path = workspace.statistics("detection_rates")
+    report_findings("Detection rates per family", rates, path, logging.INFO)
 
 
 def _save_diagnostics(search: ThresholdSearch, workspace: Workspace) -> None:

@@ -8,7 +8,7 @@ from flowsift.catalog import FEATURES
 from flowsift.config import AutoencoderSettings, BalanceSettings, ForestSettings
 from flowsift.errors import NotEnoughDataError
 from flowsift.functions.literals import strings
-from flowsift.jobs.classifier import build_sets
+from flowsift.jobs.classifier import build_sets, report_removed_families
 from flowsift.jobs.workspace import Workspace
 from flowsift.operators.class_plan import FamilyCensus, count_families, plan_classes, shortfalls
 from flowsift.operators.neighbors import APPROXIMATE, EXACT, nearest_neighbors
@@ -41,21 +41,29 @@ def balanced_undersample(
 
 
 def drop_rare_classes(
-    spark: SparkSession, data_dir: str, settings: BalanceSettings = BalanceSettings()
+    spark: SparkSession,
+    data_dir: str,
+    settings: BalanceSettings = BalanceSettings(),
+    out_dir: str | None = None,
 ) -> DataFrame:
     """The attacks of families large enough to learn, with the families numbered by name."""
     attacks = Archive(spark, data_dir).attacks()
-    frequent = count_families(attacks, settings).keep_frequent(attacks)
-    return frequent.select("flow_id", "family", "class_no", "class_flows")
+    census = count_families(attacks, settings)
+    report_removed_families(census.rare, Workspace.at(spark, out_dir))
+    return census.keep_frequent(attacks).select("flow_id", "family", "class_no", "class_flows")
 
 
 def stratified_split(
-    spark: SparkSession, data_dir: str, settings: BalanceSettings = BalanceSettings()
+    spark: SparkSession,
+    data_dir: str,
+    settings: BalanceSettings = BalanceSettings(),
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Split each family 80/20 and keep the families that are left with enough training flows."""
     attacks = Archive(spark, data_dir).attacks()
-    split = plan_classes(attacks, settings).split(attacks)
-    return split.select("flow_id", "family", "class_no", "subset")
+    plan = plan_classes(attacks, settings)
+    report_removed_families(plan.removed, Workspace.at(spark, out_dir))
+    return plan.split(attacks).select("flow_id", "family", "class_no", "subset")
 
 
 def class_balance_plan(

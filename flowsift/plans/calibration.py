@@ -12,11 +12,9 @@ from flowsift.operators import detection_reports, error_profiles
 from flowsift.operators.thresholds import CANDIDATE, METRICS, ThresholdSearch
 from flowsift.plans.inputs import logged_scores
 from flowsift.runtime.frames import store
-from flowsift.runtime.reporting import log_rows
+from flowsift.runtime.reporting import report_findings
 from flowsift.runtime.session import run_together
 
-_NO_CHOICE = "Runs in which no strategy passes the gates"
-
 
 def benign_error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's exact profile of benign reconstruction errors, which normalises its scores."""
@@ -81,12 +79,15 @@ def best_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_strategy(
-    spark: SparkSession, data_dir: str, selections: tuple[str, ...] = SELECTIONS
+    spark: SparkSession,
+    data_dir: str,
+    selections: tuple[str, ...] = SELECTIONS,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """The strategy and threshold to deploy for each run, by highest ('max') and by 'median' F1."""
     search = _search(spark, data_dir)
     choices = search.choices(*selections)
-    log_rows(_NO_CHOICE, search.runs_without_choice)
+    _report_failed_runs(search, Workspace.at(spark, out_dir))
     return choices.drop("strategy_no")
 
 
@@ -114,7 +115,7 @@ def calibrate_and_decide(
     run_together(
         spark,
         [
-            lambda: log_rows(_NO_CHOICE, search.runs_without_choice),
+            lambda: _report_failed_runs(search, workspace),
             lambda: save_search(search, workspace),
             lambda: store(verdicts.where("outcome = 'tp'"), workspace.output("anomalous_attacks")),
         ],
@@ -148,3 +149,8 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _search(spark: SparkSession, data_dir: str) -> ThresholdSearch:
     return ThresholdSearch(logged_scores(spark, data_dir))
+
+
+def _report_failed_runs(search: ThresholdSearch, workspace: Workspace) -> None:
+    path = workspace.statistics("runs_without_strategy")
+    report_findings("Runs in which no strategy passes the gates", search.runs_without_choice, path)

@@ -15,8 +15,8 @@ from flowsift.functions.numbers import is_numeric_text
 from flowsift.jobs import preprocess
 from flowsift.jobs.deliveries import DeliveredFlows
 from flowsift.jobs.workspace import Workspace
-from flowsift.runtime.frames import broadcast_if_small, local_frame, union_all
-from flowsift.runtime.reporting import log, log_rows
+from flowsift.runtime.frames import broadcast_if_small, local_frame, stash, union_all
+from flowsift.runtime.reporting import log, report_findings
 from flowsift.runtime.session import run_together
 from flowsift.sources.capture_folders import read_capture_folder
 from flowsift.sources.captures import IS_LOADED, Captures
@@ -34,17 +34,19 @@ _YEAR_TOTALS = (
 )
 
 
-def parse_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_captures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All data rows of the loadable files as one typed table, united by column name.
 
     Nothing is cleaned yet: a field that is no finite number is null. Files and lines that cannot be
     read are reported and passed over.
     """
-    captures = Captures.from_tables(spark, data_dir)
-    captures.log_file_problems()
-    log_rows("Skipped lines", captures.split_lines().groupBy("defect").count().dropna())
-    rows = captures.typed_lines().where("defect IS NULL")
-    return rows.selectExpr("file_id", "line_no", "dataset_year", *captures.features, "label")
+    captures, workspace = Captures.from_tables(spark, data_dir), Workspace.at(spark, out_dir)
+    captures.report_file_problems(workspace.statistics())
+    columns = ["file_id", "line_no", "dataset_year", *captures.features, "label"]
+    lines = stash(captures.typed_lines().selectExpr(*columns, "defect"))
+    skipped = lines.where("defect IS NOT NULL").groupBy("file_id", "defect").count()
+    report_findings("Kinds of skipped lines by file", skipped, workspace.statistics("skipped_lines"))
+    return lines.where("defect IS NULL").drop("defect")
 
 
 def capture_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +188,7 @@ def upsert_redelivered_captures(
     captures = Captures.from_tables(spark, data_dir)
     families = read_table(spark, data_dir, "label_families")
     table = DeliveredFlows(Workspace.at(spark, out_dir), captures.catalog)
-    captures.log_file_problems()
+    captures.report_file_problems(table.workspace.statistics())
 
     arrival = "unix_micros(delivered_at)"
     first, last = captures.files.selectExpr(f"min({arrival})", f"max({arrival})").first()

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
@@ -61,14 +62,25 @@ def stash(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return store(frame, scratch_path(frame.sparkSession, "table"), partition_by)
 
 
+@contextmanager
+def persisted(frame: DataFrame) -> Iterator[None]:
+    """Keep a frame's rows for the few actions that follow, so that they compute it only once."""
+    frame.persist()
+    try:
+        yield
+    finally:
+        frame.unpersist()
+
+
 def settle(frame: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
     """Compute a summary once and make its true size known.
 
     It is kept in memory if it turns out small, and is stashed whole otherwise.
     """
-    head = frame.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > SMALL_BYTES:
-        return stash(frame)
+    with persisted(frame):
+        head = frame.limit(max_rows + 1).toArrow()
+        if head.num_rows > max_rows or head.nbytes > SMALL_BYTES:
+            return stash(frame)
     return frame.sparkSession.createDataFrame(head, frame.schema)
 
 

@@ -9,30 +9,35 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsift.runtime import files
+from flowsift.runtime.frames import settle
 from flowsift.runtime.session import run_together
 
 log = logging.getLogger("flowsift")
 
-_LOGGED_ROWS = 50
+_PREVIEW_ROWS = 20
 
 
-def log_rows(title: str, findings: DataFrame, level: int = logging.WARNING) -> None:
-    """Log findings under a title, or nothing if there are none; a long list ends in its total."""
-    rows = findings.take(_LOGGED_ROWS + 1)
-    if not rows:
-        return
-    lines = [", ".join(f"{k}={v!r}" for k, v in row.asDict().items()) for row in rows]
-    if len(rows) > _LOGGED_ROWS:
-        lines[-1] = f"... {findings.count():,} in all"
-    log.log(level, "%s:\n  %s", title, "\n  ".join(lines))
+def report_findings(title: str, findings: DataFrame, path: str, level: int = logging.WARNING) -> int:
+    """Store all findings as JSON lines in place of earlier ones, and return their number.
+
+    If there are any, the log gets that number, the path and a preview.
+    """
+    findings = settle(findings)
+    _save(findings, path)
+    preview = findings.take(_PREVIEW_ROWS)
+    count = len(preview) if len(preview) < _PREVIEW_ROWS else findings.count()
+    if count:
+        lines = (", ".join(f"{k}={v!r}" for k, v in row.asDict().items()) for row in preview)
+        log.log(level, "%s: %d, all listed in %s\n  %s", title, count, path, "\n  ".join(lines))
+    return count
 
 
 def save_reports(spark: SparkSession, folder: str, reports: Mapping[str, DataFrame]) -> None:
     """Write each report as JSON lines to the subfolder of its name, replacing the earlier one."""
-    run_together(
-        spark,
-        [
-            partial(report.hint("rebalance").write.mode("overwrite").json, files.join(folder, name))
-            for name, report in reports.items()
-        ],
-    )
+    jobs = [partial(_save, report, files.join(folder, name)) for name, report in reports.items()]
+    run_together(spark, jobs)
+
+
+def _save(report: DataFrame, path: str) -> None:
+    compact = report.coalesce(1) if report.isLocal() else report.hint("rebalance")
+    compact.write.mode("overwrite").json(path)

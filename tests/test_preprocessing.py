@@ -61,7 +61,7 @@ def test_folders_are_read_by_header_and_problems_are_reported(spark, raw_dir, wo
         assert message in caplog.text
 
     statistics = read_json(workspace.for_year(2018).statistics(preprocess.STATISTICS_FILE))
-    assert statistics["label_distribution"] == {
+    assert statistics["label_distribution"]["largest"] == {
         "Benign": 1,
         "Brute Force": 1,
         "Web Attack": 1,
@@ -82,6 +82,30 @@ def test_a_second_run_replaces_both_sides(spark, raw_dir, workspace):
     assert stored[0].flow_id != stored[1].flow_id
 
 
+def test_a_run_in_which_nothing_loads_leaves_no_earlier_flows(spark, raw_dir, workspace):
+    queries.preprocess_folders(spark, str(raw_dir), workspace.root, years=(2018,))
+    for name in ("a.csv", "b [2].csv"):
+        (raw_dir / "2018" / name).write_bytes(b"")
+    assert queries.preprocess_folders(spark, str(raw_dir), workspace.root, (2018,)).count() == 0
+    year = workspace.for_year(2018)
+    assert preprocess.read_preprocessed(year, []).count() == 0
+    assert read_json(year.statistics(preprocess.STATISTICS_FILE))["total_samples"] == 0
+
+
+def test_parsing_reads_every_line_once(spark, tiny_dir, monkeypatch):
+    captures, seen = Captures.from_tables(spark, tiny_dir), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    counted = replace(captures, lines=captures.lines.mapInArrow(count, captures.lines.schema))
+    monkeypatch.setattr(Captures, "from_tables", lambda *_: counted)
+    assert queries.parse_captures(spark, tiny_dir).toArrow().num_rows > 0
+    assert seen.value == captures.lines.count()
+
+
 def test_an_unsupported_year_is_refused(spark, tiny_dir):
     with pytest.raises(UnsupportedYearError):
         queries.preprocess_captures(spark, tiny_dir, years=(2019,))
@@ -91,11 +115,12 @@ def test_very_many_files_and_families_stay_distributed(
     spark, odd_dir, workspace, nothing_is_small, monkeypatch
 ):
     monkeypatch.setattr(capture_source, "_LISTED_FILES", 1)
-    monkeypatch.setattr(preprocess, "MAX_INLINE_FAMILIES", 1)
+    monkeypatch.setattr(preprocess, "_LARGEST_FAMILIES", 1)
     flows = queries.preprocess_captures(spark, odd_dir, workspace.root)
     assert_same_rows(flows, run_sql(odd_dir, PREPROCESS_CAPTURES))
     statistics = read_json(workspace.for_year(2018).statistics(preprocess.STATISTICS_FILE))
-    assert spark.read.json(statistics["label_distribution"]).count() > 1
+    assert list(statistics["label_distribution"]["largest"]) == ["Benign"]
+    assert spark.read.json(statistics["label_distribution"]["table"]).count() > 1
 
 
 def test_deliveries_may_come_in_any_order_twice_or_with_a_stop(

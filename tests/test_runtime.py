@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -11,16 +12,17 @@ from flowsift.errors import MissingInputError, TooLargeError
 from flowsift.functions import literals
 from flowsift.functions.numbers import repeatable_mean
 from flowsift.runtime import files, frames
-from flowsift.runtime.reporting import log_rows
+from flowsift.runtime.reporting import report_findings
 from flowsift.runtime.scratch import scratch_path
 from flowsift.sources.keyed_table import KeyedTable
 
 
-def test_scratch_space_lies_in_the_shared_folder(spark, tmp_path):
-    shared = spark.conf.get("spark.checkpoint.dir", None)
+def test_scratch_space_lies_in_the_shared_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark), "conf", {"spark.checkpoint.dir": str(tmp_path)})
+    monkeypatch.delitem(vars(spark), "conf", raising=False)
     path = scratch_path(spark, "trial")
     assert path != scratch_path(spark, "trial")
-    assert shared is None or f"{shared.rstrip('/')}/flowsift-" in path
+    assert path.startswith(f"file:{tmp_path}/flowsift-")
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
@@ -41,10 +43,32 @@ def test_a_bounded_collect_fails_rather_than_cuts_short(spark):
         frames.collect_bounded(spark.range(4), 3, "things")
 
 
-def test_a_long_report_ends_in_its_total(spark, caplog):
-    log_rows("Nothing", spark.range(0))
-    log_rows("Findings", spark.range(1234))
-    assert "Nothing" not in caplog.text and "1,234 in all" in caplog.text
+def test_a_large_summary_is_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    settled = frames.settle(spark.range(200_000).mapInArrow(count, "id bigint").distinct())
+    assert settled.count() == seen.value == 200_000
+
+
+def test_a_model_beyond_its_bound_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_MODEL_BYTES", 9000)
+    assert len(frames.broadcast_model(spark, np.zeros(1000)).value) == 1000
+    with pytest.raises(TooLargeError):
+        frames.broadcast_model(spark, [np.zeros(1000), b" " * 1000])
+
+
+def test_a_report_is_stored_whole_and_replaces_the_one_before(spark, tmp_path, caplog):
+    path = str(tmp_path / "report")
+    assert report_findings("Findings", spark.range(1234), path) == 1234
+    assert spark.read.json(path).distinct().count() == 1234
+    assert report_findings("Nothing", spark.range(0), path) == 0
+    assert spark.read.json(path, "id bigint").count() == 0
+    assert "Nothing" not in caplog.text and f"1234, all listed in {path}" in caplog.text
 
 
 @settings(max_examples=40, deadline=None, database=None)
