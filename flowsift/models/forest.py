@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -36,7 +36,7 @@ class Forest:
     `split_value`, else to `right_no`. A leaf, which has no feature, votes its share of attack rows.
 
     A few incomplete splits need not stop the scoring of live traffic: without a split value flows
-    go right, and a tree abstains for the flows that it sends to a child whose number is null.
+    go right, and a node whose chosen child is not in the tree votes as if it were a leaf.
     """
 
     nodes: pa.Table
@@ -59,30 +59,47 @@ class Forest:
             raise InvalidBundleError("The forest is empty or has another feature order.")
 
     def attack_probability(self, rows: np.ndarray) -> np.ndarray:
-        """Per row, the mean vote, or the attack share in training if every tree abstains.
+        """Per row, the mean of the trees' votes."""
+        total = np.zeros(len(rows))
+        for stops in self._stops(rows):
+            total += self._routing.vote[stops]
+        return total / self.tree_count
 
-        Each node divides all rows that reach it at once.
+    def contributions(self, rows: np.ndarray) -> np.ndarray:
+        """Per row and feature, how far the splits on that feature move the attack probability.
+
+        A row's values sum to its probability less the mean vote of the roots.
         """
-        roots, column, split_value, left, right, vote = map(memoryview, self._routing)
+        _, column, _, left, right, vote = self._routing
+        # Absent children, at -1, land in the spare last place.
+        parent = np.full(len(vote) + 1, -1)
+        parent[left] = parent[right] = np.arange(len(vote))
+        credits = np.zeros(rows.shape)
+        for nodes in self._stops(rows):
+            climbing = np.arange(len(rows))
+            while (has_parent := parent[nodes] >= 0).any():
+                climbing, children = climbing[has_parent], nodes[has_parent]
+                nodes = parent[children]
+                credits[climbing, column[nodes]] += vote[children] - vote[nodes]
+        return credits / self.tree_count
+
+    def _stops(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """Tree by tree, the node at which each row stops. A node divides all its rows at once."""
+        roots, column, split_value, left, right, _ = map(memoryview, self._routing)
         columns, everyone = list(np.ascontiguousarray(rows.T)), np.arange(len(rows))
-        total, votes = np.zeros(len(rows)), np.empty(len(rows))
-        voters = np.full(len(rows), len(roots))
         for root in roots:
-            pending = [(root, everyone)]
+            stops, pending = np.empty_like(everyone), [(root, root, everyone)]
             while pending:
-                node, arrived = pending.pop()
+                parent, node, arrived = pending.pop()
                 if node < 0:
-                    votes[arrived] = 0
-                    voters[arrived] -= 1
+                    stops[arrived] = parent
                 elif column[node] < 0:
-                    votes[arrived] = vote[node]
+                    stops[arrived] = node
                 elif len(arrived):
                     goes_left = columns[column[node]].take(arrived) <= split_value[node]
-                    pending.append((left[node], arrived.compress(goes_left)))
-                    pending.append((right[node], arrived.compress(~goes_left)))
-            total += votes
-        prior = np.full(len(rows), np.mean([vote[root] for root in roots]))
-        return np.divide(total, voters, out=prior, where=voters > 0)
+                    pending.append((node, left[node], arrived.compress(goes_left)))
+                    pending.append((node, right[node], arrived.compress(~goes_left)))
+            yield stops
 
     @cached_property
     def _routing(self) -> _Routing:
@@ -95,6 +112,8 @@ class Forest:
         trees = nodes["tree_no"].to_numpy().astype(np.int64) << 32
         keys = trees + nodes["node_no"].to_numpy()
         roots, children = _positions(keys, np.unique(trees)), np.full((2, len(keys)), -1)
+        if (roots < 0).any():
+            raise InvalidBundleError("A tree of the forest lacks its root.")
         for side, numbers in zip(children, (nodes["left_no"], nodes["right_no"])):
             linked = is_split & numbers.is_valid().to_numpy()
             side[linked] = _positions(keys, trees[linked] + numbers.filter(linked).to_numpy())
@@ -108,6 +127,4 @@ class Forest:
 
 
 def _positions(ordered_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    if not np.isin(wanted, ordered_keys).all():
-        raise InvalidBundleError("The forest lacks a root, or a node that another one leads to.")
-    return np.searchsorted(ordered_keys, wanted)
+    return np.where(np.isin(wanted, ordered_keys), np.searchsorted(ordered_keys, wanted), -1)

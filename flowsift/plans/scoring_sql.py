@@ -77,20 +77,23 @@ classified AS (
     FROM (SELECT *, [exp(y - list_max(signal)) FOR y IN signal] AS odds FROM classifier_output)
     JOIN bundles USING (model_id)
 ),
+nodes AS (SELECT *, attack_rows / (benign_rows + attack_rows) AS share FROM forest_nodes),
 walks AS (
-    SELECT model_id, flow_id, tree_no, node_no
-    FROM scaled JOIN forest_nodes USING (model_id) WHERE node_no = 0
+    SELECT model_id, flow_id, tree_no, node_no, 0 AS step,
+        NULL::VARCHAR AS parent_feature, NULL::DOUBLE AS parent_share
+    FROM scaled JOIN nodes USING (model_id) WHERE node_no = 0
     UNION ALL
-    SELECT model_id, flow_id, tree_no, if(reading <= split_value, left_no, right_no)
-    FROM walks JOIN forest_nodes USING (model_id, tree_no, node_no)
+    SELECT model_id, flow_id, tree_no, if(reading <= split_value, left_no, right_no), step + 1,
+        feature, share
+    FROM walks JOIN nodes USING (model_id, tree_no, node_no)
     LEFT JOIN readings USING (model_id, flow_id, feature)
     WHERE feature IS NOT NULL
 ),
 voted AS (
-    SELECT model_id, flow_id,
-        list_avg(list(attack_rows / (benign_rows + attack_rows) ORDER BY tree_no)) AS rf_proba
-    FROM walks JOIN forest_nodes USING (model_id, tree_no, node_no)
-    WHERE feature IS NULL GROUP BY ALL
+    SELECT model_id, flow_id, list_avg(list(vote ORDER BY tree_no)) AS rf_proba FROM (
+        SELECT model_id, flow_id, tree_no, arg_max(share, step) AS vote
+        FROM walks JOIN nodes USING (model_id, tree_no, node_no) GROUP BY ALL
+    ) GROUP BY ALL
 ),
 scored AS (
     SELECT flow_id, model_id, ae_mse, rf_proba,

@@ -60,7 +60,7 @@ def test_flows_without_a_needed_feature_are_refused(spark, tiny_dir, tmp_path):
             MissingInputError,
         ),
         ("model_layers", lambda table: table.filter(pc.field("layer_no") != 1), InvalidBundleError),
-        ("forest_nodes", lambda table: table.filter(pc.field("node_no") != 2), InvalidBundleError),
+        ("forest_nodes", lambda table: table.filter(pc.field("node_no") != 0), InvalidBundleError),
     ],
 )
 def test_a_bundle_that_is_not_whole_is_refused(spark, tiny_dir, tmp_path, name, damage, error):

@@ -137,15 +137,20 @@ def test_a_value_on_the_split_goes_left():
     assert list(_stump().attack_probability(rows)) == [0.25, 1.0]
 
 
-def test_a_tree_abstains_where_a_child_is_absent():
-    damaged, whole = _stump(right_no=None), _stump(tree_no=5, split_value=1.5)
+@pytest.mark.parametrize("right_no", [None, 8])
+def test_a_node_votes_itself_where_its_child_is_absent(right_no):
+    damaged, whole = _stump(right_no=right_no), _stump(tree_no=5, split_value=1.5)
     both = Forest(pa.concat_tables([damaged.nodes, whole.nodes]), whole.features)
     rows = np.array([[0, 0], [0, 1], [0, 2]])
-    assert (both.incomplete_splits, list(both.attack_probability(rows))) == (1, [0.25, 0.25, 1.0])
-    assert list(damaged.attack_probability(rows)) == [0.25, 0.5, 0.5]
+    assert (both.incomplete_splits, list(both.attack_probability(rows))) == (1, [0.25, 0.375, 0.75])
+    assert both.contributions(rows).tolist() == [[0, -0.25], [0, -0.125], [0, 0.25]]
 
 
-@pytest.mark.parametrize("damage", [{"feature": "c"}, {"left_no": 8}, {"right_no": 0}])
+def test_without_a_split_value_flows_go_right():
+    assert list(_stump(split_value=None).attack_probability(np.array([[0, -9]]))) == [1.0]
+
+
+@pytest.mark.parametrize("damage", [{"feature": "c"}, {"right_no": 0}])
 def test_broken_trees_are_refused(damage):
     with pytest.raises(InvalidBundleError):
         _stump(**damage).check_shape(["a", "b"])
