@@ -13,7 +13,9 @@ _CHARACTER = (
 )
 _BROKEN = f"{_START_OF_FOUR}(?:{_TAIL})?|{_START_OF_THREE}|.."
 
-_PARSED = f"""
+
+def _parsed(is_read: str) -> str:
+    return f"""
 files AS (
     SELECT *,
         [trim(name, ' ') FOR name IN string_split(header, ',')] AS names,
@@ -42,7 +44,7 @@ lines AS (
              ELSE 'data' END AS kind,
         nullif(fields[list_position(names, 'Label')], '') AS label
     FROM capture_lines JOIN files USING (file_id)
-    WHERE status = 'loaded'
+    WHERE {is_read}
 ),
 numbers AS (
     SELECT *, [
@@ -61,6 +63,14 @@ parsed AS (
     FROM numbers
 )"""
 
+
+_PARSED = _parsed("status = 'loaded'")
+
+SCORABLE_ROWS = f"""
+WITH {_parsed("status IN ('loaded', 'no_label')")}
+SELECT parsed.*, list_count(wanted) - len(list_intersect(wanted, names)) AS missing_features
+FROM parsed JOIN numbers USING (file_id, line_no) WHERE list_has_any(wanted, names)"""
+
 PREPROCESSED = f"""{_PARSED},
 routed AS ({routed("parsed")}),
 preprocessed AS (

@@ -1,6 +1,6 @@
 """The results of the scoring queries in DuckDB's SQL, networks and trees included."""
 
-from flowsift.plans.captures_sql import PARSE_CAPTURES
+from flowsift.plans.captures_sql import SCORABLE_ROWS
 from flowsift.plans.inputs_sql import (
     CLEAN_FLOWS,
     FEATURE_COLUMNS,
@@ -125,8 +125,8 @@ CLASSIFY_FLOWS = f"{scored(LIVE)} SELECT * EXCLUDE (model_id) FROM classified"
 SCORE_LIVE_FLOWS = f"{scored(LIVE)} SELECT * FROM scored"
 
 SCORE_CAPTURES = f"""
-{scored(f"SELECT *, file_id || '/' || line_no AS flow_id FROM ({PARSE_CAPTURES})")}
-SELECT file_id, line_no, label, scored.* EXCLUDE (flow_id)
+{scored(f"SELECT *, file_id || '/' || line_no AS flow_id FROM ({SCORABLE_ROWS})")}
+SELECT file_id, line_no, label, missing_features, scored.* EXCLUDE (flow_id)
 FROM scored JOIN subjects USING (flow_id)"""
 
 ALERT_PRECISION_LEVELS = f"""{scored(LIVE)}

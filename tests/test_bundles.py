@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
+from flowsift.catalog import DEFAULT_CATALOG
 from flowsift.errors import InvalidBundleError, MissingInputError
 from flowsift.jobs import alerts, export
 from flowsift.models.scoring import score_flows
@@ -42,6 +43,38 @@ def test_scoring_again_adds_no_verdicts(spark, tiny_dir, workspace):
     assert_same_rows(verdicts, run_sql(tiny_dir, SCORE_LIVE_FLOWS))
 
 
+def test_unlabelled_captures_are_scored_and_misfiled_ones_are_marked(
+    spark, tiny_dir, tmp_path, workspace
+):
+    header = ",".join(feature.name_2018 for feature in DEFAULT_CATALOG)
+    line = ",".join(map(str, range(len(DEFAULT_CATALOG))))
+    deliveries = [
+        (2018, "labelled.csv", f"{header},Label", f"{line},Bot"),
+        (2018, "unlabelled.csv", header, line),
+        (2017, "misfiled.csv", f"{header},Label", f"{line},Bot"),
+        (2018, "semicolons.csv", header.replace(",", ";"), line.replace(",", ";")),
+    ]
+    years, names, headers, lines = zip(*deliveries)
+    listing = {"dataset_year": pa.array(years, pa.int32()), "file_name": names, "header": headers}
+    content = {"line_no": [2] * 4, "line_bytes": [text.encode() for text in lines]}
+    folder = copy_tables(
+        tiny_dir,
+        tmp_path,
+        capture_files=pa.table({"file_id": range(4), **listing}),
+        capture_lines=pa.table({"file_id": range(4), **content}),
+    )
+    labelled, unlabelled, misfiled = sorted(
+        scoring.score_captures(spark, folder, workspace.root).collect()
+    )
+    assert (labelled.label, unlabelled.label) == ("Bot", None) and labelled[3:] == unlabelled[3:]
+    # Only the three mean inter-arrival times are spelled alike in both years.
+    assert (labelled.missing_features, misfiled.missing_features) == (0, 26 - 3)
+    (skipped,) = spark.read.json(workspace.statistics("skipped_files")).collect()
+    (incomplete,) = spark.read.json(workspace.statistics("incomplete_files")).collect()
+    assert (skipped.file_name, skipped.status) == ("semicolons.csv", "no_features")
+    assert incomplete.file_name == "misfiled.csv"
+
+
 def test_flows_without_a_needed_feature_are_refused(spark, tiny_dir, tmp_path):
     narrow = read_table(tiny_dir, "live_flows").drop_columns("protocol")
     with pytest.raises(MissingInputError, match="protocol"):
