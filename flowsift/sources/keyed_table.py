@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.runtime import files
-from flowsift.runtime.frames import collect_bounded, read_or_empty, store
+from flowsift.runtime.frames import broadcast_if_small, collect_bounded, local_frame, persisted
 
-_MAX_PARTITIONS = 1_000_000
+_MAX_PARTITIONS = 100_000
+# A partition cycles through this many folders, so a reader has two upserts' time to finish.
+_VERSIONS = 3
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key under `<folder>/rows`, for one writer at a time.
+    """A table with one row per key, for one writer at a time and any number of readers.
 
-    Parquet cannot change a row, so an upsert rewrites the partitions that it touches. It first
-    writes them in full to a staging folder and notes that. If it stops while they replace the old
-    ones, the next upsert finishes the job from there, so no stored row is ever lost.
+    Parquet cannot change a row, so an upsert writes a new version of each partition that it touches,
+    once, beside the current one. It then replaces `current.json`, which names the version of every
+    partition, in one step. Readers see the table as it was before or after, whenever a writer stops.
+
+    `partition` names a date or integer column that is never null and never changes for a key.
     """
 
     spark: SparkSession
@@ -31,48 +35,57 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The stored rows; none before the first upsert."""
-        return self._load("rows")
-
-    def upsert(self, changes: DataFrame) -> None:
-        """Replace the rows with the keys of `changes` and add the new ones; safe to repeat."""
-        self.recover()
-        changes = changes.persist()
-        try:
-            stored = self.read()
-            if self.partition:
-                touched = changes.select(self.partition).distinct()
-                values = collect_bounded(touched, _MAX_PARTITIONS, "partitions")[0].to_pylist()
-                if not values:
-                    return
-                stored = stored.where(F.col(self.partition).isin(values))
-            merged = stored.join(changes, list(self.keys), "left_anti").unionByName(changes)
-            store(merged.hint("rebalance"), self._path("staged"))
-        finally:
-            changes.unpersist()
-        self._note(pending=True)
-        self._publish()
-
-    def recover(self) -> None:
-        """Finish an upsert that was stopped half-way. A writer calls this before it reads."""
-        note = self._path("upsert.json")
-        if files.exists(self.spark, note) and files.read_json(self.spark, note)["pending"]:
-            self._publish()
-
-    def _publish(self) -> None:
-        staged = self._load("staged")
-        if self.partition:
-            writer = staged.hint("rebalance", self.partition).write.partitionBy(self.partition)
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        else:
-            writer = staged.write
-        writer.mode("overwrite").parquet(self._path("rows"))
-        self._note(pending=False)
-
-    def _note(self, pending: bool) -> None:
-        files.write_json(self.spark, self._path("upsert.json"), {"pending": pending})
-
-    def _load(self, name: str) -> DataFrame:
-        return read_or_empty(self.spark, self._path(name), self.schema)
-
-    def _path(self, name: str) -> str:
-        return files.join(self.folder, name)
+        return self._load(self._current())
+
+    def upsert(self, changes: DataFrame, delete_if: str = "false") -> None:
+        """Replace the rows with the keys of `changes` and add the new ones; safe to repeat.
+
+        A change for which the SQL condition `delete_if` holds removes its key instead.
+        """
+        current = self._current()
+        with persisted(changes):
+            parts = changes.groupBy(F.expr(self._part)).agg(F.expr(f"every({delete_if})"))
+            touched = collect_bounded(parts, _MAX_PARTITIONS, "partitions")
+            only_deletes = dict(zip(*touched.to_pydict().values()))
+            if not only_deletes:
+                return
+            stored = self._load({part: current[part] for part in only_deletes if part in current})
+            untouched = stored.join(changes, list(self.keys), "left_anti")
+            written = {part: (current.pop(part, -1) + 1) % _VERSIONS for part in only_deletes}
+            if any(only_deletes.values()):
+                left = {row.part for row in untouched.selectExpr(self._part).distinct().collect()}
+                written = {p: no for p, no in written.items() if p in left or not only_deletes[p]}
+            self._write(untouched.unionByName(changes.where(f"NOT ({delete_if})")), written)
+        self._publish(current | written)
+
+    def _write(self, rows: DataFrame, versions: Mapping[str, int]) -> None:
+        places = local_frame(self.spark, versions.items(), "part string, version int")
+        placed = rows.selectExpr("*", self._part).join(broadcast_if_small(places), "part")
+        writer = placed.hint("rebalance", "part").write.partitionBy("part", "version")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._rows)
+
+    def _publish(self, versions: Mapping[str, int]) -> None:
+        files.write_json(self.spark, self._pointer, versions)
+
+    def _current(self) -> dict[str, int]:
+        if not files.exists(self.spark, self._pointer):
+            return {}
+        return files.read_json(self.spark, self._pointer)
+
+    def _load(self, versions: Mapping[str, int]) -> DataFrame:
+        if not versions:
+            return local_frame(self.spark, [], self.schema)
+        paths = (files.join(self._rows, f"part={p}", f"version={no}") for p, no in versions.items())
+        return self.spark.read.schema(self.schema).parquet(*map(files.escape_glob, paths))
+
+    @property
+    def _part(self) -> str:
+        return f"string({self.partition or 0}) AS part"
+
+    @property
+    def _rows(self) -> str:
+        return files.join(self.folder, "rows")
+
+    @property
+    def _pointer(self) -> str:
+        return files.join(self.folder, "current.json")

@@ -145,6 +145,17 @@ def test_merging_verdicts_a_second_time_changes_nothing(spark, data_dir, workspa
         )
 
 
+@pytest.mark.parametrize("merged_after", [(1, 2, 3), (1, 3)])
+def test_bundles_deployed_in_turn_leave_the_alerts_of_a_fresh_merge(
+    spark, data_dir, tmp_path, workspace, merged_after
+):
+    by_age = read_table(data_dir, "model_bundles").sort_by("created_at")
+    for deployed in merged_after:
+        folder = copy_tables(data_dir, tmp_path / f"{deployed}", model_bundles=by_age[:deployed])
+        merged = scoring.rescore_and_merge_alerts(spark, folder, workspace.root)
+    assert_same_rows(merged, run_sql(data_dir, RESCORE_AND_MERGE_ALERTS))
+
+
 def test_verification_notices_a_copy_that_differs(spark, tiny_dir, monkeypatch):
     load = export.load_bundle
 

@@ -96,19 +96,29 @@ def test_documents_are_replaced_whole(spark, tmp_path):
 
 
 def test_an_upsert_touches_only_its_partitions_and_survives_a_stop(spark, tmp_path, monkeypatch):
-    schema = "key int, total int, part int"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], "part")
+    schema = "key int, total int, day int"
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], "day")
     table.upsert(frames.local_frame(spark, [(1, 10, 0), (2, 20, 0), (3, 30, 1)], schema))
-    untouched = set(Path(tmp_path, "rows", "part=1").iterdir())
+    untouched = set(Path(tmp_path, "rows", "part=1").rglob("*"))
 
-    def stop_with_the_partition_emptied(self):
-        frames.store(frames.local_frame(spark, [], "key int, total int"), f"{tmp_path}/rows/part=0")
+    def stop(*_):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "_publish", stop_with_the_partition_emptied)
-        table.upsert(frames.local_frame(spark, [(2, 21, 0)], schema))
-    table.upsert(frames.local_frame(spark, [(4, 40, 2)], schema))
+        patch.setattr(KeyedTable, "_publish", stop)
+        table.upsert(frames.local_frame(spark, [(2, 99, 0), (5, 99, 2)], schema))
+    earlier_reader = table.read()
+    table.upsert(frames.local_frame(spark, [(2, 21, 0), (4, 40, 2)], schema))
 
+    assert sorted(earlier_reader.collect()) == [(1, 10, 0), (2, 20, 0), (3, 30, 1)]
     assert sorted(table.read().collect()) == [(1, 10, 0), (2, 21, 0), (3, 30, 1), (4, 40, 2)]
-    assert set(Path(tmp_path, "rows", "part=1").iterdir()) == untouched
+    assert set(Path(tmp_path, "rows", "part=1").rglob("*")) == untouched
+
+
+def test_deleting_all_rows_of_a_partition_brings_no_old_version_back(spark, tmp_path):
+    schema = "key int, total int, day int"
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], "day")
+    for total in (3, 2, 1, 0):
+        rows = [(1, total, 0), (2, total, 1), *([(3, 3, 1)] if total == 3 else [])]
+        table.upsert(frames.local_frame(spark, rows, schema), delete_if="total = 0")
+    assert table.read().collect() == [(3, 3, 1)]
