@@ -20,8 +20,10 @@ from flowsift.functions.scores import normalized_error
 from flowsift.models.bundle import Bundle, Calibration, Detector
 from flowsift.models.forest import Forest
 from flowsift.models.network import Autoencoder, Classifier, Network
+from flowsift.operators.copies import once_per_flow, thin_out
 from flowsift.operators.scaling import Scaler
 from flowsift.operators.vectors import to_column, to_matrix
+from flowsift.runtime.frames import broadcast_model
 from flowsift.runtime.session import ship_package
 
 Model = TypeVar("Model")
@@ -32,17 +34,21 @@ def apply_model(
     model: Model,
     predict: Callable[[Model, np.ndarray], Sequence[np.ndarray]],
     outputs: str,
+    thinned: bool = False,
 ) -> DataFrame:
-    """Replace the `vector` column by the `outputs` that `predict` gives for a matrix of vectors."""
+    """Replace the `vector` column by the `outputs` that `predict` gives for a matrix of vectors.
+
+    With `thinned`, rows that repeat a `flow_id` within their batch are dropped unscored.
+    """
     spark = vectors.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(model)
+    shared = broadcast_model(spark, model)
     kept = [field for field in vectors.schema if field.name != "vector"]
     schema = StructType(kept + StructType.fromDDL(outputs).fields)
     names = schema.names
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in thin_out(batches) if thinned else batches:
             results = predict(shared.value, to_matrix(batch["vector"]))
             columns = [*batch.drop_columns("vector").columns, *map(to_column, results)]
             yield pa.record_batch(columns, names=names)
@@ -121,12 +127,22 @@ def score_flows(flows: DataFrame, bundle: Bundle, *keep: str) -> DataFrame:
 
     The last two are null unless the flow is anomalous.
     """
-    scored = score_with_each(flows, [bundle], *keep)
-    verdict = scored.selectExpr("*", "verdicts[0] AS verdict")
-    return verdict.selectExpr(*scored.columns[:-1], "verdict.*")
+    return _only_verdict(score_with_each(flows, [bundle], *keep))
 
 
-def score_with_each(flows: DataFrame, bundles: Sequence[Bundle], *keep: str) -> DataFrame:
+def live_verdicts(live_flows: DataFrame, bundle: Bundle, *keep: str) -> DataFrame:
+    """`flow_id` and the full verdict, once per flow however often it is delivered.
+
+    Copies are thinned out in the scoring pass and the rest go after it, as verdicts are cheaper to
+    shuffle than features.
+    """
+    scored = score_with_each(live_flows, [bundle], "flow_id", *keep, thinned=True)
+    return once_per_flow(_only_verdict(scored), is_thinned=True)
+
+
+def score_with_each(
+    flows: DataFrame, bundles: Sequence[Bundle], *keep: str, thinned: bool = False
+) -> DataFrame:
     """`verdicts`, an array with the full verdict of each bundle, from one pass over the flows."""
     inputs, outputs, verdicts = [], [], []
     for no, bundle in enumerate(bundles):
@@ -143,7 +159,7 @@ def score_with_each(flows: DataFrame, bundles: Sequence[Bundle], *keep: str) ->
                 if({is_anomaly}, confidence_{no}, NULL) AS confidence)"""
         )
     vectors = flows.selectExpr(*keep, f"{array(inputs)} AS vector")
-    scored = apply_model(vectors, list(bundles), _run_bundles, ", ".join(outputs))
+    scored = apply_model(vectors, list(bundles), _run_bundles, ", ".join(outputs), thinned)
     return scored.selectExpr(*vectors.columns[:-1], f"{array(verdicts)} AS verdicts")
 
 
@@ -159,6 +175,11 @@ def with_precision_level(alerts: DataFrame, calibration: Calibration) -> DataFra
     )
 
 
+def _only_verdict(scored: DataFrame) -> DataFrame:
+    verdict = scored.selectExpr("*", "verdicts[0] AS verdict")
+    return verdict.selectExpr(*scored.columns[:-1], "verdict.*")
+
+
 def _decision(calibration: Calibration, ae_mse: str, rf_proba: str) -> tuple[str, str]:
     """SQL for the ensemble score and for whether it is anomalous."""
     profile = calibration.profile

@@ -11,18 +11,19 @@ from pyspark.sql import DataFrame
 from flowsift.runtime.session import ship_package
 
 
-def once_per_flow(deliveries: DataFrame) -> DataFrame:
+def once_per_flow(deliveries: DataFrame, is_thinned: bool = False) -> DataFrame:
     """Keep one row per flow, in a table or over the whole life of a stream.
 
     In a table Spark drops copies within each task before it shuffles. In a stream it does not, so
-    there a flow that a stuck sensor repeats endlessly is thinned out first.
+    there a flow that a stuck sensor repeats endlessly is thinned out first, unless it `is_thinned`.
     """
-    if deliveries.isStreaming:
+    if deliveries.isStreaming and not is_thinned:
         ship_package(deliveries.sparkSession)
-        deliveries = deliveries.mapInArrow(_thin_out, deliveries.schema)
+        deliveries = deliveries.mapInArrow(thin_out, deliveries.schema)
     return deliveries.dropDuplicates(["flow_id"])
 
 
-def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep one row per flow within each batch."""
     for batch in batches:
         yield batch.take(np.unique(batch["flow_id"].to_numpy(), return_index=True)[1])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,8 @@ from flowsift.jobs import export
 from flowsift.jobs.workspace import Workspace
 from flowsift.models.bundle import Bundle
 from flowsift.models.scoring import score_with_each
-from flowsift.plans.inputs import all_bundles, empty_without_data, live_flows
+from flowsift.plans.inputs import bundle_groups, empty_without_data, live_flows
+from flowsift.runtime.frames import settle, union_all
 from flowsift.runtime.session import run_together
 from flowsift.sources.registry import stored_bundles
 from flowsift.sources.tables import read_table
@@ -63,8 +64,11 @@ def export_bundles(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         leaves = export.read_inference_leaves(spark, folder)
         return leaves.selectExpr(f"bigint({bundle.model_id}) AS model_id", "*")
 
-    jobs = [partial(exported, bundle) for bundle in all_bundles(spark, data_dir)]
-    return reduce(DataFrame.unionByName, run_together(spark, jobs))
+    return union_all(
+        leaves
+        for group in bundle_groups(spark, data_dir)
+        for leaves in run_together(spark, [partial(exported, bundle) for bundle in group])
+    )
 
 
 @empty_without_data(
@@ -74,11 +78,17 @@ def export_bundles(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def verify_exported_bundles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Save and reload every bundle, and count the live flows on which the two copies disagree.
+    """Save and reload every bundle, and count the live flows on which the two copies disagree."""
+    verify = partial(_verify, live_flows(spark, data_dir), Workspace.at(spark, out_dir))
+    results = union_all(map(verify, bundle_groups(spark, data_dir)))
+    every_bundle = read_table(spark, data_dir, "model_bundles").select("model_id")
+    counts = ["n_flows", "anomalies", "mismatches"]
+    return every_bundle.join(results, "model_id", "left").fillna(0, counts)
 
-    All copies score a flow in the same pass, so comparing them takes no join.
-    """
-    workspace, originals = Workspace.at(spark, out_dir), all_bundles(spark, data_dir)
+
+def _verify(flows: DataFrame, workspace: Workspace, originals: list[Bundle]) -> DataFrame:
+    """Originals and copies score a flow in the same pass, so comparing them takes no join."""
+    spark = workspace.spark
 
     def reloaded(bundle: Bundle) -> Bundle:
         export.save_bundle(spark, bundle, workspace.export(bundle.model_id))
@@ -101,14 +111,11 @@ def verify_exported_bundles(
         "avg(ensemble_score) AS mean_score",
         "count_if(differs) AS mismatches",
     ]
-    results = (
-        score_with_each(live_flows(spark, data_dir), originals + copies, "flow_id")
+    return settle(
+        score_with_each(flows, originals + copies, "flow_id")
         .selectExpr("flow_id", f"inline({pairs})")
         .selectExpr("flow_id", "copy.*", f"{' OR '.join(differences)} AS differs")
         .dropDuplicates(["model_id", "flow_id"])
         .groupBy("model_id")
         .agg(*map(F.expr, figures))
     )
-    every_bundle = read_table(spark, data_dir, "model_bundles").select("model_id")
-    counts = ["n_flows", "anomalies", "mismatches"]
-    return every_bundle.join(results, "model_id", "left").fillna(0, counts)

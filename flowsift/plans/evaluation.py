@@ -10,14 +10,14 @@ from flowsift.functions.labels import IS_ATTACK
 from flowsift.functions.numbers import ratio
 from flowsift.jobs.workspace import Workspace
 from flowsift.models import scoring
-from flowsift.models.bundle import Calibration
+from flowsift.models.bundle import Bundle, Calibration
 from flowsift.operators import detection_reports
 from flowsift.operators.class_reports import classification_report
 from flowsift.operators.cleaning import with_feature_name
 from flowsift.operators.error_profiles import benign_profile
 from flowsift.operators.thresholds import CANDIDATE, ThresholdSearch
-from flowsift.plans.inputs import Archive, all_bundles, empty_without_data
-from flowsift.runtime.frames import broadcast_if_small, stash
+from flowsift.plans.inputs import Archive, bundle_groups, empty_without_data
+from flowsift.runtime.frames import broadcast_if_small, settle, stash, union_all
 from flowsift.runtime.reporting import log
 from flowsift.sources.model_folder import ModelFolder
 from flowsift.sources.registry import current_bundle
@@ -33,13 +33,15 @@ RECALIBRATION_FILE = "recalibration.json"
 def compare_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every saved bundle does on each year's flows, and how its F1 has moved since training."""
     flows = Archive(spark, data_dir, for_scoring=True).valid()
-    scored = scoring.score_with_each(
-        flows, all_bundles(spark, data_dir), "dataset_year", IS_ATTACK
-    )
-    verdicts = scored.selectExpr("dataset_year", "is_attack", "inline(verdicts)")
+
+    def rates(bundles: list[Bundle]) -> DataFrame:
+        scored = scoring.score_with_each(flows, bundles, "dataset_year", IS_ATTACK)
+        verdicts = scored.selectExpr("dataset_year", "is_attack", "inline(verdicts)")
+        return settle(detection_reports.confusion_rates(verdicts, ["model_id", "dataset_year"]))
+
     noted = read_table(spark, data_dir, "model_bundles").selectExpr("model_id", "f1 AS noted_f1")
     return (
-        detection_reports.confusion_rates(verdicts, ["model_id", "dataset_year"])
+        union_all(map(rates, bundle_groups(spark, data_dir)))
         .join(broadcast_if_small(noted), "model_id")
         .selectExpr("*", "f1 - noted_f1 AS f1_change")
         .drop("noted_f1")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable
+import itertools
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from flowsift.models.bundle import Bundle
 from flowsift.operators.cleaning import with_family, with_route
 from flowsift.operators.error_profiles import usable_scores
 from flowsift.operators.scaling import Scaler, fit_scaler
-from flowsift.runtime.frames import local_frame, spread
+from flowsift.runtime.frames import local_frame, model_bytes, spread
 from flowsift.runtime.reporting import log
 from flowsift.runtime.session import run_together
 from flowsift.sources.registry import stored_bundles
@@ -21,6 +22,10 @@ from flowsift.sources.tables import read_table
 
 Query = Callable[..., DataFrame]
 
+GROUP_BYTES = 64 * 2**20
+_GROUP_BUNDLES = 8
+_LOADED_AT_ONCE = 4
+
 
 class Archive:
     """The labelled `flows` table, by route. The filters are on the label, so they reach the scan.
@@ -68,12 +73,24 @@ def logged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_scores(read_table(spark, data_dir, "detector_scores"))
 
 
-def all_bundles(spark: SparkSession, data_dir: str) -> list[Bundle]:
-    """Every saved bundle, loaded and checked."""
-    bundles = run_together(spark, [stored.load for stored in stored_bundles(spark, data_dir)])
-    if not bundles:
+def bundle_groups(spark: SparkSession, data_dir: str) -> Iterator[list[Bundle]]:
+    """Every saved bundle, loaded and checked, in groups that may be held and broadcast together.
+
+    A group has at most `GROUP_BYTES` or is a single bundle. Later groups are loaded on demand.
+    """
+    stored = stored_bundles(spark, data_dir)
+    if not stored:
         raise NotEnoughDataError("There are no saved bundles.")
-    return bundles
+    group, held = [], 0
+    for some in itertools.batched(stored, _LOADED_AT_ONCE):
+        for bundle in run_together(spark, [one.load for one in some]):
+            size = model_bytes(bundle)
+            if group and (held + size > GROUP_BYTES or len(group) == _GROUP_BUNDLES):
+                yield group
+                group, held = [], 0
+            group.append(bundle)
+            held += size
+    yield group
 
 
 def empty_without_data(schema: str) -> Callable[[Query], Query]:

@@ -48,6 +48,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """A file's length in bytes; 0 if it is missing."""
+    system, location = locate(spark, path)
+    return system.getFileStatus(location).getLen() if system.exists(location) else 0
+
+
 def list_files(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the files directly inside a folder; none if the folder is missing."""
     system, location = locate(spark, folder)

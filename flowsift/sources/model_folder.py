@@ -10,11 +10,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
+from flowsift.errors import TooLargeError
 from flowsift.models.bundle import Bundle, Calibration, Detector
 from flowsift.models.forest import Forest
 from flowsift.models.network import Autoencoder, Classifier
 from flowsift.operators.scaling import Scaler
-from flowsift.runtime import files
+from flowsift.runtime import files, frames
 from flowsift.sources import model_formats as formats
 
 SCALER_FILE = "scaler.json"
@@ -99,6 +100,15 @@ class ModelFolder:
         files.write_bytes(self.spark, self.path(name), content.getvalue().to_pybytes())
 
     def _read(self, name: str) -> tuple[pa.Table, tuple[str, ...]]:
-        content = pa.BufferReader(files.read_bytes(self.spark, self.path(name)))
-        table = pq.ParquetFile(content).read()
+        path = self.path(name)
+        _check_size(path, files.size(self.spark, path))
+        content = pq.ParquetFile(pa.BufferReader(files.read_bytes(self.spark, path)))
+        groups = content.metadata.to_dict()["row_groups"]
+        _check_size(path, 8 * sum(c["num_values"] for group in groups for c in group["columns"]))
+        table = content.read()
         return table, tuple(json.loads(table.schema.metadata[_NAMES_KEY]))
+
+
+def _check_size(path: str, size: int) -> None:
+    if size > frames.MAX_MODEL_BYTES:
+        raise TooLargeError(f"The model {path} takes over {frames.MAX_MODEL_BYTES:,} bytes.")

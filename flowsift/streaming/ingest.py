@@ -9,8 +9,7 @@ from flowsift.catalog import DEFAULT_CATALOG, Catalog, feature_schema
 from flowsift.jobs.preprocess import route_lines
 from flowsift.jobs.workspace import Workspace
 from flowsift.models.bundle import Bundle
-from flowsift.models.scoring import score_flows
-from flowsift.operators.copies import once_per_flow
+from flowsift.models.scoring import live_verdicts
 from flowsift.runtime.frames import read_or_empty
 from flowsift.sources.captures import Captures
 from flowsift.streaming.sinks import append_to
@@ -27,10 +26,8 @@ def start_scoring(
     live_flows: DataFrame, bundle: Bundle, workspace: Workspace, every: str | None = None
 ) -> StreamingQuery:
     """Store one verdict per flow, however often and however late it is delivered."""
-    keep = ["flow_id", "sensor_id"]
-    flows = once_per_flow(live_flows.selectExpr(*keep, *bundle.detector.scaler.features))
     path, checkpoint = workspace.output(_VERDICTS), workspace.stream_checkpoint(_VERDICTS)
-    return append_to(score_flows(flows, bundle, *keep), path, checkpoint, every)
+    return append_to(live_verdicts(live_flows, bundle, "sensor_id"), path, checkpoint, every)
 
 
 def read_verdicts(workspace: Workspace) -> DataFrame:

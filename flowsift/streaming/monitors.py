@@ -10,7 +10,7 @@ from flowsift.functions.literals import array, string, strings
 from flowsift.functions.times import FLOW_TIME, utc_date, utc_day_start, utc_hour_start
 from flowsift.jobs.workspace import Workspace
 from flowsift.models.bundle import Bundle
-from flowsift.models.scoring import detect, score_flows
+from flowsift.models.scoring import detect, live_verdicts
 from flowsift.operators.cleaning import with_family, with_route
 from flowsift.operators.copies import once_per_flow
 from flowsift.operators.detection_reports import family_detection_rates
@@ -33,8 +33,6 @@ def start_hourly_alerts(
     live_flows: DataFrame, bundle: Bundle, workspace: Workspace, every: str | None = None
 ) -> StreamingQuery:
     """Keep `hourly_alert_table` current. `top_class` is the commonest class, by name on a tie."""
-    keep = ["flow_id", "sensor_id", f"{utc_hour_start(FLOW_TIME)} AS hour_start"]
-    flows = once_per_flow(live_flows.selectExpr(*keep, *bundle.detector.scaler.features))
     names = sorted(bundle.classifier.class_names)
     figures = [
         "count(*) AS n_flows",
@@ -44,7 +42,7 @@ def start_hourly_alerts(
     ]
     top_class = f"element_at({strings(names)}, int(array_position(votes, array_max(votes))))"
     hours = (
-        score_flows(flows, bundle, "sensor_id", "hour_start")
+        live_verdicts(live_flows, bundle, "sensor_id", f"{utc_hour_start(FLOW_TIME)} AS hour_start")
         .groupBy("sensor_id", "hour_start")
         .agg(*map(F.expr, figures))
         .selectExpr(

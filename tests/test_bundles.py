@@ -9,13 +9,14 @@ import pyarrow.compute as pc
 import pytest
 
 from flowsift.catalog import DEFAULT_CATALOG
-from flowsift.errors import InvalidBundleError, MissingInputError
+from flowsift.errors import InvalidBundleError, MissingInputError, TooLargeError
 from flowsift.jobs import alerts, export
 from flowsift.models.scoring import score_flows
-from flowsift.plans import bundles, calibration, classification, evaluation, scoring
-from flowsift.plans.bundles_sql import EXPORT_BUNDLES
+from flowsift.plans import bundles, calibration, classification, evaluation, inputs, scoring
+from flowsift.plans.bundles_sql import EXPORT_BUNDLES, VERIFY_EXPORTED_BUNDLES
+from flowsift.plans.evaluation_sql import COMPARE_BUNDLES
 from flowsift.plans.scoring_sql import RESCORE_AND_MERGE_ALERTS, SCORE_LIVE_FLOWS
-from flowsift.runtime import files
+from flowsift.runtime import files, frames
 from flowsift.sources import tables
 from flowsift.sources.model_folder import ModelFolder
 from flowsift.sources.registry import current_bundle
@@ -156,6 +157,22 @@ def test_bundles_deployed_in_turn_leave_the_alerts_of_a_fresh_merge(
     assert_same_rows(merged, run_sql(data_dir, RESCORE_AND_MERGE_ALERTS))
 
 
+def test_bundles_that_do_not_fit_together_are_scored_in_groups(spark, tiny_dir, monkeypatch):
+    assert list(map(len, inputs.bundle_groups(spark, tiny_dir))) == [3]
+    monkeypatch.setattr(inputs, "GROUP_BYTES", 1)
+    assert list(map(len, inputs.bundle_groups(spark, tiny_dir))) == [1, 1, 1]
+    assert_same_rows(evaluation.compare_bundles(spark, tiny_dir), run_sql(tiny_dir, COMPARE_BUNDLES))
+    verified = bundles.verify_exported_bundles(spark, tiny_dir)
+    assert_same_rows(verified, run_sql(tiny_dir, VERIFY_EXPORTED_BUNDLES))
+
+
+def test_an_export_beyond_the_size_bound_is_not_loaded(spark, bundle, tmp_path, monkeypatch):
+    export.save_bundle(spark, bundle, str(tmp_path))
+    monkeypatch.setattr(frames, "MAX_MODEL_BYTES", 10_000)
+    with pytest.raises(TooLargeError):
+        export.load_bundle(spark, str(tmp_path))
+
+
 def test_verification_notices_a_copy_that_differs(spark, tiny_dir, monkeypatch):
     load = export.load_bundle
 

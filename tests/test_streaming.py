@@ -10,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 from flowsift.errors import MissingInputError
 from flowsift.plans import streams, streams_sql
 from flowsift.sources.keyed_table import KeyedTable
-from flowsift.streaming.feeds import watch_folder
+from flowsift.streaming import ingest, monitors
+from flowsift.streaming.feeds import replay_table, watch_folder
 from tests.support import assert_same_rows, read_table, reshuffled, run_sql
 
 
@@ -64,3 +65,11 @@ def test_files_without_a_declared_column_are_refused(spark, tiny_dir, tmp_path):
     )
     with pytest.raises(MissingInputError, match="dst_port"):
         watch_folder(spark, str(tmp_path), "live_flows")
+
+
+@pytest.mark.parametrize("start", [ingest.start_scoring, monitors.start_hourly_alerts])
+def test_a_scoring_stream_enters_python_once(spark, tiny_dir, bundle, workspace, capsys, start):
+    stream = start(replay_table(spark, tiny_dir, "live_flows", workspace, 2), bundle, workspace)
+    stream.awaitTermination()
+    stream.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
