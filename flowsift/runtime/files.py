@@ -62,11 +62,10 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(item.getPath().getName() for item in system.listStatus(location) if item.isFile())
 
 
-def copy(spark: SparkSession, source: str, target: str) -> None:
-    """Copy one file, leaving the source in place."""
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
-        *locate_raw(spark, source), *locate(spark, target), False, spark._jsc.hadoopConfiguration()
-    )
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system spelled out, which means the same on every machine."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
 
 
 def first_line(spark: SparkSession, path: str) -> bytes:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowsift.catalog import DEFAULT_CATALOG, Catalog, check_year
 from flowsift.errors import MissingInputError
-from flowsift.runtime import files
+from flowsift.runtime import files, task_files
 from flowsift.runtime.frames import broadcast_if_small, local_frame
 from flowsift.runtime.reporting import log
 from flowsift.runtime.scratch import scratch_path
@@ -25,11 +25,15 @@ _FILE_SCHEMA = "file_id bigint, dataset_year int, file_name string, header strin
 
 
 class _Opened(NamedTuple):
-    """A capture's header, the path to scan and the name by which a scan refers to that path."""
+    """A capture's header, the path to scan and the name by which a scan refers to that path.
+
+    If the capture cannot be scanned where it lies, `path` is for a copy of the `original`.
+    """
 
     header: str | None = None
     path: str | None = None
     scan_name: str | None = None
+    original: str | None = None
 
 
 def read_capture_folder(
@@ -50,6 +54,10 @@ def read_capture_folder(
 
     listing = [(no, year, name, item.header) for no, (name, item) in enumerate(zip(names, opened))]
     scanned = {no: item for no, item in enumerate(opened) if item.header}
+    copies = [([item.original], item.path) for item in scanned.values() if item.original]
+    if copies:
+        jobs = local_frame(spark, copies, "sources array<string>, target string")
+        task_files.for_each_row(jobs, task_files.concatenate)
     found = Captures.of(local_frame(spark, listing, _FILE_SCHEMA), _scan(spark, scanned), catalog)
     return replace(found, headers_in_lines=True)
 
@@ -60,16 +68,15 @@ def _open(spark: SparkSession, folder: str, name: str) -> _Opened:
     path = files.join(folder, name)
     try:
         header = files.first_line(spark, path).decode("utf-8-sig", errors="replace")
-        if name.startswith(("_", ".")) or ":" in name:
-            # Spark passes over what looks like a bookkeeping file, and Hadoop chokes on a colon.
-            visible = f"{scratch_path(spark, 'capture')}.csv"
-            files.copy(spark, path, visible)
-            path = visible
     except (Py4JError, PySparkException, MissingInputError) as error:
         log.warning("Cannot read %s: %s", path, error)
         return _Opened()
+    original = None
+    if name.startswith(("_", ".")) or ":" in name:
+        # Spark passes over what looks like a bookkeeping file, and Hadoop chokes on a colon.
+        original, path = files.qualified(spark, path), f"{scratch_path(spark, 'capture')}.csv"
     _, location = files.locate(spark, path)
-    return _Opened(header, path, location.toUri().getRawPath().rpartition("/")[2])
+    return _Opened(header, path, location.toUri().getRawPath().rpartition("/")[2], original)
 
 
 def _scan(spark: SparkSession, captures: dict[int, _Opened]) -> DataFrame:

@@ -14,6 +14,7 @@ from flowsift.plans.captures_sql import PREPROCESS_CAPTURES, UPSERT_REDELIVERED_
 from flowsift.sources import captures as capture_source
 from flowsift.sources.captures import Captures
 from flowsift.sources.tables import read_catalog, read_table
+from tests.odd_tables import ODD_FILE_NAMES
 from tests.support import assert_same_rows, read_json, run_sql
 
 
@@ -72,6 +73,14 @@ def test_folders_are_read_by_header_and_problems_are_reported(spark, raw_dir, wo
     assert (statistics["total_features"], len(statistics["missing_features"])) == (2, 25)
 
 
+def test_files_that_spark_would_pass_over_are_read_too(spark, tmp_path):
+    (tmp_path / "2018").mkdir()
+    for port, name in enumerate(ODD_FILE_NAMES):
+        (tmp_path / "2018" / name).write_bytes(b"Dst Port,Label\n%d,Bot" % port)
+    flows = queries.preprocess_folders(spark, str(tmp_path), years=(2018,))
+    assert sorted(flows.select("dst_port", "file_name").collect()) == list(enumerate(ODD_FILE_NAMES))
+
+
 def test_a_second_run_replaces_both_sides(spark, raw_dir, workspace):
     queries.preprocess_folders(spark, str(raw_dir), workspace.root, years=(2018,))
     for name in ("a.csv", "b [2].csv"):

@@ -87,7 +87,7 @@ def test_stratified_split_follows_the_plan(spark, data_dir, flows, tmp_path):
     )
 
 
-def test_classes_are_in_code_point_order_and_removed_families_are_reported(spark, caplog):
+def test_classes_are_in_code_point_order_and_removed_families_are_listed(spark):
     sizes = {"bot": 10, "Scan": 40, "\U0001f600": 10, "～": 10, "thin": 5, "rare": 2}
     rows = [(family,) for family, size in sizes.items() for _ in range(size)]
     settings = BalanceSettings(min_family_rows=5, min_train_rows=8)
