@@ -11,7 +11,7 @@ from flowsift.functions.literals import strings
 from flowsift.jobs.classifier import build_sets, report_removed_families
 from flowsift.jobs.workspace import Workspace
 from flowsift.operators.class_plan import FamilyCensus, count_families, plan_classes, shortfalls
-from flowsift.operators.neighbors import APPROXIMATE, EXACT, nearest_neighbors
+from flowsift.operators.neighbors import nearest_neighbors
 from flowsift.operators.oversampling import Shortfall, synthesize
 from flowsift.operators.sampling import split_for_validation, undersample
 from flowsift.plans.inputs import Archive, empty_without_data
@@ -78,7 +78,7 @@ def smote_neighbors(
     spark: SparkSession, data_dir: str, settings: BalanceSettings = BalanceSettings()
 ) -> DataFrame:
     """The exact five nearest flows of the same family, for every flow of a minority family."""
-    return _minority_neighbors(Archive(spark, data_dir), settings, EXACT)
+    return _minority_neighbors(Archive(spark, data_dir), settings, exact=True)
 
 
 @empty_without_data(_NEIGHBOR_SCHEMA)
@@ -86,7 +86,7 @@ def approx_smote_neighbors(
     spark: SparkSession, data_dir: str, settings: BalanceSettings = BalanceSettings()
 ) -> DataFrame:
     """Like `smote_neighbors` for very large families: true distances, a few neighbours missed."""
-    return _minority_neighbors(Archive(spark, data_dir), settings, APPROXIMATE)
+    return _minority_neighbors(Archive(spark, data_dir), settings, exact=False)
 
 
 @empty_without_data(
@@ -129,10 +129,10 @@ def build_classifier_sets(
     return build_sets(archive.attacks(), archive.fit_scaler(), workspace, settings).samples
 
 
-def _minority_neighbors(archive: Archive, settings: BalanceSettings, reach: float) -> DataFrame:
+def _minority_neighbors(archive: Archive, settings: BalanceSettings, exact: bool) -> DataFrame:
     census = count_families(archive.attacks(), settings)
     points = _minority_points(archive, census, settings)
-    return nearest_neighbors(points, settings.neighbors, reach).selectExpr(
+    return nearest_neighbors(points, settings.neighbors, exact).selectExpr(
         "flow_id",
         "neighbor_no",
         f"{strings(census.frequent)}[class_no] AS family",

@@ -9,15 +9,15 @@ import pyarrow as pa
 import pytest
 
 from flowsift.catalog import FEATURES
-from flowsift.operators import cells, oversampling
+from flowsift.operators import cells, neighbor_graph, oversampling
 from flowsift.operators.cells import assign_cells
-from flowsift.operators.neighbors import APPROXIMATE, nearest_neighbors
+from flowsift.operators.neighbors import CELL_ROWS, nearest_neighbors
 from flowsift.operators.oversampling import Shortfall, synthesize
 from flowsift.plans import balancing
 from flowsift.plans.balancing_sql import CLASS_BALANCE_PLAN
 from flowsift.plans.scaling_sql import SCALED_FLOWS
 from flowsift.runtime.frames import stash
-from tests.support import assert_same_rows, reshuffled, run_sql, to_pandas
+from tests.support import assert_same_rows, copy_tables, read_table, reshuffled, run_sql, to_pandas
 
 K = 5
 
@@ -28,11 +28,13 @@ class Cloud:
     def __init__(self, ids, groups, vectors):
         self.index, self.groups, self.vectors = pd.Index(ids), np.asarray(groups), vectors
         self.nearest = np.full((len(vectors), K), np.inf)
-        for row, vector in enumerate(vectors):
-            distances = np.sort(
-                np.linalg.norm(vectors[self.groups == self.groups[row]] - vector, axis=1)
-            )
-            self.nearest[row, : len(distances) - 1] = distances[1 : K + 1]
+        for group in np.unique(self.groups):
+            rows = np.flatnonzero(self.groups == group)
+            members = vectors[rows]
+            for row in rows:
+                gaps = members - vectors[row]
+                squares = np.sort(np.einsum("ij,ij->i", gaps, gaps))[1 : K + 1]
+                self.nearest[row, : len(squares)] = np.sqrt(squares)
 
     @classmethod
     def of(cls, *classes):
@@ -126,10 +128,60 @@ def test_no_cell_exceeds_its_bound(spark):
 @pytest.mark.parametrize("width", [8, 27])
 def test_approximate_search_finds_most_neighbours_even_in_formless_data(spark, width):
     cloud = Cloud.of(np.random.default_rng(3).random((4000, width)))
-    found = nearest_neighbors(cloud.stored(spark), K, APPROXIMATE, cell_rows=256)
+    found = nearest_neighbors(cloud.stored(spark), K, exact=False, cell_rows=256)
     assert 0.9 <= cloud.check_neighbors(to_pandas(found))
 
 
+def test_approximate_search_copes_with_copies_and_ties_under_any_partitioning(spark, awkward):
+    one, other = (
+        nearest_neighbors(awkward.stored(spark, files), K, exact=False, cell_rows=100).toArrow()
+        for files in (1, 5)
+    )
+    assert awkward.check_neighbors(one.to_pandas()) >= 0.9
+    assert_same_rows(one, other, tolerance=0)
+
+
+def test_four_times_the_points_cost_at_most_six_times_the_comparisons(spark, monkeypatch):
+    comparisons, search_cells, circles = [], neighbor_graph._search_cells, neighbor_graph._circles
+
+    def tally(sizes):
+        comparisons[-1] += sizes.toDF("size").selectExpr("sum(size * size)").first()[0] or 0
+
+    def counted_cells(members, width):
+        tally(members.groupBy(*cells.CELL).count().select("count"))
+        return search_cells(members, width)
+
+    def counted_circles(*arguments):
+        found = stash(circles(*arguments))
+        tally(found.selectExpr("size(circle)"))
+        return found
+
+    monkeypatch.setattr(neighbor_graph, "_search_cells", counted_cells)
+    monkeypatch.setattr(neighbor_graph, "_circles", counted_circles)
+    for rows in (4000, 16_000):
+        comparisons.append(neighbor_graph.PROBES * rows)
+        cloud = Cloud.of(np.random.default_rng(rows).normal(size=(rows, 27)))
+        found = nearest_neighbors(cloud.stored(spark), K, exact=False, cell_rows=1024)
+        assert cloud.check_neighbors(to_pandas(found)) >= 0.9
+    assert comparisons[1] <= 6 * comparisons[0]
+
+
+def test_queries_on_a_family_that_spans_many_cells(spark, tiny_dir, tmp_path):
+    sizes = {"BENIGN": 2000, "Bot": 2 * CELL_ROWS + 500, "PortScan": 4 * CELL_ROWS + 2000}
+    labels = np.repeat(list(sizes), list(sizes.values()))
+    values = np.random.default_rng(5).normal(size=(len(FEATURES), len(labels)))
+    flows = pa.table({"flow_id": range(len(labels)), "label": labels, **dict(zip(FEATURES, values))})
+    flows = pa.concat_tables([read_table(tiny_dir, "flows")[:0], flows], promote_options="default")
+    folder = copy_tables(tiny_dir, tmp_path, flows=flows)
+    statement = f"WITH {SCALED_FLOWS} SELECT flow_id, family, z FROM scaled WHERE family = 'Bot'"
+    cloud = _cloud_of(run_sql(folder, statement).to_pandas())
+
+    cloud.check_exact(to_pandas(balancing.smote_neighbors(spark, folder)))
+    assert cloud.check_neighbors(to_pandas(balancing.approx_smote_neighbors(spark, folder))) >= 0.9
+    rows = to_pandas(balancing.smote_synthetic_rows(spark, folder))
+    assert len(rows) == 500 and cloud.check_pairs(rows.base_id, rows.neighbor_id)[2].mean() >= 0.9
+
+
 def test_exact_neighbours_of_minority_families(spark, data_dir, minorities):
     found = to_pandas(balancing.smote_neighbors(spark, data_dir))
     minorities.check_exact(found)
