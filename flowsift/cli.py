@@ -1,4 +1,4 @@
-"""Train a year's models, score flows with an exported bundle, or run a query."""
+"""Train a year's models, deploy an exported bundle, score flows with one, or run a query."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from flowsift.catalog import YEARS
 from flowsift.config import Settings
 from flowsift.errors import FlowsiftError
 from flowsift.jobs.alerts import save_verdicts
+from flowsift.jobs.deployment import deploy
 from flowsift.jobs.export import load_bundle
 from flowsift.jobs.stages import STAGES, TrainingRun
 from flowsift.jobs.workspace import Workspace
@@ -59,6 +60,11 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--settings", help='JSON file of changes, such as {"forest": {"trees": 50}}')
     train.add_argument("--model-id", type=int, default=1, help="id of the exported bundle")
 
+    deploying = commands.add_parser("deploy", help="make an exported bundle the current one")
+    deploying.set_defaults(command=_deploy)
+    deploying.add_argument("--bundle", required=True, help="folder of an exported bundle")
+    deploying.add_argument("--model-dir", required=True, help="folder of the three model tables")
+
     score = commands.add_parser("score", help="give flows a verdict with an exported bundle")
     score.set_defaults(command=_score)
     score.add_argument("--bundle", required=True, help="folder of an exported bundle")
@@ -101,6 +107,10 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     log.info("Finished stages: %s", ", ".join(run.run(options.stages, options.redo)))
 
 
+def _deploy(spark: SparkSession, options: argparse.Namespace) -> None:
+    deploy(spark, options.bundle, options.model_dir)
+
+
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     bundle, workspace = load_bundle(spark, options.bundle), Workspace(spark, options.out_dir)
     if options.stream or options.every:

@@ -18,7 +18,7 @@ from flowsift.functions.labels import IS_ATTACK
 from flowsift.jobs.workspace import Workspace
 from flowsift.models import scoring
 from flowsift.models.autoencoder import fit_autoencoder
-from flowsift.models.bundle import Calibration, Detector
+from flowsift.models.bundle import Bundle, Calibration, Detector
 from flowsift.models.forest import Forest
 from flowsift.models.forest_training import fit_forest
 from flowsift.models.network import Autoencoder
@@ -28,7 +28,7 @@ from flowsift.operators.error_profiles import benign_profile, separation, web_at
 from flowsift.operators.scaling import Scaler, fit_scaler
 from flowsift.operators.thresholds import ThresholdSearch
 from flowsift.runtime import files
-from flowsift.runtime.frames import store
+from flowsift.runtime.frames import stash, store
 from flowsift.runtime.reporting import log, report_findings, save_reports
 from flowsift.runtime.session import run_together
 
@@ -97,6 +97,13 @@ def fit_detector(
     return DetectorRun(detector, calibration, scores), search
 
 
+def search_again(flows: DataFrame, bundle: Bundle) -> ThresholdSearch:
+    """The threshold search for a bundle's models on other flows, as the run of its `model_id`."""
+    run_id = f"bigint({bundle.model_id}) AS run_id"
+    scores = stash(scoring.detector_outputs(flows, bundle.detector, run_id, IS_ATTACK))
+    return ThresholdSearch(scores, profile=benign_profile(scores))
+
+
 def run_autoencoder(
     flows: DataFrame, scaler: Scaler, workspace: Workspace, settings: Settings = Settings()
 ) -> tuple[Autoencoder, DataFrame]:

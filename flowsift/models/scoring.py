@@ -28,6 +28,9 @@ from flowsift.runtime.session import ship_package
 
 Model = TypeVar("Model")
 
+# Credits that cancel out leave less than this.
+_LEAST_CREDIT = 1e-12
+
 
 def apply_model(
     vectors: DataFrame,
@@ -163,6 +166,20 @@ def score_with_each(
     return scored.selectExpr(*vectors.columns[:-1], f"{array(verdicts)} AS verdicts")
 
 
+def explain(flows: DataFrame, detector: Detector, *keep: str) -> DataFrame:
+    """One row per flow and `feature`: its `scaled_value` and its parts in the two models' outputs.
+
+    A flow's `ae_part` values sum to its `ae_mse`, and its `forest_part` values to its `rf_proba` less
+    the forest's vote before any split.
+    """
+    vectors = detector.scaler.vectorize(flows, *keep)
+    parts = ["scaled_value", "ae_part", "forest_part"]
+    explained = apply_model(vectors, detector, _parts, ", ".join(f"{p} array<double>" for p in parts))
+    return explained.selectExpr("*", f"{strings(detector.scaler.features)} AS feature").selectExpr(
+        *vectors.columns[:-1], f"inline(arrays_zip(feature, {', '.join(parts)}))"
+    )
+
+
 def with_precision_level(alerts: DataFrame, calibration: Calibration) -> DataFrame:
     """Add the highest `level_percentile` that the score exceeds and its `expected_precision`."""
     percentile = precision = "double(NULL)"
@@ -192,6 +209,12 @@ def _detect(detector: Detector, rows: np.ndarray) -> list[np.ndarray]:
     return [detector.autoencoder.errors(rows), detector.forest.attack_probability(rows)]
 
 
+def _parts(detector: Detector, rows: np.ndarray) -> list[np.ndarray]:
+    credits = detector.forest.contributions(rows)
+    credits[np.abs(credits) < _LEAST_CREDIT] = 0
+    return [rows, detector.autoencoder.squared_errors(rows) / rows.shape[1], credits]
+
+
 def _run_bundles(bundles: list[Bundle], rows: np.ndarray) -> list[np.ndarray]:
     """The outputs of all three models per bundle; the bundles' inputs lie side by side in a row."""
     outputs = []

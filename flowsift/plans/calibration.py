@@ -9,6 +9,7 @@ from flowsift.functions.scores import detection_status
 from flowsift.jobs.detector import save_search
 from flowsift.jobs.workspace import Workspace
 from flowsift.operators import detection_reports, error_profiles
+from flowsift.operators.curves import curve_areas
 from flowsift.operators.thresholds import CANDIDATE, METRICS, ThresholdSearch
 from flowsift.plans.inputs import logged_scores
 from flowsift.runtime.frames import store
@@ -46,6 +47,11 @@ def ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def detector_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC area and average precision of each model and strategy, to see whether combining helps."""
+    return curve_areas(_search(spark, data_dir).all_scores, ["run_id", "scorer"])
+
+
 def score_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 10,000 random flows per run, for plotting one model's score against the other's."""
     return detection_reports.scatter_sample(_search(spark, data_dir).normalized, "score_id")

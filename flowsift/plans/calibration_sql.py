@@ -97,6 +97,25 @@ GROUP BY ALL"""
 ENSEMBLE_SCORES = f"""{_SEARCH}
 SELECT score_id, strategy, run_id, is_attack, a AS ae_score, score FROM ensemble"""
 
+DETECTOR_AUC = f"""{_SEARCH},
+ranked AS (
+    SELECT *,
+        (rank() OVER rising + count(*) OVER rising) / 2 AS mid_rank,
+        avg(is_attack::INT) OVER (PARTITION BY run_id, scorer ORDER BY score DESC) AS prec
+    FROM (
+        SELECT run_id, strategy AS scorer, is_attack, score FROM ensemble
+        UNION ALL
+        SELECT run_id, unnest(['ae_mse', 'rf_proba']), is_attack, unnest([ae_mse, rf_proba])
+        FROM used SEMI JOIN profile USING (run_id)
+    )
+    WINDOW rising AS (PARTITION BY run_id, scorer ORDER BY score)
+)
+SELECT run_id, scorer, count(*) FILTER (NOT is_attack) AS benign_rows,
+    count(*) FILTER (is_attack) AS attack_rows,
+    (avg(mid_rank) FILTER (is_attack) - (attack_rows + 1) / 2) / benign_rows AS roc_auc,
+    avg(prec) FILTER (is_attack) AS avg_precision
+FROM ranked GROUP BY run_id, scorer HAVING attack_rows > 0"""
+
 STRATEGY_THRESHOLDS = f"{_SEARCH} SELECT * FROM candidates"
 
 THRESHOLD_SWEEP = f"{_SEARCH} SELECT * EXCLUDE (turn) FROM sweep"

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from flowsift.errors import NoStrategyError
 from flowsift.functions.labels import IS_ATTACK
 from flowsift.functions.numbers import ratio
+from flowsift.jobs.detector import search_again
 from flowsift.jobs.workspace import Workspace
 from flowsift.models import scoring
 from flowsift.models.bundle import Bundle, Calibration
 from flowsift.operators import detection_reports
 from flowsift.operators.class_reports import classification_report
 from flowsift.operators.cleaning import with_feature_name
-from flowsift.operators.error_profiles import benign_profile
-from flowsift.operators.thresholds import CANDIDATE, ThresholdSearch
+from flowsift.operators.thresholds import CANDIDATE
 from flowsift.plans.inputs import Archive, bundle_groups, empty_without_data
 from flowsift.runtime.frames import broadcast_if_small, settle, stash, union_all
 from flowsift.runtime.reporting import log
@@ -54,10 +54,7 @@ def recalibrate_bundle(spark: SparkSession, data_dir: str, out_dir: str | None =
     If a strategy passes, the new calibration is saved beside a copy of the deployed one.
     """
     bundle = current_bundle(spark, data_dir).load()
-    flows = Archive(spark, data_dir, for_scoring=True).valid()
-    run_id = f"bigint({bundle.model_id}) AS run_id"
-    scores = stash(scoring.detector_outputs(flows, bundle.detector, run_id, IS_ATTACK))
-    search = ThresholdSearch(scores, profile=benign_profile(scores))
+    search = search_again(Archive(spark, data_dir, for_scoring=True).valid(), bundle)
     try:
         recalibrated = Calibration.from_search(search)
     except NoStrategyError as error:

@@ -137,6 +137,36 @@ FROM (
     FROM scored JOIN bundles USING (model_id) WHERE is_anomaly
 )"""
 
+ALERT_INCIDENTS = f"""{scored(LIVE)},
+alerts AS (
+    SELECT *, coalesce(started_at, sent_at) AS seen
+    FROM scored JOIN subjects USING (flow_id) WHERE is_anomaly
+),
+paused AS (
+    SELECT *, epoch_us(seen) - lag(epoch_us(seen)) OVER in_order > 30 * 60e6 AS starts FROM alerts
+    WINDOW in_order AS (PARTITION BY src_ip, attack_class ORDER BY seen)
+)
+SELECT min(flow_id) AS incident_id, src_ip, attack_class, min(seen) AS first_seen,
+    max(seen) AS last_seen, count(*) AS alerts, count(DISTINCT dst_ip) AS targets,
+    count(DISTINCT sensor_id) AS sensors, max(ensemble_score) AS max_score
+FROM (
+    SELECT *,
+        count(*) FILTER (starts) OVER (PARTITION BY src_ip, attack_class ORDER BY seen) AS burst
+    FROM paused
+) GROUP BY src_ip, attack_class, burst"""
+
+EXPLAIN_ALERTS = f"""{scored(LIVE)},
+credits AS (
+    SELECT flow_id, parent_feature AS feature, sum(share - parent_share) / (
+        SELECT count(DISTINCT tree_no) FROM nodes SEMI JOIN bundles USING (model_id)
+    ) AS credit
+    FROM walks JOIN nodes USING (model_id, tree_no, node_no) GROUP BY flow_id, parent_feature
+)
+SELECT flow_id, feature, reading AS scaled_value, misses[place] / len(misses) AS ae_part,
+    if(abs(credit) >= 1e-12, credit, 0) AS forest_part
+FROM readings JOIN rebuilt USING (flow_id) LEFT JOIN credits USING (flow_id, feature)
+WHERE flow_id IN (SELECT flow_id FROM scored WHERE is_anomaly)"""
+
 FLAG_ATTACKS = f"""{scored("FROM clean_flows WHERE route = 'attack'")}
 SELECT flow_id, family, ae_mse, rf_proba, ensemble_score, {FEATURE_COLUMNS}
 FROM scored JOIN subjects USING (flow_id) WHERE is_anomaly"""
