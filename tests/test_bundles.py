@@ -68,8 +68,8 @@ def test_unlabelled_captures_are_scored_and_misfiled_ones_are_marked(
         scoring.score_captures(spark, folder, workspace.root).collect()
     )
     assert (labelled.label, unlabelled.label) == ("Bot", None) and labelled[3:] == unlabelled[3:]
-    # Only the three mean inter-arrival times are spelled alike in both years.
-    assert (labelled.missing_features, misfiled.missing_features) == (0, 26 - 3)
+    # Only the duration and the three mean inter-arrival times are spelled alike in both years.
+    assert (labelled.missing_features, misfiled.missing_features) == (0, 26 - 4)
     (skipped,) = spark.read.json(workspace.statistics("skipped_files")).collect()
     (incomplete,) = spark.read.json(workspace.statistics("incomplete_files")).collect()
     assert (skipped.file_name, skipped.status) == ("semicolons.csv", "no_features")
@@ -190,7 +190,7 @@ def test_the_only_bundle_raises_all_its_alerts(spark, tiny_dir, tmp_path, worksp
         tiny_dir, tmp_path, model_bundles=read_table(tiny_dir, "model_bundles").slice(2)
     )
     scoring.rescore_and_merge_alerts(spark, folder, workspace.root)
-    stored = alerts.alert_table(workspace).read().toArrow()
+    stored = alerts.alert_table(workspace).read().drop("day").toArrow()
     assert stored["alert_state"].unique() == pa.array(["raised"])
     assert_same_rows(stored, run_sql(folder, RESCORE_AND_MERGE_ALERTS))
 

@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from flowsift.config import BalanceSettings, ForestSettings
@@ -11,7 +12,14 @@ from flowsift.plans.balancing_sql import CLASS_BALANCE_PLAN
 from flowsift.plans.calibration_sql import ENSEMBLE_SCORES
 from flowsift.plans.cleaning_sql import CLEAN_AND_ROUTE_FLOWS
 from flowsift.runtime.frames import local_frame
-from tests.support import assert_same_rows, physical_plan, reshuffled, run_sql, to_pandas
+from tests.support import (
+    assert_same_rows,
+    copy_tables,
+    physical_plan,
+    reshuffled,
+    run_sql,
+    to_pandas,
+)
 
 
 @pytest.fixture(scope="module")
@@ -115,3 +123,16 @@ def test_scatter_sample_carries_the_scores_of_its_rows(spark, odd_dir):
     np.testing.assert_allclose(both.ae_score_x, both.ae_score_y)
     for _, draws in sample.groupby("run_id").draw_no:
         assert sorted(draws) == list(range(1, len(draws) + 1))
+
+
+def test_scatter_sample_draws_ten_thousand_evenly_from_a_larger_run(spark, tiny_dir, tmp_path):
+    ids = np.arange(30_500)
+    scores = {"score_id": ids, "run_id": ids // 30_000, "ae_mse": ids / 7, "rf_proba": ids / 1e5}
+    log = pa.table(scores | {"label": ["Benign"] * len(ids)})
+    folder = copy_tables(tiny_dir, tmp_path, detector_scores=log)
+    sample = to_pandas(calibration.score_scatter_sample(spark, folder))
+    assert sample.score_id.is_unique and (sample.rf_proba == sample.score_id / 1e5).all()
+    draws = sample.groupby("run_id").draw_no.agg(sorted).to_dict()
+    assert draws == {0: list(range(1, 10_001)), 1: list(range(1, 501))}
+    tenths = np.bincount(sample.score_id[sample.run_id == 0] // 3000)
+    np.testing.assert_allclose(tenths, 1000, rtol=0.1)
