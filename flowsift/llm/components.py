@@ -44,4 +44,5 @@ def _contract(edges: DataFrame) -> DataFrame:
     siblings = edges.join(broadcast_if_small(lowest), "node").where("root != lowest")
     tied = siblings.select(F.col("root").alias("node"), "lowest").unionByName(lowest)
     parents = lowest.withColumnRenamed("lowest", "root")
-    return with_root(tied, parents, "lowest", "below").selectExpr("node", "below AS root").distinct()
+    moved = with_root(tied, parents, "lowest", "below")
+    return moved.selectExpr("node", "below AS root").distinct()

@@ -70,7 +70,8 @@ def _block(body: Column, place: Column, block_bytes: int) -> Column:
 def _blocks(block_bytes: int) -> Column:
     """The blocks of `body`; an empty text has one empty block."""
     last = F.greatest(F.ceil(F.length("body") / block_bytes) - 1, F.lit(0)).cast("int")
-    return F.transform(F.sequence(F.lit(0), last), lambda no: _block(F.col("body"), no, block_bytes))
+    places = F.sequence(F.lit(0), last)
+    return F.transform(places, lambda place: _block(F.col("body"), place, block_bytes))
 
 
 def _hot_places(outlines: DataFrame, block_bytes: int) -> DataFrame:

@@ -26,7 +26,7 @@ _WINDOW = 2**21
 
 
 class NGrams(NamedTuple):
-    """Text `i` has the n-grams `distinct[codes[offsets[i]:offsets[i + 1]]]`, rows of code points."""
+    """Text `i` has `distinct[codes[offsets[i]:offsets[i + 1]]]`, rows of code points."""
 
     distinct: np.ndarray
     codes: np.ndarray
@@ -60,7 +60,7 @@ class _HashArray:
 
 @dataclass(frozen=True)
 class KneserNey:
-    """For each order from 1: the n-grams' discounted shares and their contexts' left-over shares."""
+    """Per order from 1: the n-grams' discounted shares and their contexts' left-over shares."""
 
     orders: tuple[tuple[_HashArray, _HashArray], ...]
 
@@ -78,7 +78,8 @@ class KneserNey:
             shares = (counts - discount) / totals[context_of]
             left_over = discount * np.bincount(context_of) / totals
             by_key = np.argsort(keys)
-            orders.append((_HashArray(keys[by_key], shares[by_key]), _HashArray(contexts, left_over)))
+            seen = _HashArray(keys[by_key], shares[by_key])
+            orders.append((seen, _HashArray(contexts, left_over)))
             # A shorter n-gram counts the different characters that precede it.
             _, first, counts = np.unique(_hash(grams[:, 1:]), return_index=True, return_counts=True)
             grams = grams[first, 1:]

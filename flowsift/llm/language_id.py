@@ -93,7 +93,7 @@ class LanguageIdentifier:
 def fit_language_identifier(
     docs: DataFrame, settings: LanguageIdSettings = LanguageIdSettings()
 ) -> LanguageIdentifier:
-    """Learn from the whole `text` of every row that has a `lang` and a letter; nothing else is read.
+    """Learn from the whole `text` of every row that has a `lang` and a letter.
 
     Repeated rows count as often as they occur. Without such rows the identifier knows no language,
     and without calibration texts it rejects no text that has a letter.
@@ -119,7 +119,8 @@ def fit_language_identifier(
         for language in languages:
             own = kept.filter(pc.field("lang") == language)
             grams = ragged.flat_bytes(own["gram"].combine_chunks())[0].view("<u4")
-            models.append(KneserNey.estimate(grams.reshape(-1, settings.order), own[count].to_numpy()))
+            grams = grams.reshape(-1, settings.order)
+            models.append(KneserNey.estimate(grams, own[count].to_numpy()))
         return LanguageIdentifier(settings.order, languages, tuple(models), np.zeros(len(models)))
 
     trial = _calibrated(estimate("in_trial"), examples.where("held_back"), settings)
@@ -133,20 +134,21 @@ def language_verdict(spark: SparkSession, identifier: LanguageIdentifier) -> Col
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
-    """`doc_id`, `lang_pred`, `score`, `cross_entropy` and `rejected` of every row, without a shuffle.
+    """`doc_id`, `lang_pred`, `score`, `cross_entropy` and `rejected` of every row; no shuffle.
 
     `lang_pred` is the best known language, on a tie the first in the alphabet, and `score` its
     probability among the known ones. `rejected` says that even this language fits too badly.
 
-    A text that is null or has no letter is `und` with score 0, and rejected. If no language is known,
-    all others are `und` too, but not rejected. Ids may be null or repeat; other columns are ignored.
+    A text that is null or has no letter is `und` with score 0, and rejected. If no language is
+    known, all others are `und` too, but not rejected. Ids may be null or repeat; other columns are
+    ignored.
     """
     verdict = language_verdict(docs.sparkSession, identifier).alias("verdict")
     return docs.select("doc_id", verdict).select("doc_id", "verdict.*")
 
 
 def _count_ngrams(examples: DataFrame, order: int) -> DataFrame:
-    """Per `lang` and `gram`: its count `everywhere`, and `in_trial`, without the held-back texts."""
+    """Per `lang` and `gram`: its count `everywhere`, and `in_trial` without held-back texts."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         for batch in slices(batches):
@@ -177,7 +179,7 @@ def _count_ngrams(examples: DataFrame, order: int) -> DataFrame:
 def _calibrated(
     trial: LanguageIdentifier, held_back: DataFrame, settings: LanguageIdSettings
 ) -> LanguageIdentifier:
-    """Set the usual bits, the margin and the temperature from a histogram of all held-back texts."""
+    """Set usual bits, margin and temperature from a histogram of all held-back texts."""
     shared = held_back.sparkSession.sparkContext.broadcast(trial)
     cell = ["language", "log_length", "step"]
     losses = [f"loss_{no}" for no in range(len(_TEMPERATURES))]
@@ -193,7 +195,7 @@ def _calibrated(
             errors = [(1 - _posteriors(totals, heat)[rows, truth]) ** 2 for heat in _TEMPERATURES]
             yield pa.record_batch([*cells, *errors], [*cell, *losses])
 
-    schema = ", ".join([*(f"{name} bigint" for name in cell), *(f"{name} double" for name in losses)])
+    schema = ", ".join([f"{key} bigint" for key in cell] + [f"{name} double" for name in losses])
     totals = [F.count("*").alias("texts"), *(F.sum(name).alias(name) for name in losses)]
     histogram = held_back.mapInArrow(measure, schema).groupBy(*cell).agg(*totals)
     cells = collect_bounded(histogram, _MAX_CALIBRATION_CELLS, "calibration cells").to_pandas()
@@ -205,7 +207,8 @@ def _calibrated(
     for language, own in cells.groupby("language"):
         usual[language] = _quantile(own.bits, own.texts, 0.5)
     excess = _excess(cells.bits, usual[cells.language], 2.0**cells.log_length)
-    margin = max(settings.least_margin, _quantile(excess, cells.texts, 1 - settings.false_rejections))
+    tolerated = _quantile(excess, cells.texts, 1 - settings.false_rejections)
+    margin = max(tolerated, settings.least_margin)
     temperature = _TEMPERATURES[cells[losses].sum().round(9).argmin()]
     return replace(trial, usual_bits=usual, margin=margin, temperature=temperature)
 

@@ -28,8 +28,8 @@ class Rulebook(NamedTuple):
     cues: tuple[str, ...]
 
 
-# A document falls in the first of these that one of its licences has. Reserved rights come after the
-# grants because many notices reserve all rights and then go on to grant some.
+# A document falls in the first of these that one of its licences has. Reserved rights come after
+# the grants because many notices reserve all rights and then go on to grant some.
 CATEGORIES = (
     "non-commercial",
     "no-derivatives",
@@ -61,7 +61,7 @@ SENTENCES = {
     "MIT_GRANT": "permission is hereby granted free of charge to any person obtaining a copy",
     "MIT_NOTICE": "the above copyright notice and this permission notice shall be included",
     "ISC_NAMED": f"{_GRANT}isc",
-    "ISC_GRANT": "permission to use copy modify and (?:or )?distribute this software for any purpose",
+    "ISC_GRANT": "permission to use copy modify and (?:or )?distribute this software for any",
     "BSD_NAMED": f"{_GRANT}(?:[23] clause )?bsd",
     "BSD_2_CLAUSES": "(?:(?<=bsd )2 clause|(?<=2 clause )bsd)",
     "BSD_3_CLAUSES": "(?:(?<=bsd )3 clause|(?<=3 clause )bsd)",
@@ -106,7 +106,8 @@ def _commons_rules(name: str, category: str, sentences: str) -> list[Rule]:
     return [*versioned, Rule(name, category, sentences)]
 
 
-# Names are SPDX identifiers where a notice is specific enough. Longer rules come before their parts.
+# Names are SPDX identifiers where a notice is specific enough. Longer rules come before their
+# parts.
 RULES = (
     *_commons_rules("CC-BY-NC-SA", "non-commercial", "CC_BY CC_NC CC_SA"),
     *_commons_rules("CC-BY-NC-ND", "non-commercial", "CC_BY CC_NC CC_ND"),

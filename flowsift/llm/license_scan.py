@@ -34,7 +34,7 @@ def scan_licenses(docs: DataFrame, rulebook: Rulebook = COMMON_LICENSES) -> Data
     """
     text = F.col("text")
     sentences = F.filter(F.split(text, _SENTENCE_END), lambda raw: _has_cue(raw, rulebook))
-    normalised = F.transform(sentences, _normalised)
+    normalised = F.when(_has_cue(text, rulebook), F.transform(sentences, _normalised))
     no_sentences = F.array().cast("array<string>")
     identifiers = F.transform("sentences", lambda sentence: _identifiers(sentence, rulebook))
     unknown = F.filter(
@@ -43,7 +43,7 @@ def scan_licenses(docs: DataFrame, rulebook: Rulebook = COMMON_LICENSES) -> Data
     )
     recognised = (
         docs.select("doc_id", F.lower(text_of()).alias("text"))
-        .withColumn("sentences", F.when(_has_cue(text, rulebook), normalised).otherwise(no_sentences))
+        .withColumn("sentences", normalised.otherwise(no_sentences))
         .withColumn("ids", identifiers)
         .withColumns({"sentence_ids": F.flatten("ids"), "unknown_sentences": F.size(unknown)})
         .withColumn("found", _apply_rules(F.col("sentence_ids"), rulebook))

@@ -1,9 +1,9 @@
 """Scoring documents with a neural language model over a vocabulary of any size.
 
 A word's probability is that of its class after the preceding classes, from a log-bilinear network,
-times its share of the class, from counts over the whole training corpus. The most frequent words are
-classes of their own, and all others are classed by their endings. The network therefore has a fixed
-size, while the counts stay in a table that grows with the corpus.
+times its share of the class, from counts over the whole training corpus. The most frequent words
+are classes of their own, and all others are classed by their endings. The network therefore has a
+fixed size, while the counts stay in a table that grows with the corpus.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text.
 """
@@ -108,9 +108,10 @@ def fit_language_model(
         tokens[no], distinct[no] = class_tokens, class_words
     totals = tokens + distinct + (np.arange(len(classes)) >= len(classes.frequent))
 
-    shards = -(-int(tokens.sum()) // settings.shard_tokens)
+    train_tokens = int(tokens.sum())
+    shards = -(-train_tokens // settings.shard_tokens)
     network = _train(corpus, classes, totals / totals.sum(), shards, settings)
-    return LanguageModel(vocabulary, int(tokens.sum()), int(distinct.sum()), classes, totals, network)
+    return LanguageModel(vocabulary, train_tokens, int(distinct.sum()), classes, totals, network)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, head_bytes: int = HEAD_BYTES) -> DataFrame:

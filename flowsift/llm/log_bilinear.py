@@ -116,7 +116,7 @@ class LogBilinear:
         )
 
     def _parts(self) -> list[np.ndarray]:
-        """Views of the input embeddings, the context matrices, the output embeddings, the biases."""
+        """Views of the input embeddings, context matrices, output embeddings and biases."""
         matrices = self.weights[: -self.symbols].reshape(-1, self.dimensions)
         bounds = [self.symbols + 1, -self.symbols]
         return [*np.split(matrices, bounds), self.weights[-self.symbols :]]

@@ -68,7 +68,8 @@ def find_near_copies(
 
     Words lie between ASCII white space, with A to Z in lower case. A link needs a Jaccard
     similarity of at least the set percentage, and is always confirmed on the full sets. Returns one
-    row per document: `doc_id`, `n_shingles`, `component_id` (the smallest id it reaches) and `kept`.
+    row per document: `doc_id`, `n_shingles`, `component_id` (the smallest id it reaches) and
+    `kept`.
 
     A text with too few words for a shingle is one shingle. Null, empty and blank texts have none
     and are linked with nothing. Rows without an id are left out and rows that share one count once;
@@ -97,7 +98,8 @@ def find_near_copies(
     result = sketches.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     for roots in (copies, families, merged):
         result = with_root(result, roots, "component_id", "component_id")
-    return result.selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept")
+    kept = F.expr("doc_id = component_id AS kept")
+    return result.select("doc_id", "n_shingles", "component_id", kept)
 
 
 def _sketch(

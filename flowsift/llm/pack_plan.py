@@ -1,7 +1,7 @@
 """Shortest-pack-first packing of a length histogram (Krell et al., 2021).
 
-Packs with the same contents are one pattern with a count, so the plan's size depends on the capacity
-of a pack and not on the number of pieces.
+Packs with the same contents are one pattern with a count, so the plan's size depends on the
+capacity of a pack and not on the number of pieces.
 """
 
 from __future__ import annotations

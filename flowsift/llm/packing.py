@@ -73,24 +73,27 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     null or not between 1 and `capacity` is an error.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    keyed = pieces.select("length", salt("doc_id", "start").alias("salt"), F.struct("*").alias("it"))
-    keyed = stash(keyed)
+    whole = F.struct("*").alias("piece")
+    keyed = stash(pieces.select("length", salt("doc_id", "start").alias("salt"), whole))
     counts = keyed.groupBy("length", "salt").count()
     usable = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(keyed.groupBy(usable).count().collect())
     if None in histogram:
         raise SettingsError(f"Every piece needs a length between 1 and {capacity}.")
 
-    # Ranks are counted per salt and then shifted, so that a common length is not sorted in one task.
+    # Ranks are counted per salt and then shifted, so that a common length is not sorted in one
+    # task.
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
     shifts = counts.select("length", "salt", (so_far - F.col("count")).alias("shift"))
-    within = Window.partitionBy("length", "salt").orderBy("it.doc_id", "it.start")
+    within = Window.partitionBy("length", "salt").orderBy("piece.doc_id", "piece.start")
     ranked = keyed.join(shifts, ["length", "salt"]).withColumn(
         "rank", F.col("shift") + F.row_number().over(within) - 1
     )
     runs = np.fromiter(runs_of(plan_patterns(histogram, capacity)), (np.int64, len(Run._fields)))
     slots = _slots(pieces.sparkSession.createDataFrame(pa.table(list(runs.T), Run._fields)))
-    return ranked.join(slots.hint("merge"), ["length", "rank"]).select("it.*", "sequence_id", "offset")
+    # The slots stem from a few literal rows, so the optimizer would think them fit to broadcast.
+    placed = ranked.join(slots.hint("merge"), ["length", "rank"])
+    return placed.select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:

@@ -39,8 +39,8 @@ def split_pretokens(
 
     def pretokens(text: str, is_disputed: bool) -> list[str]:
         if any(mark in text for mark in special):
-            parts = regex.split(f"({marks})", text)
-            cut = ([part] if no % 2 else pretokens(part, is_disputed) for no, part in enumerate(parts))
+            parts = enumerate(regex.split(f"({marks})", text))
+            cut = ([part] if no % 2 else pretokens(part, is_disputed) for no, part in parts)
             return [pretoken for some in cut for pretoken in some]
         if is_disputed:
             return [pretoken for pretoken, _ in by_library(text)]

@@ -1,7 +1,8 @@
 """A quality classifier: logistic regression on hashed word n-grams, trained by FTRL-Proximal.
 
-Each word is read twice: in lower case, and as its shape, which tells case, digits, signs and whether
-it repeats what came before. Shapes carry over to words and languages that no label has covered.
+Each word is read twice: in lower case, and as its shape, which tells case, digits, signs and
+whether it repeats what came before. Shapes carry over to words and languages that no label has
+covered.
 
 Training follows the regularised leader (McMahan et al., 2013) on shards of the labelled documents
 side by side. The loss is convex, so the mean of the shards' weights is the model.
@@ -73,7 +74,8 @@ class QualityModel:
     def scores(self, values: pa.Array) -> pa.Array:
         """For each text, the probability of label 1."""
         rows = hashed_ngrams(values, self.settings)
-        return pa.array(_sigmoid(ragged.sums(self.weights[rows.indices] * rows.values, rows.offsets)))
+        products = ragged.sums(self.weights[rows.indices] * rows.values, rows.offsets)
+        return pa.array(_sigmoid(products))
 
 
 def fit_quality_model(
@@ -95,8 +97,9 @@ def fit_quality_model(
     def featurise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             indices, values, offsets = hashed_ngrams(batch["text"], settings)
+            batch = batch.drop_columns("text")
             batch = batch.append_column("indices", ragged.list_array(indices, offsets))
-            yield batch.append_column("values", ragged.list_array(values, offsets)).drop_columns("text")
+            yield batch.append_column("values", ragged.list_array(values, offsets))
 
     def train(examples: pa.Table) -> pa.Table:
         examples = examples.sort_by("doc_id")
@@ -134,8 +137,8 @@ def quality_score(spark: SparkSession, model: QualityModel) -> Column:
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """`doc_id`, `score` and `predicted` (1 from the threshold up) of every row, without a shuffle.
 
-    Null, empty and blank texts all get the score of a text without words. Ids may be null or repeat,
-    and other columns are ignored.
+    Null, empty and blank texts all get the score of a text without words. Ids may be null or
+    repeat, and other columns are ignored.
     """
     scored = docs.select("doc_id", quality_score(docs.sparkSession, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -144,8 +147,8 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
 def hashed_ngrams(values: pa.Array, settings: QualitySettings) -> SparseRows:
     """The features of texts: a constant, a length band, and n-grams of words and of shapes.
 
-    An n-gram's value is the square root of its share of the words, so that each kind of n-gram makes
-    a vector of length 1 however long the text is.
+    An n-gram's value is the square root of its share of the words, so that each kind of n-gram
+    makes a vector of length 1 however long the text is.
     """
     units = words(values)
     spellings, offsets = units.vocabulary.cast(pa.string()), units.offsets

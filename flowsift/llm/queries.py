@@ -119,7 +119,7 @@ def packed_sequences(
 
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """`packed_sequences` for any documents. Checksums replace the ids before anything is shuffled."""
+    """`packed_sequences` for any documents. Checksums replace the ids before any shuffle."""
     tokenizer = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
     pieces = cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_ID).select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens"

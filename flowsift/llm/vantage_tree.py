@@ -127,7 +127,7 @@ class Nearest:
             self._merge(asking[i[start : start + step]], rows[j[start : start + step]])
 
     def _merge(self, asking: np.ndarray, rows: np.ndarray) -> None:
-        """Score pairs one by one, which unlike a matrix product gives copies the very same score."""
+        """Score pairs one by one, which unlike a matrix product gives copies equal scores."""
         queries, points, k = self._queries, self._points, self._k
         dots = (queries.values[asking] * points.values[rows]).sum(axis=1)
         cosines = dots / (queries.norms[asking] * points.norms[rows])

@@ -29,16 +29,16 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own columns.
-CLASHING = (
-    "block", "body", "bucket", "count", "first_id", "held_back", "ids", "it", "keep_id", "kept",
-    "label", "length", "name", "node", "offset", "rank", "root", "row", "salt", "score", "shard",
-    "start", "unit", "verdict",
-)
+CLASHING = """
+    block body bucket count first_id held_back ids keep_id kept label length name node offset piece
+    rank root row salt score shard start unit verdict
+""".split()
 
 
 def documents(spark, texts, partitions=3):
     """Ids from 0 in the order of the texts, which are spread over several partitions."""
-    return local_frame(spark, enumerate(texts), "doc_id bigint, text string").repartition(partitions)
+    docs = local_frame(spark, enumerate(texts), "doc_id bigint, text string")
+    return docs.repartition(partitions)
 
 
 def with_clashing_columns(frame):

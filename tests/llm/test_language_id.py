@@ -62,7 +62,8 @@ def test_the_whole_of_a_long_text_counts(spark, data_dir, identifier):
 def test_ties_nulls_and_missing_training_texts(spark):
     rows = [("abc abd", "b"), ("abc abd", "a"), ("xyz", None), (None, "c"), ("12", "d")]
     training = local_frame(spark, rows, "text string, lang string")
-    (tied,) = identify_languages(documents(spark, ["abc"]), fit_language_identifier(training)).collect()
+    twins = fit_language_identifier(training)
+    (tied,) = identify_languages(documents(spark, ["abc"]), twins).collect()
     assert (tied.lang_pred, tied.score) == ("a", 0.5)
     ignorant = fit_language_identifier(training.limit(0))
     (unknown,) = identify_languages(documents(spark, ["abc"]), ignorant).collect()

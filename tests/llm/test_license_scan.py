@@ -52,7 +52,7 @@ def test_notices_are_named(spark):
 
 def test_the_strictest_grant_decides_the_category(spark):
     texts = [
-        "Released under the MIT License. Licensed under CC BY-NC 4.0. Released under the MIT License.",
+        "Released under the MIT License. Licensed under CC BY-NC 4.0. Released under MIT.",
         BSD,
         "All rights reserved.",
         "Use of this text needs a licence from us. It rains.",
@@ -60,7 +60,7 @@ def test_the_strictest_grant_decides_the_category(spark):
     result = by_id(scan_licenses(documents(spark, texts)))
     categories = [result[no]["category"] for no in range(4)]
     assert categories == ["non-commercial", "permissive", "proprietary", "unknown"]
-    assert (result[0]["license"], result[0]["licenses"]) == ("CC-BY-NC-4.0", ["CC-BY-NC-4.0", "MIT"])
+    assert result[0]["licenses"] == [result[0]["license"], "MIT"] == ["CC-BY-NC-4.0", "MIT"]
     assert (result[3]["license"], result[3]["unknown_sentences"]) == (None, 1)
 
 

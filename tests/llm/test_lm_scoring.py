@@ -65,8 +65,8 @@ def test_training_learns_word_order_alike_under_any_partitioning(spark):
     settings = replace(SMALL, learning_rate=0.05)
     one, other = (fit_language_model(documents(spark, texts, n), settings) for n in (1, 7))
     np.testing.assert_allclose(one.network.weights, other.network.weights, atol=1e-4)
-    trials = documents(spark, ["one two three four five six " * 9, "six one five two four three " * 9])
-    in_order, shuffled = column(score_texts(trials, one), "perplexity")
+    trials = ["one two three four five six " * 9, "six one five two four three " * 9]
+    in_order, shuffled = column(score_texts(documents(spark, trials), one), "perplexity")
     assert in_order < 2 < 6 < shuffled
 
 
@@ -98,6 +98,7 @@ def test_gradient_is_that_of_the_noise_contrastive_loss(network):
         noise = np.take_along_axis(odds, np.repeat(drawn, 2, axis=0), axis=1)
         return np.logaddexp(0, -odds[np.arange(4), targets]).sum() + np.logaddexp(0, noise).sum()
 
-    nudges = 1e-6 * np.eye(len(network.weights))
-    slopes = [(loss(network.weights + nudge) - loss(network.weights - nudge)) / 2e-6 for nudge in nudges]
-    np.testing.assert_allclose(network.gradient(contexts, targets, drawn, log_noise), slopes, atol=1e-4)
+    at, nudges = network.weights, 1e-6 * np.eye(len(network.weights))
+    slopes = [(loss(at + nudge) - loss(at - nudge)) / 2e-6 for nudge in nudges]
+    gradient = network.gradient(contexts, targets, drawn, log_noise)
+    np.testing.assert_allclose(gradient, slopes, atol=1e-4)

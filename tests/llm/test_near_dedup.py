@@ -83,7 +83,8 @@ def test_a_large_family_takes_linear_work_in_bounded_tiles(spark, monkeypatch):
     settings, seats = NearDuplicateSettings(block_shingles=25_600), []
     for size in (1000, 4000):
         texts = [edited(prose(1, 200), seed, 1) for seed in range(size)]
-        assert set(column(find_near_copies(documents(spark, texts), settings), "component_id")) == {0}
+        found = find_near_copies(documents(spark, texts), settings)
+        assert set(column(found, "component_id")) == {0}
         assert max(tiles) < 160
         seats.append(sum(tiles))
         tiles.clear()
@@ -94,7 +95,8 @@ def test_a_large_family_takes_linear_work_in_bounded_tiles(spark, monkeypatch):
 def test_sketches_fill_and_estimate_similarity_tightly(size):
     items = np.random.default_rng(0).integers(2**63, size=(200, size * 4 // 3), dtype=np.uint64)
     offsets = ragged.offsets_of([size] * 200)
-    one, other = (fast_sketches(s.ravel(), offsets, 128) for s in (items[:, :size], items[:, -size:]))
+    overlapping = items[:, :size], items[:, -size:]
+    one, other = (fast_sketches(sets.ravel(), offsets, 128) for sets in overlapping)
     assert one.max() < np.iinfo(np.uint64).max
     estimates = (one == other).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.01)
@@ -105,4 +107,5 @@ def test_components_of_a_long_chain_and_a_hub(spark, nothing_is_small):
     chain = random.Random(0).sample(range(1, 200), 199)
     links = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(1000, 3000)), (7, 7)]
     roots = dict(connected_components(local_frame(spark, links, "a bigint, b bigint")).collect())
-    assert roots == dict.fromkeys(range(2, 200), 1) | dict.fromkeys([*range(1001, 3000), 5000], 1000)
+    around_hub = dict.fromkeys([*range(1001, 3000), 5000], 1000)
+    assert roots == dict.fromkeys(range(2, 200), 1) | around_hub

@@ -1,5 +1,7 @@
 """The rules for odd rows that all operators on documents share."""
 
+from collections import Counter
+
 import pytest
 
 from flowsift.llm import queries
@@ -27,7 +29,12 @@ ROWS = [
     (2**62, prose(1, 50), "a", "web", 0),
     (100, prose(1, 50), "a", "web", 0),
 ]
-EXTRA_ROWS = [ROWS[-1], (100, "zzz", None, None, None), (None, "no id", "a", None, None), (None,) * 5]
+EXTRA_ROWS = [
+    ROWS[-1],
+    (100, "zzz", None, None, None),
+    (None, "no id", "a", None, None),
+    (None, None, None, None, None),
+]
 
 
 def write_corpus(spark, folder, docs):
@@ -43,7 +50,8 @@ def folders(spark, tmp_path_factory):
     messy = with_clashing_columns(local_frame(spark, ROWS + EXTRA_ROWS, DOCUMENTS).coalesce(2))
     tables = {"plain": plain, "messy": messy, "empty": plain.limit(0)}
     return {
-        name: write_corpus(spark, tmp_path_factory.mktemp(name), docs) for name, docs in tables.items()
+        name: write_corpus(spark, tmp_path_factory.mktemp(name), docs)
+        for name, docs in tables.items()
     }
 
 
@@ -57,7 +65,7 @@ def test_null_ids_repeated_ids_and_other_columns_change_nothing(spark, folders,
 @pytest.mark.parametrize("query", BY_ROW)
 def test_every_row_gets_a_result_whatever_its_id(spark, folders, query):
     rows = query(spark, folders["messy"]).collect()
-    assert sorted(str(row.doc_id) for row in rows) == sorted(str(row[0]) for row in ROWS + EXTRA_ROWS)
+    assert Counter(row.doc_id for row in rows) == Counter(row[0] for row in ROWS + EXTRA_ROWS)
 
 
 @pytest.mark.parametrize("query", BY_ID + BY_ROW)

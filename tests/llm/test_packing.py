@@ -27,7 +27,8 @@ def assert_gapless(pieces, group, position):
 
 
 def test_query_places_every_id_once_with_little_padding(spark, data_dir):
-    ids, pieces = by_library(sample_texts(data_dir)), to_pandas(queries.packed_sequences(spark, data_dir))
+    ids = by_library(sample_texts(data_dir))
+    pieces = to_pandas(queries.packed_sequences(spark, data_dir))
     for piece in pieces.itertuples():
         own = ids[piece.doc_id]
         assert piece.ids_crc32 == zlib.crc32(own[piece.start : piece.start + piece.length])
@@ -44,7 +45,7 @@ def test_query_places_every_id_once_with_little_padding(spark, data_dir):
 def test_sequences_give_back_odd_and_long_texts(spark, name):
     texts = [*ODD_TEXTS, prose(1, 30_000), " a" * 99, " a" * 100]
     packed = pack_pieces(cut_pieces(documents(spark, texts), tokenizer_path(name), 100, 2), 100)
-    sequences = {row.sequence_id: row for row in assemble_sequences(packed, 100, pad_id=7).collect()}
+    sequences = {row.sequence_id: row for row in assemble_sequences(packed, 100).collect()}
     rebuilt = [b""] * len(texts)
     for piece in packed.orderBy("start").collect():
         held = sequences[piece.sequence_id].token_ids

@@ -36,7 +36,8 @@ def test_held_out_labels_are_not_learned_from(spark, tiny_dir, tmp_path):
     flipped = F.when(fold(5) == 0, 1 - F.col("quality")).otherwise(F.col("quality"))
     labels = queries.read_corpus(spark, tiny_dir, "labels").withColumn("quality", flipped)
     labels.write.parquet(f"{tmp_path}/labels.parquet")
-    queries.read_corpus(spark, tiny_dir).repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = queries.read_corpus(spark, tiny_dir)
+    docs.repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
     one, other = (queries.learn_quality(spark, str(folder)) for folder in (tmp_path, tiny_dir))
     np.testing.assert_allclose(one.weights, other.weights)
 
@@ -75,7 +76,7 @@ def test_updates_are_those_of_ftrl_proximal():
 
     def weight(no):
         pace = (settings.beta + math.sqrt(n[no])) / settings.alpha + settings.l2
-        return 0.0 if abs(z[no]) <= settings.l1 else (math.copysign(settings.l1, z[no]) - z[no]) / pace
+        return -math.copysign(max(abs(z[no]) - settings.l1, 0), z[no]) / pace
 
     for at in np.random.default_rng(settings.seed).permutation(40):
         miss = 1 / (1 + math.exp(-sum(weight(no) * x for no, x in rows[at].items()))) - labels[at]

@@ -3,7 +3,15 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from flowsift.llm import queries
 from flowsift.llm.token_counts import count_tokens
-from tests.llm.support import ODD_TEXTS, by_id, column, documents, prose, sample_texts, tokenizer_path
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    column,
+    documents,
+    prose,
+    sample_texts,
+    tokenizer_path,
+)
 
 
 def by_library(texts, path):
