@@ -2,8 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `docs` is all that the stage before it kept and
 `sf_dir` is the folder of the corpus tables. All but the last return rows of `docs` unchanged, with
-whatever columns they have. Odd rows follow the rules in `flowsift.llm.documents`, and an empty table
-passes through every stage.
+whatever columns they have. Odd rows follow the rules in `flowsift.llm.documents`, and an empty
+table passes through every stage.
 """
 
 from __future__ import annotations
