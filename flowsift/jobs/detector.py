@@ -53,7 +53,7 @@ def run_detector(
     """
     run, search = fit_detector(flows, features, workspace, settings)
     if run.calibration is None:
-        verdicts = run.scores.limit(0).selectExpr("*", "0D AS ensemble_score", "false AS is_anomaly")
+        verdicts = run.scores.limit(0).selectExpr("*", "0D ensemble_score", "false is_anomaly")
     else:
         verdicts = scoring.decide(run.scores, run.calibration)
     total = run.scores.count()

@@ -75,8 +75,8 @@ class Course:
 def worker_count(train_rows: int, settings: NetworkSettings) -> int:
     """How many learners train side by side.
 
-    Every added learner takes steps away from the others. By default their number grows as the square
-    root of the batches, so that more rows bring both more learners and more steps for each.
+    Every added learner takes steps away from the others. By default their number grows as the
+    square root of the batches, so that more rows bring both more learners and more steps for each.
     """
     batches = train_rows // settings.batch_size
     wanted = settings.workers or min(math.isqrt(batches) // 2, _MAX_WORKERS)

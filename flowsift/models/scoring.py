@@ -169,12 +169,13 @@ def score_with_each(
 def explain(flows: DataFrame, detector: Detector, *keep: str) -> DataFrame:
     """One row per flow and `feature`: its `scaled_value` and its parts in the two models' outputs.
 
-    A flow's `ae_part` values sum to its `ae_mse`, and its `forest_part` values to its `rf_proba` less
-    the forest's vote before any split.
+    A flow's `ae_part` values sum to its `ae_mse`, and its `forest_part` values to its `rf_proba`
+    less the forest's vote before any split.
     """
     vectors = detector.scaler.vectorize(flows, *keep)
     parts = ["scaled_value", "ae_part", "forest_part"]
-    explained = apply_model(vectors, detector, _parts, ", ".join(f"{p} array<double>" for p in parts))
+    outputs = ", ".join(f"{part} array<double>" for part in parts)
+    explained = apply_model(vectors, detector, _parts, outputs)
     return explained.selectExpr("*", f"{strings(detector.scaler.features)} AS feature").selectExpr(
         *vectors.columns[:-1], f"inline(arrays_zip(feature, {', '.join(parts)}))"
     )

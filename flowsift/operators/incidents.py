@@ -1,8 +1,9 @@
 """Merging alerts into incidents: bursts of one attack class from one host.
 
-A session window would sort all alerts of a host in one task, and a gateway may raise a third of them.
-Time is therefore cut into slots as long as the gap. The alerts of a slot always belong together, so
-only the slots' first and last times are put in order, and a year has no more than 17,568 half hours.
+A session window would sort all alerts of a host in one task, and a gateway may raise a third of
+them. Time is therefore cut into slots as long as the gap. The alerts of a slot always belong
+together, so only the slots' first and last times are put in order, and a year has no more than
+17,568 half hours.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from flowsift.runtime.frames import broadcast_if_small, settle
 def merge_into_incidents(alerts: DataFrame, gap: timedelta) -> DataFrame:
     """One row per incident; a new one starts after a pause of more than `gap`.
 
-    `alerts` should be stored, with a unique `flow_id`, `src_ip` (null counts as one host), `dst_ip`,
-    `sensor_id`, `seen_at`, `attack_class` and `ensemble_score`.
+    `alerts` should be stored, with a unique `flow_id`, `src_ip` (null counts as one host),
+    `dst_ip`, `sensor_id`, `seen_at`, `attack_class` and `ensemble_score`.
     """
     micros = gap // timedelta(microseconds=1)
     if micros < 0:

@@ -66,7 +66,7 @@ class ThresholdSearch:
 
     @cached_property
     def all_scores(self) -> DataFrame:
-        """One row per flow and `scorer`, which is a strategy or one model alone, with its `score`."""
+        """One row per flow and `scorer`, a strategy or one model alone, with its `score`."""
         formulas = {strategy.name: strategy.score() for strategy in self.strategies}
         formulas |= {output: output for output in ("ae_mse", "rf_proba")}
         scorers = array(f"struct({string(n)} AS scorer, {f} AS score)" for n, f in formulas.items())

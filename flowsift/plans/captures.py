@@ -45,7 +45,7 @@ def parse_captures(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     columns = ["file_id", "line_no", "dataset_year", *captures.features, "label"]
     lines = stash(captures.typed_lines().selectExpr(*columns, "defect"))
     skipped = lines.where("defect IS NOT NULL").groupBy("file_id", "defect").count()
-    report_findings("Kinds of skipped lines by file", skipped, workspace.statistics("skipped_lines"))
+    report_findings("Counts of skipped lines", skipped, workspace.statistics("skipped_lines"))
     return lines.where("defect IS NULL").drop("defect")
 
 

@@ -17,7 +17,9 @@ log = logging.getLogger("flowsift")
 _PREVIEW_ROWS = 20
 
 
-def report_findings(title: str, findings: DataFrame, path: str, level: int = logging.WARNING) -> int:
+def report_findings(
+    title: str, findings: DataFrame, path: str, level: int = logging.WARNING
+) -> int:
     """Store all findings as JSON lines in place of earlier ones, and return their number.
 
     If there are any, the log gets that number, the path and a preview.

@@ -20,9 +20,10 @@ _VERSIONS = 3
 class KeyedTable:
     """A table with one row per key, for one writer at a time and any number of readers.
 
-    Parquet cannot change a row, so an upsert writes a new version of each partition that it touches,
-    once, beside the current one. It then replaces `current.json`, which names the version of every
-    partition, in one step. Readers see the table as it was before or after, whenever a writer stops.
+    Parquet cannot change a row, so an upsert writes a new version of each partition that it
+    touches, once, beside the current one. It then replaces `current.json`, which names the version
+    of every partition, in one step. Readers see the table as it was before or after, whenever a
+    writer stops.
 
     `partition` names a date or integer column that is never null and never changes for a key.
     """

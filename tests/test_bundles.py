@@ -161,7 +161,8 @@ def test_bundles_that_do_not_fit_together_are_scored_in_groups(spark, tiny_dir,
     assert list(map(len, inputs.bundle_groups(spark, tiny_dir))) == [3]
     monkeypatch.setattr(inputs, "GROUP_BYTES", 1)
     assert list(map(len, inputs.bundle_groups(spark, tiny_dir))) == [1, 1, 1]
-    assert_same_rows(evaluation.compare_bundles(spark, tiny_dir), run_sql(tiny_dir, COMPARE_BUNDLES))
+    compared = evaluation.compare_bundles(spark, tiny_dir)
+    assert_same_rows(compared, run_sql(tiny_dir, COMPARE_BUNDLES))
     verified = bundles.verify_exported_bundles(spark, tiny_dir)
     assert_same_rows(verified, run_sql(tiny_dir, VERIFY_EXPORTED_BUNDLES))
 

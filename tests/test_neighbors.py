@@ -144,17 +144,16 @@ def test_approximate_search_copes_with_copies_and_ties_under_any_partitioning(sp
 def test_four_times_the_points_cost_at_most_six_times_the_comparisons(spark, monkeypatch):
     comparisons, search_cells, circles = [], neighbor_graph._search_cells, neighbor_graph._circles
 
-    def tally(sizes):
-        comparisons[-1] += sizes.toDF("size").selectExpr("sum(size * size)").first()[0] or 0
+    def tally(groups, work):
+        comparisons[-1] += groups.selectExpr(f"sum({work})").first()[0] or 0
 
     def counted_cells(members, width):
-        tally(members.groupBy(*cells.CELL).count().select("count"))
+        tally(members.groupBy(*cells.CELL).count(), "count * count")
         return search_cells(members, width)
 
     def counted_circles(*arguments):
-        found = stash(circles(*arguments))
-        tally(found.selectExpr("size(circle)"))
-        return found
+        tally(circles(*arguments), "newcomers * size(circle)")
+        return circles(*arguments)
 
     monkeypatch.setattr(neighbor_graph, "_search_cells", counted_cells)
     monkeypatch.setattr(neighbor_graph, "_circles", counted_circles)
@@ -170,7 +169,8 @@ def test_queries_on_a_family_that_spans_many_cells(spark, tiny_dir, tmp_path):
     sizes = {"BENIGN": 2000, "Bot": 2 * CELL_ROWS + 500, "PortScan": 4 * CELL_ROWS + 2000}
     labels = np.repeat(list(sizes), list(sizes.values()))
     values = np.random.default_rng(5).normal(size=(len(FEATURES), len(labels)))
-    flows = pa.table({"flow_id": range(len(labels)), "label": labels, **dict(zip(FEATURES, values))})
+    features = dict(zip(FEATURES, values))
+    flows = pa.table({"flow_id": range(len(labels)), "label": labels, **features})
     flows = pa.concat_tables([read_table(tiny_dir, "flows")[:0], flows], promote_options="default")
     folder = copy_tables(tiny_dir, tmp_path, flows=flows)
     statement = f"WITH {SCALED_FLOWS} SELECT flow_id, family, z FROM scaled WHERE family = 'Bot'"

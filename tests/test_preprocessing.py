@@ -78,7 +78,7 @@ def test_files_that_spark_would_pass_over_are_read_too(spark, tmp_path):
     for port, name in enumerate(ODD_FILE_NAMES):
         (tmp_path / "2018" / name).write_bytes(b"Dst Port,Label\n%d,Bot" % port)
     flows = queries.preprocess_folders(spark, str(tmp_path), years=(2018,))
-    assert sorted(flows.select("dst_port", "file_name").collect()) == list(enumerate(ODD_FILE_NAMES))
+    assert dict(flows.select("dst_port", "file_name").collect()) == dict(enumerate(ODD_FILE_NAMES))
 
 
 def test_a_second_run_replaces_both_sides(spark, raw_dir, workspace):

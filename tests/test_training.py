@@ -111,7 +111,7 @@ def test_queries_train_on_the_full_schedule():
         assert (settings.autoencoder.max_epochs, settings.classifier.max_epochs) == (350, 100)
 
 
-def test_task_slots_and_file_packing_do_not_change_the_model(spark, toy_rows, tmp_path, monkeypatch):
+def test_task_slots_and_packing_do_not_change_the_model(spark, toy_rows, tmp_path, monkeypatch):
     def run(slots):
         monkeypatch.setattr(SparkContext, "defaultParallelism", slots)
         spark.conf.set("spark.sql.files.minPartitionNum", slots)
@@ -156,7 +156,7 @@ def test_the_full_autoencoder_halves_the_baseline_error(spark, data_dir, scaled,
     saved = workspace.models.load_autoencoder()
     assert saved.errors(validation).mean() == pytest.approx(history.val_loss.min(), rel=1e-4)
     kept = to_pandas(spark.read.json(workspace.statistics("autoencoder_history")))
-    assert len(kept) == 6 and (0 < kept.train_mae).all() and (kept.train_mae**2 < kept.train_loss).all()
+    assert len(kept) == 6 and kept.train_mae.between(0.01, kept.train_loss**0.5).all()
 
 
 def test_the_full_classifier_learns_the_families(spark, data_dir, workspace):
