@@ -71,7 +71,12 @@ def _blocks(block_bytes: int) -> Column:
     """The blocks of `body`; an empty text has one empty block."""
     last = F.greatest(F.ceil(F.length("body") / block_bytes) - 1, F.lit(0)).cast("int")
     places = F.sequence(F.lit(0), last)
-    return F.transform(places, lambda place: _block(F.col("body"), place, block_bytes))
+
+    def cut(body: Column) -> Column:
+        return F.transform(places, lambda place: _block(body, place, block_bytes))
+
+    # A binary column is copied whenever it is read, but a lambda's variable is not.
+    return F.transform(F.array("body"), cut)[0]
 
 
 def _hot_places(outlines: DataFrame, block_bytes: int) -> DataFrame:
