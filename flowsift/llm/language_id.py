@@ -22,7 +22,7 @@ from flowsift.llm.documents import slices, text_function, text_of
 from flowsift.llm.groups import heaviest
 from flowsift.llm.kneser_ney import KneserNey, ngrams
 from flowsift.llm.vocabulary import pre_aggregated
-from flowsift.runtime.frames import collect_bounded, stash
+from flowsift.runtime.frames import broadcast_model, collect_bounded, stash
 from flowsift.runtime.session import ship_package
 
 UNDETERMINED = "und"
@@ -129,7 +129,7 @@ def fit_language_identifier(
 
 def language_verdict(spark: SparkSession, identifier: LanguageIdentifier) -> Column:
     """The columns of `identify_languages` as one struct, for use on any table with a `text`."""
-    shared = spark.sparkContext.broadcast(identifier)
+    shared = broadcast_model(spark, identifier)
     return text_function(spark, lambda texts: shared.value.judge(texts), _VERDICT)
 
 
@@ -180,7 +180,7 @@ def _calibrated(
     trial: LanguageIdentifier, held_back: DataFrame, settings: LanguageIdSettings
 ) -> LanguageIdentifier:
     """Set usual bits, margin and temperature from a histogram of all held-back texts."""
-    shared = held_back.sparkSession.sparkContext.broadcast(trial)
+    shared = broadcast_model(held_back.sparkSession, trial)
     cell = ["language", "log_length", "step"]
     losses = [f"loss_{no}" for no in range(len(_TEMPERATURES))]
 

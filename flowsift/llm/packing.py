@@ -20,7 +20,7 @@ from flowsift.llm.groups import salt
 from flowsift.llm.pack_plan import Run, plan_patterns, runs_of
 from flowsift.llm.pretokens import read_vocabulary_file
 from flowsift.llm.tokenizer import load_tokenizer
-from flowsift.runtime.frames import stash
+from flowsift.runtime.frames import broadcast_model, stash
 from flowsift.runtime.session import ship_package
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, token_ids binary"
@@ -40,7 +40,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
         raise SettingsError("A sequence must hold at least one token.")
     spark = docs.sparkSession
     ship_package(spark)
-    definition = spark.sparkContext.broadcast(read_vocabulary_file(spark, tokenizer_path))
+    definition = broadcast_model(spark, read_vocabulary_file(spark, tokenizer_path))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(definition.value)

@@ -25,7 +25,7 @@ from flowsift.errors import SettingsError
 from flowsift.llm import ragged
 from flowsift.llm.documents import identified, slices, text_function, texts
 from flowsift.llm.units import hashes, words
-from flowsift.runtime.frames import broadcast_if_small, stash
+from flowsift.runtime.frames import broadcast_if_small, broadcast_model, stash
 from flowsift.runtime.session import ship_package
 
 # In a word's shape, each run of these characters is one sign. All others stay as they are.
@@ -130,7 +130,7 @@ def fit_quality_model(
 
 def quality_score(spark: SparkSession, model: QualityModel) -> Column:
     """The probability that the `text` column is of good quality."""
-    shared = spark.sparkContext.broadcast(model)
+    shared = broadcast_model(spark, model)
     return text_function(spark, lambda values: shared.value.scores(values), "double")
 
 

@@ -16,7 +16,7 @@ from flowsift.llm.pretokens import read_vocabulary_file
 from flowsift.llm.tokenizer import load_tokenizer
 from flowsift.llm.units import Units
 from flowsift.llm.vocabulary import HEAD_BYTES, count_units, sum_over_units
-from flowsift.runtime.frames import stash
+from flowsift.runtime.frames import broadcast_model, stash
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, head_bytes: int = HEAD_BYTES) -> DataFrame:
@@ -30,7 +30,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, head_bytes: int = HEAD_BY
     share one count once; other columns are ignored.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(read_vocabulary_file(spark, tokenizer_path))
+    definition = broadcast_model(spark, read_vocabulary_file(spark, tokenizer_path))
 
     def split(values: pa.Array) -> Units:
         return load_tokenizer(definition.value).split(values)

@@ -22,6 +22,7 @@ from flowsift.llm import ragged
 from flowsift.llm.documents import slices
 from flowsift.llm.groups import heaviest
 from flowsift.llm.units import Splitter, Units, locate
+from flowsift.runtime.frames import broadcast_model
 from flowsift.runtime.session import ship_package
 
 HEAD_BYTES = 24 * 2**20
@@ -80,7 +81,7 @@ def sum_over_units(
     row_bytes = F.length("unit") + 4 + 8 * len(values)
     short = vocabulary.where(F.length("unit") <= _LONGEST_HEAD_UNIT)
     head = heaviest(short, F.col("occurrences"), row_bytes, head_bytes).drop("occurrences")
-    shared = spark.sparkContext.broadcast(head.toArrow().combine_chunks())
+    shared = broadcast_model(spark, head.toArrow().combine_chunks())
 
     own = StructType.fromDDL(measured)
     keys = StructType.fromDDL("doc_id bigint, unit binary, times bigint")
