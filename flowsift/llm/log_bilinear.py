@@ -7,6 +7,7 @@ from noise. Scoring normalises over all symbols.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -16,7 +17,10 @@ from flowsift.llm import ragged
 _BATCH = 1024
 # This many examples share one draw of noise, so that noise is scored by matrix products.
 _NOISE_GROUP = 64
+_PREDICTED_ROWS = 16_384
+# The scores of this many rows fit in a core's cache.
 _SCORED_ROWS = 256
+_SAFE_BITS = 64
 _ADAM_DECAYS = (0.9, 0.99)
 
 
@@ -49,16 +53,16 @@ class LogBilinear:
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's normalised probability after its context."""
         inputs, mixing, outputs, biases = self._parts()
-        result = np.empty(len(targets))
-        for start in range(0, len(targets), _SCORED_ROWS):
-            rows = slice(start, start + _SCORED_ROWS)
-            seen = inputs[contexts[rows]].reshape(-1, len(mixing))
-            scores = outputs @ (seen @ mixing).T
-            scores += biases[:, None]
-            scores -= scores.max(axis=0)
-            chosen = scores[targets[rows], np.arange(len(seen))]
-            result[rows] = chosen - np.log(np.exp(scores, out=scores).sum(axis=0))
-        return result
+        # With a constant 1 after the prediction, the product takes in the bias as well.
+        in_bits = np.column_stack([outputs, biases]) / math.log(2)
+        bits = np.empty(len(targets))
+        for start in range(0, len(targets), _PREDICTED_ROWS):
+            rows = slice(start, start + _PREDICTED_ROWS)
+            seen = inputs.take(contexts[rows], axis=0).reshape(-1, len(mixing))
+            predicted = np.insert(seen @ mixing, self.dimensions, 1, axis=1)
+            chosen = np.einsum("ij,ij->i", predicted, in_bits.take(targets[rows], axis=0))
+            bits[rows] = chosen - _log2_normalisers(predicted, in_bits)
+        return np.minimum(bits, 0) * math.log(2)
 
     def trained(
         self,
@@ -122,6 +126,23 @@ class LogBilinear:
         return [*np.split(matrices, bounds), self.weights[-self.symbols :]]
 
 
+def _log2_normalisers(predicted: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+    """Per prediction, log2 of the sum of 2 ** score over all symbols.
+
+    Noise-contrastive training keeps these sums near 1, so they are taken directly. Only those that
+    leave the range of floating point are taken again, the slow and safe way.
+    """
+    sums, ones = np.empty(len(predicted)), np.ones_like(outputs[:, 0])
+    with np.errstate(all="ignore"):
+        for start in range(0, len(predicted), _SCORED_ROWS):
+            scores = predicted[start : start + _SCORED_ROWS] @ outputs.T
+            sums[start : start + _SCORED_ROWS] = np.exp2(scores, out=scores) @ ones
+        logs = np.log2(sums)
+    extreme = np.abs(logs) > _SAFE_BITS
+    logs[extreme] = np.logaddexp2.reduce(predicted[extreme] @ outputs.T, axis=1)
+    return logs
+
+
 def _flat(parts: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([part.reshape(-1) for part in parts], dtype=np.float32)
 

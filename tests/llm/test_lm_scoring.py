@@ -83,7 +83,9 @@ def network():
     return replace(start, weights=np.random.default_rng(1).normal(0, 0.7, len(start.weights)))
 
 
-def test_probabilities_sum_to_one(network):
+@pytest.mark.parametrize("shift", [0, 2000, -2000])
+def test_probabilities_sum_to_one(network, shift):
+    network.weights[-5:] += shift
     logs = network.log_probabilities(np.tile([5, 2], (5, 1)), np.arange(5))
     assert np.exp(logs).sum() == pytest.approx(1)
 
