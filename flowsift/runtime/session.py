@@ -24,6 +24,8 @@ _TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # By default a hot join key stays in one task whenever the next step groups by the same key.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # By default a persisted summary of a few rows keeps one task for every shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 _CONCURRENT_JOBS = 8
 
