@@ -37,18 +37,16 @@ def find_exact_copies(docs: DataFrame, block_bytes: int = 1024) -> DataFrame:
     """
     if block_bytes < 1:
         raise SettingsError("block_bytes must be at least 1.")
-    normalised = F.regexp_replace("text", _ODD_SPACING, " ").cast("binary")
-    bodies = texts(identified(docs))
-    body = bodies.select("doc_id", normalised.alias("body"))
-    outlines = stash(
-        body.select(
-            "doc_id",
-            F.sha2("body", 256).alias("text_sha256"),
-            F.transform(_blocks(block_bytes), lambda block: F.xxhash64(block)).alias("hashes"),
-        )
+    normalised = F.regexp_replace("text", _ODD_SPACING, " ").cast("binary").alias("body")
+    corpus = texts(identified(docs))
+    body = corpus.select("doc_id", normalised)
+    hashes = F.transform(_blocks(block_bytes), lambda block: F.xxhash64(block)).alias("hashes")
+    outlines = stash(body.select("doc_id", F.sha2("body", 256).alias("text_sha256"), hashes))
+    hot = (
+        corpus.join(F.broadcast(_hot_places(outlines, block_bytes)), "doc_id")
+        .select(normalised, "places")
+        .select(F.explode(_blocks(block_bytes, F.col("places"))).alias("block"))
     )
-    examples = bodies.join(F.broadcast(_hot_places(outlines, block_bytes)), "doc_id")
-    hot = examples.select(_block(normalised, F.col("place"), block_bytes).alias("block"))
     identities = _identities(_name_blocks(body, hot, block_bytes))
     return (
         with_first_and_size(identities, ["level", "name"])
@@ -63,24 +61,21 @@ def find_exact_copies(docs: DataFrame, block_bytes: int = 1024) -> DataFrame:
     )
 
 
-def _block(body: Column, place: Column, block_bytes: int) -> Column:
-    return body.substr(place * block_bytes + 1, F.lit(block_bytes))
-
-
-def _blocks(block_bytes: int) -> Column:
-    """The blocks of `body`; an empty text has one empty block."""
-    last = F.greatest(F.ceil(F.length("body") / block_bytes) - 1, F.lit(0)).cast("int")
-    places = F.sequence(F.lit(0), last)
+def _blocks(block_bytes: int, places: Column | None = None) -> Column:
+    """The blocks of `body` at some places, or at all; an empty text has one empty block."""
+    if places is None:
+        last = F.greatest(F.ceil(F.length("body") / block_bytes) - 1, F.lit(0))
+        places = F.sequence(F.lit(0), last.cast("int"))
 
     def cut(body: Column) -> Column:
-        return F.transform(places, lambda place: _block(body, place, block_bytes))
+        return F.transform(places, lambda no: body.substr(no * block_bytes + 1, F.lit(block_bytes)))
 
     # A binary column is copied whenever it is read, but a lambda's variable is not.
     return F.transform(F.array("body"), cut)[0]
 
 
 def _hot_places(outlines: DataFrame, block_bytes: int) -> DataFrame:
-    """One `doc_id` and `place` for each of the most repeated blocks, by counts over all blocks."""
+    """Where to find each of the most repeated blocks once: `places` by `doc_id`."""
     return (
         outlines.select("doc_id", F.posexplode("hashes").alias("place", "hash"))
         .groupBy("hash")
@@ -88,7 +83,8 @@ def _hot_places(outlines: DataFrame, block_bytes: int) -> DataFrame:
         .where("copies > 1")
         .orderBy(F.desc("copies"), "hash")
         .limit(min(_MAX_HOT_BLOCKS, _HOT_BYTES // block_bytes))
-        .select("example.*")
+        .groupBy("example.doc_id")
+        .agg(F.collect_list("example.place").alias("places"))
     )
 
 

@@ -19,7 +19,7 @@ def test_query_matches_its_sql(spark, data_dir):
 
 
 def test_odd_long_and_much_repeated_texts(spark):
-    long = prose(1, 60_000)
+    long = prose(1, 700_000)
     texts = [*ODD_TEXTS, long, long.replace(" ", "\n "), f"{long}.", *[prose(2, 400)] * 300]
     docs = documents(spark, texts)
     assert_same_rows(find_exact_copies(docs), expected(docs))
