@@ -17,7 +17,7 @@ from flowsift.llm.language_id import language_verdict
 from flowsift.llm.near_dedup import find_near_copies
 from flowsift.llm.quality import quality_score
 from flowsift.runtime import files
-from flowsift.runtime.frames import spread, store
+from flowsift.runtime.frames import spread
 from flowsift.runtime.scratch import scratch_path
 
 
@@ -40,9 +40,9 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of similar texts keep the smallest id, and one row of it. Rows without an id go."""
+    """Of texts linked at 80% similarity keep one row of the smallest id. Rows without an id go."""
     docs = identified(docs)
-    return without(docs, find_near_copies(docs, queries.NEAR_DUPLICATES).where("NOT kept"))
+    return without(docs, find_near_copies(docs).where("NOT kept"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,11 +62,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Take `documents` through all stages and return the packing manifest.
 
-    Each stage's result is written to the subfolder of its name and read back for the next. Without
+    Each stage's result is written to a new subfolder of its name and read back for the next. Without
     `out_dir`, that is in scratch space that ends with the application.
     """
     folder = out_dir or scratch_path(spark, "corpus")
     docs = queries.read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), files.join(folder, name))
+        path = files.join(folder, name)
+        stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(files.escape_glob(path))
     return docs
