@@ -73,7 +73,7 @@ class LanguageIdentifier:
                 totals[:, no] += ragged.sums(model.bits(distinct)[codes], offsets)
         return totals, np.maximum(lengths, 1)
 
-    def judge(self, texts: pa.Array) -> pa.StructArray:
+    def verdicts(self, texts: pa.Array) -> pa.StructArray:
         """The verdict on each text, as `identify_languages` describes it."""
         lettered = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
         names = np.full(len(texts), UNDETERMINED, object)
@@ -130,7 +130,7 @@ def fit_language_identifier(
 def language_verdict(spark: SparkSession, identifier: LanguageIdentifier) -> Column:
     """The columns of `identify_languages` as one struct, for use on any table with a `text`."""
     shared = broadcast_model(spark, identifier)
-    return text_function(spark, lambda texts: shared.value.judge(texts), _VERDICT)
+    return text_function(spark, lambda texts: shared.value.verdicts(texts), _VERDICT)
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:

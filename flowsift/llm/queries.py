@@ -7,7 +7,7 @@ Every query takes `(spark, data_dir)`. The folder holds these Parquet tables:
 - `embeddings`: `vec_id`, `embedding`
 
 Queries that learn hold one fold of the documents out and mark it, so that their results can be
-judged on texts they have not seen. Tokenizer files are looked for in `tokenizer_dir`, by default
+measured on texts they have not seen. Tokenizer files are looked for in `tokenizer_dir`, by default
 the folder that the environment variable TOKENIZER_DIR names.
 """
 
