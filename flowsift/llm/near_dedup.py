@@ -6,8 +6,10 @@ all buckets had been verified, but pairs are never listed:
 1. Copies, word for word, are set aside behind one representative.
 2. Each bucket's members are verified against its most central one, the pivot. This connects even
    a huge family of near copies with work in proportion to its size.
-3. Buckets that still span several components are cut into blocks of bounded size, and blocks are
-   compared in tiles unless both lie in one component. No bucket is capped or skipped.
+3. In buckets that still span several components, the shingles that only one document has bound its
+   similarity to all others. This settles pages that share a template, again in linear work.
+4. What is left is cut into blocks of bounded size, and blocks are compared in tiles unless steps 2
+   and 3 have shown that they cannot add a link. No bucket is capped or skipped.
 """
 
 from __future__ import annotations
@@ -84,16 +86,18 @@ def find_near_copies(
     originals = worded.join(broadcast_if_small(copies), F.col("doc_id") == F.col("node"), "anti")
 
     members = stash(_shared_buckets(originals))
+    candidates = stash(among(corpus, members))
     confirm = partial(
         confirmed_links,
-        texts=stash(among(corpus, members)),
+        texts=candidates,
         width=settings.shingle_words,
         percent=settings.min_similarity_percent,
     )
     followers = stash(_followers(members))
     families = connected_components(confirm(_pivot_seats(followers, settings.block_shingles)))
-    labelled = stash(with_root(followers, families, "doc_id", "label"))
-    merged = connected_components(confirm(_block_seats(labelled, settings.block_shingles)))
+    contested = _in_open_buckets(stash(with_root(followers, families, "doc_id", "label")))
+    contested = _in_open_buckets(stash(_within_reach(contested, candidates, settings)))
+    merged = connected_components(confirm(_block_seats(contested, settings.block_shingles)))
 
     result = sketches.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     for roots in (copies, families, merged):
@@ -129,9 +133,8 @@ def _wordings(words: Units) -> pa.Array:
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """The members of buckets with more than one: `bucket`, `crowd`, `doc_id` and `load`."""
-    load = F.greatest("n_shingles", F.lit(_LEAST_LOAD)).alias("load")
-    entries = sketches.select("doc_id", load, F.explode("buckets").alias("bucket"))
+    """The members of buckets with more than one: `bucket`, `crowd`, `doc_id` and `n_shingles`."""
+    entries = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     crowds = stash(entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"))
     return entries.join(broadcast_if_small(crowds), "bucket")
 
@@ -150,8 +153,8 @@ def _followers(members: DataFrame) -> DataFrame:
 
 def _pivot_seats(followers: DataFrame, block_shingles: int) -> DataFrame:
     """Tiles with a pivot on the left and a block of its followers, each once, on the right."""
-    pairs = followers.select("pivot", "doc_id", "load").distinct()
-    stars = stash(pairs.groupBy("pivot").agg(_blocks_for(F.sum("load"), block_shingles)))
+    pairs = followers.select("pivot", "doc_id", "n_shingles").distinct()
+    stars = stash(pairs.groupBy("pivot").agg(_blocks_needed(block_shingles)))
     left = stars.select("pivot", F.col("pivot").alias("doc_id"), _each_block("block"))
     right = pairs.join(broadcast_if_small(stars), "pivot").withColumn("block", _block_in("blocks"))
     return left.unionByName(right.select(left.columns)).select(
@@ -162,29 +165,65 @@ def _pivot_seats(followers: DataFrame, block_shingles: int) -> DataFrame:
     )
 
 
-def _block_seats(labelled: DataFrame, block_shingles: int) -> DataFrame:
-    """Tiles in which every two followers of one bucket meet, if their labels differ.
+def _in_open_buckets(labelled: DataFrame) -> DataFrame:
+    """Of stored followers, those of buckets with more than one `label`."""
+    spans = labelled.groupBy("bucket").agg((F.min("label") < F.max("label")).alias("is_open"))
+    return labelled.join(broadcast_if_small(stash(spans.where("is_open"))), "bucket", "semi")
 
-    A bucket is divided into parties: each label that fills a block is one, and all other labels
-    together are the mixed party, named by null. Every block meets the blocks of the other parties,
-    and mixed blocks also meet each other and themselves.
+
+def _within_reach(
+    followers: DataFrame, candidates: DataFrame, settings: NearDuplicateSettings
+) -> DataFrame:
+    """The followers that can have a link with another one, with `is_distant`.
+
+    At threshold t, a document links with none if over 1 - t of its shingles are its own alone. It
+    is distant if over (1 - t) / (1 + t) are, and two distant documents cannot link with each other.
     """
-    loads = labelled.groupBy("bucket", "label").agg(F.sum("load").alias("load"))
-    unsettled = labelled.groupBy("bucket").agg((F.min("label") < F.max("label")).alias("is_open"))
-    own_party = F.when(F.col("load") >= block_shingles, F.col("label"))
-    loads = loads.join(broadcast_if_small(stash(unsettled.where("is_open"))), "bucket", "semi")
-    loads = stash(loads.withColumn("party", own_party))
-    parties = loads.groupBy("bucket", "party").agg(_blocks_for(F.sum("load"), block_shingles))
+
+    def unfold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = lower_words(batch["text"])
+            items, offsets = shingles.shingle_hashes(words, settings.shingle_words)
+            doc_ids = batch["doc_id"].take(ragged.owners(offsets))
+            yield pa.record_batch({"shingle": items.view(np.int64), "doc_id": doc_ids})
+
+    own_counts = (
+        among(candidates, followers)
+        .mapInArrow(unfold, "shingle bigint, doc_id bigint")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
+        .where("holders = 1")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("own"))
+    )
+    percent, own = settings.min_similarity_percent, F.coalesce("own", F.lit(0))
+    allowance = (100 - percent) * F.col("n_shingles")
+    return (
+        followers.join(own_counts, "doc_id", "left")
+        .where(100 * own <= allowance)
+        .withColumn("is_distant", (100 + percent) * own > allowance)
+    )
+
+
+def _block_seats(followers: DataFrame, block_shingles: int) -> DataFrame:
+    """Tiles in which every two followers of one bucket meet, if they might add a link.
+
+    A bucket is divided into parties: each label that overfills a block is one, the other distant
+    documents are one, and the rest is the mixed party, named by null. Every block meets the blocks
+    of the other parties, and mixed blocks also meet each other and themselves.
+    """
+    labels = followers.groupBy("bucket", "label").agg(_blocks_needed(block_shingles))
+    large = labels.where("blocks > 1").selectExpr("bucket", "label", "string(label) AS party")
+    followers = followers.join(broadcast_if_small(stash(large)), ["bucket", "label"], "left")
+    followers = followers.withColumn("party", F.expr("nvl(party, if(is_distant, 'distant', NULL))"))
+    parties = followers.groupBy("bucket", "party").agg(_blocks_needed(block_shingles))
     # At most one entry for each block's worth of shingles in the bucket.
     roster = F.sort_array(F.collect_list(F.struct("party", "blocks"))).alias("roster")
     rosters = stash(parties.groupBy("bucket").agg(roster))
 
     own = F.filter("roster", lambda entry: entry["party"].eqNullSafe(F.col("party")))[0]
-    placed = (
-        labelled.join(broadcast_if_small(loads).drop("load"), ["bucket", "label"])
-        .join(broadcast_if_small(rosters), "bucket")
-        .withColumn("mine", F.struct("party", _block_in(own["blocks"]).alias("block")))
-    )
+    place = F.struct("party", _block_in(own["blocks"]).alias("block"))
+    placed = followers.join(broadcast_if_small(rosters), "bucket").withColumn("mine", place)
     meetings = (
         placed.select("bucket", "doc_id", "label", "mine", F.inline("roster"))
         .where("coalesce(party != mine.party, true)")
@@ -201,7 +240,8 @@ def _block_seats(labelled: DataFrame, block_shingles: int) -> DataFrame:
     )
 
 
-def _blocks_for(load: Column, block_shingles: int) -> Column:
+def _blocks_needed(block_shingles: int) -> Column:
+    load = F.sum(F.greatest("n_shingles", F.lit(_LEAST_LOAD)))
     return F.ceil(load / block_shingles).alias("blocks")
 
 

@@ -72,14 +72,29 @@ def test_crowded_buckets_lose_no_link(spark, block_shingles):
     assert by_id(find_near_copies(documents(spark, texts), settings)) == brute_force(texts, 85)
 
 
-def test_a_large_family_takes_linear_work_in_bounded_tiles(spark, monkeypatch):
-    tiles, confirm = [], near_dedup.confirmed_links
+@pytest.fixture
+def tiles(monkeypatch):
+    """The number of seats of every tile so far."""
+    sizes, confirm = [], near_dedup.confirmed_links
 
     def counting(seats, **arguments):
-        tiles.extend(row["count"] for row in seats.groupBy("tile").count().collect())
+        sizes.extend(row["count"] for row in seats.groupBy("tile").count().collect())
         return confirm(seats, **arguments)
 
     monkeypatch.setattr(near_dedup, "confirmed_links", counting)
+    return sizes
+
+
+@pytest.mark.parametrize("own_words", [25, 45])
+def test_pages_of_one_template_take_linear_work(spark, tiles, own_words):
+    texts = [f"{prose(0, 150)} {prose(seed, own_words)}" for seed in range(1, 2001)]
+    found = find_near_copies(documents(spark, texts), NearDuplicateSettings(block_shingles=2560))
+    assert all(column(found, "kept"))
+    # At most once per band with its pivot, and with nobody else.
+    assert sum(tiles) < NearDuplicateSettings().bands * len(texts)
+
+
+def test_a_large_family_takes_linear_work_in_bounded_tiles(spark, tiles):
     settings, seats = NearDuplicateSettings(block_shingles=25_600), []
     for size in (1000, 4000):
         texts = [edited(prose(1, 200), seed, 1) for seed in range(size)]
