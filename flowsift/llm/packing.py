@@ -28,7 +28,7 @@ _SLOTS_PER_ROW = 256
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
-    """Tokenize with a `tokenizers` JSON file, add `end_id`, and cut only what exceeds `capacity`.
+    """Tokenize by a `tokenizers` or SentencePiece file, add `end_id`, and cut at `capacity`.
 
     Returns one row per piece: `doc_id`, `start` (its document's ids before it), `length`,
     `doc_tokens` and `token_ids`, as little-endian unsigned 32-bit integers in one binary value.

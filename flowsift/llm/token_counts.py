@@ -20,11 +20,11 @@ from flowsift.runtime.frames import broadcast_model, stash
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, head_bytes: int = HEAD_BYTES) -> DataFrame:
-    """`doc_id`, `n_bytes` (UTF-8) and `n_tokens` under a `tokenizers` JSON file.
+    """`doc_id`, `n_bytes` (UTF-8) and `n_tokens` under a `tokenizers` or SentencePiece file.
 
     Nothing is truncated, and no begin or end tokens are added. The string of a special token within
-    a text counts as that one token. `head_bytes` bounds the broadcast part of the join and does not
-    change the result.
+    a text counts as its library has it by default. `head_bytes` bounds the broadcast part of the
+    join and does not change the result.
 
     Null and empty texts have 0 bytes and 0 tokens. Rows without an id are left out and rows that
     share one count once; other columns are ignored.

@@ -1,14 +1,18 @@
-"""Applying a `tokenizers` JSON file to distinct units of text instead of to whole texts."""
+"""Applying a tokenizer's file to distinct units of text instead of to whole texts."""
 
 from __future__ import annotations
 
 import json
+import re
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Encoding, Tokenizer
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from flowsift.llm import ragged
 from flowsift.llm.documents import byte_lengths
@@ -17,51 +21,68 @@ from flowsift.llm.units import TokenMemo, Units, words
 
 _ENCODED_BYTES = 2**15
 _SPACING_PROBE = " A\tb's  1\n\n2\x0b,\x0c.\r-c "
+# SentencePiece writes a space as U+2581, and puts one before every text. The first space after a
+# word can therefore be left out where a text is cut.
+_SPACE_MARK = "▁"
+_FIRST_SPACE = re.compile(f" (?<=[^ {_SPACE_MARK}] )(?=.)", re.DOTALL)
 
 
-class UnitTokenizer:
+class UnitTokenizer(ABC):
     """A tokenizer without truncation, padding or added begin and end tokens.
 
-    Its units are the parts of a text that it encodes independently of each other: pre-tokens for
-    plain byte-level BPE, words if it drops white space, and else whole texts.
+    Its units are the parts of a text that it encodes independently of each other. Where none are
+    known, each whole text is a unit.
     """
 
-    def __init__(self, definition: bytes):
-        self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._added = list(self._tokenizer.get_added_tokens_decoder().values())
-        self._memo = TokenMemo(self._encode)
+    def __init__(self) -> None:
+        self._memo = TokenMemo(self._packed_ids)
 
+    @abstractmethod
     def split(self, texts: pa.Array) -> Units:
         """Cut texts into units."""
-        if self._is_plain_byte_level():
-            return split_pretokens(texts, special=tuple(token.content for token in self._added))
-        if self._drops_white_space():
-            return words(texts)
-        return Units.of(ragged.list_array(texts, np.arange(len(texts) + 1)))
 
     def count_pieces(self, units: pa.Array) -> np.ndarray:
         """The number of tokens of each unit."""
-        return np.concatenate([np.zeros(0, np.int64), *(n for _, n in self._encodings(units))])
+        return np.concatenate([np.zeros(0, np.int64), *(n for _, n in self._in_portions(units))])
 
     def token_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one flat array, and the texts' offsets in it."""
         return self._memo.token_ids(self.split(texts))
 
-    def _encode(self, units: pa.Array) -> pa.Array:
+    @abstractmethod
+    def _encode(self, units: list[str]) -> tuple[list[int], np.ndarray]:
+        """The ids of the units, one after the other, and how many each has."""
+
+    def _in_portions(self, units: pa.Array) -> Iterator[tuple[list[int], np.ndarray]]:
+        for start, end in ragged.spans_within(byte_lengths(units), _ENCODED_BYTES):
+            yield self._encode(units[start:end].cast(pa.string()).to_pylist())
+
+    def _packed_ids(self, units: pa.Array) -> pa.Array:
         parts = [
-            ragged.binary_array(np.array(encoding.ids, "<i4"), ragged.offsets_of(counts))
-            for encoding, counts in self._encodings(units)
+            ragged.binary_array(np.array(ids, "<i4"), ragged.offsets_of(counts))
+            for ids, counts in self._in_portions(units)
         ]
         return pa.concat_arrays([pa.array([], pa.binary()), *parts])
 
-    def _encodings(self, units: pa.Array) -> Iterator[tuple[Encoding, np.ndarray]]:
-        """Encodings of a few units at a time, with the number of tokens of each unit."""
-        for start, end in ragged.spans_within(byte_lengths(units), _ENCODED_BYTES):
-            some = units[start:end].cast(pa.string()).to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            yield encoding, np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
+
+class _JsonTokenizer(UnitTokenizer):
+    """Its units are pre-tokens for plain byte-level BPE, and words if it drops white space."""
+
+    def __init__(self, definition: bytes):
+        super().__init__()
+        self._tokenizer = Tokenizer.from_buffer(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._added = list(self._tokenizer.get_added_tokens_decoder().values())
+
+    def split(self, texts: pa.Array) -> Units:
+        if self._is_plain_byte_level():
+            return split_pretokens(texts, special=tuple(token.content for token in self._added))
+        return words(texts) if self._drops_white_space() else _whole(texts)
+
+    def _encode(self, units: list[str]) -> tuple[list[int], np.ndarray]:
+        encoding = self._tokenizer.encode(units, is_pretokenized=True, add_special_tokens=False)
+        return encoding.ids, np.bincount(np.array(encoding.word_ids, int), minlength=len(units))
 
     def _is_plain_byte_level(self) -> bool:
         splitter = self._tokenizer.pre_tokenizer
@@ -74,18 +95,44 @@ class UnitTokenizer:
         )
 
     def _drops_white_space(self) -> bool:
-        def ids(text: str) -> list[int]:
-            return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-        by_word = [token for word in _SPACING_PROBE.split() for token in ids(word)]
         return (
             self._tokenizer.pre_tokenizer is not None
-            and ids(_SPACING_PROBE) == by_word
+            and self._encode([_SPACING_PROBE])[0] == self._encode(_SPACING_PROBE.split())[0]
             and all(token.content.split() == [token.content] for token in self._added)
         )
 
 
+class _PieceTokenizer(UnitTokenizer):
+    """Its units are words with the spaces before them, unless a piece can span two words."""
+
+    def __init__(self, definition: bytes):
+        super().__init__()
+        self._model = SentencePieceProcessor(model_proto=definition, num_threads=1)
+        pieces = map(self._model.id_to_piece, range(len(self._model)))
+        self._keeps_words_apart = (
+            all(_SPACE_MARK not in piece.lstrip(_SPACE_MARK) for piece in pieces)
+            and self._encode(["a b"])[0] == self._encode(["a", "b"])[0]
+        )
+
+    def split(self, texts: pa.Array) -> Units:
+        if not self._keeps_words_apart:
+            return _whole(texts)
+        return Units.of(pa.array(map(_FIRST_SPACE.split, texts.to_pylist()), pa.list_(pa.string())))
+
+    def _encode(self, units: list[str]) -> tuple[list[int], np.ndarray]:
+        ids = self._model.encode(units)
+        return list(chain.from_iterable(ids)), np.fromiter(map(len, ids), np.int64)
+
+
 @lru_cache(maxsize=1)
 def load_tokenizer(definition: bytes) -> UnitTokenizer:
-    """A worker keeps its last tokenizer, and the units that it has seen, from task to task."""
-    return UnitTokenizer(definition)
+    """From a `tokenizers` JSON file or a SentencePiece model.
+
+    A worker keeps its last tokenizer, and the units that it has seen, from task to task.
+    """
+    is_json = definition.lstrip().startswith(b"{") and definition.rstrip().endswith(b"}")
+    return _JsonTokenizer(definition) if is_json else _PieceTokenizer(definition)
+
+
+def _whole(texts: pa.Array) -> Units:
+    return Units.of(ragged.list_array(texts, np.arange(len(texts) + 1)))

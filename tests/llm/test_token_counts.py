@@ -1,4 +1,5 @@
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
 from flowsift.llm import queries
@@ -45,6 +46,13 @@ def test_a_tokenizer_of_another_kind_counts_whole_texts(spark, tmp_path):
     assert by_id(count_tokens(documents(spark, ODD_TEXTS), path)) == by_library(ODD_TEXTS, path)
 
 
+def test_a_sentencepiece_model_counts_as_its_library_does(spark, tiny_dir):
+    texts = [*ODD_TEXTS, "a ", "a  ", "  a \u2581 \u2581\u2581 b", *sample_texts(tiny_dir)]
+    path = tokenizer_path("piece_bpe_32k.model")
+    ids = SentencePieceProcessor(model_file=path).encode([text or "" for text in texts])
+    assert column(count_tokens(documents(spark, texts), path), "n_tokens") == list(map(len, ids))
+
+
 def test_the_limit_itself_is_not_over_it(spark, tmp_path):
     documents(spark, [" a" * 1024, " a" * 1025]).write.parquet(f"{tmp_path}/documents.parquet")
     assert column(queries.token_counts(spark, str(tmp_path)), "over_limit") == [False, True]
