@@ -37,7 +37,8 @@ def encode_texts(
     back into bytes in the same pass, as by `decode_tokens`, to check the round trip.
 
     Null and empty texts have no ids. Rows with a null or repeated id are encoded like all others,
-    and other columns are ignored.
+    and other columns are ignored. Texts of any length are read whole, and an empty table gives no
+    rows.
     """
     rank_file = _share_ranks(docs.sparkSession, ranks_path)
 

@@ -33,7 +33,8 @@ def find_exact_copies(docs: DataFrame, block_bytes: int = 1024) -> DataFrame:
     takes no part in the grouping. `block_bytes` changes the cost, never the result.
 
     Null and empty texts form one group. Space at either end is not trimmed. Rows without an id are
-    left out and rows that share one count once; other columns are ignored.
+    left out and rows that share one count once; other columns are ignored. Texts of any length are
+    read whole, and an empty table gives no rows.
     """
     if block_bytes < 1:
         raise SettingsError("block_bytes must be at least 1.")

@@ -141,7 +141,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
 
     A text that is null or has no letter is `und` with score 0, and rejected. If no language is
     known, all others are `und` too, but not rejected. Ids may be null or repeat; other columns are
-    ignored.
+    ignored. Texts of any length are read whole, and an empty table gives no rows.
     """
     verdict = language_verdict(docs.sparkSession, identifier).alias("verdict")
     return docs.select("doc_id", verdict).select("doc_id", "verdict.*")

@@ -31,6 +31,7 @@ def scan_licenses(docs: DataFrame, rulebook: Rulebook = COMMON_LICENSES) -> Data
     the category is `unknown` if there are sentences of either kind, and else `none`.
 
     Null and empty texts have category `none`. Ids may be null or repeat; other columns are ignored.
+    Texts of any length are read whole, and an empty table gives no rows.
     """
     text = F.col("text")
     sentences = F.filter(F.split(text, _SENTENCE_END), lambda raw: _has_cue(raw, rulebook))

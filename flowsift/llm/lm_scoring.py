@@ -121,7 +121,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, head_bytes: int = HEAD_BY
     unigram model on the same counts. `head_bytes` bounds the broadcast part of the vocabulary.
 
     A null or empty text has one token, its end. Rows without an id are left out and rows that share
-    one count once; other columns are ignored.
+    one count once; other columns are ignored. Texts of any length are read whole, and an empty
+    table gives no rows.
     """
     classes, network, log_totals = model.classes, model.network, np.log(model.class_totals)
 

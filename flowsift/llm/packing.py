@@ -34,7 +34,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     `doc_tokens` and `token_ids`, as little-endian unsigned 32-bit integers in one binary value.
 
     A null or empty text is one piece of just the end id. Rows without an id are left out and rows
-    that share one count once; other columns are ignored.
+    that share one count once; other columns are ignored. Texts of any length are read whole, and an
+    empty table gives no rows.
     """
     if capacity < 1:
         raise SettingsError("A sequence must hold at least one token.")

@@ -138,7 +138,8 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
     """`doc_id`, `score` and `predicted` (1 from the threshold up) of every row, without a shuffle.
 
     Null, empty and blank texts all get the score of a text without words. Ids may be null or
-    repeat, and other columns are ignored.
+    repeat, and other columns are ignored. Texts of any length are read whole, and an empty table
+    gives no rows.
     """
     scored = docs.select("doc_id", quality_score(docs.sparkSession, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

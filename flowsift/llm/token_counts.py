@@ -27,7 +27,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, head_bytes: int = HEAD_BY
     join and does not change the result.
 
     Null and empty texts have 0 bytes and 0 tokens. Rows without an id are left out and rows that
-    share one count once; other columns are ignored.
+    share one count once; other columns are ignored. Texts of any length are read whole, and an
+    empty table gives no rows.
     """
     spark = docs.sparkSession
     definition = broadcast_model(spark, read_vocabulary_file(spark, tokenizer_path))
