@@ -62,8 +62,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Take `documents` through all stages and return the packing manifest.
 
-    Each stage's result is written to a new subfolder of its name and read back for the next. Without
-    `out_dir`, that is in scratch space that ends with the application.
+    Each stage's result is written to a new subfolder of its name and read back for the next.
+    Without `out_dir`, that is in scratch space that ends with the application.
     """
     folder = out_dir or scratch_path(spark, "corpus")
     docs = queries.read_corpus(spark, sf_dir)
