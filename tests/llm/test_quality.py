@@ -3,7 +3,6 @@ import random
 import zlib
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from flowsift.llm import queries
