@@ -101,7 +101,7 @@ def test_classes_are_in_code_point_order_and_removed_families_are_listed(spark):
     settings = BalanceSettings(min_family_rows=5, min_train_rows=8)
     plan = plan_classes(local_frame(spark, rows, "family string"), settings)
     assert plan.class_names == ["Scan", "bot", "～", "\U0001f600"]
-    assert sorted(plan.removed.collect()) == [("rare", 2, "rare"), ("thin", 5, "thin")]
+    assert sorted(plan.removed.collect()) == [("rare", "rare", 2, None), ("thin", "thin", 5, 4)]
 
 
 def test_spare_places_go_to_the_largest_remainders_then_by_name():
