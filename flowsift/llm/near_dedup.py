@@ -75,7 +75,7 @@ def find_near_copies(
 
     A text with too few words for a shingle is one shingle. Null, empty and blank texts have none
     and are linked with nothing. Rows without an id are left out and rows that share one count once;
-    other columns are ignored.
+    other columns are ignored. Texts of any length are read whole, and an empty table gives no rows.
     """
     ship_package(docs.sparkSession)
     corpus = texts(identified(docs))
@@ -208,14 +208,14 @@ def _within_reach(
 def _block_seats(followers: DataFrame, block_shingles: int) -> DataFrame:
     """Tiles in which every two followers of one bucket meet, if they might add a link.
 
-    A bucket is divided into parties: each label that overfills a block is one, the other distant
-    documents are one, and the rest is the mixed party, named by null. Every block meets the blocks
-    of the other parties, and mixed blocks also meet each other and themselves.
+    A bucket is divided into parties. The documents of one label are a party if they overfill a
+    block, and so are the remaining distant ones. The rest is the mixed party, named by null. Every
+    block meets the blocks of the other parties, and mixed blocks also meet each other and
+    themselves.
     """
-    labels = followers.groupBy("bucket", "label").agg(_blocks_needed(block_shingles))
-    large = labels.where("blocks > 1").selectExpr("bucket", "label", "string(label) AS party")
-    followers = followers.join(broadcast_if_small(stash(large)), ["bucket", "label"], "left")
-    followers = followers.withColumn("party", F.expr("nvl(party, if(is_distant, 'distant', NULL))"))
+    followers = followers.withColumn("party", F.lit(None).cast("string"))
+    for name in (F.col("label").cast("string"), F.when(F.col("is_distant"), "distant")):
+        followers = _form_parties(followers, name, block_shingles)
     parties = followers.groupBy("bucket", "party").agg(_blocks_needed(block_shingles))
     # At most one entry for each block's worth of shingles in the bucket.
     roster = F.sort_array(F.collect_list(F.struct("party", "blocks"))).alias("roster")
@@ -240,6 +240,16 @@ def _block_seats(followers: DataFrame, block_shingles: int) -> DataFrame:
     )
 
 
+def _form_parties(followers: DataFrame, name: Column, block_shingles: int) -> DataFrame:
+    """Put followers without a `party` in that of their `name`, where it would overfill a block."""
+    named = followers.withColumn("name", F.when(F.col("party").isNull(), name))
+    sizes = named.groupBy("bucket", "name").agg(_blocks_needed(block_shingles))
+    large = broadcast_if_small(stash(sizes.where("blocks > 1 AND name IS NOT NULL")))
+    party = F.when(F.col("blocks") > 1, F.col("name")).otherwise(F.col("party"))
+    joined = named.join(large, ["bucket", "name"], "left")
+    return joined.withColumn("party", party).drop("name", "blocks")
+
+
 def _blocks_needed(block_shingles: int) -> Column:
     load = F.sum(F.greatest("n_shingles", F.lit(_LEAST_LOAD)))
     return F.ceil(load / block_shingles).alias("blocks")
