@@ -35,9 +35,9 @@ from flowsift.llm.units import Units, lower_words
 from flowsift.runtime.frames import broadcast_if_small, stash
 from flowsift.runtime.session import ship_package
 
-_SKETCHES = "doc_id bigint, n_shingles bigint, wording binary, buckets array<bigint>"
-# A document counts as at least this many shingles, which bounds the documents of a block as well.
-_LEAST_LOAD = 256
+_SKETCHES = "doc_id bigint, n_bytes int, n_shingles bigint, wording binary, buckets array<bigint>"
+# A document counts as at least this many bytes, which bounds the documents of a block as well.
+_LEAST_BYTES = 2048
 
 
 @dataclass(frozen=True)
@@ -53,11 +53,11 @@ class NearDuplicateSettings:
     bands: int = 40
     band_rows: int = 7
     seed: int = 0
-    # The shingles on one side of a tile, on average. It changes the cost, never the result.
-    block_shingles: int = 2**18
+    # The text on one side of a tile, on average. It changes the cost, never the result.
+    block_bytes: int = 2 * 2**20
 
     def __post_init__(self) -> None:
-        if min(self.shingle_words, self.bands, self.band_rows, self.block_shingles) < 1:
+        if min(self.shingle_words, self.bands, self.band_rows, self.block_bytes) < 1:
             raise SettingsError("Shingles, bands and blocks need a size of at least 1.")
         if not 0 < self.min_similarity_percent <= 100:
             raise SettingsError("min_similarity_percent must lie between 1 and 100.")
@@ -94,10 +94,10 @@ def find_near_copies(
         percent=settings.min_similarity_percent,
     )
     followers = stash(_followers(members))
-    families = connected_components(confirm(_pivot_seats(followers, settings.block_shingles)))
+    families = connected_components(confirm(_pivot_seats(followers, settings.block_bytes)))
     contested = _in_open_buckets(stash(with_root(followers, families, "doc_id", "label")))
     contested = _in_open_buckets(stash(_within_reach(contested, candidates, settings)))
-    merged = connected_components(confirm(_block_seats(contested, settings.block_shingles)))
+    merged = connected_components(confirm(_block_seats(contested, settings.block_bytes)))
 
     result = sketches.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     for roots in (copies, families, merged):
@@ -118,6 +118,7 @@ def _sketch(
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
+                "n_bytes": pc.binary_length(batch["text"]),
                 "n_shingles": np.diff(offsets),
                 "wording": _wordings(words),
                 "buckets": ragged.list_array(keys, np.arange(len(batch) + 1) * settings.bands),
@@ -133,8 +134,8 @@ def _wordings(words: Units) -> pa.Array:
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """The members of buckets with more than one: `bucket`, `crowd`, `doc_id` and `n_shingles`."""
-    entries = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+    """The members of buckets with more than one: `bucket`, `crowd`, `doc_id` and its sizes."""
+    entries = sketches.selectExpr("doc_id", "n_bytes", "n_shingles", "explode(buckets) AS bucket")
     crowds = stash(entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"))
     return entries.join(broadcast_if_small(crowds), "bucket")
 
@@ -151,10 +152,10 @@ def _followers(members: DataFrame) -> DataFrame:
     return members.join(broadcast_if_small(pivots), "bucket").where("doc_id != pivot").drop("crowd")
 
 
-def _pivot_seats(followers: DataFrame, block_shingles: int) -> DataFrame:
+def _pivot_seats(followers: DataFrame, block_bytes: int) -> DataFrame:
     """Tiles with a pivot on the left and a block of its followers, each once, on the right."""
-    pairs = followers.select("pivot", "doc_id", "n_shingles").distinct()
-    stars = stash(pairs.groupBy("pivot").agg(_blocks_needed(block_shingles)))
+    pairs = followers.select("pivot", "doc_id", "n_bytes").distinct()
+    stars = stash(pairs.groupBy("pivot").agg(_blocks_needed(block_bytes)))
     left = stars.select("pivot", F.col("pivot").alias("doc_id"), _each_block("block"))
     right = pairs.join(broadcast_if_small(stars), "pivot").withColumn("block", _block_in("blocks"))
     return left.unionByName(right.select(left.columns)).select(
@@ -205,7 +206,7 @@ def _within_reach(
     )
 
 
-def _block_seats(followers: DataFrame, block_shingles: int) -> DataFrame:
+def _block_seats(followers: DataFrame, block_bytes: int) -> DataFrame:
     """Tiles in which every two followers of one bucket meet, if they might add a link.
 
     A bucket is divided into parties. The documents of one label are a party if they overfill a
@@ -215,8 +216,8 @@ def _block_seats(followers: DataFrame, block_shingles: int) -> DataFrame:
     """
     followers = followers.withColumn("party", F.lit(None).cast("string"))
     for name in (F.col("label").cast("string"), F.when(F.col("is_distant"), "distant")):
-        followers = _form_parties(followers, name, block_shingles)
-    parties = followers.groupBy("bucket", "party").agg(_blocks_needed(block_shingles))
+        followers = _form_parties(followers, name, block_bytes)
+    parties = followers.groupBy("bucket", "party").agg(_blocks_needed(block_bytes))
     # At most one entry for each block's worth of shingles in the bucket.
     roster = F.sort_array(F.collect_list(F.struct("party", "blocks"))).alias("roster")
     rosters = stash(parties.groupBy("bucket").agg(roster))
@@ -240,19 +241,19 @@ def _block_seats(followers: DataFrame, block_shingles: int) -> DataFrame:
     )
 
 
-def _form_parties(followers: DataFrame, name: Column, block_shingles: int) -> DataFrame:
+def _form_parties(followers: DataFrame, name: Column, block_bytes: int) -> DataFrame:
     """Put followers without a `party` in that of their `name`, where it would overfill a block."""
     named = followers.withColumn("name", F.when(F.col("party").isNull(), name))
-    sizes = named.groupBy("bucket", "name").agg(_blocks_needed(block_shingles))
+    sizes = named.groupBy("bucket", "name").agg(_blocks_needed(block_bytes))
     large = broadcast_if_small(stash(sizes.where("blocks > 1 AND name IS NOT NULL")))
     party = F.when(F.col("blocks") > 1, F.col("name")).otherwise(F.col("party"))
     joined = named.join(large, ["bucket", "name"], "left")
     return joined.withColumn("party", party).drop("name", "blocks")
 
 
-def _blocks_needed(block_shingles: int) -> Column:
-    load = F.sum(F.greatest("n_shingles", F.lit(_LEAST_LOAD)))
-    return F.ceil(load / block_shingles).alias("blocks")
+def _blocks_needed(block_bytes: int) -> Column:
+    load = F.sum(F.greatest("n_bytes", F.lit(_LEAST_BYTES)))
+    return F.ceil(load / block_bytes).alias("blocks")
 
 
 def _block_in(blocks: Column | str) -> Column:

@@ -56,8 +56,8 @@ def test_a_link_needs_the_full_percentage(spark):
     assert column(found, "component_id") == [0, 0, 2, 3]
 
 
-@pytest.mark.parametrize("block_shingles", [4000, 2**18])
-def test_crowded_buckets_lose_no_link(spark, block_shingles):
+@pytest.mark.parametrize("block_bytes", [32_000, 2**21])
+def test_crowded_buckets_lose_no_link(spark, block_bytes):
     base, passage = prose(1, 150), prose(2, 120)
     family = [edited(base, seed, seed % 5) for seed in range(200)]
     # These are too far from the base to link with it, but each links with one member.
@@ -68,7 +68,7 @@ def test_crowded_buckets_lose_no_link(spark, block_shingles):
         chain.append(edited(chain[-1], 2000 + seed, 2))
     texts = [*family, *outliers, *quoting, *chain]
     random.Random(0).shuffle(texts)
-    settings = NearDuplicateSettings(min_similarity_percent=85, block_shingles=block_shingles)
+    settings = NearDuplicateSettings(min_similarity_percent=85, block_bytes=block_bytes)
     assert by_id(find_near_copies(documents(spark, texts), settings)) == brute_force(texts, 85)
 
 
@@ -88,14 +88,20 @@ def tiles(monkeypatch):
 @pytest.mark.parametrize("own_words", [25, 45])
 def test_pages_of_one_template_take_linear_work(spark, tiles, own_words):
     texts = [f"{prose(0, 150)} {prose(seed, own_words)}" for seed in range(1, 2001)]
-    found = find_near_copies(documents(spark, texts), NearDuplicateSettings(block_shingles=2560))
+    found = find_near_copies(documents(spark, texts), NearDuplicateSettings(block_bytes=20_480))
     assert all(column(found, "kept"))
     # At most once per band with its pivot, and with nobody else.
     assert sum(tiles) < NearDuplicateSettings().bands * len(texts)
 
 
+def test_long_texts_with_few_shingles_do_not_crowd_into_one_tile(spark, tiles):
+    texts = ["again " * (20_000 + extra) for extra in range(100)]
+    found = find_near_copies(documents(spark, texts), NearDuplicateSettings(block_bytes=500_000))
+    assert set(column(found, "component_id")) == {0} and max(tiles) < 15
+
+
 def test_a_large_family_takes_linear_work_in_bounded_tiles(spark, tiles):
-    settings, seats = NearDuplicateSettings(block_shingles=25_600), []
+    settings, seats = NearDuplicateSettings(block_bytes=204_800), []
     for size in (1000, 4000):
         texts = [edited(prose(1, 200), seed, 1) for seed in range(size)]
         found = find_near_copies(documents(spark, texts), settings)
