@@ -14,7 +14,7 @@ import numpy as np
 _COSINE_SLACK = 1e-12
 _CHORD_SLACK = 1e-6
 _VANTAGE_TRIALS = 8
-_RESCORED_VALUES = 2**21
+_MATRIX_CELLS = 2**21
 
 
 @dataclass(frozen=True)
@@ -114,6 +114,11 @@ class Nearest:
 
     def offer(self, asking: np.ndarray, rows: np.ndarray) -> None:
         """Compare some queries with some points, and keep what is better than before."""
+        step = max(1, _MATRIX_CELLS // len(rows))
+        for start in range(0, len(asking), step):
+            self._shortlist(asking[start : start + step], rows)
+
+    def _shortlist(self, asking: np.ndarray, rows: np.ndarray) -> None:
         queries, points = self._queries, self._points
         self.comparisons += len(asking) * len(rows)
         rough = queries.directions[asking] @ points.directions[rows].T
@@ -122,7 +127,7 @@ class Nearest:
         if len(rows) > self._k and (is_open := np.isinf(bar)).any():
             bar[is_open] = np.partition(rough[is_open], -self._k, axis=1)[:, -self._k]
         i, j = np.nonzero(rough > bar[:, None] - _COSINE_SLACK)
-        step = max(1, _RESCORED_VALUES // points.values.shape[1])
+        step = max(1, _MATRIX_CELLS // points.values.shape[1])
         for start in range(0, len(i), step):
             self._merge(asking[i[start : start + step]], rows[j[start : start + step]])
 
