@@ -10,6 +10,7 @@ side by side. The loss is convex, so the mean of the shards' weights is the mode
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -28,6 +29,7 @@ from flowsift.llm.units import hashes, words
 from flowsift.runtime.frames import broadcast_if_small, broadcast_model, stash
 from flowsift.runtime.session import ship_package
 
+_EXAMPLES = "doc_id bigint, label double, indices array<int>, values array<float>"
 # In a word's shape, each run of these characters is one sign. All others stay as they are.
 _SHAPE_SIGNS = ((r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+", "a"), (r"[\p{Lu}\p{Lt}]+", "A"), (r"\p{N}+", "0"))
 
@@ -40,7 +42,9 @@ class QualitySettings:
     longest_ngram: int = 2
     # The model is fitted on at most this many labelled documents, drawn by a hash of their ids.
     max_training_rows: int = 32_768
+    # A shard, which one task holds, has about this many rows and feature values at most.
     shard_rows: int = 2048
+    shard_values: int = 2**22
     epochs: int = 8
     alpha: float = 1.0
     beta: float = 0.1
@@ -49,8 +53,8 @@ class QualitySettings:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        sizes = (self.longest_ngram, self.max_training_rows, self.shard_rows, self.epochs)
-        if min(*sizes, self.alpha, self.beta) <= 0 or min(self.l1, self.l2) < 0:
+        sizes = (self.longest_ngram, self.max_training_rows, self.shard_rows, self.shard_values)
+        if min(*sizes, self.epochs, self.alpha, self.beta) <= 0 or min(self.l1, self.l2) < 0:
             raise SettingsError("Sizes and rates must be positive, and penalties at least 0.")
         if not 1 <= self.hash_bits <= 24:
             raise SettingsError("hash_bits must lie between 1 and 24.")
@@ -91,8 +95,6 @@ def fit_quality_model(
     known = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.avg("label").alias("label"))
     drawn = known.join(corpus, "doc_id", "semi").orderBy(F.xxhash64("doc_id", F.lit(settings.seed)))
     sample = stash(drawn.limit(settings.max_training_rows))
-    rows = sample.count()
-    shard = F.pmod(F.hash("doc_id"), F.lit(max(1, -(-rows // settings.shard_rows))))
 
     def featurise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -101,6 +103,11 @@ def fit_quality_model(
             batch = batch.append_column("indices", ragged.list_array(indices, offsets))
             yield batch.append_column("values", ragged.list_array(values, offsets))
 
+    labelled = corpus.join(broadcast_if_small(sample), "doc_id")
+    featurised = stash(labelled.mapInArrow(featurise, _EXAMPLES))
+    rows, size = featurised.selectExpr("count(*)", "coalesce(sum(size(indices)), 1)").first()
+    shards = math.ceil(max(rows / settings.shard_rows, size / settings.shard_values))
+
     def train(examples: pa.Table) -> pa.Table:
         examples = examples.sort_by("doc_id")
         indices, values = (examples[name].combine_chunks() for name in ("indices", "values"))
@@ -111,12 +118,7 @@ def fit_quality_model(
         return pa.table({"index": used, "weight": weights[used] * len(examples) / rows})
 
     mean = (
-        corpus.join(broadcast_if_small(sample), "doc_id")
-        .select("doc_id", shard.alias("shard"), "label", "text")
-        .mapInArrow(
-            featurise,
-            "doc_id bigint, shard int, label double, indices array<int>, values array<float>",
-        )
+        featurised.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
         .groupBy("shard")
         .applyInArrow(train, "index bigint, weight double")
         .groupBy("index")
