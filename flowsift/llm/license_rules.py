@@ -106,8 +106,7 @@ def _commons_rules(name: str, category: str, sentences: str) -> list[Rule]:
     return [*versioned, Rule(name, category, sentences)]
 
 
-# Names are SPDX identifiers where a notice is specific enough. Longer rules come before their
-# parts.
+# Names are SPDX identifiers where a notice is specific enough. A rule precedes its own parts.
 RULES = (
     *_commons_rules("CC-BY-NC-SA", "non-commercial", "CC_BY CC_NC CC_SA"),
     *_commons_rules("CC-BY-NC-ND", "non-commercial", "CC_BY CC_NC CC_ND"),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import sys
 import unicodedata
 from functools import cache
 from pathlib import Path
@@ -20,6 +19,9 @@ from flowsift.runtime import files
 BYTE_LEVEL_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
+# Unicode keeps all letters and digits in its first four planes, and never assigns its last code.
+_SCRIPT_PLANES = range(4 * 2**16)
+_NO_CHARACTER = "\U0010ffff"
 
 
 def read_vocabulary_file(spark: SparkSession, path: str) -> bytes:
@@ -58,7 +60,7 @@ def _disputed_characters() -> str:
     `regex` is many times faster than the tokenizers' own splitter but would class these otherwise,
     so the rare texts that hold one are left to that splitter.
     """
-    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode // 4))))
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, _SCRIPT_PLANES)))
     recent = "".join(c for c in known if unicodedata.category(c) == "Cn")
     disputed = normalizers.Replace(Regex(r"[\p{L}\p{N}]"), "").normalize_str(recent)
-    return f"[{disputed}\U0010ffff]"
+    return f"[{disputed}{_NO_CHARACTER}]"
