@@ -38,6 +38,7 @@ from flowsift.runtime.session import ship_package
 _SKETCHES = "doc_id bigint, n_bytes int, n_shingles bigint, wording binary, buckets array<bigint>"
 # A document counts as at least this many bytes, which bounds the documents of a block as well.
 _LEAST_BYTES = 2048
+_TWO_LABELS = "min(label) < max(label)"
 
 
 @dataclass(frozen=True)
@@ -95,8 +96,9 @@ def find_near_copies(
     )
     followers = stash(_followers(members))
     families = connected_components(confirm(_pivot_seats(followers, settings.block_bytes)))
-    contested = _in_open_buckets(stash(with_root(followers, families, "doc_id", "label")))
-    contested = _in_open_buckets(stash(_within_reach(contested, candidates, settings)))
+    contested = _in_buckets_with(_TWO_LABELS, with_root(followers, families, "doc_id", "label"))
+    contested = _within_reach(contested, candidates, settings)
+    contested = _in_buckets_with(f"{_TWO_LABELS} AND NOT every(is_distant)", contested)
     merged = connected_components(confirm(_block_seats(contested, settings.block_bytes)))
 
     result = sketches.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
@@ -166,10 +168,11 @@ def _pivot_seats(followers: DataFrame, block_bytes: int) -> DataFrame:
     )
 
 
-def _in_open_buckets(labelled: DataFrame) -> DataFrame:
-    """Of stored followers, those of buckets with more than one `label`."""
-    spans = labelled.groupBy("bucket").agg((F.min("label") < F.max("label")).alias("is_open"))
-    return labelled.join(broadcast_if_small(stash(spans.where("is_open"))), "bucket", "semi")
+def _in_buckets_with(condition: str, followers: DataFrame) -> DataFrame:
+    """The followers of the buckets for which an aggregate condition holds."""
+    followers = stash(followers)
+    buckets = followers.groupBy("bucket").agg(F.expr(condition).alias("holds")).where("holds")
+    return followers.join(broadcast_if_small(stash(buckets)), "bucket", "semi")
 
 
 def _within_reach(
