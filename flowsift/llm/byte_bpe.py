@@ -17,12 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowsift.errors import SettingsError
 from flowsift.llm import ragged
-from flowsift.llm.documents import SLICE_BYTES, slices, texts
+from flowsift.llm.documents import SLICE_BYTES, prepare_text_tasks, slices, texts
 from flowsift.llm.pretokens import BYTE_LEVEL_PATTERN, read_vocabulary_file, split_pretokens
 from flowsift.llm.rank_queue import RankQueue, merge_pairs
 from flowsift.llm.units import TokenMemo
 from flowsift.runtime.frames import broadcast_model
-from flowsift.runtime.session import ship_package
 
 _ENCODED = "doc_id bigint, token_ids array<int>"
 _DECODED = f"{_ENCODED}, decoded binary"
@@ -103,7 +102,7 @@ def _parse_ranks(rank_file: bytes) -> dict[bytes, int]:
 def _share_ranks(spark: SparkSession, path: str) -> Broadcast[bytes]:
     rank_file = read_vocabulary_file(spark, path)
     _parse_ranks(rank_file)
-    ship_package(spark)
+    prepare_text_tasks(spark)
     return broadcast_model(spark, rank_file)
 
 

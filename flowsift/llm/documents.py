@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from flowsift.llm.ragged import spans_within
 from flowsift.runtime.frames import broadcast_if_small, stash
-from flowsift.runtime.session import ship_package
+from flowsift.runtime.session import ship_package, tune_session
 
 # How much text a Python task works on at once. Its arrays take a few dozen times as much.
 SLICE_BYTES = 2 * 2**20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_of(column: str = "text") -> Column:
@@ -67,6 +68,16 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def prepare_text_tasks(spark: SparkSession) -> None:
+    """Ship the library, and have Spark hand Python about one slice at a time unless told otherwise.
+
+    Both the JVM and the worker hold a few batches outside any heap, by default of 64 MB each.
+    """
+    ship_package(tune_session(spark))
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES * 15 // 16)
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -74,6 +85,8 @@ def slices(
     for batch in batches:
         for start, end in spans_within(byte_lengths(batch["text"]), max_bytes):
             yield batch.slice(start, end - start)
+        # A worker lives on from task to task, and Arrow would keep all the memory it ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def byte_lengths(values: pa.Array) -> np.ndarray:
@@ -83,7 +96,7 @@ def byte_lengths(values: pa.Array) -> np.ndarray:
 
 def text_function(spark: SparkSession, work: Callable[[pa.Array], pa.Array], result: str) -> Column:
     """The column that `work`, a function of an array of texts, gives for the `text` column."""
-    ship_package(spark)
+    prepare_text_tasks(spark)
 
     def apply(values: pa.Array) -> pa.Array:
         spans = spans_within(byte_lengths(values), SLICE_BYTES)

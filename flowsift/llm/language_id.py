@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 
 from flowsift.errors import SettingsError
 from flowsift.llm import ragged
-from flowsift.llm.documents import slices, text_function, text_of
+from flowsift.llm.documents import prepare_text_tasks, slices, text_function, text_of
 from flowsift.llm.groups import heaviest
 from flowsift.llm.kneser_ney import KneserNey, ngrams
 from flowsift.llm.vocabulary import pre_aggregated
 from flowsift.runtime.frames import broadcast_model, collect_bounded, stash
-from flowsift.runtime.session import ship_package
 
 UNDETERMINED = "und"
 
@@ -99,7 +98,7 @@ def fit_language_identifier(
     and without calibration texts it rejects no text that has a letter.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_text_tasks(spark)
     examples = (
         docs.select(F.col("lang").cast("string"), text_of().alias("text"))
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))

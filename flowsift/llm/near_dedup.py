@@ -28,12 +28,11 @@ from pyspark.sql import functions as F
 from flowsift.errors import SettingsError
 from flowsift.llm import ragged, shingles
 from flowsift.llm.components import connected_components, with_root
-from flowsift.llm.documents import among, identified, slices, texts
+from flowsift.llm.documents import among, identified, prepare_text_tasks, slices, texts
 from flowsift.llm.groups import with_first_and_size
 from flowsift.llm.tiles import BOTH, LEFT, RIGHT, confirmed_links
 from flowsift.llm.units import Units, lower_words
 from flowsift.runtime.frames import broadcast_if_small, stash
-from flowsift.runtime.session import ship_package
 
 _SKETCHES = "doc_id bigint, n_bytes int, n_shingles bigint, wording binary, buckets array<bigint>"
 # A document counts as at least this many bytes, which bounds the documents of a block as well.
@@ -78,7 +77,7 @@ def find_near_copies(
     and are linked with nothing. Rows without an id are left out and rows that share one count once;
     other columns are ignored. Texts of any length are read whole, and an empty table gives no rows.
     """
-    ship_package(docs.sparkSession)
+    prepare_text_tasks(docs.sparkSession)
     corpus = texts(identified(docs))
     sketches = stash(corpus.mapInArrow(partial(_sketch, settings), _SKETCHES))
     worded = sketches.where("n_shingles > 0")

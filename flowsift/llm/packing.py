@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 
 from flowsift.errors import SettingsError
 from flowsift.llm import ragged
-from flowsift.llm.documents import identified, slices, texts
+from flowsift.llm.documents import identified, prepare_text_tasks, slices, texts
 from flowsift.llm.groups import salt
 from flowsift.llm.pack_plan import Run, plan_patterns, runs_of
 from flowsift.llm.pretokens import read_vocabulary_file
 from flowsift.llm.tokenizer import load_tokenizer
 from flowsift.runtime.frames import broadcast_model, stash
-from flowsift.runtime.session import ship_package
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, token_ids binary"
 _SLOTS_PER_ROW = 256
@@ -40,7 +39,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     if capacity < 1:
         raise SettingsError("A sequence must hold at least one token.")
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_text_tasks(spark)
     definition = broadcast_model(spark, read_vocabulary_file(spark, tokenizer_path))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,10 +24,9 @@ from pyspark.sql import functions as F
 
 from flowsift.errors import SettingsError
 from flowsift.llm import ragged
-from flowsift.llm.documents import identified, slices, text_function, texts
+from flowsift.llm.documents import identified, prepare_text_tasks, slices, text_function, texts
 from flowsift.llm.units import hashes, words
 from flowsift.runtime.frames import broadcast_if_small, broadcast_model, stash
-from flowsift.runtime.session import ship_package
 
 _EXAMPLES = "doc_id bigint, label double, indices array<int>, values array<float>"
 # In a word's shape, each run of these characters is one sign. All others stay as they are.
@@ -90,7 +89,7 @@ def fit_quality_model(
     Other labels, null included, are ignored, and several for one document are averaged. Without any
     labelled document, every text scores 0.5. The cluster does not affect the model.
     """
-    ship_package(docs.sparkSession)
+    prepare_text_tasks(docs.sparkSession)
     corpus = texts(identified(docs))
     known = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.avg("label").alias("label"))
     drawn = known.join(corpus, "doc_id", "semi").orderBy(F.xxhash64("doc_id", F.lit(settings.seed)))

@@ -17,10 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from flowsift.llm import ragged
-from flowsift.llm.documents import slices
+from flowsift.llm.documents import prepare_text_tasks, slices
 from flowsift.llm.shingles import shingle_sets
 from flowsift.llm.units import lower_words
-from flowsift.runtime.session import ship_package
 
 LEFT, RIGHT, BOTH = 1, 2, 3
 _MATRIX_CELLS = 2**22
@@ -32,7 +31,7 @@ def confirmed_links(seats: DataFrame, texts: DataFrame, width: int, percent: int
     `seats` has `tile`, `side`, `doc_id` and `label`; documents with one label are known to be
     connected already. `texts` has `doc_id` and `text`.
     """
-    ship_package(seats.sparkSession)
+    prepare_text_tasks(seats.sparkSession)
     seated = seats.join(texts, "doc_id").select("tile", "side", "label", "text")
     in_order = seated.repartition("tile").sortWithinPartitions("tile")
     return in_order.mapInArrow(partial(_confirm, width, percent), "one bigint, other bigint")

@@ -19,11 +19,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flowsift.llm import ragged
-from flowsift.llm.documents import slices
+from flowsift.llm.documents import prepare_text_tasks, slices
 from flowsift.llm.groups import heaviest
 from flowsift.llm.units import Splitter, Units, locate
 from flowsift.runtime.frames import broadcast_model
-from flowsift.runtime.session import ship_package
 
 HEAD_BYTES = 24 * 2**20
 _LONGEST_HEAD_UNIT = 4096
@@ -35,7 +34,7 @@ Measure = Callable[[pa.RecordBatch, Units], Mapping[str, np.ndarray]]
 
 def count_units(corpus: DataFrame, split: Splitter) -> DataFrame:
     """Every distinct `unit` in the `text` column, as bytes, with its `occurrences`."""
-    ship_package(corpus.sparkSession)
+    prepare_text_tasks(corpus.sparkSession)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         for batch in slices(batches):
@@ -76,7 +75,7 @@ def sum_over_units(
     and `measured` is their schema.
     """
     spark = corpus.sparkSession
-    ship_package(spark)
+    prepare_text_tasks(spark)
     values = vocabulary.drop("unit", "occurrences").schema
     row_bytes = F.length("unit") + 4 + 8 * len(values)
     short = vocabulary.where(F.length("unit") <= _LONGEST_HEAD_UNIT)
