@@ -171,7 +171,7 @@ def _in_buckets_with(condition: str, followers: DataFrame) -> DataFrame:
     """The followers of the buckets for which an aggregate condition holds."""
     followers = stash(followers)
     buckets = followers.groupBy("bucket").agg(F.expr(condition).alias("holds")).where("holds")
-    return followers.join(broadcast_if_small(stash(buckets)), "bucket", "semi")
+    return stash(followers.join(broadcast_if_small(stash(buckets)), "bucket", "semi"))
 
 
 def _within_reach(
@@ -250,7 +250,7 @@ def _form_parties(followers: DataFrame, name: Column, block_bytes: int) -> DataF
     large = broadcast_if_small(stash(sizes.where("blocks > 1 AND name IS NOT NULL")))
     party = F.when(F.col("blocks") > 1, F.col("name")).otherwise(F.col("party"))
     joined = named.join(large, ["bucket", "name"], "left")
-    return joined.withColumn("party", party).drop("name", "blocks")
+    return stash(joined.withColumn("party", party).drop("name", "blocks"))
 
 
 def _blocks_needed(block_bytes: int) -> Column:
