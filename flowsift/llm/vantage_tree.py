@@ -15,6 +15,8 @@ _COSINE_SLACK = 1e-12
 _CHORD_SLACK = 1e-6
 _VANTAGE_TRIALS = 8
 _MATRIX_CELLS = 2**21
+# A smaller relaxation saves too little to be worth any lost neighbour.
+_LEAST_RELAXATION = 1.1
 
 
 @dataclass(frozen=True)
@@ -84,6 +86,23 @@ class VantageTree:
         visit(self._root, everyone, np.zeros(len(everyone)))
         return nearest
 
+    def safe_relaxation(self, probes: Vectors, k: int, most: float, min_recall: float) -> float:
+        """The first of `most` and its repeated square roots that gives the probes `min_recall`.
+
+        Recall is measured against brute force, and a tie with the last true neighbour counts as
+        found. If no factor is good enough, the answer is 1.
+        """
+        if most == 1 or not min_recall:
+            return most
+        truth = Nearest(probes, self._points, k)
+        truth.offer(np.arange(len(probes.ids)), np.arange(len(self._points.ids)))
+        relaxation, bars = most, truth.scores[:, -1:]
+        while (self.search(probes, k, relaxation).scores >= bars).mean() < min_recall:
+            relaxation **= 0.5
+            if relaxation < _LEAST_RELAXATION:
+                return 1.0
+        return relaxation
+
     def _build(self, rows: np.ndarray) -> _Split | int:
         if len(rows) <= self._leaf_size:
             self._leaves.append(rows)

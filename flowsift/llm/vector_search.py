@@ -3,6 +3,9 @@
 Vectors are dealt into shards, and queries into blocks, by a hash of their ids, so both stay bounded
 however many vectors are alike. Every block searches every shard, and the shards' short lists are
 merged per query. Nothing is broadcast or collected.
+
+What a relaxation loses depends on the vectors. Each block therefore first tries some of its queries
+on each shard, compares the answers with brute force, and relaxes less if too many are missed.
 """
 
 from __future__ import annotations
@@ -30,14 +33,20 @@ class SearchSettings:
     # 1 is exact. At r, no neighbour is more than r times as far as the true one of its rank, and in
     # many dimensions far less is lost than that allows. `measure_recall` tells how much.
     relaxation: float = 4.0
+    # The relaxation is lowered for a shard until `probes` queries of a block find this share of
+    # their true neighbours in it. At 0 it is always used as given.
+    min_recall: float = 0.95
+    probes: int = 128
     leaf_size: int = 128
     shard_rows: int = 16_384
     block_rows: int = 16_384
 
     def __post_init__(self) -> None:
-        sizes = (self.neighbors, self.leaf_size, self.shard_rows, self.block_rows)
+        sizes = (self.neighbors, self.probes, self.leaf_size, self.shard_rows, self.block_rows)
         if min(sizes) < 1 or not 1 <= self.relaxation < np.inf:
             raise SettingsError("The relaxation and all sizes must be finite and at least 1.")
+        if not 0 <= self.min_recall <= 1:
+            raise SettingsError("min_recall must lie between 0 and 1.")
 
 
 def nearest_vectors(
@@ -79,7 +88,7 @@ def measure_recall(
 
     A neighbour that ties with the last true one counts as found.
     """
-    one_leaf = replace(settings, leaf_size=np.iinfo(np.int64).max)
+    one_leaf = replace(settings, relaxation=1, leaf_size=np.iinfo(np.int64).max)
     truth = nearest_vectors(queries, vectors, one_leaf).groupBy("query_id")
     bars = truth.agg(F.min("score").alias("bar"), F.count("*").alias("wanted"))
     found = nearest_vectors(queries, vectors, settings).join(bars, "query_id")
@@ -120,7 +129,10 @@ def _search(block: pa.Table, shard: pa.Table, settings: SearchSettings) -> pa.Ta
     eligible = copy_no.to_numpy() <= settings.neighbors
     tree = VantageTree(Vectors.of(ids[eligible], values[eligible]), settings.leaf_size)
     queries = Vectors.of(*_matrix(block))
-    nearest = tree.search(queries, settings.neighbors, settings.relaxation)
+    tried = np.random.default_rng(0).permutation(len(block))[: settings.probes]
+    probes, k = Vectors.of(queries.ids[tried], queries.values[tried]), settings.neighbors
+    relaxation = tree.safe_relaxation(probes, k, settings.relaxation, settings.min_recall)
+    nearest = tree.search(queries, k, relaxation)
     filled = np.isfinite(nearest.scores)
     query_ids = np.repeat(queries.ids, filled.sum(axis=1))
     return pa.table([query_ids, nearest.ids[filled], nearest.scores[filled]], schema=_FOUND)

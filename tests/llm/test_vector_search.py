@@ -66,6 +66,28 @@ def test_query_reaches_its_recall(spark, data_dir):
     assert measure_recall(table.where("vec_id % 50 = 0"), table) == pytest.approx(recall)
 
 
+def test_recall_holds_on_vectors_for_which_the_relaxation_is_too_large(spark):
+    vectors = np.random.default_rng(0).normal(size=(12_000, 8))
+    table = local_frame(spark, enumerate(vectors.tolist()), SCHEMA)
+    wanted = {(query, no) for query, _, no in brute_force(vectors, range(0, 12_000, 25))[0]}
+
+    def recall(**changes):
+        settings = SearchSettings(relaxation=16, shard_rows=6000, **changes)
+        ranked, _ = found(nearest_vectors(table.where("vec_id % 25 = 0"), table, settings))
+        return len({(query, no) for query, _, no in ranked} & wanted) / len(wanted)
+
+    assert recall(min_recall=0) < 0.8 and recall() > 0.93
+
+
+def test_the_relaxation_is_lowered_only_as_far_as_the_vectors_need():
+    def chosen(dimensions, min_recall=0.95):
+        values = np.random.default_rng(0).normal(size=(8000, dimensions))
+        tree = VantageTree(Vectors.of(np.arange(8000), values), leaf_size=128)
+        return tree.safe_relaxation(Vectors.of(np.arange(128), values[:128]), 5, 4, min_recall)
+
+    assert chosen(64) == 4 > chosen(8) > chosen(8, min_recall=1) >= 1
+
+
 def test_relaxing_trades_recall_for_comparisons():
     values = np.random.default_rng(0).normal(size=(8000, 6))
     tree = VantageTree(Vectors.of(np.arange(8000), values), leaf_size=32)
