@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from functools import cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import SparkSession
 from tokenizers import Regex, normalizers, pre_tokenizers
 
+from flowsift.llm import ragged
 from flowsift.llm.units import Units
 from flowsift.runtime import files
 
@@ -19,6 +22,8 @@ from flowsift.runtime import files
 BYTE_LEVEL_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
+_CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+_LETTER, _DIGIT, _SPACE, _SIGN = range(4)
 # Unicode keeps all letters and digits in its first four planes, and never assigns its last code.
 _SCRIPT_PLANES = range(4 * 2**16)
 _NO_CHARACTER = "\U0010ffff"
@@ -29,38 +34,100 @@ def read_vocabulary_file(spark: SparkSession, path: str) -> bytes:
     return Path(path).read_bytes() if Path(path).is_file() else files.read_bytes(spark, path)
 
 
-def split_pretokens(
-    texts: pa.Array, pattern: str = BYTE_LEVEL_PATTERN, special: tuple[str, ...] = ()
-) -> Units:
-    """The matches of `pattern` in each text; each `special` string is cut out first, as one."""
+def split_pretokens(texts: pa.Array, pattern: str = BYTE_LEVEL_PATTERN) -> Units:
+    """The matches of `pattern` in each text."""
+    if pattern == BYTE_LEVEL_PATTERN:
+        return split_byte_level(texts)
     compiled = regex.compile(pattern)
     if compiled.groups:
         raise ValueError("The split pattern must not have capturing groups.")
     by_library = pre_tokenizers.Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
-    marks = "|".join(map(regex.escape, sorted(special, key=len, reverse=True)))
 
     def pretokens(text: str, is_disputed: bool) -> list[str]:
-        if any(mark in text for mark in special):
-            parts = enumerate(regex.split(f"({marks})", text))
-            cut = ([part] if no % 2 else pretokens(part, is_disputed) for no, part in parts)
-            return [pretoken for some in cut for pretoken in some]
+        # `regex` is many times faster than the tokenizers' own splitter.
         if is_disputed:
             return [pretoken for pretoken, _ in by_library(text)]
         return compiled.findall(text, concurrent=False)
 
-    disputed = pc.match_substring_regex(texts, _disputed_characters()).to_pylist()
-    lists = list(map(pretokens, texts.to_pylist(), disputed))
+    disputed = pc.match_substring_regex(texts, f"[{_disputed_characters()}{_NO_CHARACTER}]")
+    lists = list(map(pretokens, texts.to_pylist(), disputed.to_pylist()))
     return Units.of(pa.array(lists, pa.list_(pa.string())))
 
 
-@cache
-def _disputed_characters() -> str:
-    """A pattern for the letters and digits that are newer than the tokenizers' Unicode tables.
+def split_byte_level(texts: pa.Array, special: tuple[str, ...] = ()) -> Units:
+    """The matches of `BYTE_LEVEL_PATTERN`; each `special` string is cut out first, as one.
 
-    `regex` is many times faster than the tokenizers' own splitter but would class these otherwise,
-    so the rare texts that hold one are left to that splitter.
+    The matches cover a text without gaps, and where one starts depends only on the characters
+    nearby. All starts are thus found by array operations, without making a string of each match.
     """
+    strings = texts.to_pylist()
+    characters = _code_points("".join(strings))
+    bounds = ragged.offsets_of([len(text) for text in strings])
+    opening, closing = _special_spans(strings, bounds, special)
+    starts = _match_starts(characters, np.concatenate([bounds, opening, closing]))
+    starts[ragged.ranges(opening + 1, closing - opening - 1)] = False
+
+    data, offsets = ragged.flat_bytes(texts)
+    # In UTF-8, every byte begins a character unless its high bits are 10.
+    is_cut = (data & 0xC0) != 0x80
+    is_cut[is_cut.copy()] = starts
+    cuts = np.append(np.flatnonzero(is_cut), len(data))
+    encoded = ragged.binary_array(data, cuts).dictionary_encode()
+    return Units(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(cuts, offsets))
+
+
+def _match_starts(characters: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """Whether a match starts at each character; none looks across the positions in `borders`."""
+    kinds = _kinds()[characters]
+    is_border = np.zeros(len(characters) + 1, bool)
+    is_border[borders] = True
+    starts = is_border.copy()
+    starts[1:-1] |= kinds[1:] != kinds[:-1]
+    # White space gives up its last character before other text, which takes it if it is a blank.
+    last = np.flatnonzero((kinds == _SPACE) & starts[1:] & ~is_border[1:])
+    starts[last] = True
+    starts[last + 1] = characters[last] != ord(" ")
+    apostrophes = np.flatnonzero((characters == ord("'")) & starts[:-1])
+    for ending in _CONTRACTIONS:
+        at = apostrophes
+        for step, letter in enumerate(ending, 1):
+            at = at[~is_border[at + step]]
+            at = at[characters[at + step] == ord(letter)]
+        starts[at + 1], starts[at + 1 + len(ending)] = False, True
+    return starts[:-1]
+
+
+def _special_spans(strings: list[str], bounds: np.ndarray, special: tuple[str, ...]) -> np.ndarray:
+    """Two rows: where in the joined strings each special one begins, and where it ends."""
+    marks = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True))))
+    spans = [
+        (first + match.start(), first + match.end())
+        for text, first in zip(strings, bounds)
+        if any(mark in text for mark in special)
+        for match in marks.finditer(text)
+    ]
+    return np.array(spans, np.int64).reshape(-1, 2).T
+
+
+@cache
+def _kinds() -> np.ndarray:
+    """For each code point, whether it is a letter, a digit, white space or another sign."""
+    scripts = "".join(map(chr, _SCRIPT_PLANES))
+    kinds = np.full(sys.maxunicode + 1, _SIGN, np.uint8)
+    for kind, pattern in ((_LETTER, r"\p{L}+"), (_DIGIT, r"\p{N}+"), (_SPACE, r"\s+")):
+        for run in regex.finditer(pattern, scripts):
+            kinds[run.start() : run.end()] = kind
+    kinds[_code_points(_disputed_characters())] = _SIGN
+    return kinds
+
+
+@cache
+def _disputed_characters() -> str:
+    """The letters and digits that `regex` knows but the tokenizers' older Unicode tables do not."""
     known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, _SCRIPT_PLANES)))
     recent = "".join(c for c in known if unicodedata.category(c) == "Cn")
-    disputed = normalizers.Replace(Regex(r"[\p{L}\p{N}]"), "").normalize_str(recent)
-    return f"[{disputed}{_NO_CHARACTER}]"
+    return normalizers.Replace(Regex(r"[\p{L}\p{N}]"), "").normalize_str(recent)
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")

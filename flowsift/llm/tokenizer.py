@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from flowsift.llm import ragged
 from flowsift.llm.documents import byte_lengths
-from flowsift.llm.pretokens import split_pretokens
+from flowsift.llm.pretokens import split_byte_level
 from flowsift.llm.units import TokenMemo, Units, words
 
 _ENCODED_BYTES = 2**15
@@ -77,7 +77,7 @@ class _JsonTokenizer(UnitTokenizer):
 
     def split(self, texts: pa.Array) -> Units:
         if self._is_plain_byte_level():
-            return split_pretokens(texts, special=tuple(token.content for token in self._added))
+            return split_byte_level(texts, special=tuple(token.content for token in self._added))
         return words(texts) if self._drops_white_space() else _whole(texts)
 
     def _encode(self, units: list[str]) -> tuple[list[int], np.ndarray]:
