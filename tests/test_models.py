@@ -77,6 +77,20 @@ def test_steps_follow_textbook_adam_with_clipping_and_decay():
     np.testing.assert_allclose(learner.state.parameters, weights, rtol=1e-9)
 
 
+def test_the_weights_of_an_idle_input_decay_to_zero_without_turning_subnormal():
+    shapes, random = [LayerShape(3, 3)], np.random.default_rng(6)
+    state, smallest = LearnerState.initial(shapes, 0), np.finfo(np.float32).smallest_normal
+    idle = view_layers(shapes, state.parameters, state.statistics)[0].weights[:, 0]
+    rows = (random.normal(size=(8, 3)) * [0, 1, 1]).astype(np.float32)
+    for _ in range(150):
+        learner = Learner(shapes, state, AutoencoderSettings(), random)
+        for _ in range(32):
+            learner.step(Reconstruction().assess(learner.forward(rows), rows + 1, None)[1], 0.01)
+        for values in (state.parameters, state.first_moment):
+            assert not ((values != 0) & (np.abs(values) < smallest)).any()
+    assert not idle.any()
+
+
 def test_dropout_drops_its_share_and_keeps_the_mean():
     shapes = [LayerShape(4, 50, norm=True, relu=True, dropout=0.3)]
     state, random = LearnerState.initial(shapes, 0), np.random.default_rng(5)
