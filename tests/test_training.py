@@ -1,7 +1,9 @@
 """Distributed training of the networks and the forest."""
 
 import inspect
+import pickle
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ from flowsift.plans import balancing, scaling
 from flowsift.plans import training as queries
 from flowsift.plans.scaling_sql import SCALE_FLOWS
 from flowsift.runtime.frames import local_frame, stash
+from flowsift.runtime.scratch import scratch_path
 from tests.support import SMALL_MODELS, area_under_roc, assert_same_rows, run_sql, to_pandas
 
 TOY = ClassifierSettings(
@@ -66,6 +69,41 @@ def test_an_epoch_of_several_legs_and_tree_averaging_sees_every_row_once(toy_row
     assert collected.steps >= 15
 
 
+def _toy_epochs(toy_rows, **changes):
+    course = _course(**changes)
+    train, validation = toy_rows.where("is_train"), toy_rows.where("NOT is_train")
+    return Epochs(course, LearnerState.initial(course.shapes, 0), train, 1201, validation)
+
+
+@pytest.fixture
+def collections(toy_rows, monkeypatch):
+    """Every frame that is collected from here on, with the size of its rows in bytes."""
+    seen, frames = [], type(toy_rows)
+
+    def watched(action):
+        def collect(frame):
+            rows = action(frame)
+            seen.append((frame, len(pickle.dumps(rows))))
+            return rows
+
+        return collect
+
+    for name in ("collect", "toArrow"):
+        monkeypatch.setattr(frames, name, watched(getattr(frames, name)))
+    return seen
+
+
+def test_epochs_collect_no_weights_and_keep_two_states(spark, toy_rows, collections, monkeypatch):
+    monkeypatch.setattr(epochs, "_VALUES_PER_PART", 30_000, raising=False)
+    scratch = Path(scratch_path(spark, "unused").removeprefix("file:")).parent
+    earlier = set(scratch.glob("state-*"))
+    run = _toy_epochs(toy_rows, hidden=(4096,), workers=3, sync_steps=13)
+    assert [run.train(epoch, 0.01).rows for epoch in (1, 2)] == [1201, 1201]
+    assert 0 < sum(size for _, size in collections) < run.state.parameters.nbytes / 10
+    assert len(set(scratch.glob("state-*")) - earlier) == 2
+    assert run.validate(*run.weights) == run.validate(run.state.parameters, run.state.statistics)
+
+
 def test_a_stopped_run_resumes_from_its_best_epoch(toy_rows, tmp_path, monkeypatch):
     path, trained, train = str(tmp_path / "checkpoint.npz"), [], Epochs.train
 
