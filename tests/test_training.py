@@ -104,6 +104,22 @@ def test_epochs_collect_no_weights_and_keep_two_states(spark, toy_rows, collecti
     assert run.validate(*run.weights) == run.validate(run.state.parameters, run.state.statistics)
 
 
+def test_legs_shuffle_only_weights_and_teams_keep_the_mean(toy_rows, collections, monkeypatch):
+    alone = _toy_epochs(toy_rows, workers=5, sync_steps=8)
+    alone.train(1, 0.01)
+    plans = [frame._jdf.queryExecution().executedPlan().toString() for frame, _ in collections]
+    assert len(plans) == 2
+    assert not any("Exchange" in plan.rpartition("MapInArrow")[2] for plan in plans)
+
+    monkeypatch.setattr(epochs, "_LEAST_TEAMS", 2)
+    in_teams = _toy_epochs(toy_rows, workers=5, sync_steps=8)
+    assert in_teams.train(1, 0.01).rows == 1201
+    np.testing.assert_allclose(in_teams.state.parameters, alone.state.parameters, atol=1e-5)
+    tasks = to_pandas(in_teams._block(0).selectExpr("worker", "spark_partition_id() AS task"))
+    members = tasks.drop_duplicates().groupby("task").worker.agg(sorted)
+    assert sorted(members) == [[0, 2, 4], [1, 3]]
+
+
 def test_a_stopped_run_resumes_from_its_best_epoch(toy_rows, tmp_path, monkeypatch):
     path, trained, train = str(tmp_path / "checkpoint.npz"), [], Epochs.train
 
