@@ -165,6 +165,24 @@ def test_four_times_the_points_cost_at_most_six_times_the_comparisons(spark, mon
     assert comparisons[1] <= 6 * comparisons[0]
 
 
+def test_oversampling_stores_neither_rotations_nor_spare_neighbours(spark, monkeypatch):
+    stored = []
+
+    def watched(frame):
+        stored.append(stash(frame))
+        return stored[-1]
+
+    for module in (cells, neighbor_graph):
+        monkeypatch.setattr(module, "stash", watched)
+    rows = 2 * CELL_ROWS + 500
+    cloud = Cloud.of(np.random.default_rng(6).random((rows, 3)))
+    made = to_pandas(synthesize(cloud.stored(spark), 3, [Shortfall(0, rows, 1000)]))
+    assert sorted(made.synthetic_no) == list(range(1, 1001))
+    assert cloud.check_pairs(made.base_id, made.neighbor_id)[2].mean() >= 0.9
+    lists = [[len(value) for value in frame.first() if isinstance(value, list)] for frame in stored]
+    assert lists[-1] == [K] and all(lengths == [3] for lengths in lists[:-1])
+
+
 def test_queries_on_a_family_that_spans_many_cells(spark, tiny_dir, tmp_path):
     sizes = {"BENIGN": 2000, "Bot": 2 * CELL_ROWS + 500, "PortScan": 4 * CELL_ROWS + 2000}
     labels = np.repeat(list(sizes), list(sizes.values()))
